@@ -5,8 +5,6 @@ good data, and none may stop a job, so everything here gives null or false inste
 or raising. Arguments named ``text`` are JSON text; those named ``value`` are parsed variants.
 """
 
-from collections.abc import Mapping
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,26 +13,34 @@ STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 UNKNOWN = "unknown"
 
 
-def _parse_sealed(text: Column) -> tuple[Column, Column]:
-    """Parse ``[text, checksum]`` and say whether the checksum came second.
+def _parse_sealed(text: Column, schema: str, seal_as: str = "%s") -> tuple[Column, Column]:
+    """Parse the two-element array ``[text, checksum]``; returns it and the checksum.
 
-    Spark's parser stops after the first value and ignores what follows it. Reaching the
-    checksum proves that the text was exactly one value.
+    Spark's parser stops after the first value and ignores what follows it. Finding the checksum
+    in second place proves that the text was exactly one value.
     """
     seal = F.xxhash64(text)
-    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
-    return pair, F.try_variant_get(pair, "$[1]", "bigint").eqNullSafe(seal)
+    before, after = seal_as.split("%s")
+    sealed = F.concat(F.lit("["), text, F.lit(f",{before}"), seal.cast("string"), F.lit(f"{after}]"))
+    return decode(sealed, f"array<{schema}>"), seal
 
 
 def json_value(text: Column) -> Column:
-    """The text as a variant, or null unless it is one JSON value with no key repeated."""
-    pair, whole = _parse_sealed(text)
-    return F.get(pair.try_cast("array<variant>"), F.when(whole, 0))
+    """The text as a variant, or null unless it is exactly one JSON value."""
+    pair, seal = _parse_sealed(text, "variant")
+    return F.get(pair, F.when(F.get(pair, 1).try_cast("bigint") == seal, 0))
+
+
+def json_array(text: Column) -> Column:
+    """The text's elements as variants, or null unless it is exactly one JSON array."""
+    pair, seal = _parse_sealed(text, "array<variant>", "[%s]")
+    return F.get(pair, F.when(F.get(F.get(pair, 1), 0).try_cast("bigint") == seal, 0))
 
 
 def is_json_object(text: Column) -> Column:
-    """Whether the text is exactly one JSON object; false for null."""
-    return _parse_sealed(text)[1] & text.rlike(r"\A\s*\{")
+    """Whether the text is exactly one JSON object; false for null. Its fields are only skimmed."""
+    pair, seal = _parse_sealed(text, "struct<seal: bigint>", '{"seal":%s}')
+    return F.get(pair, 1)["seal"].eqNullSafe(seal) & text.rlike(r"\A\s*\{")
 
 
 def member(value: Column, path: str) -> Column:
@@ -91,15 +97,16 @@ def decode(text: Column, schema: str) -> Column:
     return F.from_json(text, schema, STRICT_JSON)
 
 
-def json_payload(fields: Column, embedded: Mapping[str, Column]) -> Column:
-    """One JSON object made of a struct's fields, nulls kept, and of ready-made JSON texts.
+def json_payload(fields: Column, **embedded: Column) -> Column:
+    """One JSON object made of a struct's fields, nulls kept, and of any ready-made JSON texts.
 
     Embedding the texts as they are keeps undeclared fields and the exact types of numbers.
     """
-    parts = [F.lit("{")]
-    for key, text in embedded.items():
-        parts += [F.lit(f'"{key}":'), text, F.lit(",")]
-    return F.concat(*parts, F.substr(F.to_json(fields, {"ignoreNullFields": "false"}), F.lit(2)))
+    encoded = F.to_json(fields, {"ignoreNullFields": "false"})
+    if not embedded:
+        return encoded
+    parts = [F.concat(F.lit(f'"{key}":'), text, F.lit(",")) for key, text in embedded.items()]
+    return F.concat(F.lit("{"), *parts, F.substr(encoded, F.lit(2)))
 
 
 def one_line(text: Column) -> Column:

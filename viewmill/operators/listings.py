@@ -5,12 +5,11 @@ from pyspark.sql import functions as F
 
 from viewmill.functions.payloads import (
     decode,
-    elements,
     field_or_unknown,
     is_json_object,
     is_object,
+    json_array,
     json_integer,
-    json_value,
     member,
 )
 from viewmill.operators.ranking import descending, first_per_key
@@ -33,7 +32,7 @@ def served_object() -> Column:
 
 def page_elements() -> Column:
     """A page's elements as variants; null unless it has status 200 and a JSON array body."""
-    return elements(json_value(served_body()))
+    return json_array(served_body())
 
 
 def distinct_pages(pages: DataFrame) -> DataFrame:

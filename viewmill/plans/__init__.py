@@ -2,5 +2,6 @@
 
 Each subject has modules of transformations from DataFrames to DataFrames, and a ``queries``
 module whose functions take ``(spark, data_dir)`` and run them on the tables of a data folder.
+The daily jobs also have a ``steps`` module of such functions, to look at one step on its own.
 A ``.sql`` file with a query's name states that query's result in DuckDB's SQL, for the tests.
 """

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewmill.functions.times import checked_date, utc_now
-from viewmill.operators.envelopes import WRITE_TIES, last_write
+from viewmill.operators.envelopes import last_write
 from viewmill.operators.snapshots import snapshot_filter
 from viewmill.plans.curate.counts import document_counts, stage_counts
 from viewmill.plans.curate.tables import dedup_media, dim_media, fact_engagement
@@ -32,18 +32,18 @@ def require_rows(dates_with_records: Sequence[str], what: str) -> None:
         raise NoRecordsError(f"no records to curate in {what}")
 
 
-def curate_writes(
-    envelopes: DataFrame, warehouse: str, now: datetime | None = None, ties: Sequence[str] = WRITE_TIES
-) -> list[str]:
-    """Rebuild every date that has envelopes from its last writes, and return those dates."""
+def rebuild_dates(writes: DataFrame, warehouse: str, now: datetime | None = None) -> None:
+    """Replace each date that has writes, in both tables, by the last write of each media."""
     now = now or utc_now()
-    current = last_write(envelopes, ties).persist()
-    try:
-        dates = partition_values(current)
-        require_rows(dates, "the raw zone")
-        write_snapshots(dim_media(current, now), fact_engagement(current, now), warehouse)
-    finally:
-        current.unpersist()
+    current = last_write(writes)
+    write_snapshots(dim_media(current, now), fact_engagement(current, now), warehouse)
+
+
+def curate_writes(writes: DataFrame, warehouse: str, now: datetime | None = None) -> list[str]:
+    """Curate a table of raw writes into the warehouse; returns the dates that were replaced."""
+    dates = partition_values(writes)
+    require_rows(dates, "the raw zone")
+    rebuild_dates(writes, warehouse, now)
     return dates
 
 

@@ -1,6 +1,6 @@
 """The dashboard's panels. Each takes the rows of one snapshot; repeated fact rows count."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewmill.functions.numbers import mean_or_zero, round_metric, total
@@ -8,24 +8,37 @@ from viewmill.operators.ranking import POSITION, ascending, descending, top
 from viewmill.operators.snapshots import media_engagement
 from viewmill.schemas import DATE
 
-KEY_FIGURES = ("total_videos", "total_plays", "total_visitors", "avg_engagement")
+
+def total_videos() -> Column:
+    """Aggregate: the dimension rows, archived, non-video and null-id ones included."""
+    return F.count("video").alias("total_videos")
+
+
+def total_plays() -> Column:
+    """Aggregate: all plays, 0 if there are none."""
+    return total("plays").alias("total_plays")
+
+
+def total_visitors() -> Column:
+    """Aggregate: each media's visitors added up, so someone who saw two media counts twice."""
+    return total("unique_visitors").alias("total_visitors")
+
+
+def avg_engagement() -> Column:
+    """Aggregate: the plain mean of engagement, unplayed media included; 0 if there is none."""
+    return mean_or_zero("engagement_pct").alias("avg_engagement")
 
 
 def key_metrics(dim: DataFrame, fact: DataFrame, by_date: bool = True) -> DataFrame:
     """The four headline figures per date, or as one row that is there even for empty tables.
 
-    Every dimension row is a video. Visitors are added up per media, not counted distinctly,
-    and engagement is the plain mean. A figure without values is 0.
+    The two tables are stacked rather than joined, so one aggregation gives all four.
     """
     rows = dim.select(DATE, F.lit(1).alias("video")).unionByName(
         fact.select(DATE, "plays", "unique_visitors", "engagement_pct"), allowMissingColumns=True
     )
-    return rows.groupBy([DATE] if by_date else []).agg(
-        F.count("video").alias("total_videos"),
-        total("plays").alias("total_plays"),
-        total("unique_visitors").alias("total_visitors"),
-        mean_or_zero("engagement_pct").alias("avg_engagement"),
-    )
+    figures = (total_videos(), total_plays(), total_visitors(), avg_engagement())
+    return rows.groupBy([DATE] if by_date else []).agg(*figures)
 
 
 def top_videos(dim: DataFrame, fact: DataFrame, n: int = 20) -> DataFrame:

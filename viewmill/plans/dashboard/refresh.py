@@ -47,7 +47,7 @@ def refresh(
 
 def chart_rows(results: Mapping[str, DataFrame]) -> DataFrame:
     """The panels as one table of ``panel``, ``position``, ``label`` and ``amount``."""
-    figures = F.array(*(F.col(name).cast("double") for name in panels.KEY_FIGURES))
+    figures = F.array(*(F.col(name).cast("double") for name in results["key_metrics"].columns))
     headline = (
         results["key_metrics"]
         .select(F.posexplode(figures).alias("index", "amount"))

@@ -11,7 +11,6 @@ from viewmill.operators.snapshots import identified, latest_attributes
 from viewmill.plans.curate.tables import dim_media
 from viewmill.schemas import DATE
 from viewmill.sources.partitioned import BUCKET, MergedTable, hash_bucket
-from viewmill.sources.scratch import materialise
 
 _ATTRIBUTES = [DATE, "title", "status", "archived", "project_id"]
 _SCHEMA = """
@@ -43,7 +42,7 @@ class CurrentMedia:
         incoming = newest.select(
             "media_id", *_ATTRIBUTES, F.col("load_timestamp").alias("merged_at"), self._bucket.alias(BUCKET)
         )
-        self._table.upsert(materialise(incoming), _newer_wins)
+        self._table.upsert(incoming, _newer_wins)
         action = F.when(F.col("merged_at") == F.lit(now), F.col("action")).otherwise(KEPT)
         return self._table.read().select("media_id", *_ATTRIBUTES, action.alias("action"))
 

@@ -31,6 +31,12 @@ def attach_stats(media: DataFrame, stats: DataFrame) -> DataFrame:
     return joined.withColumn("stats", F.coalesce("stats", F.lit(NO_STATS)))
 
 
+def envelope_lines(writes: DataFrame) -> DataFrame:
+    """A table of raw writes as lines for the raw zone, explicit nulls kept."""
+    fields = F.struct("media_id", "name", "media_info", "stats", "ingestion_timestamp", F.col("write_id").alias("run_id"))
+    return writes.select(json_payload(fields).alias("line"), DATE)
+
+
 def raw_envelope(enriched: DataFrame, runs: DataFrame) -> DataFrame:
     """One ``line`` of JSON per media of the given runs, holding the host's objects whole.
 
@@ -40,6 +46,7 @@ def raw_envelope(enriched: DataFrame, runs: DataFrame) -> DataFrame:
     clock = runs.select("run_id", DATE, F.col("start_time").alias("ingestion_timestamp"))
     line = json_payload(
         F.struct("media_id", "name", "ingestion_timestamp", "run_id"),
-        {"media_info": one_line(F.col("media_info")), "stats": one_line(F.col("stats"))},
+        media_info=one_line(F.col("media_info")),
+        stats=one_line(F.col("stats")),
     )
     return enriched.join(clock, "run_id").select(line.alias("line"), DATE)

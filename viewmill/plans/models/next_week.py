@@ -4,10 +4,8 @@ The last known week is kept back as a test. The models learn from the week befor
 one week earlier, so nothing dated after the cutoff reaches them.
 """
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -110,7 +108,7 @@ def dormancy_risks(fact: DataFrame) -> DataFrame:
     if size < _LEAST_EXAMPLES or quiet in (0, size):
         predicted = media.withColumn("risk", F.exp(-F.expm1("month")))
     else:
-        regression = LogisticRegression(regParam=1e-3, maxIter=50, tol=1e-6)
-        model = regression.fit(examples.withColumn("label", dormant.cast("double")))
-        predicted = model.transform(media).withColumn("risk", vector_to_array(F.col("probability"))[1])
+        # Reweighted least squares needs a handful of passes, where gradient steps need dozens.
+        regression = GeneralizedLinearRegression(family="binomial", regParam=1e-3, tol=1e-4, predictionCol="risk")
+        predicted = regression.fit(examples.withColumn("label", dormant.cast("double"))).transform(media)
     return predicted.select("media_id", dormant.alias("went_dormant"), "risk")

@@ -58,7 +58,8 @@ def error_patterns(ledger: DataFrame) -> DataFrame:
 def reconciliation(ledger: DataFrame, envelopes: DataFrame, fact: DataFrame) -> DataFrame:
     """Per date, what the ingest reported beside what the raw zone and the facts hold."""
     reported = final_records(ledger).groupBy(DATE).agg(F.sum("records_ingested").alias("reported"))
-    landed = envelopes.groupBy(DATE).agg(F.count_distinct("write_id").alias("raw_writes"))
+    writes = envelopes.select(DATE, "media_id", "write_id").distinct()
+    landed = writes.groupBy(DATE).agg(F.count("*").alias("raw_writes"))
     curated = fact.groupBy(DATE).agg(
         F.count("*").alias("fact_rows"), F.count_distinct("media_id").alias("fact_media")
     )

@@ -72,26 +72,29 @@ def _typed_keys(value: Column, prefix: str) -> Column:
 
 
 def field_census(files: DataFrame) -> DataFrame:
-    """Per date, how many documents have each field in each JSON type, and if it is declared."""
+    """Per date, how many documents have each field in each JSON type, and if it is declared.
+
+    Most documents have one of a few shapes. They are counted by shape first, and only one
+    example of each shape is taken apart.
+    """
     document = F.col("document")
     parsed = with_computed_once(data_files(files), "document", json_value(F.col("content")))
-    keys = [_typed_keys(document, ""), *(_typed_keys(member(document, path), f"{path}.") for path in _NESTED_OBJECTS)]
-    # Every document also has one entry without a field, which counts the documents themselves.
-    entries = F.concat(F.array_distinct(F.concat(*keys)), F.array(F.lit(None)))
-    counts = materialise(
+    shapes = materialise(
         parsed.where(is_object(document))
-        .select(DATE, F.inline(entries))
+        .groupBy(DATE, F.schema_of_variant(document).alias("shape"))
+        .agg(F.count("*").alias("documents"), F.any_value("content").alias("example"))
+    )
+    nested = (_typed_keys(member(document, path), f"{path}.") for path in _NESTED_OBJECTS)
+    fields = F.array_distinct(F.concat(_typed_keys(document, ""), *nested))
+    counts = (
+        shapes.withColumn("document", json_value(F.col("example")))
+        .select(DATE, "documents", F.inline(fields))
         .groupBy(DATE, "field", "json_type")
-        .agg(F.count("*").alias("documents"))
+        .agg(F.sum("documents").alias("documents"))
     )
-    field = F.col("field")
-    per_date = counts.where(field.isNull()).select(DATE, F.col("documents").alias("taken"))
-    return (
-        counts.where(field.isNotNull())
-        .join(per_date, DATE)
-        .select(
-            *counts.columns,
-            (F.col("documents") / F.col("taken")).alias("share"),
-            field.isin(*_declared_fields(StructType.fromDDL(ENVELOPE))).alias("declared"),
-        )
+    per_date = shapes.groupBy(DATE).agg(F.sum("documents").alias("taken"))
+    return counts.join(per_date, DATE).select(
+        *counts.columns,
+        (F.col("documents") / F.col("taken")).alias("share"),
+        F.col("field").isin(*_declared_fields(StructType.fromDDL(ENVELOPE))).alias("declared"),
     )

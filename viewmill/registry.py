@@ -18,6 +18,9 @@ _MODULES = (
     "plans.performance.queries",
     "plans.models.queries",
     "streaming.queries",
+    "plans.ingest.steps",
+    "plans.curate.steps",
+    "plans.dashboard.steps",
 )
 
 

@@ -10,6 +10,8 @@ SETTINGS = {
     # Split a skewed join partition even if that costs a later step another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # JSON allows an object to repeat a key; the last one counts.
+    "spark.sql.variant.allowDuplicateKeys": "true",
     # Streaming state lives on disk, not on the executors' heaps.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -15,15 +15,23 @@ class StoragePath:
     def __truediv__(self, name: str) -> "StoragePath":
         return StoragePath(self._spark, f"{self.location}/{name}")
 
+    def exists(self) -> bool:
+        return self._files.exists(self._path)
+
     def is_folder(self) -> bool:
         return self._files.isDirectory(self._path)
 
     def names(self) -> list[str]:
         """The folder's direct entries; none if it does not exist."""
-        if not self._files.exists(self._path):
+        if not self.exists():
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
 
+    def matching(self, pattern: str) -> list[str]:
+        """The paths below the folder that match a glob pattern."""
+        found = self._files.globStatus((self / pattern)._path) or []
+        return sorted(entry.getPath().toString() for entry in found)
+
     def mark(self) -> None:
         """Create an empty marker file."""
         self._files.create(self._path, True).close()

@@ -110,17 +110,19 @@ class MergedTable(PartitionedTable):
         """Replace the partitions that ``rows`` fall into by ``combine(their stored rows, rows)``.
 
         ``combine`` must not mind meeting the same rows again, as it will after a restart.
-        ``rows`` is evaluated twice, so it should be persisted or materialised.
         """
         self.recover()
-        touched = partition_values(rows, self.column) if self.folders() else []
-        merged = combine(self.read(touched), rows)
-        if self.folders().keys().isdisjoint(touched):
-            self.replace(merged)
+        if not self.folders():
+            self.replace(combine(self.read(), rows))
             return
         name = uuid4().hex
         outcome, ready = self._merges / name, self._merges / f"{name}.ready"
-        merged.write.parquet(outcome.location)
+        rows.persist()
+        try:
+            stored = self.read(partition_values(rows, self.column))
+            combine(stored, rows).write.parquet(outcome.location)
+        finally:
+            rows.unpersist()
         ready.mark()
         self._swap_in(outcome)
         ready.remove()

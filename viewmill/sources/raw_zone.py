@@ -26,12 +26,14 @@ LINE_TIES = ("run_id", "name", "media_info", "stats")
 FILE_TIES = ("path",)
 
 _LINE = f"{ENVELOPE}, run_id bigint, execution_date string"
+_TEXT_LINE = "line string, execution_date string"
+_WRITE_FIELDS = (DATE, "media_id", "name", "media_info", "stats", "ingestion_timestamp")
 _UNPARSED = "unparsed"
 
 
 def line_files(spark: SparkSession, root: str) -> PartitionedTable:
     """The lines layout as plain text, with the columns ``line`` and ``execution_date``."""
-    return PartitionedTable(spark, root, "line string, execution_date string", file_format="text")
+    return PartitionedTable(spark, root, _TEXT_LINE, file_format="text")
 
 
 def raw_write(lines: DataFrame, root: str) -> None:
@@ -60,10 +62,25 @@ def read_zone(spark: SparkSession, root: str, dates: list[str] | None = None) ->
     return last_write(envelopes, LINE_TIES).drop("path", "rejected", "content")
 
 
-def stream_zone(spark: SparkSession, root: str) -> DataFrame:
-    """The lines layout as a stream of writes, in which ``write_id`` is the writing run."""
-    lines = spark.readStream.schema(_LINE).options(**STRICT_JSON).json(root)
-    return lines.where(F.col("ingestion_timestamp").isNotNull()).withColumnRenamed("run_id", "write_id")
+def _as_writes(lines: DataFrame) -> DataFrame:
+    """A run writes a media once, so the run's id tells that media's writes apart."""
+    stamped = lines.where(F.col("ingestion_timestamp").isNotNull())
+    return stamped.select(F.coalesce("run_id", F.lit(0)).alias("write_id"), *_WRITE_FIELDS)
+
+
+def read_writes(spark: SparkSession, root: str) -> DataFrame:
+    """Every timed write in the lines layout, in the shape of the ``raw_envelopes`` table."""
+    return _as_writes(scan_lines(spark, root))
+
+
+def stream_writes(spark: SparkSession, root: str, **options: str) -> DataFrame:
+    """The same writes as a stream of the files that land."""
+    return _as_writes(spark.readStream.schema(_LINE).options(**STRICT_JSON, **options).json(root))
+
+
+def stream_lines(spark: SparkSession, root: str) -> DataFrame:
+    """The lines layout as a stream of plain text, with ``line`` and ``execution_date``."""
+    return spark.readStream.schema(_TEXT_LINE).format("text").load(root)
 
 
 def list_files(spark: SparkSession, root: str, dates: list[str] | None = None) -> DataFrame:

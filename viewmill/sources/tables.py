@@ -1,14 +1,34 @@
-"""The input tables of a data folder, each a Parquet file or folder called ``<name>.parquet``."""
+"""The input tables of a data folder.
+
+A data folder holds each table as a Parquet file or folder called ``<name>.parquet``. The root of
+a lake serves as one too, for the tables that the daily jobs keep there.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from viewmill.schemas import DIM, FACT, TABLES
+from viewmill.schemas import CURATED, DIM, FACT, TABLES
 from viewmill.sources.files import StoragePath
+from viewmill.sources.lake import Lake
+from viewmill.sources.ledger import ledger_runs
+from viewmill.sources.raw_zone import read_writes, stream_writes
+from viewmill.sources.warehouse import curated_table
+
+
+def _from_lake(spark: SparkSession, lake: Lake, name: str) -> DataFrame | None:
+    if name in CURATED and StoragePath(spark, lake.warehouse).is_folder():
+        return curated_table(spark, lake.warehouse, name).read()
+    if name == "run_ledger" and StoragePath(spark, lake.ledger).is_folder():
+        return ledger_runs(spark, lake.ledger).read()
+    if name == "raw_envelopes" and StoragePath(spark, lake.raw).is_folder():
+        return read_writes(spark, lake.raw)
+    return None
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table, with its declared schema."""
-    return spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
+    location = f"{data_dir}/{name}.parquet"
+    stored = None if StoragePath(spark, location).exists() else _from_lake(spark, Lake(data_dir), name)
+    return spark.read.schema(TABLES[name]).parquet(location) if stored is None else stored
 
 
 def read_curated(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -20,11 +40,10 @@ def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """One table as a stream of the files that land in it."""
-    reader = spark.readStream.schema(TABLES[name])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    location = f"{data_dir}/{name}.parquet"
-    if StoragePath(spark, location).is_folder():
-        return reader.parquet(location)
+    options = {"maxFilesPerTrigger": str(files_per_batch)} if files_per_batch else {}
+    table = StoragePath(spark, f"{data_dir}/{name}.parquet")
+    if name == "raw_envelopes" and not table.exists():
+        return stream_writes(spark, Lake(data_dir).raw, **options)
     # A file stream takes folders and patterns only, so a single file is named by a pattern.
-    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
+    location = table.location if table.is_folder() else f"{data_dir}/{{{name}.parquet}}"
+    return spark.readStream.schema(TABLES[name]).options(**options).parquet(location)

@@ -5,9 +5,6 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from viewmill.schemas import DATE
-from viewmill.sources.partitioned import PartitionedTable, partition_values
-
 
 class StreamJob(ABC):
     """A stream folded into tables under ``root``. A job on the same root resumes where it stopped."""
@@ -38,7 +35,7 @@ class StreamJob(ABC):
         return (
             self.prepare(*streams)
             .writeStream.outputMode(self.output_mode)
-            .foreachBatch(self._on_batch)
+            .foreachBatch(lambda batch, _: self.apply(batch))
             .option("checkpointLocation", f"{self.root}/checkpoint")
             .trigger(**trigger)
             .start()
@@ -48,24 +45,3 @@ class StreamJob(ABC):
         """Work through the available input and return the stored result."""
         self.start(*streams).awaitTermination()
         return self.result()
-
-    def journal(self, batch: DataFrame, column: str = DATE) -> PartitionedTable:
-        """Append the batch to the job's journal of everything received, and return the journal.
-
-        After a restart the journal may hold a batch twice, so its readers must ignore repeats.
-        """
-        journal = PartitionedTable(self.spark, f"{self.root}/journal", batch.schema, column)
-        journal.append(batch)
-        return journal
-
-    def touched_rows(self, batch: DataFrame, column: str = DATE) -> DataFrame:
-        """Journal the batch, and return all rows so far of just the partitions that it fell into."""
-        return self.journal(batch, column).read(partition_values(batch, column))
-
-    def _on_batch(self, batch: DataFrame, _batch_id: int) -> None:
-        batch.persist()
-        try:
-            if batch.count():
-                self.apply(batch)
-        finally:
-            batch.unpersist()

@@ -2,14 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from viewmill.plans.curate.job import curate_documents, curate_writes
+from viewmill.plans.curate.job import curate_documents, rebuild_dates
 from viewmill.plans.curate.tables import facts_with_dimension
 from viewmill.schemas import DATE
 from viewmill.sources.lake import Lake
 from viewmill.sources.partitioned import partition_values
-from viewmill.sources.raw_zone import LINES, scan_lines, stream_zone
+from viewmill.sources.raw_zone import LINES, scan_lines, stream_lines
 from viewmill.sources.warehouse import read_warehouse
 from viewmill.streaming.base import StreamJob
+from viewmill.streaming.journal import record
 
 
 class EnvelopeCuration(StreamJob):
@@ -23,7 +24,8 @@ class EnvelopeCuration(StreamJob):
         return envelopes
 
     def apply(self, batch: DataFrame) -> None:
-        curate_writes(self.touched_rows(batch), self.warehouse)
+        journal, dates = record(batch, f"{self.root}/journal")
+        rebuild_dates(journal.read(dates), self.warehouse)
 
     def result(self) -> DataFrame:
         return facts_with_dimension(*read_warehouse(self.spark, self.warehouse))
@@ -36,8 +38,8 @@ class ZoneCuration(StreamJob):
         super().__init__(spark, f"{lake.root}/streams/curation")
         self.lake = lake
 
-    def prepare(self, envelopes: DataFrame) -> DataFrame:
-        return envelopes.select(DATE)
+    def prepare(self, lines: DataFrame) -> DataFrame:
+        return lines.select(DATE)
 
     def apply(self, batch: DataFrame) -> None:
         curate_documents(scan_lines(self.spark, self.lake.raw, partition_values(batch)), self.lake, LINES)
@@ -48,4 +50,4 @@ class ZoneCuration(StreamJob):
 
 def curate_incremental(spark: SparkSession, lake: Lake) -> DataFrame:
     """Curate the dates that got new files since the last call; returns the warehouse's rows."""
-    return ZoneCuration(spark, lake).run(stream_zone(spark, lake.raw))
+    return ZoneCuration(spark, lake).run(stream_lines(spark, lake.raw))

@@ -16,6 +16,7 @@ from viewmill.operators.listings import (
 from viewmill.operators.snapshots import identified
 from viewmill.sources.partitioned import BUCKET, MergedTable, PartitionedTable, overlay
 from viewmill.streaming.base import StreamJob
+from viewmill.streaming.journal import record
 
 HTTP_THROTTLED = 429
 
@@ -45,7 +46,8 @@ class ListingMatches(StreamJob):
         return listings.unionByName(answers, allowMissingColumns=True).withColumn(BUCKET, self._bucket)
 
     def apply(self, batch: DataFrame) -> None:
-        events = self.touched_rows(batch, BUCKET).distinct()
+        journal, buckets = record(batch, f"{self.root}/journal", BUCKET)
+        events = journal.read(buckets).distinct()
         matches = events.groupBy(*LISTING_KEY, BUCKET).agg(
             F.count("position").alias("listings"),
             F.count("fetched_at").alias("replies"),

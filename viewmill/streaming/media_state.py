@@ -9,7 +9,6 @@ from viewmill.operators.readings import media_timeline
 from viewmill.operators.snapshots import SNAPSHOT_KEY, identified
 from viewmill.schemas import DATE
 from viewmill.sources.partitioned import BUCKET, MergedTable, hash_bucket, overlay
-from viewmill.sources.scratch import materialise
 from viewmill.streaming.base import StreamJob
 from viewmill.streaming.snapshots import WRITE_COLUMNS
 
@@ -115,7 +114,7 @@ class PlayGains(StreamJob):
         previous = F.last(F.when(plays.isNotNull(), F.struct(DATE, plays)), ignorenulls=True).over(earlier)
         gained = current.withColumns({"previous_date": previous[DATE], "new_plays": rise(previous["plays"], plays)})
         changed = gained.where(~F.struct("previous_date", "new_plays").eqNullSafe(F.col("stored_gain")))
-        self._gains.upsert(materialise(changed.drop("stored_gain")), overlay(SNAPSHOT_KEY))
+        self._gains.upsert(changed.drop("stored_gain"), overlay(SNAPSHOT_KEY))
 
     def result(self) -> DataFrame:
         gains = self._gains.read().where(F.col("new_plays").isNotNull())

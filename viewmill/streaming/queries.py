@@ -2,11 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from viewmill.plans.ingest.job import ingest
 from viewmill.schemas import DATE
+from viewmill.sources.host import recorded_pull
+from viewmill.sources.lake import Lake
 from viewmill.sources.scratch import new_scratch
 from viewmill.sources.tables import stream_table
+from viewmill.streaming import curation
 from viewmill.streaming.base import StreamJob
-from viewmill.streaming.curation import EnvelopeCuration
 from viewmill.streaming.lookups import ErrorWindows, ListingMatches
 from viewmill.streaming.media_state import LatestMediaState, PlayGains
 from viewmill.streaming.sessions import LandingSessions
@@ -20,7 +23,7 @@ def _run(job: type[StreamJob], spark: SparkSession, data_dir: str) -> DataFrame:
 
 def curate_incremental_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep both curated tables up to date as envelopes land; returns them joined."""
-    return _run(EnvelopeCuration, spark, data_dir).select(
+    return _run(curation.EnvelopeCuration, spark, data_dir).select(
         DATE,
         "media_id",
         "title",
@@ -35,6 +38,14 @@ def curate_incremental_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def curate_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest the recorded replies and let the stream that follows the raw zone curate them."""
+    lake = Lake.in_scratch(spark)
+    ingest(recorded_pull(spark, data_dir), lake.raw)
+    curated = curation.curate_incremental(spark, lake)
+    return curated.select(DATE, "media_id", "title", "hashed_id", "plays", "hours_watched")
+
+
 def stream_daily_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live headline figures per date, in which a rerun replaces a media's earlier contribution."""
     return _run(DailyMetrics, spark, data_dir)

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from viewmill.functions.numbers import total
 from viewmill.functions.times import iso_time, parse_utc
 from viewmill.sources.partitioned import BUCKET, MergedTable, hash_bucket
-from viewmill.sources.scratch import materialise
 from viewmill.streaming.base import StreamJob
+from viewmill.streaming.journal import record
 
 _MICROS_PER_MINUTE = 60_000_000
 _MICROS_PER_DAY = 24 * 60 * _MICROS_PER_MINUTE
@@ -61,7 +61,7 @@ def sessionise(writes: DataFrame, gap: int) -> DataFrame:
 class LandingSessions(StreamJob):
     """The stored sessions of each project. A late write may extend a session or join two.
 
-    A batch can only affect the sessions that come within the gap of its own time span. Just
+    A batch can only affect the sessions that come within the gap of the days it spans. Just
     these are worked out again, from the days of the journal that they cover.
     """
 
@@ -85,9 +85,11 @@ class LandingSessions(StreamJob):
         ).withColumn("day", F.call_function("div", "at", F.lit(_MICROS_PER_DAY)).cast("string"))
 
     def apply(self, batch: DataFrame) -> None:
-        journal = self.journal(batch, "day")
+        journal, touched = record(batch, f"{self.root}/journal", "day")
+        if not touched:
+            return
         self._sessions.recover()
-        first, last = batch.agg(F.min("at"), F.max("at")).first()
+        first, last = min(map(int, touched)) * _MICROS_PER_DAY, (max(map(int, touched)) + 1) * _MICROS_PER_DAY - 1
         affected = (F.col("last_at") >= first - self._gap) & (F.col("first_at") <= last + self._gap)
         start, end = (
             self._sessions.read()
@@ -97,7 +99,7 @@ class LandingSessions(StreamJob):
         )
         days = map(str, range(start // _MICROS_PER_DAY, end // _MICROS_PER_DAY + 1))
         writes = journal.read(days).where(F.col("at").between(start, end)).drop("day").distinct()
-        rebuilt = materialise(sessionise(writes, self._gap).where(affected).withColumn(BUCKET, self._bucket))
+        rebuilt = sessionise(writes, self._gap).where(affected).withColumn(BUCKET, self._bucket)
         self._sessions.upsert(rebuilt, lambda stored, fresh: stored.where(~affected).unionByName(fresh))
 
     def result(self) -> DataFrame:

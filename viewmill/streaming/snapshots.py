@@ -16,6 +16,7 @@ from viewmill.operators.snapshots import identified
 from viewmill.schemas import DATE
 from viewmill.sources.partitioned import PartitionedTable
 from viewmill.streaming.base import StreamJob
+from viewmill.streaming.journal import record
 
 WRITE_COLUMNS = (DATE, "media_id", "ingestion_timestamp", "write_id")
 
@@ -28,7 +29,8 @@ class _DailyReport(StreamJob):
         """The report's rows for the dates of the given last writes."""
 
     def apply(self, batch: DataFrame) -> None:
-        self._stored().replace(self.report(last_write(self.touched_rows(batch))))
+        journal, dates = record(batch, f"{self.root}/journal")
+        self._stored().replace(self.report(last_write(journal.read(dates))))
 
     def result(self) -> DataFrame:
         return self._stored().read()
