@@ -13,6 +13,4 @@ elements AS (
         FROM pages
     )
 )
-SELECT run_id, page_no, position::INTEGER AS position,
-       CASE WHEN json_exists(element, '$.id') THEN element ->> '$.id' ELSE 'unknown' END AS listed_id, name
-FROM elements WHERE accepted
+SELECT run_id, page_no, position::INTEGER AS position, media_id, name FROM elements WHERE accepted

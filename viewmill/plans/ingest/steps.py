@@ -35,10 +35,9 @@ def _key_count(value: Column) -> Column:
 
 
 def field_or_unknown(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each listed media's id and name as text, 'unknown' where the host left the field out."""
+    """Each listed media's name: 'unknown' where the host left it out, null where it sent null."""
     accepted, _ = envelopes.split_rejects(_listed(spark, data_dir))
-    listed_id = payloads.field_or_unknown(F.col("element"), "id")
-    return accepted.select(*PAGE_KEY, "position", listed_id.alias("listed_id"), "name")
+    return accepted.select(*PAGE_KEY, "position", "media_id", "name")
 
 
 def split_rejects(spark: SparkSession, data_dir: str) -> DataFrame:

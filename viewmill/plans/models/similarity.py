@@ -46,7 +46,8 @@ def segments(dim: DataFrame, fact: DataFrame, count: int = 6, seed: int = 7) ->
     if points.isEmpty():
         assigned = points.withColumn("segment", F.lit(0))
     else:
-        clustering = KMeans(k=count, seed=seed, predictionCol="segment", initSteps=1, maxIter=40, tol=0.02)
+        # The row solver, unlike the block solver, copes with fewer distinct points than segments.
+        clustering = KMeans(k=count, seed=seed, predictionCol="segment", solver="row", maxIter=40, tol=0.02)
         assigned = clustering.fit(points).transform(points)
     means = assigned.groupBy("segment").agg(*(F.avg(axis).alias(f"mean_{axis}") for axis in AXES))
     distance = F.sqrt(sum((F.col(axis) - F.col(f"mean_{axis}")) ** 2 for axis in AXES))
