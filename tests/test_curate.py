@@ -80,10 +80,10 @@ def test_a_restart_completes_a_date_that_reached_one_table(spark, lake, monkeypa
     writes = frame(spark, "raw_envelopes", [envelope(1, 0, 1, 5), envelope(2, 0, None, 1)])
     write = warehouse.curated_write
 
-    def dimension_only(rows, root, table):
+    def dimension_only(rows, root, table, dates):
         if table == FACT:
             raise InterruptedError
-        write(rows, root, table)
+        write(rows, root, table, dates)
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(warehouse, "curated_write", dimension_only)

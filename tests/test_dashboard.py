@@ -6,13 +6,13 @@ from collections import Counter
 import pytest
 
 from tests.tables import curated_frames, day, frame, rows_of, snapshot_row
-from viewmill.operators.snapshots import latest_snapshot, media_engagement
+from viewmill.operators.snapshots import media_engagement
 from viewmill.plans.dashboard import queries
 from viewmill.plans.dashboard.publishing import stratified_sample, write_reporting_table
 from viewmill.plans.dashboard.refresh import refresh
 from viewmill.schemas import DIM
 from viewmill.sources.catalog import Catalog, expose
-from viewmill.sources.tables import read_curated
+from viewmill.sources.tables import read_latest
 
 # date, id, title, created, plays, visitors, engagement, hours
 LIBRARY = [
@@ -73,7 +73,7 @@ def test_the_join_never_pairs_different_days(tables, tmp_path):
 def test_a_preview_is_100_whole_rows_of_the_latest_snapshot(spark, sample_dir, query, side):
     shown = Counter(query(spark, sample_dir).collect())
     assert shown.total() == 100
-    assert shown <= Counter(latest_snapshot(*read_curated(spark, sample_dir))[side].collect())
+    assert shown <= Counter(read_latest(spark, sample_dir)[side].collect())
 
 
 def test_the_sample_is_fair_repeatable_and_keeps_rare_types(spark):

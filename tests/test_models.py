@@ -7,13 +7,12 @@ from pyspark.sql import functions as F
 
 from tests.comparing import connect
 from tests.tables import curated_frames, frame, rows_of, snapshot_row
-from viewmill.operators.snapshots import latest_snapshot
 from viewmill.plans.models import queries
 from viewmill.plans.models.engagement import expected_engagement
 from viewmill.plans.models.next_week import dormancy_risks, play_forecasts
 from viewmill.plans.models.similarity import segments
 from viewmill.schemas import FACT
-from viewmill.sources.tables import read_curated, read_table
+from viewmill.sources.tables import read_latest, read_table
 
 LATEST_MEDIA = """
     SELECT media_id, max(plays) AS plays, max(duration_seconds) AS seconds, max(engagement_pct) AS engagement,
@@ -87,7 +86,7 @@ def test_expected_engagement_beats_the_mean_on_held_out_media(spark, large_dir):
 
 
 def test_held_out_measures_do_not_reach_the_engagement_model(spark, sample_dir):
-    dim, fact = latest_snapshot(*read_curated(spark, sample_dir))
+    dim, fact = read_latest(spark, sample_dir)
     engagement = F.col("engagement_pct")
     changed = F.when((F.col("media_id") % 5 == 0) & engagement.between(0, 1), 0.0).otherwise(engagement)
     honest, altered = (_table(expected_engagement(dim, rows)) for rows in (fact, fact.withColumn("engagement_pct", changed)))

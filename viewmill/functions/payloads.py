@@ -111,4 +111,5 @@ def json_payload(fields: Column, **embedded: Column) -> Column:
 
 def one_line(text: Column) -> Column:
     """Valid JSON text without its indentation. Line breaks cannot occur inside JSON strings."""
-    return F.regexp_replace(text, r"[\r\n]\s*", "")
+    broken = text.contains("\n") | text.contains("\r")
+    return F.when(broken, F.regexp_replace(text, r"[\r\n]\s*", "")).otherwise(text)

@@ -51,7 +51,7 @@ def with_running_totals(
             *(F.sum(amount).over(every).alias(f"{amount}_total") for amount in amounts),
         )
     )
-    in_band = Window.partitionBy(*groups, _BAND).orderBy(F.asc_nulls_first(key))
+    in_band = Window.partitionBy(_BAND, *groups).orderBy(F.asc_nulls_first(key))
     same_key = in_band.rangeBetween(Window.currentRow, Window.currentRow)
     totals = {}
     for amount in amounts:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from viewmill.operators.ranking import descending, first_per_key
-from viewmill.schemas import DATE
+from viewmill.schemas import SNAPSHOT_KEY
 
 WRITE_TIES = ("write_id",)
 
@@ -15,4 +15,4 @@ def last_write(envelopes: DataFrame, ties: Sequence[str] = WRITE_TIES) -> DataFr
 
     Null is one id. ``ties`` name the columns that decide between writes of the same instant.
     """
-    return first_per_key(envelopes, [DATE, "media_id"], descending("ingestion_timestamp", *ties))
+    return first_per_key(envelopes, SNAPSHOT_KEY, descending("ingestion_timestamp", *ties))

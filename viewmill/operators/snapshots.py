@@ -5,9 +5,7 @@ from pyspark.sql import functions as F
 
 from viewmill.functions.times import add_days
 from viewmill.operators.ranking import descending, first_per_key
-from viewmill.schemas import DATE, MEASURES
-
-SNAPSHOT_KEY = [DATE, "media_id"]
+from viewmill.schemas import DATE, MEASURES, SNAPSHOT_KEY
 
 # The dashboard's date ranges and their lengths in days, the end date included.
 DATE_RANGES = {"Last 7 days": 7, "Last 30 days": 30, "All time": None}
@@ -34,12 +32,6 @@ def snapshot_filter(rows: DataFrame, date: str | None) -> DataFrame:
     return rows.where(F.col(DATE) == F.lit(date))
 
 
-def latest_snapshot(dim: DataFrame, fact: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Both tables on the greatest date that they share."""
-    date = latest_common_date(dim, fact)
-    return snapshot_filter(dim, date), snapshot_filter(fact, date)
-
-
 def in_date_range(date: Column, days: int | None, as_of: str | None) -> Column:
     """Whether a date is among the ``days`` calendar days that end on ``as_of``; None is all time."""
     if days is None or as_of is None:

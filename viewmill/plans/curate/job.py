@@ -32,18 +32,18 @@ def require_rows(dates_with_records: Sequence[str], what: str) -> None:
         raise NoRecordsError(f"no records to curate in {what}")
 
 
-def rebuild_dates(writes: DataFrame, warehouse: str, now: datetime | None = None) -> None:
-    """Replace each date that has writes, in both tables, by the last write of each media."""
+def rebuild_dates(writes: DataFrame, dates: list[str], warehouse: str, now: datetime | None = None) -> None:
+    """Replace the dates that the writes have, in both tables, by the last write of each media."""
     now = now or utc_now()
     current = last_write(writes)
-    write_snapshots(dim_media(current, now), fact_engagement(current, now), warehouse)
+    write_snapshots(dim_media(current, now), fact_engagement(current, now), warehouse, dates)
 
 
 def curate_writes(writes: DataFrame, warehouse: str, now: datetime | None = None) -> list[str]:
     """Curate a table of raw writes into the warehouse; returns the dates that were replaced."""
     dates = partition_values(writes)
     require_rows(dates, "the raw zone")
-    rebuild_dates(writes, warehouse, now)
+    rebuild_dates(writes, dates, warehouse, now)
     return dates
 
 
@@ -80,7 +80,7 @@ def curate_documents(
             envelopes = documents.where(~F.col("rejected"))
             current = dedup_media(envelopes, LINE_TIES if layout == LINES else FILE_TIES)
             measured = current if layout == LINES else envelopes
-            write_snapshots(dim_media(current, now), fact_engagement(measured, now), lake.warehouse)
+            write_snapshots(dim_media(current, now), fact_engagement(measured, now), lake.warehouse, dates)
     finally:
         documents.unpersist()
     report = stage_counts(counts, *read_warehouse(documents.sparkSession, lake.warehouse, dates))

@@ -7,8 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewmill.operators.envelopes import last_write
-from viewmill.operators.snapshots import SNAPSHOT_KEY
-from viewmill.schemas import DATE
+from viewmill.schemas import DATE, SNAPSHOT_KEY
 
 # Each curated column and the envelope field that it holds.
 DIM_FIELDS = {
@@ -68,4 +67,4 @@ def facts_with_dimension(dim: DataFrame, fact: DataFrame) -> DataFrame:
     same_key = [fact[key].eqNullSafe(dim[key]) for key in SNAPSHOT_KEY]
     attributes = [name for name in DIM_FIELDS if name != "media_id"]
     measures = [name for name in FACT_FIELDS if name != "media_id"]
-    return fact.join(dim, same_key).select(*(fact[key] for key in SNAPSHOT_KEY), *attributes, *measures)
+    return fact.join(dim, same_key).select(fact[DATE], fact["media_id"], *attributes, *measures)

@@ -18,8 +18,7 @@ from viewmill.functions.payloads import (
 )
 from viewmill.functions.times import utc_now
 from viewmill.operators.envelopes import last_write
-from viewmill.operators.snapshots import SNAPSHOT_KEY
-from viewmill.schemas import DATE, RAW_ENVELOPES
+from viewmill.schemas import DATE, RAW_ENVELOPES, SNAPSHOT_KEY
 from viewmill.sources.partitioned import PartitionedTable, write_edition
 from viewmill.sources.raw_zone import line_files
 
@@ -41,7 +40,8 @@ def compaction_report(envelopes: DataFrame, compacted: DataFrame) -> DataFrame:
         F.count("*").alias("writes"), F.bool_or("has_plays").alias("had_plays")
     )
     return compacted.join(history, [compacted[key].eqNullSafe(history[key]) for key in SNAPSHOT_KEY]).select(
-        *(compacted[key] for key in SNAPSHOT_KEY),
+        compacted[DATE],
+        compacted["media_id"],
         "write_id",
         "name",
         "ingestion_timestamp",

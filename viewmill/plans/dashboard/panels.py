@@ -4,9 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewmill.functions.numbers import mean_or_zero, round_metric, total
-from viewmill.operators.ranking import POSITION, ascending, descending, top
+from viewmill.operators.ranking import POSITION, ascending, descending, top, top_per_group
 from viewmill.operators.snapshots import media_engagement
-from viewmill.schemas import DATE
+from viewmill.schemas import DATE, SNAPSHOT_KEY
 
 
 def total_videos() -> Column:
@@ -45,7 +45,9 @@ def top_videos(dim: DataFrame, fact: DataFrame, n: int = 20) -> DataFrame:
     """The most played media, archived ones included."""
     order = [*descending("plays"), *ascending("media_id"), *descending("unique_visitors", "engagement_pct")]
     shown = ["media_id", "title", "duration_seconds", "project_name", "plays", "unique_visitors"]
-    leaders = top(media_engagement(dim, fact).select(*shown, "engagement_pct"), order, n)
+    # However often a media's row is repeated, only its first n can be shown, or need be joined.
+    contenders = top_per_group(fact, SNAPSHOT_KEY, order, n)
+    leaders = top(media_engagement(dim, contenders).select(*shown, "engagement_pct"), order, n)
     return leaders.select(POSITION, *shown, round_metric("engagement_pct").alias("engagement_pct"))
 
 

@@ -5,15 +5,17 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from viewmill.functions.numbers import total
 from viewmill.operators.ranking import POSITION, ascending, top_per_group
-from viewmill.operators.snapshots import SNAPSHOT_KEY, identified, media_engagement
+from viewmill.operators.snapshots import identified, media_engagement
 from viewmill.schemas import CURATED, DATE
 from viewmill.sources.catalog import Catalog
 from viewmill.sources.partitioned import PartitionedTable
 from viewmill.sources.warehouse import ALL, LATEST
 
 _REPORTING_COLUMNS = [
-    *SNAPSHOT_KEY,
+    DATE,
+    "media_id",
     "title",
     "project_id",
     "project_name",
@@ -41,22 +43,19 @@ def scope_sizes(catalog: Catalog, date: str) -> DataFrame:
     scopes = {"all": ALL, "date": date, "latest": LATEST}
 
     def sizes(table: str, scope: str) -> DataFrame:
-        return catalog.scan(table, scopes[scope]).agg(
+        rows = catalog.scan(table, scopes[scope])
+        per_date = rows.groupBy(DATE).agg(F.count("*").alias("rows"))
+        return per_date.unionByName(rows.select("media_id").distinct(), allowMissingColumns=True).agg(
             F.lit(table).alias("table_name"),
             F.lit(scope).alias("scope"),
-            F.count("*").alias("row_count"),
-            F.count_distinct("media_id").alias("media_count"),
-            F.collect_set(DATE).alias("dates"),
+            total("rows").alias("row_count"),
+            F.count("media_id").alias("media_count"),
+            F.count(DATE).alias("day_count"),
+            F.min(DATE).alias("first_date"),
+            F.max(DATE).alias("last_date"),
         )
 
-    stacked = reduce(DataFrame.union, (sizes(table, scope) for table in CURATED for scope in scopes))
-    return stacked.withColumns(
-        {
-            "day_count": F.size("dates").cast("bigint"),
-            "first_date": F.array_min("dates"),
-            "last_date": F.array_max("dates"),
-        }
-    ).drop("dates")
+    return reduce(DataFrame.union, (sizes(table, scope) for table in CURATED for scope in scopes))
 
 
 def stratified_sample(dim: DataFrame, per_type: int = 100, seed: int = 0) -> DataFrame:

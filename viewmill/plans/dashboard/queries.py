@@ -7,7 +7,6 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from viewmill.operators.snapshots import latest_snapshot
 from viewmill.plans.daily import run_daily
 from viewmill.plans.dashboard import panels, publishing, ranges, refresh
 from viewmill.schemas import FACT
@@ -15,69 +14,71 @@ from viewmill.sources.catalog import Catalog, expose, scratch_database, sql_quer
 from viewmill.sources.host import recorded_pull
 from viewmill.sources.lake import Lake
 from viewmill.sources.scratch import new_scratch
-from viewmill.sources.tables import read_curated, read_table
+from viewmill.sources.tables import latest_snapshot_date, read_curated, read_latest, read_table
 from viewmill.sources.warehouse import write_snapshots
 
+# Repeated fact rows are added up before the join, so that no media can overload a task.
 MEDIA_TYPE_REPORT = """
-    SELECT execution_date, media_type,
-           count(DISTINCT media_id) AS videos,
-           sum(plays) AS total_plays,
-           avg(engagement_pct) AS avg_engagement
-    FROM dim_media JOIN fact_engagement USING (execution_date, media_id)
-    WHERE status = :status AND plays >= :min_plays
+    WITH played AS (
+        SELECT media_id, execution_date, sum(plays) AS plays,
+               sum(engagement_pct) AS engagement, count(engagement_pct) AS rated
+        FROM fact_engagement
+        WHERE plays >= :min_plays
+        GROUP BY media_id, execution_date
+    )
+    SELECT execution_date, media_type, count(*) AS videos, sum(plays) AS total_plays,
+           try_divide(sum(engagement), sum(rated)) AS avg_engagement
+    FROM played JOIN dim_media USING (media_id, execution_date)
+    WHERE status = :status
     GROUP BY execution_date, media_type
 """
 MEDIA_TYPE_REPORT_VALUES = {"status": "ready", "min_plays": 1}
 
 
-def _latest(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return latest_snapshot(*read_curated(spark, data_dir))
-
-
 def key_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Videos, plays, visitors and average engagement of the latest snapshot."""
-    return panels.key_metrics(*_latest(spark, data_dir))
+    return panels.key_metrics(*read_latest(spark, data_dir))
 
 
 def top_videos(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 most played videos of the latest snapshot."""
-    return panels.top_videos(*_latest(spark, data_dir))
+    return panels.top_videos(*read_latest(spark, data_dir))
 
 
 def engagement_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 15 played videos with the highest engagement in the latest snapshot."""
-    _, fact = _latest(spark, data_dir)
+    _, fact = read_latest(spark, data_dir)
     return panels.engagement_leaders(fact)
 
 
 def video_library(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 50 newest media of the latest snapshot."""
-    dim, _ = _latest(spark, data_dir)
+    dim, _ = read_latest(spark, data_dir)
     return panels.video_library(dim)
 
 
 def preview_dim_media(spark: SparkSession, data_dir: str) -> DataFrame:
     """Any 100 dimension rows of the latest snapshot."""
-    dim, _ = _latest(spark, data_dir)
+    dim, _ = read_latest(spark, data_dir)
     return panels.preview(dim)
 
 
 def preview_fact_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Any 100 fact rows of the latest snapshot."""
-    _, fact = _latest(spark, data_dir)
+    _, fact = read_latest(spark, data_dir)
     return panels.preview(fact)
 
 
 def explorer_stratified_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable sample of 100 media per type from the latest snapshot, with weights."""
-    dim, _ = _latest(spark, data_dir)
+    dim, _ = read_latest(spark, data_dir)
     return publishing.stratified_sample(dim)
 
 
 def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """What every panel draws, all from the same snapshot."""
     expose(*read_curated(spark, data_dir))
-    return refresh.chart_rows(refresh.refresh(spark))
+    return refresh.chart_rows(refresh.refresh(spark, snapshot=latest_snapshot_date(spark, data_dir)))
 
 
 def date_range_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

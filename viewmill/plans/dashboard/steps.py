@@ -11,28 +11,24 @@ from viewmill.plans.dashboard import panels
 from viewmill.schemas import DATE, DIM, FACT
 from viewmill.sources import catalog, warehouse
 from viewmill.sources.lake import Lake
-from viewmill.sources.tables import read_curated, read_table
+from viewmill.sources.tables import latest_snapshot_date, read_curated, read_latest, read_table
 
 MOST_PLAYED_IN_SNAPSHOT = """
     SELECT media_id, title, project_name, plays
-    FROM dim_media JOIN fact_engagement USING (execution_date, media_id)
+    FROM dim_media JOIN fact_engagement USING (media_id, execution_date)
     WHERE execution_date = :snapshot
     ORDER BY plays DESC NULLS LAST, media_id
     LIMIT 20
 """
 
 
-def _latest(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return snapshots.latest_snapshot(*read_curated(spark, data_dir))
-
-
 def _latest_facts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _latest(spark, data_dir)[1].drop("load_timestamp")
+    return read_latest(spark, data_dir)[1].drop("load_timestamp")
 
 
 def total_videos(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of media."""
-    return panels.key_metrics(*_latest(spark, data_dir), by_date=False).select("total_videos")
+    return panels.key_metrics(*read_latest(spark, data_dir), by_date=False).select("total_videos")
 
 
 def total_plays(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +48,7 @@ def avg_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_videos_by_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten bars of the plays chart."""
-    return panels.top_videos_by_plays(*_latest(spark, data_dir))
+    return panels.top_videos_by_plays(*read_latest(spark, data_dir))
 
 
 def leaders_watch_time(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,12 +58,12 @@ def leaders_watch_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def preview_dim(spark: SparkSession, data_dir: str) -> DataFrame:
     """A preview of the dimension that is the same on every refresh: its first 100 rows by id."""
-    return panels.preview(_latest(spark, data_dir)[0], stable=True)
+    return panels.preview(read_latest(spark, data_dir)[0], stable=True)
 
 
 def preview_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """A preview of the facts that is the same on every refresh: their first 100 rows by id."""
-    return panels.preview(_latest(spark, data_dir)[1], stable=True)
+    return panels.preview(read_latest(spark, data_dir)[1], stable=True)
 
 
 def snapshot_filter(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,7 +90,7 @@ def zero_if_null(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def media_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
     """The snapshot's facts with their media's attributes: what the top videos are chosen from."""
-    joined = snapshots.media_engagement(*_latest(spark, data_dir))
+    joined = snapshots.media_engagement(*read_latest(spark, data_dir))
     return joined.select("media_id", "title", "project_name", "duration_seconds", "plays", "engagement_pct")
 
 
@@ -114,6 +110,5 @@ def curated_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sql_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most played media, asked for as SQL text with the snapshot as a bound value."""
-    dim, fact = read_curated(spark, data_dir)
-    catalog.expose(dim, fact)
-    return catalog.sql_query(spark, MOST_PLAYED_IN_SNAPSHOT, {"snapshot": snapshots.latest_common_date(dim, fact)})
+    catalog.expose(*read_curated(spark, data_dir))
+    return catalog.sql_query(spark, MOST_PLAYED_IN_SNAPSHOT, {"snapshot": latest_snapshot_date(spark, data_dir)})

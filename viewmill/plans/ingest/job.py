@@ -8,6 +8,7 @@ from viewmill.plans.ingest.runs import run_summary, successful
 from viewmill.schemas import DATE
 from viewmill.sources.host import Pull
 from viewmill.sources.ledger import run_ledger_write
+from viewmill.sources.partitioned import partition_values
 from viewmill.sources.raw_zone import raw_write
 from viewmill.sources.scratch import materialise
 
@@ -24,7 +25,7 @@ def ingest(pull: Pull, raw_root: str, ledger_root: str | None = None) -> DataFra
         landing = successful(summary)
         accepted, rejects = split_rejects(listed)
         enriched = attach_stats(last_listings(accepted), last_stats(pull.replies))
-        raw_write(raw_envelope(enriched, landing), raw_root)
+        raw_write(raw_envelope(enriched, landing), raw_root, partition_values(landing))
         if ledger_root is not None:
             run_ledger_write(summary, ledger_root, rejects.join(landing.select("run_id", DATE), "run_id"))
     finally:

@@ -2,25 +2,24 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from viewmill.operators.snapshots import latest_snapshot
 from viewmill.plans.models import engagement, next_week, similarity
 from viewmill.schemas import FACT
-from viewmill.sources.tables import read_curated, read_table
+from viewmill.sources.tables import read_latest, read_table
 
 
 def performance_peers(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every played video, the five most like it in audience, length, engagement and play rate."""
-    return similarity.peers(*latest_snapshot(*read_curated(spark, data_dir)))
+    return similarity.peers(*read_latest(spark, data_dir))
 
 
 def performance_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The played videos in six segments by audience, length, engagement and play rate."""
-    return similarity.segments(*latest_snapshot(*read_curated(spark, data_dir)))
+    return similarity.segments(*read_latest(spark, data_dir))
 
 
 def engagement_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The engagement to expect from length, type, title and project, and which videos beat it."""
-    return engagement.expected_engagement(*latest_snapshot(*read_curated(spark, data_dir)))
+    return engagement.expected_engagement(*read_latest(spark, data_dir))
 
 
 def play_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

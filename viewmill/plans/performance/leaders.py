@@ -43,10 +43,10 @@ def most_engaging(dim: DataFrame, fact: DataFrame, n: int = 15) -> DataFrame:
 
 def project_leaders(dim: DataFrame, fact: DataFrame, n: int = 3) -> DataFrame:
     """Each project's most played media on every date, with their share of the project's plays."""
-    groups, shown = [DATE, "project_id"], ["media_id", "title", "plays"]
+    groups, shown = ["project_id", DATE], ["media_id", "title", "plays"]
     played = measured_media(dim.dropna(subset="project_id"), fact.where(F.col("plays") > 0))
     order = [*descending("plays"), *ascending("media_id")]
     leaders = top_with_total(played.select(*groups, *shown), groups, order, n, "plays", spread_by="media_id")
     return leaders.select(
-        *groups, POSITION, *shown, (F.col("plays") / F.col("group_total")).alias("share_of_project")
+        DATE, "project_id", POSITION, *shown, (F.col("plays") / F.col("group_total")).alias("share_of_project")
     )

@@ -5,20 +5,19 @@ The latest snapshot is the greatest date that both tables have.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from viewmill.operators.snapshots import latest_snapshot
 from viewmill.plans.performance import breakdowns, leaders, statistics
 from viewmill.schemas import FACT
-from viewmill.sources.tables import read_curated, read_table
+from viewmill.sources.tables import read_curated, read_latest, read_table
 
 
 def watch_time_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top 10 of the latest snapshot by hours watched."""
-    return leaders.most_watched(*latest_snapshot(*read_curated(spark, data_dir)))
+    return leaders.most_watched(*read_latest(spark, data_dir))
 
 
 def adjusted_engagement_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest snapshot's 15 engagement leaders, once small audiences are discounted."""
-    return leaders.most_engaging(*latest_snapshot(*read_curated(spark, data_dir)))
+    return leaders.most_engaging(*read_latest(spark, data_dir))
 
 
 def top_videos_per_project(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,7 +27,7 @@ def top_videos_per_project(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def project_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size, plays, watch time, play rate and engagement per project in the latest snapshot."""
-    return breakdowns.scorecard(*latest_snapshot(*read_curated(spark, data_dir)))
+    return breakdowns.scorecard(*read_latest(spark, data_dir))
 
 
 def library_cube(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,7 +47,7 @@ def play_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def engagement_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """How engagement goes with plays, visitors, play rate and length in the latest snapshot."""
-    return statistics.correlations(*latest_snapshot(*read_curated(spark, data_dir)))
+    return statistics.correlations(*read_latest(spark, data_dir))
 
 
 def approx_metric_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from viewmill.functions.numbers import total
 from viewmill.functions.times import utc_now
 from viewmill.operators.readings import DAY, media_timeline, with_day
-from viewmill.operators.snapshots import SNAPSHOT_KEY, distinct_measures
-from viewmill.schemas import DATE, MEASURES
+from viewmill.operators.snapshots import distinct_measures
+from viewmill.schemas import DATE, MEASURES, SNAPSHOT_KEY
 from viewmill.sources.partitioned import write_edition
 
 RUNNING_TOTALS = ("page_loads", "plays", "unique_visitors", "hours_watched")
@@ -110,16 +110,25 @@ def falling_totals(fact: DataFrame) -> DataFrame:
 
 def text_profile(dim: DataFrame) -> DataFrame:
     """Per date and text column: nulls, blanks, distinct values, greatest length and commonest value."""
-    cells = dim.select(DATE, *TEXT_COLUMNS).unpivot(DATE, list(TEXT_COLUMNS), "column_name", "value")
-    frequencies = cells.groupBy(DATE, "column_name", "value").agg(F.count("*").alias("n"))
-    value, n = F.col("value"), F.col("n")
+    # Each cell is keyed by one small number for its date and column, which is cheap to hash and sort.
+    width = len(TEXT_COLUMNS)
+    cells = with_day(dim).select(DAY, F.posexplode(F.array(*TEXT_COLUMNS)).alias("column", "value"))
+    profile, value, n = F.col("profile"), F.col("value"), F.col("n")
+    key = (F.unix_date(DAY) * width + F.col("column")).alias("profile")
+    frequencies = cells.groupBy(key, value).agg(F.count("*").alias("n"))
     commonest = F.min(F.when(value.isNotNull(), F.struct((-n).alias("rarity"), value)))
-    return frequencies.groupBy(DATE, "column_name").agg(
-        F.sum(n).alias("row_count"),
-        total(F.when(value.isNull(), n)).alias("nulls"),
-        total(F.when(F.trim(value) == "", n)).alias("blanks"),
-        F.count(value).alias("distinct_values"),
-        F.max(F.length(value)).alias("max_length"),
-        commonest["value"].alias("top_value"),
-        F.coalesce(-commonest["rarity"], F.lit(0)).alias("top_count"),
+    return (
+        frequencies.groupBy(profile)
+        .agg(
+            F.date_from_unix_date(F.floor(profile / width).cast("int")).cast("string").alias(DATE),
+            F.get(F.lit(list(TEXT_COLUMNS)), F.pmod(profile, F.lit(width))).alias("column_name"),
+            F.sum(n).alias("row_count"),
+            total(F.when(value.isNull(), n)).alias("nulls"),
+            total(F.when(F.trim(value) == "", n)).alias("blanks"),
+            F.count(value).alias("distinct_values"),
+            F.max(F.length(value)).alias("max_length"),
+            commonest["value"].alias("top_value"),
+            F.coalesce(-commonest["rarity"], F.lit(0)).alias("top_count"),
+        )
+        .drop("profile")
     )

@@ -7,20 +7,13 @@ from viewmill.functions.times import add_days
 from viewmill.operators.distribution import with_ranks
 from viewmill.operators.ranking import POSITION, ascending, descending, top_per_group
 from viewmill.operators.readings import DAY, gains, readings, with_gains
-from viewmill.operators.snapshots import (
-    DATE_RANGES,
-    date_range_filter,
-    in_date_range,
-    latest_common_date,
-    snapshot_filter,
-)
+from viewmill.operators.snapshots import DATE_RANGES, date_range_filter, in_date_range, snapshot_filter
 from viewmill.schemas import DATE
 from viewmill.sources.partitioned import partition_values
 
 
-def trending(dim: DataFrame, fact: DataFrame, n: int = 20) -> DataFrame:
-    """Per date range up to the latest snapshot, the ``n`` media that gained the most plays."""
-    end = latest_common_date(dim, fact)
+def trending(dim: DataFrame, fact: DataFrame, end: str | None, n: int = 20) -> DataFrame:
+    """Per date range up to the snapshot of ``end``, the ``n`` media that gained the most plays."""
     gained = [
         F.sum(F.when(in_date_range(F.col(DATE), days, end), F.col("gain"))).alias(name)
         for name, days in DATE_RANGES.items()
@@ -59,9 +52,8 @@ def rank_changes(fact: DataFrame, days: int = 7) -> DataFrame:
     )
 
 
-def dormant(dim: DataFrame, fact: DataFrame, days: int = 30) -> DataFrame:
-    """The unarchived media that were measured before and in the last ``days``, but gained no play."""
-    end = latest_common_date(dim, fact)
+def dormant(dim: DataFrame, fact: DataFrame, end: str | None, days: int = 30) -> DataFrame:
+    """The unarchived media that were measured before and in the ``days`` up to ``end``, but gained no play."""
     per_media = (
         with_gains(readings(date_range_filter(fact, None, end)))
         .groupBy("media_id")

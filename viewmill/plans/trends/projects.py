@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from viewmill.functions.numbers import zero_if_null
-from viewmill.operators.readings import DAY, gains, media_timeline, with_day
-from viewmill.operators.snapshots import SNAPSHOT_KEY, date_ranges_of, identified
-from viewmill.schemas import DATE
+from viewmill.functions.numbers import rise, zero_if_null
+from viewmill.operators.readings import DAY, gains, media_timeline, readings, with_day
+from viewmill.operators.snapshots import date_ranges_of, identified
+from viewmill.schemas import DATE, SNAPSHOT_KEY
 from viewmill.sources.partitioned import PartitionedTable
 
 # 2**14 registers estimate a distinct count to about 0.8%, a sixth of the 5% that is promised.
@@ -17,14 +17,15 @@ ACTIVITY_SUMMARY = "project_id bigint, active_days bigint, media_sketch binary,
 def gains_by_project(dim: DataFrame, fact: DataFrame) -> DataFrame:
     """Each gain with the project of its media's latest dimension row on or before that day.
 
-    Filings and gains are put on one timeline per media, filings first, and each gain takes the
-    last filing before it.
+    Filings and readings are put on one timeline per media, a day's filing first. One look back
+    from a reading then finds both its project and the previous reading.
     """
     filings = with_day(identified(dim)).select("media_id", DAY, F.struct("project_id").alias("filing"))
-    timeline = filings.unionByName(gains(fact).select("media_id", DAY, "gain"), allowMissingColumns=True)
-    so_far = media_timeline().orderBy(DAY, F.asc_nulls_first("gain")).rowsBetween(Window.unboundedPreceding, 0)
-    project = F.last("filing", ignorenulls=True).over(so_far)["project_id"]
-    return timeline.select(project.alias("project_id"), DAY, "gain").where(F.col("gain").isNotNull())
+    timeline = filings.unionByName(readings(fact).select("media_id", DAY, "plays"), allowMissingColumns=True)
+    earlier = media_timeline().orderBy(DAY, F.asc_nulls_first("plays")).rowsBetween(Window.unboundedPreceding, -1)
+    project = F.last("filing", ignorenulls=True).over(earlier)["project_id"]
+    gain = rise(F.last("plays", ignorenulls=True).over(earlier), F.col("plays"))
+    return timeline.select(project.alias("project_id"), DAY, gain.alias("gain")).dropna(subset="gain")
 
 
 def daily_trend(dim: DataFrame, fact: DataFrame) -> DataFrame:

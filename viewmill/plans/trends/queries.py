@@ -2,12 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from viewmill.operators.snapshots import latest_common_date
 from viewmill.plans.trends import cohorts, movers, projects, series
 from viewmill.plans.trends.day_factors import day_factors
 from viewmill.schemas import FACT
 from viewmill.sources.scratch import new_scratch
-from viewmill.sources.tables import read_curated, read_table
+from viewmill.sources.tables import latest_snapshot_date, read_curated, read_table
 
 
 def daily_media_activity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,7 +36,7 @@ def title_edit_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trending_videos(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 videos that gained the most plays in each of the dashboard's date ranges."""
-    return movers.trending(*read_curated(spark, data_dir))
+    return movers.trending(*read_curated(spark, data_dir), latest_snapshot_date(spark, data_dir))
 
 
 def rank_movers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +46,7 @@ def rank_movers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dormant_media(spark: SparkSession, data_dir: str) -> DataFrame:
     """Candidates for archiving: the unarchived media that gained no play in 30 days."""
-    return movers.dormant(*read_curated(spark, data_dir))
+    return movers.dormant(*read_curated(spark, data_dir), latest_snapshot_date(spark, data_dir))
 
 
 def launch_curve(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,9 +66,8 @@ def project_daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_active_media(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct videos that gained plays per date range, from stored daily sketches."""
-    dim, fact = read_curated(spark, data_dir)
-    summaries = projects.store_activity(dim, fact, new_scratch(spark, "activity"))
-    return projects.active_media(summaries, latest_common_date(dim, fact))
+    summaries = projects.store_activity(*read_curated(spark, data_dir), new_scratch(spark, "activity"))
+    return projects.active_media(summaries, latest_snapshot_date(spark, data_dir))
 
 
 def calendar_effects(spark: SparkSession, data_dir: str) -> DataFrame:

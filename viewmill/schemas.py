@@ -6,6 +6,10 @@ FACT = "fact_engagement"
 # Dates are YYYY-MM-DD text in every table, so text order is date order.
 DATE = "execution_date"
 
+# What identifies a media in a snapshot. The id leads because sorts compare a key's first eight
+# bytes first, and those of a date say almost nothing.
+SNAPSHOT_KEY = ["media_id", DATE]
+
 # The status of an ingest run, or of a date in a curate job.
 SUCCESS = "SUCCESS"
 FAILED = "FAILED"

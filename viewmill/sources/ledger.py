@@ -1,9 +1,11 @@
 """The run ledger: one status row per ingest run, appended under its execution date."""
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from viewmill.concurrency import run_together
 from viewmill.schemas import RUN_LEDGER
 from viewmill.sources.partitioned import PartitionedTable, partition_values
 
@@ -11,6 +13,7 @@ log = logging.getLogger(__name__)
 
 _RUNS = f"failure string, error_count bigint, {RUN_LEDGER}"
 _MESSAGES = "run_id bigint, page_no int, position int, message string, execution_date string"
+_MESSAGE_KEY = ["run_id", "page_no", "position"]
 
 
 def ledger_runs(spark: SparkSession, root: str) -> PartitionedTable:
@@ -23,9 +26,8 @@ def ledger_messages(spark: SparkSession, root: str) -> PartitionedTable:
     return PartitionedTable(spark, f"{root}/messages", _MESSAGES)
 
 
-def _append_missing(table: PartitionedTable, rows: DataFrame, keys: list[str]) -> None:
-    stored = table.read(partition_values(rows)) if table.folders() else table.read()
-    table.append(rows.join(stored, keys, "left_anti"))
+def _append_missing(table: PartitionedTable, rows: DataFrame, keys: list[str], dates: list[str]) -> None:
+    table.append(rows.join(table.read(dates), keys, "left_anti"), dates)
 
 
 def run_ledger_write(summary: DataFrame, root: str, messages: DataFrame | None = None) -> bool:
@@ -35,9 +37,11 @@ def run_ledger_write(summary: DataFrame, root: str, messages: DataFrame | None =
     """
     spark = summary.sparkSession
     try:
-        _append_missing(ledger_runs(spark, root), summary, ["run_id"])
+        dates = partition_values(summary)
+        writes = [partial(_append_missing, ledger_runs(spark, root), summary, ["run_id"], dates)]
         if messages is not None:
-            _append_missing(ledger_messages(spark, root), messages, ["run_id", "page_no", "position"])
+            writes.append(partial(_append_missing, ledger_messages(spark, root), messages, _MESSAGE_KEY, dates))
+        run_together(spark, *writes)
     except Exception:
         log.warning("the run ledger at %s could not be written", root, exc_info=True)
         return False

@@ -1,6 +1,6 @@
 """Tables stored as one folder per value of a column, and the ways in which jobs change them."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sized
 from datetime import datetime
 from urllib.parse import unquote
 from uuid import uuid4
@@ -13,6 +13,7 @@ from viewmill.schemas import DATE
 from viewmill.sources.files import StoragePath
 
 BUCKET = "bucket"
+_FEW_PARTITIONS = 4
 
 # From the stored rows and the incoming ones to the rows to store.
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
@@ -33,9 +34,14 @@ def partition_values(rows: DataFrame, column: str = DATE) -> list[str]:
     return sorted(value for (value,) in rows.select(column).distinct().collect())
 
 
-def partition_writer(rows: DataFrame, column: str = DATE) -> DataFrameWriter:
-    """A writer that gives well-sized files: large partitions are split, small ones not scattered."""
-    return rows.hint("rebalance", column).write.partitionBy(column)
+def partition_writer(rows: DataFrame, column: str = DATE, values: Sized | None = None) -> DataFrameWriter:
+    """A writer that gives well-sized files: large partitions are split, small ones not scattered.
+
+    That takes a shuffle. It is spared if the rows are known to have only a few ``values``, as a
+    daily run's are: each task then writes no more than a few files anyway.
+    """
+    few = values is not None and len(values) <= _FEW_PARTITIONS
+    return (rows if few else rows.hint("rebalance", column)).write.partitionBy(column)
 
 
 def write_edition(rows: DataFrame, root: str, now: datetime) -> DataFrame:
@@ -49,7 +55,10 @@ def write_edition(rows: DataFrame, root: str, now: datetime) -> DataFrame:
 
 
 class PartitionedTable:
-    """Files under ``root/<column>=<value>/``. The partition column is text."""
+    """Files under ``root/<column>=<value>/``. The partition column is text.
+
+    A writer that knows the partition ``values`` of its rows passes them on, to save a shuffle.
+    """
 
     def __init__(
         self,
@@ -85,17 +94,17 @@ class PartitionedTable:
         rows = reader.load([stored[value] for value in wanted], self.file_format)
         return rows.select(self.schema.names)
 
-    def append(self, rows: DataFrame) -> None:
+    def append(self, rows: DataFrame, values: Sized | None = None) -> None:
         """Add rows, leaving all stored files alone."""
-        self._writer(rows).mode("append").save(self.root, self.file_format)
+        self._writer(rows, values).mode("append").save(self.root, self.file_format)
 
-    def replace(self, rows: DataFrame) -> None:
+    def replace(self, rows: DataFrame, values: Sized | None = None) -> None:
         """Replace in full each partition that the rows fall into, and touch no other."""
-        writer = self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer = self._writer(rows, values).mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.save(self.root, self.file_format)
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return partition_writer(rows.select(self.schema.names), self.column)
+    def _writer(self, rows: DataFrame, values: Sized | None) -> DataFrameWriter:
+        return partition_writer(rows.select(self.schema.names), self.column, values)
 
 
 class MergedTable(PartitionedTable):

@@ -20,9 +20,9 @@ from viewmill.sources.partitioned import PartitionedTable
 LINES = "lines"
 FILES = "files"
 
-# Of two writes at the same instant the later run wins. Migrated lines have no run, and their
-# content decides, so that every read agrees.
-LINE_TIES = ("run_id", "name", "media_info", "stats")
+# Of two writes at the same instant the later run wins. Migrated lines have no run, and a hash of
+# their content decides, so that every read agrees.
+LINE_TIES = ("run_id", "content_hash")
 FILE_TIES = ("path",)
 
 _LINE = f"{ENVELOPE}, run_id bigint, execution_date string"
@@ -36,9 +36,9 @@ def line_files(spark: SparkSession, root: str) -> PartitionedTable:
     return PartitionedTable(spark, root, _TEXT_LINE, file_format="text")
 
 
-def raw_write(lines: DataFrame, root: str) -> None:
+def raw_write(lines: DataFrame, root: str, dates: list[str] | None = None) -> None:
     """Land one-line JSON envelopes under their dates. Landing them twice does no harm."""
-    line_files(lines.sparkSession, root).append(lines)
+    line_files(lines.sparkSession, root).append(lines, dates)
 
 
 def scan_lines(spark: SparkSession, root: str, dates: list[str] | None = None) -> DataFrame:
@@ -52,14 +52,19 @@ def scan_lines(spark: SparkSession, root: str, dates: list[str] | None = None) -
     unparsed = F.col(_UNPARSED)
     rejected = F.when(unparsed.isNull(), False).otherwise(~is_json_object(unparsed))
     return lines.withColumns(
-        {"path": F.lit(None).cast("string"), "rejected": rejected, "content": F.when(rejected, unparsed)}
+        {
+            "path": F.lit(None).cast("string"),
+            "rejected": rejected,
+            "content": F.when(rejected, unparsed),
+            "content_hash": F.xxhash64("name", "media_info", "stats"),
+        }
     ).drop(_UNPARSED)
 
 
 def read_zone(spark: SparkSession, root: str, dates: list[str] | None = None) -> DataFrame:
     """The zone's current content: the last envelope written for each date and media."""
     envelopes = scan_lines(spark, root, dates).where(~F.col("rejected"))
-    return last_write(envelopes, LINE_TIES).drop("path", "rejected", "content")
+    return last_write(envelopes, LINE_TIES).select("run_id", *_WRITE_FIELDS)
 
 
 def _as_writes(lines: DataFrame) -> DataFrame:

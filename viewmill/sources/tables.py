@@ -6,10 +6,12 @@ a lake serves as one too, for the tables that the daily jobs keep there.
 
 from pyspark.sql import DataFrame, SparkSession
 
+from viewmill.operators.snapshots import latest_common_date, snapshot_filter
 from viewmill.schemas import CURATED, DIM, FACT, TABLES
 from viewmill.sources.files import StoragePath
 from viewmill.sources.lake import Lake
 from viewmill.sources.ledger import ledger_runs
+from viewmill.sources.partitioned import PartitionedTable
 from viewmill.sources.raw_zone import read_writes, stream_writes
 from viewmill.sources.warehouse import curated_table
 
@@ -36,6 +38,30 @@ def read_curated(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFra
     return read_table(spark, data_dir, DIM), read_table(spark, data_dir, FACT)
 
 
+def _date_folders(spark: SparkSession, data_dir: str, name: str) -> set[str]:
+    roots = (f"{data_dir}/{name}.parquet", f"{Lake(data_dir).warehouse}/{name}")
+    root = next((root for root in roots if StoragePath(spark, root).exists()), roots[0])
+    return set(PartitionedTable(spark, root, CURATED[name]).folders())
+
+
+def latest_snapshot_date(spark: SparkSession, data_dir: str) -> str | None:
+    """The greatest date that both curated tables have.
+
+    Tables that are stored by date tell it by their folder names; others have that column scanned.
+    """
+    dim_dates, fact_dates = (_date_folders(spark, data_dir, name) for name in CURATED)
+    if dim_dates and fact_dates:
+        return max(dim_dates & fact_dates, default=None)
+    return latest_common_date(*read_curated(spark, data_dir))
+
+
+def read_latest(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The media dimension and the engagement facts on the greatest date that they share."""
+    date = latest_snapshot_date(spark, data_dir)
+    dim, fact = read_curated(spark, data_dir)
+    return snapshot_filter(dim, date), snapshot_filter(fact, date)
+
+
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:

@@ -17,21 +17,21 @@ def curated_table(spark: SparkSession, root: str, table: str) -> PartitionedTabl
     return PartitionedTable(spark, f"{root}/{table}", CURATED[table])
 
 
-def curated_write(rows: DataFrame, root: str, table: str) -> None:
+def curated_write(rows: DataFrame, root: str, table: str, dates: list[str] | None = None) -> None:
     """Replace the rows' dates in one table. Other dates keep their files."""
-    curated_table(rows.sparkSession, root, table).replace(rows)
+    curated_table(rows.sparkSession, root, table).replace(rows, dates)
 
 
-def write_snapshots(dim: DataFrame, fact: DataFrame, root: str) -> None:
-    """Replace dates in both tables.
+def write_snapshots(dim: DataFrame, fact: DataFrame, root: str, dates: list[str] | None = None) -> None:
+    """Replace the rows' dates in both tables. Naming the ``dates`` may save a shuffle.
 
     The two writes are not atomic together. A new date counts as the latest only once both
     tables have it, and writing the date again completes whichever half is missing.
     """
     run_together(
         dim.sparkSession,
-        partial(curated_write, dim, root, DIM),
-        partial(curated_write, fact, root, FACT),
+        partial(curated_write, dim, root, DIM, dates),
+        partial(curated_write, fact, root, FACT, dates),
     )
 
 

@@ -1,10 +1,30 @@
 """What all streaming jobs share."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
+from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_starting = Lock()
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Keep a starting query's state off the executors' heaps, unless the session chose a store."""
+    with _starting:
+        chosen = spark.conf.get(_STATE_STORE_SETTING, None)
+        spark.conf.set(_STATE_STORE_SETTING, chosen or _ROCKSDB)
+        try:
+            yield
+        finally:
+            if not chosen:
+                spark.conf.unset(_STATE_STORE_SETTING)
+
 
 class StreamJob(ABC):
     """A stream folded into tables under ``root``. A job on the same root resumes where it stopped."""
@@ -32,14 +52,15 @@ class StreamJob(ABC):
     def start(self, *streams: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start on the available input and stop after it, or keep looking every ``interval``."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        return (
+        writer = (
             self.prepare(*streams)
             .writeStream.outputMode(self.output_mode)
             .foreachBatch(lambda batch, _: self.apply(batch))
             .option("checkpointLocation", f"{self.root}/checkpoint")
             .trigger(**trigger)
-            .start()
         )
+        with _state_on_disk(self.spark):
+            return writer.start()
 
     def run(self, *streams: DataFrame) -> DataFrame:
         """Work through the available input and return the stored result."""

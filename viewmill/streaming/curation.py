@@ -25,7 +25,7 @@ class EnvelopeCuration(StreamJob):
 
     def apply(self, batch: DataFrame) -> None:
         journal, dates = record(batch, f"{self.root}/journal")
-        rebuild_dates(journal.read(dates), self.warehouse)
+        rebuild_dates(journal.read(dates), dates, self.warehouse)
 
     def result(self) -> DataFrame:
         return facts_with_dimension(*read_warehouse(self.spark, self.warehouse))

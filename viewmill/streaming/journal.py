@@ -11,18 +11,17 @@ from pyspark.sql import functions as F
 
 from viewmill.schemas import DATE
 from viewmill.sources.files import StoragePath
-from viewmill.sources.partitioned import PartitionedTable, partition_writer
+from viewmill.sources.partitioned import PartitionedTable
 
 
 def record(batch: DataFrame, root: str, column: str = DATE) -> tuple[PartitionedTable, list[str]]:
     """Append a batch to the journal at ``root``; returns the journal and the partitions touched.
 
     The batch gets a folder of its own in each partition. Those folders tell which partitions it
-    touched, so writing it is the only pass over it.
+    touched, so writing it, without a shuffle, is the only pass over it.
     """
     spark, delivery = batch.sparkSession, f"batch-{uuid4().hex}"
-    writer = partition_writer(batch.withColumn("delivery", F.lit(delivery)), column)
-    writer.partitionBy(column, "delivery").mode("append").parquet(root)
+    batch.withColumn("delivery", F.lit(delivery)).write.partitionBy(column, "delivery").mode("append").parquet(root)
     folders = StoragePath(spark, root).matching(f"{column}=*/delivery={delivery}")
     touched = [folder.split("/")[-2].removeprefix(f"{column}=") for folder in folders]
     return PartitionedTable(spark, root, batch.schema, column), touched

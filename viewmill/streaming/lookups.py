@@ -54,7 +54,7 @@ class ListingMatches(StreamJob):
             F.max_by("http_status", "fetched_at").alias("http_status"),
             F.max_by("plays", "fetched_at").alias("plays"),
         )
-        self._matches.replace(matches.where(F.col("listings") > 0))
+        self._matches.replace(matches.where(F.col("listings") > 0), buckets)
 
     def result(self) -> DataFrame:
         return self._matches.read().drop(BUCKET)

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from viewmill.functions.numbers import rise
 from viewmill.operators.envelopes import last_write
 from viewmill.operators.readings import media_timeline
-from viewmill.operators.snapshots import SNAPSHOT_KEY, identified
-from viewmill.schemas import DATE
+from viewmill.operators.snapshots import identified
+from viewmill.schemas import DATE, SNAPSHOT_KEY
 from viewmill.sources.partitioned import BUCKET, MergedTable, hash_bucket, overlay
 from viewmill.streaming.base import StreamJob
 from viewmill.streaming.snapshots import WRITE_COLUMNS

@@ -30,7 +30,7 @@ class _DailyReport(StreamJob):
 
     def apply(self, batch: DataFrame) -> None:
         journal, dates = record(batch, f"{self.root}/journal")
-        self._stored().replace(self.report(last_write(journal.read(dates))))
+        self._stored().replace(self.report(last_write(journal.read(dates))), dates)
 
     def result(self) -> DataFrame:
         return self._stored().read()
