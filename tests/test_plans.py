@@ -78,4 +78,4 @@ def test_reports_stay_in_the_jvm_and_reuse_their_partitioning(spark, awkward_dir
 @pytest.mark.parametrize("query", [performance.play_concentration, trends.rank_movers, trends.launch_curve])
 def test_ranks_and_quantiles_sort_rows_only_within_a_band(spark, awkward_dir, plan_of, query):
     windows = re.findall(r"windowspecdefinition\((.*?), specifiedwindowframe", plan_of(query(spark, awkward_dir)))
-    assert windows and all("_band" in window for window in windows)
+    assert windows and all("_band" in window or "_place" in window for window in windows)

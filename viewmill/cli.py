@@ -24,6 +24,7 @@ from viewmill.sources.host import Pull, live_pull, recorded_pull
 from viewmill.sources.host_api import HostApi
 from viewmill.sources.lake import Lake
 from viewmill.sources.raw_zone import FILES, LINES, list_files
+from viewmill.sources.scratch import discard_scratch
 from viewmill.sources.tables import stream_table
 from viewmill.sources.warehouse import ALL, LATEST, curated_scan, latest_stored_date
 from viewmill.streaming.curation import EnvelopeCuration, curate_incremental
@@ -168,6 +169,15 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _deliver(results: dict[str, DataFrame], output: str | None) -> None:
+    for name, result in results.items():
+        if output:
+            result.write.parquet(f"{output}/{name}")
+        else:
+            print(name)
+            result.show(100, truncate=40)
+
+
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command. The exit status is 1 if a run or a date failed."""
     args = _parser().parse_args(argv)
@@ -178,15 +188,13 @@ def main(argv: Sequence[str] | None = None) -> int:
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("viewmill").setLevel(logging.INFO)
+    spark = build_session(f"viewmill {args.command}")
     try:
-        results, succeeded = args.run(build_session(f"viewmill {args.command}"), args)
+        results, succeeded = args.run(spark, args)
+        _deliver(results, args.output)
     except NoRecordsError as error:
         log.error("%s", error)
-        return 1
-    for name, result in results.items():
-        if args.output:
-            result.write.parquet(f"{args.output}/{name}")
-        else:
-            print(name)
-            result.show(100, truncate=40)
+        succeeded = False
+    finally:
+        discard_scratch(spark)
     return 0 if succeeded else 1

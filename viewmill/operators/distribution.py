@@ -6,6 +6,8 @@ independently, and only their subtotals, of which there are few, meet in one pla
 """
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -95,29 +97,46 @@ def exact_quantiles(
 
     A quantile q is interpolated linearly at position q * (n - 1) of the sorted values. The
     value must not be null. Taking the sums here saves the caller a second pass and a join.
+
+    Counting the rows per band shows which bands hold a wanted position. Only those are sorted.
     """
     sums = sums or {}
-    counts = materialise(
-        rows.groupBy(*groups, value).agg(
-            F.count("*").alias("n"), *(F.sum(column).alias(name) for name, column in sums.items())
-        )
+    banded = materialise(rows.select(*groups, value, *(column.alias(name) for name, column in sums.items())))
+    banded = banded.withColumn(_BAND, magnitude_band(F.col(value)))
+    first, count = F.col("_before"), F.col("_rows")
+    positions = {name: (F.col("n") - 1) * q for name, q in quantiles.items()}
+
+    def holds(index: Column) -> Column:
+        return (first <= index) & (index < first + count)
+
+    bands = Window.partitionBy(*groups).orderBy(_BAND)
+    every = bands.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    wanted = materialise(
+        banded.groupBy(_BAND, *groups)
+        .agg(F.count("*").alias("_rows"), *(F.sum(name).alias(name) for name in sums))
+        .withColumns({"_before": F.sum(count).over(bands) - count, "n": F.sum(count).over(every)})
+        .withColumns({name: F.sum(name).over(every) for name in sums})
+        .where(reduce(or_, (holds(F.floor(at)) | holds(F.ceil(at)) for at in positions.values())))
     )
-    first, count, size = F.col("n_before"), F.col("n"), F.col("n_total")
 
-    def value_at(index: Column) -> Column:
-        return F.max(F.when((first <= index) & (index < first + count), F.col(value)))
+    # Inside a struct, a null group is a join key like any other.
+    place = F.struct(_BAND, *groups).alias("_place")
+    inside = banded.select(place, value).join(wanted.select(place, "_before", "n", *sums), "_place")
+    values = inside.groupBy(value, "_place", "_before").agg(
+        F.count("*").alias("_rows"), *(F.max(name).alias(name) for name in ("n", *sums))
+    )
+    in_band = Window.partitionBy("_place").orderBy(value)
 
-    def quantile(q: float) -> Column:
-        position = (size - 1) * q
-        lower, upper = value_at(F.floor(position)), value_at(F.ceil(position))
-        return lower + (upper - lower) * F.max(position - F.floor(position))
+    def quantile(at: Column) -> Column:
+        lower, upper = (F.max(F.when(holds(index), F.col(value))) for index in (F.floor(at), F.ceil(at)))
+        return lower + (upper - lower) * F.max(at - F.floor(at))
 
     return (
-        with_running_totals(counts, groups, value, ["n"])
-        .groupBy(*groups)
+        values.withColumn("_before", first + F.sum(count).over(in_band) - count)
+        .groupBy(*(F.col("_place")[name].alias(name) for name in groups))
         .agg(
-            F.sum("n").alias("n"),
-            *(quantile(q).alias(name) for name, q in quantiles.items()),
-            *(F.sum(name).alias(name) for name in sums),
+            F.max("n").alias("n"),
+            *(quantile(at).alias(name) for name, at in positions.items()),
+            *(F.max(name).alias(name) for name in sums),
         )
     )

@@ -16,7 +16,7 @@ from viewmill.schemas import DATE
 from viewmill.sources.lake import Lake
 from viewmill.sources.partitioned import partition_values, write_edition
 from viewmill.sources.raw_zone import FILE_TIES, LINE_TIES, LINES, raw_scan
-from viewmill.sources.scratch import materialise
+from viewmill.sources.scratch import materialise, staged
 from viewmill.sources.warehouse import read_warehouse, write_snapshots
 
 log = logging.getLogger(__name__)
@@ -66,23 +66,20 @@ def curate_documents(
     now = now or utc_now()
     if execution_date is not None:
         documents = snapshot_filter(documents, checked_date(execution_date))
-    documents = documents.persist()
-    try:
-        counts = materialise(document_counts(documents))
+    with staged(documents) as parsed:
+        counts = materialise(document_counts(parsed))
         curable = [day for day in counts.collect() if day["raw_rows"]]
         dates = [day[DATE] for day in curable]
         if execution_date is not None:
             require_rows(dates, execution_date)
         if any(day["rejected"] for day in curable):
-            rejects = documents.where(F.col("rejected") & F.col(DATE).isin(dates))
+            rejects = parsed.where(F.col("rejected") & F.col(DATE).isin(dates))
             write_edition(rejects.select(DATE, "path", "content"), f"{lake.quarantine}/documents", now)
         if dates:
-            envelopes = documents.where(~F.col("rejected"))
+            envelopes = parsed.where(~F.col("rejected"))
             current = dedup_media(envelopes, LINE_TIES if layout == LINES else FILE_TIES)
             measured = current if layout == LINES else envelopes
             write_snapshots(dim_media(current, now), fact_engagement(measured, now), lake.warehouse, dates)
-    finally:
-        documents.unpersist()
     report = stage_counts(counts, *read_warehouse(documents.sparkSession, lake.warehouse, dates))
     for day in sorted(report.collect()):
         log.info("curated %s", day.asDict())

@@ -21,6 +21,7 @@ from viewmill.operators.envelopes import last_write
 from viewmill.schemas import DATE, RAW_ENVELOPES, SNAPSHOT_KEY
 from viewmill.sources.partitioned import PartitionedTable, write_edition
 from viewmill.sources.raw_zone import line_files
+from viewmill.sources.scratch import staged
 
 log = logging.getLogger(__name__)
 
@@ -59,14 +60,11 @@ def migrate_layout(files: DataFrame, root: str, report_root: str, now: datetime
     """
     content = F.col("content")
     reason = F.when(F.col(DATE).isNull(), "not_a_data_file").when(~is_json_object(content), "not_an_object")
-    judged = files.withColumn(DATE, document_date(F.col("path"))).withColumn("reason", reason).persist()
-    try:
-        lines = judged.where(F.col("reason").isNull()).withColumn("line", one_line(content))
-        line_files(files.sparkSession, root).replace(lines)
-        skipped = judged.where(F.col("reason").isNotNull()).select("path", "reason")
-        left_out = write_edition(skipped, report_root, now or utc_now())
-    finally:
-        judged.unpersist()
+    judged = files.withColumn(DATE, document_date(F.col("path"))).withColumn("reason", reason)
+    sound = F.col("reason").isNull()
+    with staged(judged.select(DATE, "path", "reason", F.when(sound, one_line(content)).alias("line"))) as lines:
+        line_files(files.sparkSession, root).replace(lines.where(sound))
+        left_out = write_edition(lines.where(~sound).select("path", "reason"), report_root, now or utc_now())
     log.info("the files left out of the migration are listed under %s", report_root)
     return left_out
 

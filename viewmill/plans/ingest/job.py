@@ -10,7 +10,7 @@ from viewmill.sources.host import Pull
 from viewmill.sources.ledger import run_ledger_write
 from viewmill.sources.partitioned import partition_values
 from viewmill.sources.raw_zone import raw_write
-from viewmill.sources.scratch import materialise
+from viewmill.sources.scratch import materialise, staged
 
 
 def ingest(pull: Pull, raw_root: str, ledger_root: str | None = None) -> DataFrame:
@@ -19,8 +19,7 @@ def ingest(pull: Pull, raw_root: str, ledger_root: str | None = None) -> DataFra
     The ledger is written last, so it never reports envelopes that are not there. The job can be
     run again after a stop at any point: neither the zone's content nor the ledger is doubled.
     """
-    listed = list_elements(distinct_pages(pull.pages)).drop("element").persist()
-    try:
+    with staged(list_elements(distinct_pages(pull.pages)).drop("element")) as listed:
         summary = materialise(run_summary(pull.runs, listed))
         landing = successful(summary)
         accepted, rejects = split_rejects(listed)
@@ -28,6 +27,4 @@ def ingest(pull: Pull, raw_root: str, ledger_root: str | None = None) -> DataFra
         raw_write(raw_envelope(enriched, landing), raw_root, partition_values(landing))
         if ledger_root is not None:
             run_ledger_write(summary, ledger_root, rejects.join(landing.select("run_id", DATE), "run_id"))
-    finally:
-        listed.unpersist()
     return summary

@@ -37,5 +37,5 @@ class StoragePath:
         self._files.create(self._path, True).close()
 
     def remove(self) -> None:
-        """Delete the path. Only for staging files that the calling job has just created."""
+        """Delete the path. Only for scratch files that this very process created."""
         self._files.delete(self._path, True)

@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from viewmill.schemas import DATE
 from viewmill.sources.files import StoragePath
+from viewmill.sources.scratch import staged
 
 BUCKET = "bucket"
 _FEW_PARTITIONS = 4
@@ -126,12 +127,9 @@ class MergedTable(PartitionedTable):
             return
         name = uuid4().hex
         outcome, ready = self._merges / name, self._merges / f"{name}.ready"
-        rows.persist()
-        try:
-            stored = self.read(partition_values(rows, self.column))
-            combine(stored, rows).write.parquet(outcome.location)
-        finally:
-            rows.unpersist()
+        with staged(rows) as incoming:
+            touched = partition_values(incoming, self.column)
+            combine(self.read(touched), incoming).write.parquet(outcome.location)
         ready.mark()
         self._swap_in(outcome)
         ready.remove()

@@ -1,12 +1,19 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from viewmill.sources.files import StoragePath
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# All scratch paths of this process lie in one folder that no other process knows.
+_OWN_FOLDER = f"viewmill-{uuid4().hex}"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only local mode can do without the setting."""
@@ -21,7 +28,17 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_scratch(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark)}/viewmill/{purpose}-{uuid4().hex}"
+    return f"{shared_folder(spark)}/{_OWN_FOLDER}/{purpose}-{uuid4().hex}"
+
+
+def discard_scratch(spark: SparkSession) -> None:
+    """Remove the scratch folder that this process made. Results that read from it become unusable."""
+    StoragePath(spark, f"{shared_folder(spark)}/{_OWN_FOLDER}").remove()
+
+
+def _written(rows: DataFrame, location: str) -> DataFrame:
+    rows.write.parquet(location)
+    return rows.sparkSession.read.schema(rows.schema).parquet(location)
 
 
 def materialise(rows: DataFrame) -> DataFrame:
@@ -30,7 +47,14 @@ def materialise(rows: DataFrame) -> DataFrame:
     Besides cutting the lineage, this tells Spark their true size, so a later join broadcasts
     them if they are small and splits its skewed partitions if they are not.
     """
-    spark = rows.sparkSession
-    location = new_scratch(spark, "rows")
-    rows.write.parquet(location)
-    return spark.read.schema(rows.schema).parquet(location)
+    return _written(rows, new_scratch(rows.sparkSession, "rows"))
+
+
+@contextmanager
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """The rows materialised for the length of a block, for a large input that several writes share."""
+    location = new_scratch(rows.sparkSession, "staged")
+    try:
+        yield _written(rows, location)
+    finally:
+        StoragePath(rows.sparkSession, location).remove()
