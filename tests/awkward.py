@@ -137,14 +137,14 @@ def _recording(rng: random.Random) -> tuple[list[dict], list[dict], list[dict]]:
             pages.append({"run_id": run_id, "page_no": page_no, "http_status": status, "body": body})
         for media_ref in [*map(str, IDS), "unknown", "05000000001", "5000000001\n", " 5000000002", "٣"]:
             for seconds in rng.sample([0, 1, 299, 300, 600, 90_000], rng.choices([0, 1, 2], [1, 5, 2])[0]):
-                body = rng.choices([_as_text(rng, _host_stats(rng)), rng.choice([None, *BROKEN_JSON, *OTHER_JSON])], [5, 1])
+                bodies = [_as_text(rng, _host_stats(rng)), rng.choice([None, *BROKEN_JSON, *OTHER_JSON])]
                 replies.append(
                     {
                         "run_id": run_id,
                         "media_ref": media_ref,
                         "fetched_at": CLOCK + timedelta(seconds=seconds),
                         "http_status": rng.choices([200, 429, 404, None], [10, 1, 1, 1])[0],
-                        "body": body[0],
+                        "body": rng.choices(bodies, [5, 1])[0],
                     }
                 )
     return runs, _repeat_some(rng, pages), _repeat_some(rng, replies)

@@ -26,7 +26,8 @@ def test_a_lake_is_built_and_read_command_by_command(spark, awkward_dir, lake, t
     assert rows_of(output_of("key_metrics", "query", "key_metrics", "--data", lake.root))[0][:2] == (date, figures[0])
     text, values = "SELECT count(*) + :extra AS n FROM dim_media", json.dumps({"extra": 1})
     assert rows_of(output_of("result", "sql", text, "--values", values, "--lake", lake.root)) == [(figures[0] + 1,)]
-    live = output_of("daily-metrics", "stream", "daily-metrics", "--data", lake.root, "--state", str(tmp_path / "state"))
+    state = str(tmp_path / "state")
+    live = output_of("daily-metrics", "stream", "daily-metrics", "--data", lake.root, "--state", state)
     assert rows_of(live)[-1][:3] == (date, *figures[:2])
 
     database = scratch_database()

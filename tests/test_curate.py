@@ -18,8 +18,8 @@ from viewmill.sources.warehouse import read_warehouse
 
 def document(media_id, plays=1, at="02:00:00", **fields):
     info = {"id": media_id, "type": "Video", "project": {"id": 7, "name": "Docs"}, "progress": 1.0}
-    stamp = f"2025-09-01T{at}"
-    return {"media_id": media_id, "name": "Intro", "media_info": info, "stats": {"play_count": plays}, "ingestion_timestamp": stamp, **fields}
+    content = {"media_id": media_id, "name": "Intro", "media_info": info, "stats": {"play_count": plays}}
+    return {**content, "ingestion_timestamp": f"2025-09-01T{at}", **fields}
 
 
 def write_files(root, files):
@@ -49,7 +49,8 @@ def test_indented_files_become_rows_and_broken_ones_are_set_aside(spark, lake):
     assert rows_of(fact, "media_id", "plays") == [(1, 5), (1, 9), (None, 2)]
     assert all(table.where(F.col("load_timestamp") != F.lit(NOON)).isEmpty() for table in (dim, fact))
     rejects = spark.read.parquet(f"{lake.quarantine}/documents")
-    assert rows_of(rejects, "path", "content") == [(f"execution_date={day(0)}/media_id=4/data.json", FILES_OF_TWO_DAYS[0, 4])]
+    cut_off = f"execution_date={day(0)}/media_id=4/data.json"
+    assert rows_of(rejects, "path", "content") == [(cut_off, FILES_OF_TWO_DAYS[0, 4])]
 
 
 @pytest.mark.parametrize("date", [day(1), day(2)])
@@ -101,7 +102,10 @@ def test_an_empty_raw_zone_fails_before_any_write(spark, lake):
 
 
 def test_compaction_keeps_envelopes_whole_and_is_stable(spark, tmp_path):
-    winners = [envelope(2, 0, 1, None, status="ready", project={"id": 7}), envelope(4, 0, None, 3, at="02:00:00.000001")]
+    winners = [
+        envelope(2, 0, 1, None, status="ready", project={"id": 7}),
+        envelope(4, 0, None, 3, at="02:00:00.000001"),
+    ]
     losers = [envelope(1, 0, 1, 5), envelope(9, 0, None, 8)]
     once = compact(frame(spark, "raw_envelopes", losers + winners * 2), str(tmp_path / "once"))
     twice = compact(once, str(tmp_path / "twice"))

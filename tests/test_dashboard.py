@@ -27,11 +27,11 @@ LIBRARY = [
 
 @pytest.fixture
 def tables(spark):
-    dims = [snapshot_row(date, media_id, title=title, created_at=created) for date, media_id, title, created, *_ in LIBRARY]
-    facts = [
-        snapshot_row(date, media_id, media_name=title, plays=plays, unique_visitors=visitors, engagement_pct=share, hours_watched=hours)
-        for date, media_id, title, _, plays, visitors, share, hours in LIBRARY
-    ]
+    dims, facts = [], []
+    for date, media_id, title, created, *measures in LIBRARY:
+        named = dict(zip(("plays", "unique_visitors", "engagement_pct", "hours_watched"), measures))
+        dims.append(snapshot_row(date, media_id, title=title, created_at=created))
+        facts.append(snapshot_row(date, media_id, media_name=title, **named))
     half_written = snapshot_row(2, 1, title="Not curated in full")
     return curated_frames(spark, [*dims, half_written], facts)
 

@@ -80,7 +80,8 @@ def _facts_of(spark, gains: dict[int, dict[int, int]]):
 def test_day_factors_are_found_along_a_thin_chain_of_very_unequal_media(spark):
     true = np.array([1, 4, 2, 8, 1, 3, 9, 2, 5, 1])
     gains = {n: {n + 1: int(true[n]) * 1000 ** (n % 3), n + 2: int(true[n + 1]) * 1000 ** (n % 3)} for n in range(9)}
-    assert [factor for _, factor in rows_of(day_factors(_facts_of(spark, gains)), "execution_date", "factor")] == pytest.approx(true / true.mean(), rel=1e-5)
+    fitted = [factor for *_, factor in rows_of(day_factors(_facts_of(spark, gains)))]
+    assert fitted == pytest.approx(true / true.mean(), rel=1e-5)
 
 
 def test_a_day_without_gains_has_factor_zero(spark):

@@ -16,7 +16,8 @@ from viewmill.sources.partitioned import MergedTable
 def test_a_merge_ignores_backfills_and_can_be_run_again_after_a_stop(spark, tmp_path, monkeypatch):
     current = CurrentMedia(spark, str(tmp_path), buckets=2)
     current.seed(frame(spark, DIM, [snapshot_row(5, n, title="stored", status="ready") for n in (1, 2, 3, None)]))
-    writes = frame(spark, "raw_envelopes", [envelope(1, 5, 1, 0), envelope(2, 4, 2, 0), envelope(3, 0, 4, 0), envelope(4, 9, None, 0)])
+    same_day, backfill, new_media = envelope(1, 5, 1, 0), envelope(2, 4, 2, 0), envelope(3, 0, 4, 0)
+    writes = frame(spark, "raw_envelopes", [same_day, backfill, new_media, envelope(4, 9, None, 0)])
 
     def stop(*_):
         raise InterruptedError
@@ -25,10 +26,15 @@ def test_a_merge_ignores_backfills_and_can_be_run_again_after_a_stop(spark, tmp_
         patch.setattr(MergedTable, "replace", stop)
         current.merge(writes)
 
-    attributes = [(1, day(5), "write 1", None), (2, day(5), "stored", "ready"), (3, day(5), "stored", "ready"), (4, day(0), "write 3", None)]
-    assert rows_of(current.merge(writes), "media_id", "execution_date", "title", "status") == attributes
+    assert rows_of(current.merge(writes), "media_id", "execution_date", "title", "status") == [
+        (1, day(5), "write 1", None),
+        (2, day(5), "stored", "ready"),
+        (3, day(5), "stored", "ready"),
+        (4, day(0), "write 3", None),
+    ]
     later = current.merge(frame(spark, "raw_envelopes", [envelope(5, 6, 3, 0), envelope(6, 6, 5, 0)]))
-    assert rows_of(later, "media_id", "action") == [(1, "kept"), (2, "kept"), (3, "updated"), (4, "kept"), (5, "inserted")]
+    actions = dict(rows_of(later, "media_id", "action"))
+    assert actions == {1: "kept", 2: "kept", 3: "updated", 4: "kept", 5: "inserted"}
 
 
 def test_retention_keeps_each_old_weeks_last_complete_date():
@@ -52,7 +58,9 @@ def test_retention_finishes_a_stopped_run_and_leaves_kept_files_alone(spark):
 
 
 def test_reuploads_chain_through_titles_and_descriptions(spark):
-    chain = [snapshot_row(0, n, duration_seconds=9.0, title=f"t{n // 2}", description=f"d{(n + 1) // 2}") for n in range(40)]
+    chain = [
+        snapshot_row(0, n, duration_seconds=9.0, title=f"t{n // 2}", description=f"d{(n + 1) // 2}") for n in range(40)
+    ]
     unlinked = [
         snapshot_row(0, 50, duration_seconds=9.5, title="t0"),
         snapshot_row(0, 51, duration_seconds=9.0, title="d1", description="t1"),

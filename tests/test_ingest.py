@@ -91,7 +91,8 @@ def test_a_rerun_replaces_its_media_and_landing_an_old_run_again_changes_nothing
     rerun = pull([run(3, minutes=900, execution_date="2025-10-01")], [page(3, [{"id": 1, "name": "new"}])])
     for landing in (first, rerun, first):
         ingest(landing, lake.raw)
-    assert rows_of(read_zone(spark, lake.raw), "execution_date", "name") == [("2025-10-01", "new"), ("2025-10-01", "omitted")]
+    stored = rows_of(read_zone(spark, lake.raw), "execution_date", "name")
+    assert stored == [("2025-10-01", "new"), ("2025-10-01", "omitted")]
 
 
 def test_a_ledger_that_cannot_be_written_fails_nothing(spark, pull, lake, tmp_path, caplog):

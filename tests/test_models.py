@@ -89,7 +89,8 @@ def test_held_out_measures_do_not_reach_the_engagement_model(spark, sample_dir):
     dim, fact = read_latest(spark, sample_dir)
     engagement = F.col("engagement_pct")
     changed = F.when((F.col("media_id") % 5 == 0) & engagement.between(0, 1), 0.0).otherwise(engagement)
-    honest, altered = (_table(expected_engagement(dim, rows)) for rows in (fact, fact.withColumn("engagement_pct", changed)))
+    honest = _table(expected_engagement(dim, fact))
+    altered = _table(expected_engagement(dim, fact.withColumn("engagement_pct", changed)))
     assert np.allclose(honest.predicted, altered.predicted, atol=1e-9)
 
 
@@ -115,7 +116,8 @@ def test_dormancy_risks_rank_well_and_are_calibrated(spark, large_dir):
 def test_nothing_after_the_cutoff_reaches_a_prediction(spark, sample_dir, model, estimate):
     fact = read_table(spark, sample_dir, FACT)
     late = F.col("execution_date").cast("date") > F.date_sub(F.lit(fact.agg(F.max("execution_date")).first()[0]), 7)
-    altered = fact.where(~late | (F.col("media_id") % 3 > 0)).withColumn("plays", F.col("plays") * F.when(late, 9).otherwise(1))
+    thinned = fact.where(~late | (F.col("media_id") % 3 > 0))
+    altered = thinned.withColumn("plays", F.col("plays") * F.when(late, 9).otherwise(1))
     both = _table(model(fact)).merge(_table(model(altered)), on="media_id")
     assert len(both) > 100 and np.allclose(both[f"{estimate}_x"], both[f"{estimate}_y"], rtol=1e-6)
 

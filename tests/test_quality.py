@@ -1,7 +1,10 @@
-"""What the checks store. The counts that they return are compared with SQL elsewhere."""
+"""What the checks store, and what they find in rows whose faults are known."""
 
-from tests.tables import NOON, frame, rows_of, snapshot_row
+import pytest
+
+from tests.tables import NOON, curated_frames, day, envelope, frame, rows_of, snapshot_row
 from viewmill.plans.quality.curated import quarantine_facts
+from viewmill.plans.quality.headlines import backfills, coverage, engagement_scales
 from viewmill.plans.quality.raw_files import field_census, quarantine_files, split_files
 from viewmill.schemas import FACT, MEASURES
 from viewmill.sources.tables import read_table
@@ -41,3 +44,31 @@ def test_each_offending_fact_is_stored_with_all_the_rules_it_breaks(spark, tmp_p
         (3, ["partial_stats", "negative"]),
         *[(None, ["null_id", "no_stats"])] * 2,
     ]
+
+
+def test_a_failed_lookup_shows_as_missing_plays(spark):
+    dims = [snapshot_row(date, media_id) for date in (0, 1) for media_id in (1, 2, 3)]
+    facts = [snapshot_row(0, 1, plays=5), snapshot_row(0, 2, plays=70), snapshot_row(1, 1, plays=6), snapshot_row(1, 2)]
+    assert rows_of(coverage(*curated_frames(spark, dims, facts))) == [
+        (day(0), 3, 2, 0, 1, 75, 0),
+        (day(1), 3, 1, 1, 1, 6, 70),
+    ]
+
+
+def test_the_hours_tell_a_percentage_from_a_fraction(spark):
+    dims = [snapshot_row(0, n, duration_seconds=3600.0 if n < 3 else None) for n in range(4)]
+    facts = [
+        snapshot_row(0, n, plays=10, hours_watched=5.0, engagement_pct=stated)
+        for n, stated in enumerate([0.5, 50.0, 0.9, 0.1])
+    ]
+    audit = engagement_scales(*curated_frames(spark, dims, facts))
+    assert rows_of(audit) == [(day(0), 1, 1, 1, 1, pytest.approx(12.875), pytest.approx(0.5))]
+
+
+def test_a_backfill_is_compared_with_the_next_reading_not_its_own_days(spark):
+    late = {"ingestion_timestamp": f"{day(30)}T02:00:00"}
+    writes = [envelope(1, 5, 1, 90) | late, envelope(2, 5, 2, 4) | late, envelope(3, 5, 3, 1) | late]
+    facts = [snapshot_row(date, 1, plays=plays) for date, plays in [(5, 10), (7, 20), (8, 30)]]
+    facts.append(snapshot_row(6, 2, plays=4))
+    audit = backfills(frame(spark, "raw_envelopes", [*writes, envelope(4, 6, 1, 99)]), frame(spark, FACT, facts))
+    assert rows_of(audit) == [(day(5), 3, 25, 2, 1, 70)]

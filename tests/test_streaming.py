@@ -135,8 +135,9 @@ def test_a_late_reading_corrects_the_next_and_a_blank_one_withdraws_itself(spark
 
 def test_a_late_write_joins_two_sessions_across_midnight(spark, tmp_path):
     landing = Landing(spark, tmp_path, LandingSessions)
-    earlier = [envelope(1, 0, 1, 5, at="23:20:00"), envelope(2, 0, 2, 5, at="23:45:00"), envelope(3, 0, 1, 5, at="08:00:00")]
-    assert landing.after(*earlier, envelope(4, 1, 1, None, at="00:45:00"), envelope(5, 5, 1, 5)).count() == 4
+    evening = [envelope(1, 0, 1, 5, at="23:20:00"), envelope(2, 0, 2, 5, at="23:45:00")]
+    unrelated = [envelope(3, 0, 1, 5, at="08:00:00"), envelope(5, 5, 1, 5)]
+    assert landing.after(*evening, envelope(4, 1, 1, None, at="00:45:00"), *unrelated).count() == 4
     assert rows_of(landing.after(envelope(6, 1, None, 5, at="00:15:00")).drop("project_id")) == [
         (f"{day(0)}T08:00:00.000000", f"{day(0)}T08:00:00.000000", 1, 1, 0),
         (f"{day(0)}T23:20:00.000000", f"{day(1)}T00:45:00.000000", 4, 2, 1),

@@ -4,7 +4,8 @@ WITH files AS (
     FROM raw_files WHERE regexp_matches(path, '^execution_date=[^/]+/') AND ends_with(path, '/data.json')
 ),
 judged AS (
-    SELECT *, CASE WHEN json_type(doc, '$.media_id') LIKE '%BIGINT' THEN try_cast(doc ->> '$.media_id' AS BIGINT) END AS media_id
+    SELECT *, CASE WHEN json_type(doc, '$.media_id') LIKE '%BIGINT'
+                   THEN try_cast(doc ->> '$.media_id' AS BIGINT) END AS media_id
     FROM files
 )
 SELECT execution_date, count(doc) AS raw_rows, count(*) - count(doc) AS rejected,

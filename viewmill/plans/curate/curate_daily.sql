@@ -5,7 +5,8 @@ WITH files AS (
 ),
 documents AS (
     SELECT execution_date, path, doc ->> '$.name' AS name, doc ->> '$.ingestion_timestamp' AS written, doc,
-           CASE WHEN json_type(doc, '$.media_id') LIKE '%BIGINT' THEN try_cast(doc ->> '$.media_id' AS BIGINT) END AS media_id
+           CASE WHEN json_type(doc, '$.media_id') LIKE '%BIGINT'
+                THEN try_cast(doc ->> '$.media_id' AS BIGINT) END AS media_id
     FROM files WHERE doc IS NOT NULL
 ),
 dimension AS (

@@ -7,6 +7,7 @@ calendar. Rows without an id belong to no media and are left out.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from viewmill.operators.ranking import ascending, descending, first_per_key
 from viewmill.operators.readings import media_timeline
 from viewmill.operators.snapshots import identified
 from viewmill.schemas import DATE
@@ -87,7 +88,9 @@ def change_feed(dim: DataFrame) -> DataFrame:
     seen_before = F.col("seen_before")
     edited = (seen_before == F.col("date_before")) & (F.col("differing") != "")
     arrival = (
-        F.when(seen_before.isNull(), "added").when(seen_before != F.col("date_before"), "returned").when(edited, "changed")
+        F.when(seen_before.isNull(), "added")
+        .when(seen_before != F.col("date_before"), "returned")
+        .when(edited, "changed")
     )
     departure = F.when(~F.col("seen_after").eqNullSafe(F.col("date_after")), "removed")
     events = F.array(
@@ -101,6 +104,27 @@ def change_feed(dim: DataFrame) -> DataFrame:
     )
 
 
+def project_names(dim: DataFrame) -> DataFrame:
+    """One row per stretch of snapshots in which a project kept its name; ``valid_to`` is exclusive.
+
+    A project can be renamed while a day is being pulled, so its name on a date is the one that
+    most of its media carry, and the least of these on a tie.
+    """
+    named = dim.dropna(subset=["project_id", "project_name"])
+    votes = named.groupBy("project_id", DATE, "project_name").agg(F.count("*").alias("media"))
+    daily = first_per_key(votes, ["project_id", DATE], [*descending("media"), *ascending("project_name")])
+    timeline = Window.partitionBy("project_id").orderBy(DATE)
+    renamed = daily.withColumn("previous_name", F.lag("project_name").over(timeline))
+    return renamed.where(~F.col("project_name").eqNullSafe(F.col("previous_name"))).select(
+        "project_id",
+        F.row_number().over(timeline).alias("name_no"),
+        "project_name",
+        "previous_name",
+        F.col(DATE).alias("valid_from"),
+        F.lead(DATE).over(timeline).alias("valid_to"),
+    )
+
+
 def waiting_spells(dim: DataFrame) -> DataFrame:
     """Each unbroken stretch in which a media was queued or processing, and how it ended."""
     timeline = media_timeline(DATE)

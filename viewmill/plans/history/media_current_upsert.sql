@@ -16,4 +16,5 @@ applied AS (
 )
 SELECT * FROM applied
 UNION ALL
-SELECT media_id, execution_date, title, status, archived, project_id, 'kept' FROM newest ANTI JOIN applied USING (media_id)
+SELECT media_id, execution_date, title, status, archived, project_id, 'kept'
+FROM newest ANTI JOIN applied USING (media_id)

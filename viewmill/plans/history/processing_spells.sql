@@ -1,4 +1,5 @@
-WITH known AS (SELECT media_id, execution_date, status FROM dim_media WHERE media_id IS NOT NULL AND status IS NOT NULL),
+WITH known AS (SELECT media_id, execution_date, status FROM dim_media
+    WHERE media_id IS NOT NULL AND status IS NOT NULL),
 waiting AS (SELECT * FROM known WHERE status IN ('queued', 'processing')),
 settled AS (SELECT * FROM known WHERE status NOT IN ('queued', 'processing'))
 SELECT w.media_id, min(w.execution_date) AS start_date, max(w.execution_date) AS last_waiting_date,

@@ -31,6 +31,11 @@ def catalog_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return changes.change_feed(read_table(spark, data_dir, DIM))
 
 
+def project_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The names that each project has had, so that reports by name can be read across renames."""
+    return changes.project_names(read_table(spark, data_dir, DIM))
+
+
 def processing_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long media waited in the queue or in processing, and how each wait ended."""
     return changes.waiting_spells(read_table(spark, data_dir, DIM))

@@ -5,7 +5,8 @@ WITH pages AS (
 ),
 elements AS (
     SELECT *, coalesce(json_type(element) = 'OBJECT', false) AS accepted,
-           CASE WHEN json_type(element, '$.id') LIKE '%BIGINT' THEN try_cast(element ->> '$.id' AS BIGINT) END AS media_id,
+           CASE WHEN json_type(element, '$.id') LIKE '%BIGINT'
+                THEN try_cast(element ->> '$.id' AS BIGINT) END AS media_id,
            CASE WHEN json_exists(element, '$.name') THEN element ->> '$.name' ELSE 'unknown' END AS name
     FROM (
         SELECT run_id, page_no, unnest(json_extract(list, '$[*]')) AS element,
@@ -26,6 +27,8 @@ enriched AS (
     QUALIFY row_number() OVER (PARTITION BY e.run_id, media_id ORDER BY page_no DESC, position DESC) = 1
 )
 SELECT run_id, media_id, name,
-       CASE WHEN json_type(stats, '$.play_count') LIKE '%BIGINT' THEN try_cast(stats ->> '$.play_count' AS BIGINT) END AS play_count,
-       CASE WHEN json_type(stats, '$.engagement') IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN (stats ->> '$.engagement')::DOUBLE END AS engagement
+       CASE WHEN json_type(stats, '$.play_count') LIKE '%BIGINT'
+            THEN try_cast(stats ->> '$.play_count' AS BIGINT) END AS play_count,
+       CASE WHEN json_type(stats, '$.engagement') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+            THEN (stats ->> '$.engagement')::DOUBLE END AS engagement
 FROM enriched

@@ -33,7 +33,8 @@ def attach_stats(media: DataFrame, stats: DataFrame) -> DataFrame:
 
 def envelope_lines(writes: DataFrame) -> DataFrame:
     """A table of raw writes as lines for the raw zone, explicit nulls kept."""
-    fields = F.struct("media_id", "name", "media_info", "stats", "ingestion_timestamp", F.col("write_id").alias("run_id"))
+    tie_breaker = F.col("write_id").alias("run_id")
+    fields = F.struct("media_id", "name", "media_info", "stats", "ingestion_timestamp", tie_breaker)
     return writes.select(json_payload(fields).alias("line"), DATE)
 
 

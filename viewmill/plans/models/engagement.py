@@ -61,11 +61,12 @@ def expected_engagement(dim: DataFrame, fact: DataFrame) -> DataFrame:
         scored = media.withColumn("prediction", F.lit(0.5))
 
     # Inside a struct, "no project" is a key like any other.
-    filed = scored.select("media_id", "held_out", "engagement_pct", "prediction", F.struct("project_id").alias("project"))
+    shown = ["media_id", "held_out", "engagement_pct"]
+    filed = scored.select(*shown, "prediction", F.struct("project_id").alias("project"))
     leftover = F.when(learnt_from, engagement - F.col("prediction"))
     figures = {"leftover": (F.sum, leftover), "examples": (F.sum, learnt_from.cast("int"))}
     effect = zero_if_null("leftover") / (F.col("examples") + _PROJECT_PRIOR)
     predicted = F.least(F.greatest(F.col("prediction") + effect, F.lit(0.0)), F.lit(1.0))
     return with_group_figures(filed, ["project"], figures, spread_by="media_id").select(
-        "media_id", "held_out", "engagement_pct", predicted.alias("predicted"), (engagement - predicted).alias("residual")
+        *shown, predicted.alias("predicted"), (engagement - predicted).alias("residual")
     )

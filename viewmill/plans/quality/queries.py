@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from viewmill.plans.quality import curated, ledger, raw_files
+from viewmill.plans.quality import curated, headlines, ledger, raw_files
 from viewmill.schemas import DIM, FACT
 from viewmill.sources.scratch import new_scratch
 from viewmill.sources.tables import read_curated, read_table
@@ -54,3 +54,18 @@ def counter_regressions(spark: SparkSession, data_dir: str) -> DataFrame:
 def dim_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """A daily profile of the dimension's text columns, in which a broken load stands out."""
     return curated.text_profile(read_table(spark, data_dir, DIM))
+
+
+def stats_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per date, the catalogued media without a play count, and the plays that the total therefore lacks."""
+    return headlines.coverage(*read_curated(spark, data_dir))
+
+
+def engagement_scale_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per date, the media whose engagement is on a 0 to 100 scale, and what they do to the mean."""
+    return headlines.engagement_scales(*read_curated(spark, data_dir))
+
+
+def backfill_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The backfilled dates of the raw zone, and how far their totals overshoot the curated history."""
+    return headlines.backfills(read_table(spark, data_dir, "raw_envelopes"), read_table(spark, data_dir, FACT))

@@ -15,7 +15,8 @@ keys AS (
     FROM objects
 ),
 taken AS (SELECT execution_date, count(doc) AS n FROM files GROUP BY ALL)
-SELECT execution_date, field, if(kind IN ('bigint', 'ubigint', 'double'), 'number', replace(kind, 'varchar', 'string')) AS json_type,
+SELECT execution_date, field,
+       if(kind IN ('bigint', 'ubigint', 'double'), 'number', replace(kind, 'varchar', 'string')) AS json_type,
        count(DISTINCT path) AS documents, count(DISTINCT path) / max(n) AS share,
        field IN (
            'media_id', 'name', 'media_info', 'stats', 'ingestion_timestamp',

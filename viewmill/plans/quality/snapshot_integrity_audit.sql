@@ -1,4 +1,5 @@
-WITH dates AS (SELECT execution_date::DATE AS day FROM dim_media UNION SELECT execution_date::DATE FROM fact_engagement),
+WITH dates AS (SELECT execution_date::DATE AS day FROM dim_media
+    UNION SELECT execution_date::DATE FROM fact_engagement),
 calendar AS (
     SELECT unnest(generate_series(min(day), max(day), INTERVAL 1 DAY))::DATE::VARCHAR AS day FROM dates
 )

@@ -17,6 +17,7 @@ gained AS (
     WHERE g.day <= l.day::DATE AND (days IS NULL OR g.day > l.day::DATE - days)
     GROUP BY ALL HAVING plays_gained > 0
 )
-SELECT date_range, row_number() OVER (PARTITION BY date_range ORDER BY plays_gained DESC, media_id)::INTEGER AS position,
+SELECT date_range, row_number() OVER (PARTITION BY date_range
+           ORDER BY plays_gained DESC, media_id)::INTEGER AS position,
        media_id, title, project_id, plays_gained
 FROM gained LEFT JOIN dim USING (media_id) QUALIFY position <= 20

@@ -5,7 +5,8 @@ WITH pages AS (
 ),
 elements AS (
     SELECT *, coalesce(json_type(element) = 'OBJECT', false) AS accepted,
-           CASE WHEN json_type(element, '$.id') LIKE '%BIGINT' THEN try_cast(element ->> '$.id' AS BIGINT) END AS media_id,
+           CASE WHEN json_type(element, '$.id') LIKE '%BIGINT'
+                THEN try_cast(element ->> '$.id' AS BIGINT) END AS media_id,
            CASE WHEN json_exists(element, '$.name') THEN element ->> '$.name' ELSE 'unknown' END AS name
     FROM (
         SELECT run_id, page_no, unnest(json_extract(list, '$[*]')) AS element,
@@ -22,6 +23,7 @@ answers AS (
 listed AS (SELECT run_id, media_id, count(*) AS listings FROM elements WHERE media_id IS NOT NULL GROUP BY ALL),
 asked AS (SELECT run_id, media_ref, count(DISTINCT fetched_at) AS replies FROM stats_replies GROUP BY ALL)
 SELECT l.run_id, media_id, listings, coalesce(replies, 0) AS replies, http_status,
-       CASE WHEN json_type(stats, '$.play_count') LIKE '%BIGINT' THEN try_cast(stats ->> '$.play_count' AS BIGINT) END AS plays
+       CASE WHEN json_type(stats, '$.play_count') LIKE '%BIGINT'
+            THEN try_cast(stats ->> '$.play_count' AS BIGINT) END AS plays
 FROM listed l LEFT JOIN (asked JOIN answers USING (run_id, media_ref)) a
   ON a.run_id = l.run_id AND a.media_ref = l.media_id::VARCHAR
