@@ -41,7 +41,8 @@ FILES_OF_TWO_DAYS = {
 def test_indented_files_become_rows_and_broken_ones_are_set_aside(spark, lake):
     write_files(lake.raw, FILES_OF_TWO_DAYS)
     (Path(lake.raw) / f"execution_date={day(0)}" / "media_id=1" / "data.json.bak").write_text("{}")
-    report = curate(spark, lake, layout=FILES, now=NOON)
+    for _ in range(2):
+        report = curate(spark, lake, layout=FILES, now=NOON)
 
     assert rows_of(report) == [(day(0), 3, 1, 2, 3, "SUCCESS"), (day(1), 0, 1, 0, 0, "FAILED")]
     dim, fact = read_warehouse(spark, lake.warehouse)

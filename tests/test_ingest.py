@@ -125,6 +125,6 @@ def test_the_daily_flow_gives_the_same_after_a_stop_at_any_stage(spark, pull, la
     catalog = Catalog(spark, scratch_database())
     ingest(day_one, lake.raw)
     for _ in range(2):
-        assert rows_of(run_daily(day_one, lake, catalog)) == [("2025-10-01", 2, 7, 2, 0.5)]
+        assert rows_of(run_daily(day_one, lake, catalog).key_metrics) == [("2025-10-01", 2, 7, 2, 0.5)]
     assert ledger_runs(spark, lake.ledger).read().count() == 1
     assert catalog.latest_date() == "2025-10-01"

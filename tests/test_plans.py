@@ -41,11 +41,11 @@ def test_top_videos_reads_one_date_and_few_columns_and_sorts_nothing_whole(spark
     assert _steps(plan, "TakeOrderedAndProject") == 1 and _steps(plan, "Exchange") == 2
 
 
-def test_a_lake_is_pruned_to_the_latest_dates_folders(spark, awkward_dir, tmp_path, plan_of):
+def test_of_a_lake_only_the_latest_dates_folder_is_read(spark, awkward_dir, tmp_path, plan_of):
     write_snapshots(*read_curated(spark, awkward_dir), Lake(str(tmp_path)).warehouse)
-    plan = plan_of(steps.played_only(spark, str(tmp_path)))
-    assert re.search(rf"PartitionFilters: .*execution_date#\d+ = {day(44)}", plan)
-    assert "GreaterThan(plays,0)" in plan
+    played = steps.played_only(spark, str(tmp_path))
+    assert {file.split("/")[-2] for file in played.inputFiles()} == {f"execution_date={day(44)}"}
+    assert "GreaterThan(plays,0)" in plan_of(played)
 
 
 def test_a_group_limit_is_applied_before_the_shuffle(spark, awkward_dir, plan_of):

@@ -110,9 +110,18 @@ def test_dropping_a_date_never_deletes_a_warehouses_files(spark, lake):
     before = files_under(lake.root)
     catalog.drop([day(1), day(9)])
     assert catalog.dates(DIM) == catalog.dates(FACT) == {day(2)}
+    spark.sql(f"DROP DATABASE {catalog.database} CASCADE")
     assert files_under(lake.root) == before
 
 
+def test_managed_tables_made_elsewhere_are_not_thinned_out(spark):
+    rows = [snapshot_row(1, 1)]
+    elsewhere = Catalog(spark, Catalog.of_copies(*curated_frames(spark, rows, rows)).database)
+    with pytest.raises(ValueError, match="managed"):
+        elsewhere.drop([day(1)])
+    assert elsewhere.scan(DIM).count() == 1
+
+
 def test_sql_values_are_bound_and_errors_are_raised(spark):
     expose(*curated_frames(spark, [snapshot_row(1, 1, status="ready")], []))
     text = "SELECT media_id, title FROM dim_media WHERE status = :status"

@@ -1,5 +1,6 @@
 """The streaming jobs through late files, stops and restarts."""
 
+import os
 from concurrent.futures import Future, ThreadPoolExecutor
 from datetime import timedelta
 from pathlib import Path
@@ -69,14 +70,14 @@ def _land_in_parts_with_a_stop(landing: Landing, tables: dict[str, list[dict]])
         for name in landing.job_type.inputs:
             landing.land(name, tables[name][part])
 
-    land(slice(0, None, 3))
+    land(slice(6, None, 3))
     landing.run()
-    land(slice(1, None, 3))
+    land(slice(7, None, 3))
     with pytest.raises(StreamingQueryException):
         landing.run(stop_before_commit=True)
-    land(slice(0, 0))
-    land(slice(2, None, 3))
-    land(slice(0, 9))
+    # An empty file, the rest, two small batches that touch little, and some repeats.
+    for part in (slice(0, 0), slice(8, None, 3), slice(0, 2), slice(2, 9)):
+        land(part)
     result = landing.run()
 
     sql = stated_sql(JOBS[landing.job_type])
@@ -105,6 +106,14 @@ def test_a_late_envelope_rebuilds_its_date_and_no_other(spark, tmp_path):
     assert len(before) == 2 and before.items() <= files_under(landing.state / "curated").items()
 
 
+def test_a_file_is_read_however_old_it_is(spark, tmp_path):
+    landing = Landing(spark, tmp_path, DailyMetrics)
+    landing.after(envelope(1, 0, 1, 5))
+    landing.land("raw_envelopes", [envelope(2, 0, 2, 6)])
+    os.utime(landing.data / "raw_envelopes.parquet" / "1.parquet", (1e9, 1e9))
+    assert rows_of(landing.run(), "total_plays") == [(11,)]
+
+
 def test_following_the_raw_zone_curates_only_dates_with_new_files(spark, lake):
     def after(*writes):
         raw_write(envelope_lines(frame(spark, "raw_envelopes", list(writes))), lake.raw)
@@ -127,12 +136,24 @@ def test_a_media_that_was_pushed_out_returns_when_a_leader_falls(spark, tmp_path
 def test_a_late_reading_corrects_the_next_and_a_blank_one_withdraws_itself(spark, tmp_path):
     landing = Landing(spark, tmp_path, PlayGains)
     assert rows_of(landing.after(envelope(1, 0, 1, 10), envelope(2, 4, 1, 30))) == [(1, day(4), 30, day(0), 20)]
-    before = files_under(landing.state / "gains" / f"execution_date={day(0)}")
+    before = files_under(landing.state / "gains" / f"part={day(0)}")
     assert rows_of(landing.after(envelope(3, 2, 1, 25))) == [(1, day(2), 25, day(0), 15), (1, day(4), 30, day(2), 5)]
-    assert files_under(landing.state / "gains" / f"execution_date={day(0)}") == before
+    assert files_under(landing.state / "gains" / f"part={day(0)}") == before != {}
     assert landing.after(envelope(4, 0, 1, None, at="03:00:00"), envelope(5, 2, 1, None, at="03:00:00")).isEmpty()
 
 
+def test_gains_need_no_date_before_the_batchs_first(spark, tmp_path):
+    landing = Landing(spark, tmp_path, PlayGains)
+    landing.after(envelope(1, 0, 1, 10), envelope(2, 1, 1, None), envelope(3, 0, 2, 4), envelope(4, 6, 2, 9))
+    for date in (0, 1):
+        (landing.state / "gains" / f"part={day(date)}").rename(tmp_path / f"out-of-reach-{date}")
+    assert rows_of(landing.after(envelope(5, 7, 1, 12), envelope(6, 5, 2, 5))) == [
+        (1, day(7), 12, day(0), 2),
+        (2, day(5), 5, day(0), 1),
+        (2, day(6), 9, day(5), 4),
+    ]
+
+
 def test_a_late_write_joins_two_sessions_across_midnight(spark, tmp_path):
     landing = Landing(spark, tmp_path, LandingSessions)
     evening = [envelope(1, 0, 1, 5, at="23:20:00"), envelope(2, 0, 2, 5, at="23:45:00")]

@@ -75,8 +75,8 @@ def _curate(spark: SparkSession, args: argparse.Namespace) -> Outcome:
 
 def _daily(spark: SparkSession, args: argparse.Namespace) -> Outcome:
     catalog = Catalog(spark, args.database) if args.database else None
-    figures = run_daily(_pull(spark, args), args.lake, catalog)
-    return {"key_metrics": figures}, not figures.isEmpty()
+    outcome = run_daily(_pull(spark, args), args.lake, catalog)
+    return outcome._asdict(), _none_failed(outcome.runs) and _none_failed(outcome.counts)
 
 
 def _migrate(spark: SparkSession, args: argparse.Namespace) -> Outcome:

@@ -1,6 +1,7 @@
 """The whole daily flow: ingest, curate, publish, report."""
 
 from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
@@ -16,15 +17,24 @@ from viewmill.sources.raw_zone import LINES, scan_lines
 from viewmill.sources.warehouse import read_warehouse
 
 
-def run_daily(pull: Pull, lake: Lake, catalog: Catalog | None = None, now: datetime | None = None) -> DataFrame:
-    """Take a pull through to the warehouse; returns the headline figures of the dates it landed.
+class DailyOutcome(NamedTuple):
+    """What each stage reports: the runs' statuses, the curated row counts, the headline figures."""
+
+    runs: DataFrame
+    counts: DataFrame
+    key_metrics: DataFrame
+
+
+def run_daily(pull: Pull, lake: Lake, catalog: Catalog | None = None, now: datetime | None = None) -> DailyOutcome:
+    """Take a pull through to the warehouse and report on the dates that it landed.
 
     Each stage reads what the one before it stored, and each may be repeated, so after a stop
     anywhere the remedy is to run the flow again.
     """
     spark = pull.runs.sparkSession
-    dates = partition_values(successful(ingest(pull, lake.raw, lake.ledger)))
-    curate_documents(scan_lines(spark, lake.raw, dates), lake, LINES, now=now)
+    runs = ingest(pull, lake.raw, lake.ledger)
+    dates = partition_values(successful(runs))
+    counts = curate_documents(scan_lines(spark, lake.raw, dates), lake, LINES, now=now)
     if catalog is not None:
         catalog.register(lake.warehouse, dates)
-    return key_metrics(*read_warehouse(spark, lake.warehouse, dates))
+    return DailyOutcome(runs, counts, key_metrics(*read_warehouse(spark, lake.warehouse, dates)))

@@ -113,4 +113,4 @@ def catalog_register_snapshots(spark: SparkSession, data_dir: str, date: str = "
 
 def api_to_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the recorded replies, curate what landed, and report each day's headline figures."""
-    return run_daily(recorded_pull(spark, data_dir), Lake.in_scratch(spark))
+    return run_daily(recorded_pull(spark, data_dir), Lake.in_scratch(spark)).key_metrics

@@ -51,11 +51,13 @@ class Catalog:
     def __init__(self, spark: SparkSession, database: str):
         self.spark = spark
         self.database = database
+        self._holds_own_copies = False
 
     @classmethod
     def of_copies(cls, dim: DataFrame, fact: DataFrame) -> "Catalog":
         """A new scratch database with managed copies of both tables, safe to change or thin out."""
         catalog = cls(dim.sparkSession, scratch_database())
+        catalog._holds_own_copies = True
         catalog._create_database(new_scratch(catalog.spark, "copies"))
         run_together(
             catalog.spark,
@@ -70,7 +72,8 @@ class Catalog:
         The tables are external, so nothing done through the catalog deletes their files.
         Registering again adds new dates and changes nothing else.
         """
-        self._create_database(root)
+        # A database's folder goes when the database is dropped, so it must not be the warehouse's.
+        self._create_database(f"{root}/_database")
         run_together(self.spark, *(partial(self._publish, root, table, dates) for table in CURATED))
 
     def name(self, table: str) -> str:
@@ -94,11 +97,17 @@ class Catalog:
         return snapshot_filter(rows, self.latest_date() if snapshot == LATEST else snapshot)
 
     def drop(self, dates: list[str]) -> None:
-        """Take dates out of both tables. Dates that are gone already are no error."""
+        """Take dates out of both tables. Dates that are gone already are no error.
+
+        A managed table would lose the dates' files too, which is allowed for scratch copies only.
+        """
+        kinds = {self.spark.catalog.getTable(self.name(table)).tableType for table in CURATED}
+        if kinds != {"EXTERNAL"} and not self._holds_own_copies:
+            raise ValueError(f"{self.database} has managed tables, whose files would be deleted")
         if not dates:
             return
+        partitions = ", ".join(_partitions(dates))
         for table in CURATED:
-            partitions = ", ".join(_partitions(dates))
             self.spark.sql(f"ALTER TABLE {self.name(table)} DROP IF EXISTS {partitions}")
 
     def _create_database(self, location: str) -> None:

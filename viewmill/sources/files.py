@@ -2,6 +2,9 @@
 
 from pyspark.sql import SparkSession
 
+# Without this option a file stream skips a late file that is dated over a week before the newest.
+ANY_FILE_AGE = {"maxFileAge": "36500d"}
+
 
 class StoragePath:
     """The few metadata operations that DataFrames do not offer."""

@@ -45,16 +45,6 @@ def partition_writer(rows: DataFrame, column: str = DATE, values: Sized | None =
     return (rows if few else rows.hint("rebalance", column)).write.partitionBy(column)
 
 
-def write_edition(rows: DataFrame, root: str, now: datetime) -> DataFrame:
-    """Store a result in a new folder named for its time, and read it back.
-
-    Earlier editions stay as they are, so their readers are never disturbed.
-    """
-    location = f"{root}/written_at={now:%Y%m%dT%H%M%S.%f}"
-    rows.write.parquet(location)
-    return rows.sparkSession.read.schema(rows.schema).parquet(location)
-
-
 class PartitionedTable:
     """Files under ``root/<column>=<value>/``. The partition column is text.
 
@@ -108,6 +98,23 @@ class PartitionedTable:
         return partition_writer(rows.select(self.schema.names), self.column, values)
 
 
+def latest_shared_partition(tables: Iterable[PartitionedTable]) -> str | None:
+    """The greatest partition value that all the tables have, from their folder names alone."""
+    return max(set.intersection(*(set(table.folders()) for table in tables)), default=None)
+
+
+def write_edition(rows: DataFrame, root: str, now: datetime) -> DataFrame:
+    """Store a result in a folder named for its job's time, and read it back.
+
+    An edition appears only once it is complete, and earlier ones stay for their readers.
+    """
+    edition = f"{now:%Y%m%dT%H%M%S.%f}"
+    stamped = rows.withColumn("written_at", F.lit(edition))
+    editions = PartitionedTable(rows.sparkSession, root, stamped.schema, "written_at")
+    editions.replace(stamped, [edition])
+    return editions.read([edition]).drop("written_at")
+
+
 class MergedTable(PartitionedTable):
     """A table whose new rows depend on its old ones. It takes one writer at a time.
 

@@ -15,6 +15,7 @@ from viewmill.functions.paths import document_date
 from viewmill.functions.payloads import STRICT_JSON, decode, is_json_object
 from viewmill.operators.envelopes import last_write
 from viewmill.schemas import DATE, ENVELOPE, RAW_FILES
+from viewmill.sources.files import ANY_FILE_AGE
 from viewmill.sources.partitioned import PartitionedTable
 
 LINES = "lines"
@@ -80,12 +81,12 @@ def read_writes(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_writes(spark: SparkSession, root: str, **options: str) -> DataFrame:
     """The same writes as a stream of the files that land."""
-    return _as_writes(spark.readStream.schema(_LINE).options(**STRICT_JSON, **options).json(root))
+    return _as_writes(spark.readStream.schema(_LINE).options(**STRICT_JSON, **ANY_FILE_AGE, **options).json(root))
 
 
 def stream_lines(spark: SparkSession, root: str) -> DataFrame:
     """The lines layout as a stream of plain text, with ``line`` and ``execution_date``."""
-    return spark.readStream.schema(_TEXT_LINE).format("text").load(root)
+    return spark.readStream.schema(_TEXT_LINE).options(**ANY_FILE_AGE).format("text").load(root)
 
 
 def list_files(spark: SparkSession, root: str, dates: list[str] | None = None) -> DataFrame:

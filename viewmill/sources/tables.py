@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from viewmill.operators.snapshots import latest_common_date, snapshot_filter
 from viewmill.schemas import CURATED, DIM, FACT, TABLES
-from viewmill.sources.files import StoragePath
+from viewmill.sources.files import ANY_FILE_AGE, StoragePath
 from viewmill.sources.lake import Lake
 from viewmill.sources.ledger import ledger_runs
-from viewmill.sources.partitioned import PartitionedTable
+from viewmill.sources.partitioned import PartitionedTable, latest_shared_partition
 from viewmill.sources.raw_zone import read_writes, stream_writes
 from viewmill.sources.warehouse import curated_table
 
@@ -38,10 +38,12 @@ def read_curated(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFra
     return read_table(spark, data_dir, DIM), read_table(spark, data_dir, FACT)
 
 
-def _date_folders(spark: SparkSession, data_dir: str, name: str) -> set[str]:
-    roots = (f"{data_dir}/{name}.parquet", f"{Lake(data_dir).warehouse}/{name}")
-    root = next((root for root in roots if StoragePath(spark, root).exists()), roots[0])
-    return set(PartitionedTable(spark, root, CURATED[name]).folders())
+def _stored_by_date(spark: SparkSession, data_dir: str) -> list[PartitionedTable] | None:
+    """Both curated tables, if each is stored as one folder per date."""
+    in_folder = [PartitionedTable(spark, f"{data_dir}/{name}.parquet", schema) for name, schema in CURATED.items()]
+    if not any(StoragePath(spark, table.root).exists() for table in in_folder):
+        in_folder = [curated_table(spark, Lake(data_dir).warehouse, name) for name in CURATED]
+    return in_folder if all(table.folders() for table in in_folder) else None
 
 
 def latest_snapshot_date(spark: SparkSession, data_dir: str) -> str | None:
@@ -49,16 +51,20 @@ def latest_snapshot_date(spark: SparkSession, data_dir: str) -> str | None:
 
     Tables that are stored by date tell it by their folder names; others have that column scanned.
     """
-    dim_dates, fact_dates = (_date_folders(spark, data_dir, name) for name in CURATED)
-    if dim_dates and fact_dates:
-        return max(dim_dates & fact_dates, default=None)
-    return latest_common_date(*read_curated(spark, data_dir))
+    tables = _stored_by_date(spark, data_dir)
+    return latest_shared_partition(tables) if tables else latest_common_date(*read_curated(spark, data_dir))
 
 
 def read_latest(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """The media dimension and the engagement facts on the greatest date that they share."""
-    date = latest_snapshot_date(spark, data_dir)
+    """The media dimension and the engagement facts on the greatest date that they share.
+
+    Of tables that are stored by date, no other date's files are even listed.
+    """
+    if tables := _stored_by_date(spark, data_dir):
+        date = latest_shared_partition(tables)
+        return tuple(table.read([date]) for table in tables)
     dim, fact = read_curated(spark, data_dir)
+    date = latest_common_date(dim, fact)
     return snapshot_filter(dim, date), snapshot_filter(fact, date)
 
 
@@ -72,4 +78,4 @@ def stream_table(
         return stream_writes(spark, Lake(data_dir).raw, **options)
     # A file stream takes folders and patterns only, so a single file is named by a pattern.
     location = table.location if table.is_folder() else f"{data_dir}/{{{name}.parquet}}"
-    return spark.readStream.schema(TABLES[name]).options(**options).parquet(location)
+    return spark.readStream.schema(TABLES[name]).options(**ANY_FILE_AGE, **options).parquet(location)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from viewmill.concurrency import run_together
 from viewmill.schemas import CURATED, DIM, FACT
-from viewmill.sources.partitioned import PartitionedTable
+from viewmill.sources.partitioned import PartitionedTable, latest_shared_partition
 
 LATEST = "latest"
 ALL = "all"
@@ -37,8 +37,7 @@ def write_snapshots(dim: DataFrame, fact: DataFrame, root: str, dates: list[str]
 
 def latest_stored_date(spark: SparkSession, root: str) -> str | None:
     """The greatest date that both tables have, found from folder names alone."""
-    dim_dates, fact_dates = (curated_table(spark, root, table).folders() for table in CURATED)
-    return max(dim_dates.keys() & fact_dates.keys(), default=None)
+    return latest_shared_partition(curated_table(spark, root, table) for table in CURATED)
 
 
 def curated_scan(spark: SparkSession, root: str, table: str, snapshot: str = LATEST) -> DataFrame:

@@ -7,8 +7,9 @@ from viewmill.functions.numbers import rise
 from viewmill.operators.envelopes import last_write
 from viewmill.operators.readings import media_timeline
 from viewmill.operators.snapshots import identified
-from viewmill.schemas import DATE, SNAPSHOT_KEY
+from viewmill.schemas import DATE
 from viewmill.sources.partitioned import BUCKET, MergedTable, hash_bucket, overlay
+from viewmill.sources.scratch import staged
 from viewmill.streaming.base import StreamJob
 from viewmill.streaming.snapshots import WRITE_COLUMNS
 
@@ -87,35 +88,60 @@ class PlayGains(StreamJob):
     """Each reading's gain over the media's previous one, corrected when late pulls arrive.
 
     The table keeps the last write of every date and media, also one without plays, which
-    withdraws a reading. A batch recomputes only its own media, and rewrites only the dates on
-    which a row changed: its own, and those of the readings that follow.
+    withdraws a reading. Each row remembers the reading before it, and one extra partition has a
+    copy of each media's newest row. So a batch never reads further back than its own first date,
+    and it rewrites only the dates on which a row changed.
     """
 
+    _NEWEST = "newest"
     _SCHEMA = """
-        media_id bigint, ingestion_timestamp string, write_id bigint, plays bigint,
-        previous_date string, new_plays bigint, execution_date string"""
+        media_id bigint, execution_date string, ingestion_timestamp string, write_id bigint,
+        plays bigint, previous struct<execution_date: string, plays: bigint>, part string"""
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        self._gains = MergedTable(spark, f"{root}/gains", self._SCHEMA)
+        self._table = MergedTable(spark, f"{root}/gains", self._SCHEMA, "part")
 
     def prepare(self, envelopes: DataFrame) -> DataFrame:
         return identified(envelopes).select(*WRITE_COLUMNS, F.col("stats.play_count").alias("plays"))
 
     def apply(self, batch: DataFrame) -> None:
-        self._gains.recover()
-        stored = self._gains.read().join(batch.select("media_id").distinct(), "media_id", "left_semi")
-        known = stored.select(*batch.columns, F.struct("previous_date", "new_plays").alias("stored_gain"))
-        # Of a write that is both stored and in the batch, the stored row wins and stays unchanged.
-        current = last_write(known.unionByName(batch, allowMissingColumns=True), ["write_id", "stored_gain"])
-
-        plays = F.col("plays")
-        earlier = media_timeline(DATE).rowsBetween(Window.unboundedPreceding, -1)
-        previous = F.last(F.when(plays.isNotNull(), F.struct(DATE, plays)), ignorenulls=True).over(earlier)
-        gained = current.withColumns({"previous_date": previous[DATE], "new_plays": rise(previous["plays"], plays)})
-        changed = gained.where(~F.struct("previous_date", "new_plays").eqNullSafe(F.col("stored_gain")))
-        self._gains.upsert(changed.drop("stored_gain"), overlay(SNAPSHOT_KEY))
+        self._table.recover()
+        with staged(batch) as writes:
+            since = writes.agg(F.min(DATE)).first()[0]
+            if since is not None:
+                self._table.upsert(self._changes(writes, since), overlay(["media_id", "part"]))
 
     def result(self) -> DataFrame:
-        gains = self._gains.read().where(F.col("new_plays").isNotNull())
-        return gains.select("media_id", DATE, "plays", "previous_date", "new_plays")
+        dated = self._table.read(self._table.folders().keys() - {self._NEWEST})
+        previous, plays = F.col("previous"), F.col("plays")
+        return dated.where(plays.isNotNull() & previous.isNotNull()).select(
+            "media_id",
+            DATE,
+            "plays",
+            previous[DATE].alias("previous_date"),
+            rise(previous["plays"], plays).alias("new_plays"),
+        )
+
+    def _changes(self, writes: DataFrame, since: str) -> DataFrame:
+        """The rows to store for the media that were written to, from the date ``since`` on."""
+        parts = [self._NEWEST, *(part for part in self._table.folders() if part >= since)]
+        stored = self._table.read(parts).join(writes.select("media_id").distinct(), "media_id", "left_semi")
+        remembered = stored.select("media_id", "previous.*").where(F.col(DATE) < since)
+        rows = (
+            stored.select(*writes.columns, F.struct("previous").alias("as_stored"))
+            .unionByName(writes, allowMissingColumns=True)
+            .unionByName(remembered, allowMissingColumns=True)
+        )
+        # Of a write that is both stored and in the batch, the stored row wins, and is no change.
+        current = last_write(rows, ["write_id", "as_stored"])
+
+        timeline = media_timeline(DATE)
+        reading = F.when(F.col("plays").isNotNull(), F.struct(DATE, "plays"))
+        previous = F.last(reading, ignorenulls=True).over(timeline.rowsBetween(Window.unboundedPreceding, -1))
+        linked = current.withColumns({"previous": previous, "is_newest": F.lead(DATE).over(timeline).isNull()})
+        changed = ~F.struct("previous").eqNullSafe(F.col("as_stored"))
+        destinations = F.array(F.when(changed, F.col(DATE)), F.when(F.col("is_newest"), self._NEWEST))
+        return linked.where(F.col(DATE) >= since).select(
+            *writes.columns, "previous", F.explode(F.array_compact(destinations)).alias("part")
+        )
