@@ -87,3 +87,11 @@ def test_day_factors_are_found_along_a_thin_chain_of_very_unequal_media(spark):
 def test_a_day_without_gains_has_factor_zero(spark):
     result = day_factors(_facts_of(spark, {1: {1: 2, 2: 0, 3: 4}, 2: {1: 0, 2: 0}}))
     assert rows_of(result) == [(day(1), 2, 2, pytest.approx(1)), (day(2), 2, 0, 0), (day(3), 1, 4, pytest.approx(2))]
+
+
+def test_factors_that_the_data_do_not_settle_are_still_usable(spark):
+    apart = {1: {1: 2, 2: 6}, 2: {5: 100, 6: 100}}
+    sinking = {3: {8: 0, 9: 5}, 4: {8: 3}}
+    factors = [factor for *_, factor in rows_of(day_factors(_facts_of(spark, apart | sinking)))]
+    assert np.mean(factors) == pytest.approx(1) and min(factors) >= 0
+    assert (factors[1] / factors[0], factors[3] / factors[2]) == pytest.approx((3, 1))

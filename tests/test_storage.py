@@ -12,7 +12,7 @@ from viewmill.sources.catalog import Catalog, expose, scratch_database, sql_quer
 from viewmill.sources.partitioned import MergedTable, PartitionedTable, overlay
 from viewmill.sources.scratch import SHARED_FOLDER_SETTING, materialise, shared_folder
 from viewmill.sources.tables import read_table
-from viewmill.sources.warehouse import ALL, curated_scan, curated_write, write_snapshots
+from viewmill.sources.warehouse import ALL, curated_scan, curated_write, import_snapshots, write_snapshots
 
 SCHEMA = "id bigint, amount bigint, part string"
 
@@ -77,6 +77,16 @@ def test_a_half_written_date_is_never_the_latest(spark, lake):
     assert curated_scan(spark, lake.warehouse, DIM, ALL).count() == 3
 
 
+def test_a_warehouse_with_dates_above_tables_is_imported(spark, lake, tmp_path):
+    for date, table in [(1, DIM), (1, FACT), (2, DIM)]:
+        folder = f"{tmp_path}/old/execution_date={day(date)}/{table}"
+        frame(spark, table, [snapshot_row(date, date)]).write.parquet(folder)
+    for _ in range(2):
+        import_snapshots(spark, f"{tmp_path}/old", lake.warehouse)
+    assert rows_of(curated_scan(spark, lake.warehouse, DIM, ALL), "execution_date") == [(day(1),), (day(2),)]
+    assert rows_of(curated_scan(spark, lake.warehouse, FACT), "execution_date", "media_id") == [(day(1), 1)]
+
+
 def test_a_lake_serves_as_a_data_folder_and_a_wrong_folder_is_an_error(spark, lake, tmp_path):
     _store(spark, lake.warehouse, [1, 2], [1])
     assert read_table(spark, lake.root, DIM).count() == 2

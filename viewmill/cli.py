@@ -1,9 +1,9 @@
 """The command line: one subcommand per job."""
 
-import argparse
 import json
 import logging
-from collections.abc import Sequence
+from argparse import ArgumentParser, Namespace
+from collections.abc import Callable, Sequence
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,7 +26,7 @@ from viewmill.sources.lake import Lake
 from viewmill.sources.raw_zone import FILES, LINES, list_files
 from viewmill.sources.scratch import discard_scratch
 from viewmill.sources.tables import stream_table
-from viewmill.sources.warehouse import ALL, LATEST, curated_scan, latest_stored_date
+from viewmill.sources.warehouse import ALL, LATEST, curated_scan, import_snapshots, latest_stored_date
 from viewmill.streaming.curation import EnvelopeCuration, curate_incremental
 from viewmill.streaming.lookups import ErrorWindows, ListingMatches
 from viewmill.streaming.media_state import LatestMediaState, PlayGains
@@ -48,9 +48,10 @@ STREAM_JOBS = {
 
 # What a command gives back: its results by name, and whether it succeeded.
 Outcome = tuple[dict[str, DataFrame], bool]
+Command = Callable[[SparkSession, Namespace], Outcome]
 
 
-def _pull(spark: SparkSession, args: argparse.Namespace) -> Pull:
+def _pull(spark: SparkSession, args: Namespace) -> Pull:
     if args.recording:
         return recorded_pull(spark, args.recording, args.date)
     api = HostApi(args.host, concurrency=args.concurrency)
@@ -61,66 +62,70 @@ def _none_failed(statuses: DataFrame) -> bool:
     return statuses.where(F.col("status") == FAILED).isEmpty()
 
 
-def _ingest(spark: SparkSession, args: argparse.Namespace) -> Outcome:
+def _ingest(spark: SparkSession, args: Namespace) -> Outcome:
     runs = ingest(_pull(spark, args), args.lake.raw, args.lake.ledger)
     return {"runs": runs}, _none_failed(runs)
 
 
-def _curate(spark: SparkSession, args: argparse.Namespace) -> Outcome:
+def _curate(spark: SparkSession, args: Namespace) -> Outcome:
     if args.new_files:
-        return {"curated": curate_incremental(spark, args.lake)}, True
+        curate_incremental(spark, args.lake)
+        return {}, True
     report = curate(spark, args.lake, args.date, args.layout)
     return {"counts": report}, _none_failed(report)
 
 
-def _daily(spark: SparkSession, args: argparse.Namespace) -> Outcome:
+def _daily(spark: SparkSession, args: Namespace) -> Outcome:
     catalog = Catalog(spark, args.database) if args.database else None
     outcome = run_daily(_pull(spark, args), args.lake, catalog)
     return outcome._asdict(), _none_failed(outcome.runs) and _none_failed(outcome.counts)
 
 
-def _migrate(spark: SparkSession, args: argparse.Namespace) -> Outcome:
-    left_out = migrate_layout(list_files(spark, args.source), args.lake.raw, f"{args.lake.quarantine}/migration")
+def _migrate(spark: SparkSession, args: Namespace) -> Outcome:
+    if args.curated:
+        import_snapshots(spark, args.curated, args.lake.warehouse)
+        return {}, True
+    left_out = migrate_layout(list_files(spark, args.raw), args.lake.raw, f"{args.lake.quarantine}/migration")
     return {"left_out": left_out}, True
 
 
-def _publish(spark: SparkSession, args: argparse.Namespace) -> Outcome:
+def _publish(spark: SparkSession, args: Namespace) -> Outcome:
     Catalog(spark, args.database).register(args.lake.warehouse)
     return {}, True
 
 
-def _retention(spark: SparkSession, args: argparse.Namespace) -> Outcome:
+def _retention(spark: SparkSession, args: Namespace) -> Outcome:
     return {"dates": apply_retention(Catalog(spark, args.database), args.whole_days)}, True
 
 
-def _dashboard(spark: SparkSession, args: argparse.Namespace) -> Outcome:
+def _dashboard(spark: SparkSession, args: Namespace) -> Outcome:
     snapshot = args.date or latest_stored_date(spark, args.lake.warehouse)
     expose(*(curated_scan(spark, args.lake.warehouse, table, snapshot or LATEST) for table in CURATED))
     return refresh(spark, snapshot=snapshot), True
 
 
-def _sql(spark: SparkSession, args: argparse.Namespace) -> Outcome:
+def _sql(spark: SparkSession, args: Namespace) -> Outcome:
     expose(*(curated_scan(spark, args.lake.warehouse, table, args.snapshot) for table in CURATED))
     return {"result": sql_query(spark, args.text, args.values)}, True
 
 
-def _query(spark: SparkSession, args: argparse.Namespace) -> Outcome:
+def _query(spark: SparkSession, args: Namespace) -> Outcome:
     return {args.name: all_queries()[args.name](spark, args.data)}, True
 
 
-def _stream(spark: SparkSession, args: argparse.Namespace) -> Outcome:
+def _stream(spark: SparkSession, args: Namespace) -> Outcome:
     job = STREAM_JOBS[args.job](spark, args.state)
     streams = (stream_table(spark, args.data, name, args.files_per_batch) for name in job.inputs)
     job.start(*streams, interval=args.every).awaitTermination()
     return {args.job: job.result()}, True
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="viewmill", description="Video engagement analytics on Spark.")
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="viewmill", description="Video engagement analytics on Spark.")
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="name the queries and say what each returns")
 
-    def command(name: str, run: object, purpose: str, lake: bool = True, date: bool = False):
+    def command(name: str, run: Command, purpose: str, lake: bool = True, date: bool = False) -> ArgumentParser:
         sub = commands.add_parser(name, help=purpose, description=purpose)
         sub.set_defaults(run=run)
         sub.add_argument("--output", help="write the results as Parquet under this new folder, instead of showing them")
@@ -138,15 +143,17 @@ def _parser() -> argparse.ArgumentParser:
         source = sub.add_mutually_exclusive_group(required=True)
         source.add_argument("--host", help="base URL of the video host's API")
         source.add_argument("--recording", help="data folder with recorded runs, pages and replies")
-        sub.add_argument("--token-file", default="token", help="file that holds the host's access token")
+        sub.add_argument("--token-file", help="file that holds the host's access token")
         sub.add_argument("--concurrency", type=int, default=8, help="requests under way at once")
     pulling[1].add_argument("--database", help="also publish the new dates in this catalog database")
 
     sub = command("curate", _curate, "turn the raw zone into the two curated tables", date=True)
     sub.add_argument("--layout", choices=(LINES, FILES), default=LINES)
     sub.add_argument("--new-files", action="store_true", help="curate the dates that got files since the last time")
-    sub = command("migrate", _migrate, "copy a file-per-media raw zone into the lake as JSON lines")
-    sub.add_argument("--source", required=True, help="root of the file-per-media zone")
+    sub = command("migrate", _migrate, "copy data of the older layouts into the lake")
+    source = sub.add_mutually_exclusive_group(required=True)
+    source.add_argument("--raw", help="root of a raw zone with one file per media")
+    source.add_argument("--curated", help="root of a warehouse with the date folders above the tables")
     sub = command("publish", _publish, "register the curated tables in the catalog")
     sub.add_argument("--database", required=True)
     sub = command("retention", _retention, "thin the published snapshots out to one a week", lake=False)
@@ -180,7 +187,10 @@ def _deliver(results: dict[str, DataFrame], output: str | None) -> None:
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command. The exit status is 1 if a run or a date failed."""
-    args = _parser().parse_args(argv)
+    parser = _parser()
+    args = parser.parse_args(argv)
+    if getattr(args, "host", None) and not args.token_file:
+        parser.error("--host needs --token-file")
     if args.command == "list":
         for name, query in all_queries().items():
             print(f"{name}: {query.__doc__.splitlines()[0]}")

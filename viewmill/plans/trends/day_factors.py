@@ -17,6 +17,7 @@ from viewmill.schemas import DATE
 from viewmill.sources.scratch import materialise
 
 _TOLERANCE = 1e-4
+_DAMPING = 1e-11
 _MOST_STEPS = 60
 
 
@@ -56,11 +57,14 @@ def _fit(media: DataFrame, days: np.ndarray, observed: np.ndarray, start: np.nda
     for _ in range(_MOST_STEPS):
         shared = _shared_plays(media, days, factors)[np.ix_(viewed, viewed)]
         expected = shared.sum(axis=1)
+        # Where the data leave a factor free to sink for ever, only this test ends the search.
+        if np.allclose(expected, observed[viewed], rtol=1e-10, atol=0):
+            break
         scale = np.sqrt(expected)
         curvature = np.eye(len(scale)) - shared / np.outer(scale, scale)
-        # Scaling all factors alike changes nothing, so the system is singular by design.
-        inverse = np.linalg.pinv(curvature + 1e-12 * np.eye(len(scale)), rcond=1e-10, hermitian=True)
-        step = inverse @ ((observed[viewed] - expected) / scale) / scale
+        # Scaling all factors alike changes nothing, so without damping the system is singular.
+        damped = curvature + _DAMPING * np.eye(len(scale))
+        step = np.linalg.solve(damped, (observed[viewed] - expected) / scale) / scale
         longest = np.abs(step).max()
         factors[viewed] *= np.exp(step / max(longest, 1))
         if longest < _TOLERANCE:

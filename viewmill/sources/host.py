@@ -97,8 +97,8 @@ def live_pull(
     pages = materialise(pages.limit(0) if token_error else pages)
     listed = list_elements(pages)
     # A run with a failed page lands nothing, so its media are not worth any lookups.
-    failed = listed.where(~F.col("usable")).select("run_id").distinct()
-    replies = materialise(stats_lookup(listed.join(failed, "run_id", "left_anti"), api))
+    complete = listed.where(~F.col("usable")).isEmpty()
+    replies = materialise(stats_lookup(listed if complete else listed.limit(0), api))
 
     runs = spark.range(1, numPartitions=1).select(
         F.lit(run_id).alias("run_id"),

@@ -5,7 +5,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from viewmill.concurrency import run_together
-from viewmill.schemas import CURATED, DIM, FACT
+from viewmill.schemas import CURATED, DATE, DIM, FACT
+from viewmill.sources.files import StoragePath
 from viewmill.sources.partitioned import PartitionedTable, latest_shared_partition
 
 LATEST = "latest"
@@ -53,3 +54,13 @@ def read_warehouse(
 ) -> tuple[DataFrame, DataFrame]:
     """The dimension and the facts, for the given dates or for all."""
     return curated_table(spark, root, DIM).read(dates), curated_table(spark, root, FACT).read(dates)
+
+
+def import_snapshots(spark: SparkSession, source: str, root: str) -> None:
+    """Copy in a warehouse of the older layout, ``source/execution_date=<date>/<table>/``.
+
+    There the date is also a column of the files. A date that has one table only is copied as it is.
+    """
+    for table, schema in CURATED.items():
+        if folders := StoragePath(spark, source).matching(f"{DATE}=*/{table}"):
+            curated_write(spark.read.schema(schema).parquet(*folders), root, table)
