@@ -101,6 +101,7 @@ def _host_media(rng: random.Random) -> dict:
         project=[project, project, project, None, [], "none"],
         thumbnail=[{"url": "https://stills.invalid/é.jpg"}, {}, None],
         tags=[[], ["a", None], None],
+        **{rng.choice(["größe", "grüße", "size"]): [1, "{}"], rng.choice(["題", "名"]): [None, {"一": 1, "二": 2}]},
     )
 
 

@@ -23,7 +23,7 @@ def connect(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
 
 
 def _sort_key(row: tuple) -> tuple:
-    exact = tuple(repr(value) for value in row if not isinstance(value, float))
+    exact = tuple("double" if isinstance(value, float) else repr(value) for value in row)
     return exact, tuple(f"{value:.6e}" for value in row if isinstance(value, float))
 
 

@@ -24,6 +24,8 @@ def spark(tmp_path_factory) -> SparkSession:
             "spark.ui.showConsoleProgress": "false",
             # Far from UTC and with summer time, so that any reliance on the session's zone shows.
             "spark.sql.session.timeZone": "America/Los_Angeles",
+            # As on a machine without a locale, so that any reliance on the JVM's charset shows.
+            "spark.driver.extraJavaOptions": "-Dfile.encoding=US-ASCII",
         },
     )
     if not session.conf.get(SHARED_FOLDER_SETTING, None):

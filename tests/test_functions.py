@@ -53,12 +53,20 @@ def test_numbers_are_never_coerced(check, x):
     others = [('"7"', None), ("true", None), ("null", None), ("[7]", None)]
     check(payloads.json_integer(value), [("7", 7), ("-7", -7), ("7.0", None), ("7e0", None), *others])
     check(payloads.json_integer(value), [(str(2**63 - 1), 2**63 - 1), (str(2**63), None)])
-    check(payloads.json_number(value), [("7", 7.0), ("0.285", 0.285), ("1e-7", 1e-7), *others])
+    number = payloads.decode(F.format_string('{"n": %s}', x), "n double")["n"]
+    check(number, [("7", 7.0), ("0.285", 0.285), ("1e-7", 1e-7), *others])
+
+
+def test_only_objects_have_keys_and_only_arrays_a_length(check, x):
+    texts = ['{"a": {"b": null, "c": [1]}}', '{"a": {}}', '{"a": [null, 1, {}]}', '{"a": "{}"}', '{"a": null}', "{}"]
+    value = payloads.json_value(x)
+    check(payloads.key_count(value, "a"), list(zip(texts, [2, 0, None, None, None, None])))
+    check(payloads.element_count(value, "a"), list(zip(texts, [None, None, 3, None, None, None])))
 
 
 def test_an_absent_field_is_unknown_but_a_null_one_is_null(check, x):
     cases = [("{}", "unknown"), ('{"name": null}', None), ('{"Name": "a"}', "unknown"), ('{"name": "\\u00e9"}', "é")]
-    check(payloads.field_or_unknown(payloads.json_value(x), "name"), cases)
+    check(payloads.field_or_unknown(x, "name"), cases)
 
 
 def test_a_wrongly_typed_field_spares_the_others(check, x):

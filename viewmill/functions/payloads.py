@@ -3,6 +3,9 @@
 The host sends cut-off bodies, quoted numbers and fractional counts. None of these may pass for
 good data, and none may stop a job, so everything here gives null or false instead of coercing
 or raising. Arguments named ``text`` are JSON text; those named ``value`` are parsed variants.
+
+Variants serve for structure and numbers only. Spark reads a variant's text in the JVM's default
+charset, which garbles it where that is not UTF-8, so text is always taken with ``decode``.
 """
 
 from pyspark.sql import Column
@@ -43,24 +46,28 @@ def is_json_object(text: Column) -> Column:
     return F.get(pair, 1)["seal"].eqNullSafe(seal) & text.rlike(r"\A\s*\{")
 
 
+def _at(value: Column, path: str, data_type: str) -> Column:
+    return F.try_variant_get(value, f"$.{path}" if path else "$", data_type)
+
+
 def member(value: Column, path: str) -> Column:
     """The variant at a dotted path. An absent key is SQL null; a JSON null is a variant null."""
-    return F.try_variant_get(value, f"$.{path}", "variant")
+    return _at(value, path, "variant")
 
 
-def members(value: Column) -> Column:
-    """An object's keys and values as a map, or null for anything else."""
-    return value.try_cast("map<string, variant>")
+def is_object(value: Column, path: str = "") -> Column:
+    """Whether there is an object at the path, without looking into its fields."""
+    return _at(value, path, "struct<_: int>").isNotNull()
 
 
-def elements(value: Column) -> Column:
-    """An array's elements, or null for anything else."""
-    return value.try_cast("array<variant>")
+def key_count(value: Column, path: str = "") -> Column:
+    """How many keys the object at the path has; null if there is no object."""
+    return F.array_size(F.map_keys(_at(value, path, "map<string, struct<_: int>>")))
 
 
-def is_object(value: Column) -> Column:
-    """Whether the variant is an object, without looking into its fields."""
-    return value.try_cast("struct<_: int>").isNotNull()
+def element_count(value: Column, path: str = "") -> Column:
+    """How long the array at the path is; null if there is no array."""
+    return F.array_size(_at(value, path, "array<struct<_: int>>"))
 
 
 def json_type(value: Column) -> Column:
@@ -68,7 +75,7 @@ def json_type(value: Column) -> Column:
     scalar = F.schema_of_variant(value)
     return (
         F.when(is_object(value), "object")
-        .when(elements(value).isNotNull(), "array")
+        .when(element_count(value).isNotNull(), "array")
         .when(scalar == "STRING", "string")
         .when(scalar == "VOID", "null")
         .when(scalar == "BOOLEAN", "boolean")
@@ -81,15 +88,10 @@ def json_integer(value: Column) -> Column:
     return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("bigint"))
 
 
-def json_number(value: Column) -> Column:
-    """A double if the variant is any JSON number."""
-    return F.when(~F.schema_of_variant(value).isin("STRING", "BOOLEAN"), value.try_cast("double"))
-
-
-def field_or_unknown(value: Column, key: str) -> Column:
-    """A field as text: 'unknown' if the key is absent, null if it is present and null."""
-    field = member(value, key)
-    return F.when(field.isNull(), UNKNOWN).otherwise(field.try_cast("string"))
+def field_or_unknown(text: Column, key: str) -> Column:
+    """A field of an object as text: 'unknown' if the key is absent, null if it is present and null."""
+    absent = ~F.array_contains(F.json_object_keys(text), key)
+    return F.coalesce(decode(text, f"{key} string")[key], F.when(absent, UNKNOWN))
 
 
 def decode(text: Column, schema: str) -> Column:

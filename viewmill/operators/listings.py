@@ -35,6 +35,11 @@ def page_elements() -> Column:
     return json_array(served_body())
 
 
+def page_texts() -> Column:
+    """A page's elements as text, which for an object is its JSON."""
+    return decode(served_body(), "array<string>")
+
+
 def distinct_pages(pages: DataFrame) -> DataFrame:
     """Each page once, however often it was delivered."""
     return pages.dropDuplicates(PAGE_KEY)
@@ -43,28 +48,22 @@ def distinct_pages(pages: DataFrame) -> DataFrame:
 def list_elements(pages: DataFrame) -> DataFrame:
     """One row per element of each page, numbered by ``position`` from 1.
 
-    ``accepted`` says whether the ``element`` is an object, and ``media_info`` is its JSON text.
+    ``accepted`` says whether the element is an object, and ``media_info`` is then its JSON text.
     A page without elements keeps one row with a null position, in which ``usable`` tells an
     empty array from a failed request.
     """
-    parsed = pages.select(
-        *PAGE_KEY,
-        "http_status",
-        page_elements().alias("elements"),
-        decode(served_body(), "array<string>").alias("texts"),
-    )
+    parsed = pages.select(*PAGE_KEY, page_elements().alias("elements"), page_texts().alias("texts"))
     exploded = parsed.select("*", F.posexplode_outer("elements").alias("index", "element"))
     element = F.col("element")
+    media_info = F.when(is_object(element), F.get("texts", F.col("index")))
     return exploded.select(
         *PAGE_KEY,
-        "http_status",
         F.col("elements").isNotNull().alias("usable"),
         (F.col("index") + 1).alias("position"),
-        "element",
         is_object(element).alias("accepted"),
         json_integer(member(element, "id")).alias("media_id"),
-        field_or_unknown(element, "name").alias("name"),
-        F.get("texts", F.col("index")).alias("media_info"),
+        field_or_unknown(media_info, "name").alias("name"),
+        media_info.alias("media_info"),
     )
 
 
@@ -77,4 +76,4 @@ def replies_by_media(replies: DataFrame) -> DataFrame:
 def last_stats(replies: DataFrame) -> DataFrame:
     """Per run and media, the last reply's ``stats`` as JSON text; null if that lookup failed."""
     last = first_per_key(replies_by_media(replies), LISTING_KEY, descending("fetched_at"))
-    return last.select(*LISTING_KEY, "http_status", served_object().alias("stats"))
+    return last.select(*LISTING_KEY, served_object().alias("stats"))

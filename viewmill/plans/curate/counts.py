@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewmill.functions.numbers import total
-from viewmill.functions.payloads import is_object, json_integer, json_value, member, members
+from viewmill.functions.payloads import is_object, json_integer, json_value, key_count, member
 from viewmill.schemas import DATE, FAILED, SUCCESS
 from viewmill.sources.raw_zone import data_files
 
@@ -42,7 +42,7 @@ def expected_counts(files: DataFrame) -> DataFrame:
         DATE,
         is_object(document).alias("sound"),
         json_integer(member(document, "media_id")).alias("media_id"),
-        F.coalesce(F.size(members(member(document, "stats"))) > 0, F.lit(False)).alias("has_stats"),
+        F.coalesce(key_count(document, "stats") > 0, F.lit(False)).alias("has_stats"),
     )
     per_media = judged.groupBy(DATE, "media_id").agg(
         F.count("*").alias("files"),

@@ -7,15 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewmill.functions.paths import document_date
-from viewmill.functions.payloads import (
-    elements,
-    is_json_object,
-    json_integer,
-    json_value,
-    member,
-    members,
-    one_line,
-)
+from viewmill.functions.payloads import decode, element_count, is_json_object, json_value, key_count, one_line
 from viewmill.functions.times import utc_now
 from viewmill.operators.envelopes import last_write
 from viewmill.schemas import DATE, RAW_ENVELOPES, SNAPSHOT_KEY
@@ -25,6 +17,10 @@ from viewmill.sources.scratch import staged
 
 log = logging.getLogger(__name__)
 
+_INVENTORY_FIELDS = """
+    media_id bigint, name string, ingestion_timestamp string,
+    media_info struct<thumbnail: struct<url: string>>"""
+
 
 def compact(envelopes: DataFrame, root: str) -> DataFrame:
     """Store the last write of each date and media, whole and by date, and read them back."""
@@ -71,13 +67,14 @@ def migrate_layout(files: DataFrame, root: str, report_root: str, now: datetime
 
 def line_inventory(lines: DataFrame) -> DataFrame:
     """For each stored line, its identity and some undeclared fields that a migration must keep."""
-    document = F.col("document")
-    return lines.select(DATE, json_value(F.col("line")).alias("document")).select(
+    line, document = F.col("line"), F.col("document")
+    fields = decode(line, _INVENTORY_FIELDS).alias("fields")
+    return lines.select(DATE, fields, json_value(line).alias("document")).select(
         DATE,
-        json_integer(member(document, "media_id")).alias("media_id"),
-        member(document, "name").try_cast("string").alias("name"),
-        member(document, "ingestion_timestamp").try_cast("string").alias("ingestion_timestamp"),
-        F.array_size(F.map_keys(members(member(document, "media_info")))).alias("media_fields"),
-        member(document, "media_info.thumbnail.url").try_cast("string").alias("thumbnail_url"),
-        F.array_size(elements(member(document, "media_info.tags"))).alias("tag_count"),
+        "fields.media_id",
+        "fields.name",
+        "fields.ingestion_timestamp",
+        key_count(document, "media_info").alias("media_fields"),
+        F.col("fields.media_info.thumbnail.url").alias("thumbnail_url"),
+        element_count(document, "media_info.tags").alias("tag_count"),
     )

@@ -19,7 +19,7 @@ def ingest(pull: Pull, raw_root: str, ledger_root: str | None = None) -> DataFra
     The ledger is written last, so it never reports envelopes that are not there. The job can be
     run again after a stop at any point: neither the zone's content nor the ledger is doubled.
     """
-    with staged(list_elements(distinct_pages(pull.pages)).drop("element")) as listed:
+    with staged(list_elements(distinct_pages(pull.pages))) as listed:
         summary = materialise(run_summary(pull.runs, listed))
         landing = successful(summary)
         accepted, rejects = split_rejects(listed)

@@ -3,15 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from viewmill.functions.payloads import (
-    field_or_unknown,
-    is_object,
-    json_integer,
-    json_number,
-    json_value,
-    member,
-    members,
-)
+from viewmill.functions.payloads import decode, field_or_unknown, is_object, json_value, key_count
 from viewmill.operators.distribution import with_running_totals
 from viewmill.operators.listings import (
     HTTP_OK,
@@ -19,6 +11,7 @@ from viewmill.operators.listings import (
     REPLY_KEY,
     distinct_pages,
     page_elements,
+    page_texts,
     served_body,
 )
 from viewmill.schemas import DATE
@@ -26,18 +19,13 @@ from viewmill.sources.host import run_date
 from viewmill.sources.scratch import materialise
 
 _PAGES_PER_BAND = 4096
+_LISTED_FIELDS = "id bigint, type string, duration double, project struct<id: bigint>"
 
 
-def _typed_element(element: Column) -> Column:
-    accepted = is_object(element)
-    return F.struct(
-        accepted.alias("accepted"),
-        json_integer(member(element, "id")).alias("media_id"),
-        F.when(accepted, field_or_unknown(element, "name")).alias("name"),
-        member(element, "type").try_cast("string").alias("media_type"),
-        json_integer(member(element, "project.id")).alias("project_id"),
-        json_number(member(element, "duration")).alias("duration_seconds"),
-    )
+def _as_media(element: Column, text: Column) -> Column:
+    """An element's fields if it is an object, otherwise null."""
+    fields = F.struct(field_or_unknown(text, "name").alias("name"), decode(text, _LISTED_FIELDS).alias("info"))
+    return F.when(is_object(element), fields)
 
 
 def ordered_elements(pages: DataFrame) -> DataFrame:
@@ -45,25 +33,30 @@ def ordered_elements(pages: DataFrame) -> DataFrame:
 
     Pages are numbered before they are split up, and a very long run is numbered in bands.
     """
-    parsed = distinct_pages(pages).select(*PAGE_KEY, page_elements().alias("elements"))
-    typed = materialise(parsed.withColumn("elements", F.transform("elements", _typed_element)))
+    elements = F.zip_with(page_elements(), page_texts(), _as_media).alias("elements")
+    typed = materialise(distinct_pages(pages).select(*PAGE_KEY, elements))
     sized = typed.where(F.col("elements").isNotNull()).withColumn("size", F.size("elements"))
     band = F.floor(F.col("page_no") / _PAGES_PER_BAND)
     return (
         with_running_totals(sized, ["run_id"], "page_no", ["size"], band)
-        .select(*PAGE_KEY, "size_before", F.posexplode("elements").alias("index", "element"))
+        .select(*PAGE_KEY, "size_before", F.posexplode("elements").alias("index", "media"))
         .select(
             "run_id",
             (F.col("size_before") + F.col("index") + 1).alias("source_ordinal"),
             "page_no",
-            "element.*",
+            F.col("media").isNotNull().alias("accepted"),
+            F.col("media.info.id").alias("media_id"),
+            "media.name",
+            F.col("media.info.type").alias("media_type"),
+            F.col("media.info.project.id").alias("project_id"),
+            F.col("media.info.duration").alias("duration_seconds"),
         )
     )
 
 
 def refetch_worklist(runs: DataFrame, replies: DataFrame) -> DataFrame:
     """The media whose last stats lookup of a day brought no stats, and why."""
-    good = F.coalesce(F.size(members(json_value(served_body()))) > 0, F.lit(False))
+    good = F.coalesce(key_count(json_value(served_body())) > 0, F.lit(False))
     judged = (
         replies.where(F.col("media_ref").rlike(r"\A[0-9]+\z"))
         .select(*REPLY_KEY, "http_status", good.alias("good"))

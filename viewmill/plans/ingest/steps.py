@@ -1,6 +1,6 @@
 """The ingest one step at a time, to see what each step hands on for a data folder's replies."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewmill.functions import payloads, times
@@ -30,10 +30,6 @@ def _summary(spark: SparkSession, data_dir: str, listed: DataFrame | None = None
     return runs.run_summary(read_table(spark, data_dir, "ingest_runs"), listed)
 
 
-def _key_count(value: Column) -> Column:
-    return F.size(payloads.members(value))
-
-
 def field_or_unknown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listed media's name: 'unknown' where the host left it out, null where it sent null."""
     accepted, _ = envelopes.split_rejects(_listed(spark, data_dir))
@@ -55,16 +51,16 @@ def attach_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def raw_envelope(spark: SparkSession, data_dir: str) -> DataFrame:
     """The envelopes that the successful runs would land, and how many fields each one keeps."""
-    listed = materialise(_listed(spark, data_dir).drop("element"))
+    listed = materialise(_listed(spark, data_dir))
     landing = runs.successful(_summary(spark, data_dir, listed))
     lines = envelopes.raw_envelope(_enriched(spark, data_dir, listed), landing)
-    envelope = F.col("envelope")
-    return lines.select(DATE, payloads.json_value(F.col("line")).alias("envelope")).select(
+    line = F.col("line")
+    stamp = payloads.decode(line, "run_id bigint, media_id bigint, ingestion_timestamp string")
+    return lines.select(DATE, stamp.alias("stamp"), payloads.json_value(line).alias("envelope")).select(
         DATE,
-        *(payloads.json_integer(payloads.member(envelope, key)).alias(key) for key in LISTING_KEY),
-        payloads.member(envelope, "ingestion_timestamp").cast("string").alias("ingestion_timestamp"),
-        _key_count(payloads.member(envelope, "media_info")).alias("media_fields"),
-        _key_count(payloads.member(envelope, "stats")).alias("stats_fields"),
+        "stamp.*",
+        payloads.key_count(F.col("envelope"), "media_info").alias("media_fields"),
+        payloads.key_count(F.col("envelope"), "stats").alias("stats_fields"),
     )
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from viewmill.functions.paths import partition_keys
-from viewmill.functions.payloads import is_object, json_integer, json_type, json_value, member, members
+from viewmill.functions.payloads import decode, is_object, json_integer, json_type, json_value, member
 from viewmill.functions.times import utc_now
 from viewmill.operators.evaluation import with_computed_once
 from viewmill.schemas import DATE, ENVELOPE
@@ -18,12 +18,14 @@ from viewmill.sources.scratch import materialise
 
 _COUNTS = ("load_count", "play_count", "visitors")
 _NESTED_OBJECTS = ("media_info", "media_info.project", "stats")
+# The end of a key, from its last escape or non-ASCII character on.
+_KEY_BEYOND_ASCII = r'(?:\\.|\P{ASCII})[\p{ASCII}&&[^"\\]]*+"\s*:'
 
 
 def _fault(document: Column) -> Column:
-    media_id, stats = json_integer(member(document, "media_id")), member(document, "stats")
-    bad_stats = ~is_object(stats)
-    for count in (member(stats, name) for name in _COUNTS):
+    media_id = json_integer(member(document, "media_id"))
+    bad_stats = ~is_object(document, "stats")
+    for count in (member(document, f"stats.{name}") for name in _COUNTS):
         bad_stats |= count.isNotNull() & ~F.schema_of_variant(count).isin("BIGINT", "VOID")
     return (
         F.when(F.col("folder_id").isNull(), "stray")
@@ -63,12 +65,12 @@ def _declared_fields(schema: StructType, prefix: str = "") -> Iterator[str]:
             yield from _declared_fields(field.dataType, f"{prefix}{field.name}.")
 
 
-def _typed_keys(value: Column, prefix: str) -> Column:
+def _typed_keys(text: Column, prefix: str) -> Column:
     def describe(entry: Column) -> Column:
         field = F.concat(F.lit(prefix), entry["key"])
         return F.struct(field.alias("field"), json_type(entry["value"]).alias("json_type"))
 
-    return F.coalesce(F.transform(F.map_entries(members(value)), describe), F.array())
+    return F.coalesce(F.transform(F.map_entries(decode(text, "map<string, variant>")), describe), F.array())
 
 
 def field_census(files: DataFrame) -> DataFrame:
@@ -79,13 +81,19 @@ def field_census(files: DataFrame) -> DataFrame:
     """
     document = F.col("document")
     parsed = with_computed_once(data_files(files), "document", json_value(F.col("content")))
+    # A variant can only be trusted to spell ASCII keys, so any other document is a shape of its own.
+    content = F.col("content")
+    shape = F.when(content.rlike(_KEY_BEYOND_ASCII), content).otherwise(F.schema_of_variant(document))
     shapes = materialise(
         parsed.where(is_object(document))
-        .groupBy(DATE, F.schema_of_variant(document).alias("shape"))
+        .groupBy(DATE, shape.alias("shape"))
         .agg(F.count("*").alias("documents"), F.any_value("content").alias("example"))
     )
-    nested = (_typed_keys(member(document, path), f"{path}.") for path in _NESTED_OBJECTS)
-    fields = F.array_distinct(F.concat(_typed_keys(document, ""), *nested))
+    nested = (
+        _typed_keys(F.when(is_object(document, path), F.get_json_object("example", f"$.{path}")), f"{path}.")
+        for path in _NESTED_OBJECTS
+    )
+    fields = F.array_distinct(F.concat(_typed_keys(F.col("example"), ""), *nested))
     counts = (
         shapes.withColumn("document", json_value(F.col("example")))
         .select(DATE, "documents", F.inline(fields))
