@@ -10,7 +10,7 @@ from tests.tables import curated_frames, day, files_under, frame, rows_of, snaps
 from viewmill.schemas import DIM, FACT
 from viewmill.sources.catalog import Catalog, expose, scratch_database, sql_query
 from viewmill.sources.partitioned import MergedTable, PartitionedTable, overlay
-from viewmill.sources.scratch import SHARED_FOLDER_SETTING, materialise, shared_folder
+from viewmill.sources.scratch import SHARED_FOLDER_SETTING, discard_scratch, materialise, shared_folder, staged
 from viewmill.sources.tables import read_table
 from viewmill.sources.warehouse import ALL, curated_scan, curated_write, import_snapshots, write_snapshots
 
@@ -149,6 +149,18 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert str(Path(spark.conf.get(SHARED_FOLDER_SETTING).removeprefix("file:"))) in location
 
 
+def test_scratch_files_go_when_asked_and_nothing_else_in_the_shared_folder_does(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set(SHARED_FOLDER_SETTING, str(tmp_path))
+    (tmp_path / "someone-elses").write_text("")
+    kept = materialise(session.range(3).coalesce(1))
+    with staged(kept) as copy:
+        assert copy.count() == 3 and len(files_under(tmp_path)) == 2
+    assert len(files_under(tmp_path)) == 1
+    discard_scratch(session)
+    assert [path.name for path in tmp_path.iterdir()] == ["someone-elses"]
+
+
 @pytest.mark.parametrize("master", ["yarn", "k8s://https://cluster.invalid", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)

@@ -11,8 +11,9 @@ from viewmill.sources.files import StoragePath
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-# All scratch paths of this process lie in one folder that no other process knows.
-_OWN_FOLDER = f"viewmill-{uuid4().hex}"
+# All scratch paths of this process lie in folders of a name that no other process knows.
+_OWN_NAME = f"viewmill-{uuid4().hex}"
+_own_folders: set[str] = set()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -28,12 +29,15 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_scratch(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark)}/{_OWN_FOLDER}/{purpose}-{uuid4().hex}"
+    folder = f"{shared_folder(spark)}/{_OWN_NAME}"
+    _own_folders.add(folder)
+    return f"{folder}/{purpose}-{uuid4().hex}"
 
 
 def discard_scratch(spark: SparkSession) -> None:
-    """Remove the scratch folder that this process made. Results that read from it become unusable."""
-    StoragePath(spark, f"{shared_folder(spark)}/{_OWN_FOLDER}").remove()
+    """Remove the scratch files that this process made. Results that read them become unusable."""
+    while _own_folders:
+        StoragePath(spark, _own_folders.pop()).remove()
 
 
 def _written(rows: DataFrame, location: str) -> DataFrame:
