@@ -11,6 +11,14 @@ from viewmill.session import build_session
 from viewmill.sources.lake import Lake
 from viewmill.sources.scratch import SHARED_FOLDER_SETTING
 
+JVM_OPTIONS = (
+    # As on a machine without a locale, so that any reliance on the JVM's charset shows.
+    "-Dfile.encoding=US-ASCII",
+    # Thousands of tiny jobs never pay back the optimising compiler.
+    "-XX:TieredStopAtLevel=1",
+    "-XX:ReservedCodeCacheSize=512m",
+)
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
@@ -24,12 +32,11 @@ def spark(tmp_path_factory) -> SparkSession:
             "spark.ui.showConsoleProgress": "false",
             # Far from UTC and with summer time, so that any reliance on the session's zone shows.
             "spark.sql.session.timeZone": "America/Los_Angeles",
-            # As on a machine without a locale, so that any reliance on the JVM's charset shows.
-            "spark.driver.extraJavaOptions": "-Dfile.encoding=US-ASCII",
+            "spark.driver.extraJavaOptions": " ".join(JVM_OPTIONS),
         },
     )
     if not session.conf.get(SHARED_FOLDER_SETTING, None):
-        session.conf.set(SHARED_FOLDER_SETTING, str(tmp_path_factory.mktemp("shared")))
+        session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("shared")))
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -2,12 +2,14 @@
 
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import AnalysisException, ParseException
 
 from tests.tables import curated_frames, day, files_under, frame, rows_of, snapshot_row, write_tables
 from viewmill.schemas import DIM, FACT
+from viewmill.sources import scratch
 from viewmill.sources.catalog import Catalog, expose, scratch_database, sql_query
 from viewmill.sources.partitioned import MergedTable, PartitionedTable, overlay
 from viewmill.sources.scratch import SHARED_FOLDER_SETTING, discard_scratch, materialise, shared_folder, staged
@@ -146,18 +148,18 @@ def test_sql_values_are_bound_and_errors_are_raised(spark):
 
 def test_intermediate_results_go_to_the_shared_folder(spark):
     [location] = materialise(spark.range(3).coalesce(1)).inputFiles()
-    assert str(Path(spark.conf.get(SHARED_FOLDER_SETTING).removeprefix("file:"))) in location
+    named = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    assert Path(urlparse(location).path).is_relative_to(urlparse(named).path)
 
 
-def test_scratch_files_go_when_asked_and_nothing_else_in_the_shared_folder_does(spark, tmp_path):
-    session = spark.newSession()
-    session.conf.set(SHARED_FOLDER_SETTING, str(tmp_path))
+def test_scratch_files_go_when_asked_and_nothing_else_in_the_shared_folder_does(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(scratch, "shared_folder", lambda _: str(tmp_path))
     (tmp_path / "someone-elses").write_text("")
-    kept = materialise(session.range(3).coalesce(1))
+    kept = materialise(spark.range(3).coalesce(1))
     with staged(kept) as copy:
         assert copy.count() == 3 and len(files_under(tmp_path)) == 2
     assert len(files_under(tmp_path)) == 1
-    discard_scratch(session)
+    discard_scratch(spark)
     assert [path.name for path in tmp_path.iterdir()] == ["someone-elses"]
 
 

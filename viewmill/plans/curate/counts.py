@@ -1,8 +1,6 @@
 """Row counts before and after curating."""
 
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewmill.functions.numbers import total
@@ -11,8 +9,9 @@ from viewmill.schemas import DATE, FAILED, SUCCESS
 from viewmill.sources.raw_zone import data_files
 
 
-def _status() -> Column:
-    return F.when(F.col("raw_rows") > 0, SUCCESS).otherwise(FAILED).alias("status")
+def with_status(counts: DataFrame) -> DataFrame:
+    """Add each date's ``status``: it fails if it has no record to curate."""
+    return counts.withColumn("status", F.when(F.col("raw_rows") > 0, SUCCESS).otherwise(FAILED))
 
 
 def document_counts(documents: DataFrame) -> DataFrame:
@@ -22,16 +21,12 @@ def document_counts(documents: DataFrame) -> DataFrame:
     )
 
 
-def stage_counts(documents_per_date: DataFrame, dim: DataFrame, fact: DataFrame) -> DataFrame:
-    """A curate job's report: per date, the documents read, the rows written, and the status."""
-    stages = [
-        documents_per_date,
-        dim.groupBy(DATE).agg(F.count("*").alias("dim_rows")),
-        fact.groupBy(DATE).agg(F.count("*").alias("fact_rows")),
-    ]
-    stacked = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), stages)
-    figures = [total(name).alias(name) for name in ("raw_rows", "rejected", "dim_rows", "fact_rows")]
-    return stacked.groupBy(DATE).agg(*figures).select("*", _status())
+def stage_counts(raw_counts: DataFrame, dim: DataFrame, fact: DataFrame) -> DataFrame:
+    """Per date in any stage, the given counts of the raw zone beside the rows of both tables."""
+    stacked = raw_counts
+    for name, table in {"dim_rows": dim, "fact_rows": fact}.items():
+        stacked = stacked.unionByName(table.groupBy(DATE).agg(F.count("*").alias(name)), allowMissingColumns=True)
+    return stacked.groupBy(DATE).agg(*(total(name).alias(name) for name in stacked.columns if name != DATE))
 
 
 def expected_counts(files: DataFrame) -> DataFrame:
@@ -50,18 +45,15 @@ def expected_counts(files: DataFrame) -> DataFrame:
         F.count_if("has_stats").alias("with_stats"),
     )
     raw_rows = F.sum("raw_rows")
-    return (
-        per_media.groupBy(DATE)
-        .agg(
-            F.sum("files").alias("files"),
-            raw_rows.alias("raw_rows"),
-            (F.sum("files") - raw_rows).alias("rejected"),
-            F.count_if(F.col("raw_rows") > 0).alias("dim_rows"),
-            raw_rows.alias("fact_rows"),
-            (raw_rows - F.sum("with_stats")).alias("without_stats"),
-        )
-        .select("*", _status())
+    per_date = per_media.groupBy(DATE).agg(
+        F.sum("files").alias("files"),
+        raw_rows.alias("raw_rows"),
+        (F.sum("files") - raw_rows).alias("rejected"),
+        F.count_if(F.col("raw_rows") > 0).alias("dim_rows"),
+        raw_rows.alias("fact_rows"),
+        (raw_rows - F.sum("with_stats")).alias("without_stats"),
     )
+    return with_status(per_date)
 
 
 def warehouse_totals(dim: DataFrame, fact: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from viewmill.functions.times import checked_date, utc_now
 from viewmill.operators.envelopes import last_write
 from viewmill.operators.snapshots import snapshot_filter
-from viewmill.plans.curate.counts import document_counts, stage_counts
+from viewmill.plans.curate.counts import document_counts, stage_counts, with_status
 from viewmill.plans.curate.tables import dedup_media, dim_media, fact_engagement
 from viewmill.schemas import DATE
 from viewmill.sources.lake import Lake
@@ -80,7 +80,7 @@ def curate_documents(
             current = dedup_media(envelopes, LINE_TIES if layout == LINES else FILE_TIES)
             measured = current if layout == LINES else envelopes
             write_snapshots(dim_media(current, now), fact_engagement(measured, now), lake.warehouse, dates)
-    report = stage_counts(counts, *read_warehouse(documents.sparkSession, lake.warehouse, dates))
+    report = with_status(stage_counts(counts, *read_warehouse(documents.sparkSession, lake.warehouse, dates)))
     for day in sorted(report.collect()):
         log.info("curated %s", day.asDict())
     return report

@@ -9,13 +9,13 @@ from viewmill.functions import paths
 from viewmill.functions.times import utc_now
 from viewmill.operators.envelopes import WRITE_TIES, last_write
 from viewmill.plans.curate import counts, job, tables
-from viewmill.schemas import CURATED, DATE, FACT
+from viewmill.schemas import DATE, FACT
 from viewmill.sources import warehouse
 from viewmill.sources.lake import Lake
 from viewmill.sources.partitioned import partition_values
 from viewmill.sources.raw_zone import FILE_TIES, FILES, parse_files
 from viewmill.sources.scratch import materialise
-from viewmill.sources.tables import read_table
+from viewmill.sources.tables import read_curated, read_table
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,9 +72,8 @@ def audit_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per date, the raw writes beside the rows that the curated tables hold so far."""
-    documents = counts.document_counts(_writes(spark, data_dir).withColumn("rejected", F.lit(False)))
-    stored = (read_table(spark, data_dir, name) for name in CURATED)
-    return counts.stage_counts(documents, *stored).select(DATE, "raw_rows", "dim_rows", "fact_rows")
+    landed = _writes(spark, data_dir).groupBy(DATE).agg(F.count("*").alias("raw_rows"))
+    return counts.stage_counts(landed, *read_curated(spark, data_dir))
 
 
 def curated_write(spark: SparkSession, data_dir: str) -> DataFrame:

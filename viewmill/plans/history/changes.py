@@ -67,7 +67,9 @@ def change_feed(dim: DataFrame) -> DataFrame:
     """The media that were added, removed, returned or changed from each snapshot to the next."""
     timeline = media_timeline(DATE)
     differing = F.concat_ws(",", *(F.when(differs_from_previous(name), name) for name in WATCHED))
-    compared = identified(dim).select(
+    # Descriptions are most of the table's bytes, and a digest of the whole text compares as well.
+    digested = identified(dim).withColumn("description", F.unhex(F.sha2("description", 256)))
+    compared = digested.select(
         "media_id",
         DATE,
         F.lag(DATE).over(timeline).alias("seen_before"),
