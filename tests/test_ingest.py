@@ -102,7 +102,7 @@ def test_a_ledger_that_cannot_be_written_fails_nothing(spark, pull, lake, tmp_pa
     assert "could not be written" in caplog.text
 
 
-def test_a_run_whose_landing_failed_is_not_recorded(pull, lake, monkeypatch):
+def test_a_recorded_run_whose_landing_failed_is_left_for_the_restart(pull, lake, monkeypatch):
     def fail(*_):
         raise InterruptedError
 

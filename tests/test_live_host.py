@@ -1,8 +1,8 @@
 """The live pull, against a host that is a plain function. The token is made up for the tests."""
 
 import json
-import os
 import re
+import time
 from pathlib import Path
 from unittest.mock import MagicMock
 from urllib.error import HTTPError, URLError
@@ -12,8 +12,9 @@ import pytest
 from tests.tables import rows_of
 from viewmill.plans.ingest.job import ingest
 from viewmill.sources import host_api
-from viewmill.sources.host import live_pull
+from viewmill.sources.host import live_pull, stats_lookup
 from viewmill.sources.host_api import HostApi, http_get
+from viewmill.sources.ledger import ledger_runs
 from viewmill.sources.raw_zone import read_zone
 
 TOKEN = "made-up-token"
@@ -21,11 +22,11 @@ BASE_URL = "https://host.invalid/v1"
 
 
 def fake_host(media: int, log: Path, broken_page: int | None = None):
-    """Lists ``media`` ids from 1, fails every fifth lookup, and notes which process asked what."""
+    """Lists ``media`` ids from 1, fails every fifth lookup, and notes what it was asked."""
 
     def transport(url, headers, timeout_seconds):
         with open(log, "a") as requests:
-            requests.write(f"{os.getpid()} {url}\n")
+            requests.write(f"{url}\n")
         if headers != {"Authorization": f"Bearer {TOKEN}"} or timeout_seconds != 30:
             return 401, None
         if listing := re.fullmatch(rf"{BASE_URL}/medias\.json\?page=(\d+)&per_page=(\d+)", url):
@@ -35,7 +36,7 @@ def fake_host(media: int, log: Path, broken_page: int | None = None):
         media_id = int(re.fullmatch(rf"{BASE_URL}/stats/medias/(\d+)\.json", url)[1])
         return (404, None) if media_id % 5 == 0 else (200, json.dumps({"play_count": 2 * media_id}))
 
-    return HostApi(BASE_URL, transport=transport, concurrency=3, page_size=4)
+    return HostApi(BASE_URL, transport=transport, concurrency=3, page_size=4, lookups_per_task=4)
 
 
 def test_a_pull_pages_through_the_list_and_asks_for_everything_once(spark, lake, tmp_path):
@@ -46,9 +47,30 @@ def test_a_pull_pages_through_the_list_and_asks_for_everything_once(spark, lake,
     assert rows_of(summary, "execution_date", "status", "records_ingested") == [("2025-11-02", "SUCCESS", 30)]
     landed = rows_of(read_zone(spark, lake.raw), "media_id", "stats.play_count")
     assert landed == [(n, None if n % 5 == 0 else 2 * n) for n in range(1, 31)]
-    requests = [line.split() for line in log.read_text().splitlines()]
-    assert len({url for _, url in requests}) == len(requests)
-    assert 1 < len({process for process, url in requests if "/stats/" in url}) <= 3
+    requests = log.read_text().splitlines()
+    assert len(set(requests)) == len(requests)
+
+
+def test_no_more_requests_are_under_way_than_allowed(spark):
+    def slow_transport(url, headers, timeout_seconds):
+        started = time.time()
+        time.sleep(0.1)
+        return 200, f"{started} {time.time()}"
+
+    media = spark.range(0, 40, numPartitions=8).selectExpr("1L AS run_id", "id AS media_id")
+    replies = stats_lookup(media, HostApi(BASE_URL, transport=slow_transport, concurrency=3, lookups_per_task=10))
+    spans = [tuple(map(float, body.split())) for (body,) in rows_of(replies, "body")]
+    assert len(spans) == 40
+    assert 1 < max(sum(start <= moment < end for start, end in spans) for moment, _ in spans) <= 3
+
+
+def test_a_live_run_that_cannot_land_is_recorded_as_failed(spark, lake, tmp_path):
+    (tmp_path / "in-the-way").write_text("")
+    pull = live_pull(spark, fake_host(3, tmp_path / "requests"), lambda: TOKEN)
+    with pytest.raises(Exception, match="in-the-way"):
+        ingest(pull, str(tmp_path / "in-the-way"), lake.ledger)
+    [record] = ledger_runs(spark, lake.ledger).read().collect()
+    assert (record.status, record.failure, record.records_ingested) == ("FAILED", "Unexpected error", 0)
 
 
 def test_the_token_is_in_no_file_and_no_description(spark, lake, tmp_path):

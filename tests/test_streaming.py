@@ -125,6 +125,23 @@ def test_following_the_raw_zone_curates_only_dates_with_new_files(spark, lake):
     assert before.items() <= files_under(lake.warehouse).items()
 
 
+def test_a_job_can_keep_running_on_a_lakes_raw_zone(spark, lake, tmp_path):
+    def land(*writes):
+        raw_write(envelope_lines(frame(spark, "raw_envelopes", list(writes))), lake.raw)
+
+    land(envelope(1, 0, 1, 5))
+    job = DailyMetrics(spark, str(tmp_path / "state"))
+    query = job.start(stream_table(spark, lake.root, "raw_envelopes"), interval="100 milliseconds")
+    try:
+        query.processAllAvailable()
+        land(envelope(2, 0, 1, 3, at="03:00:00"), envelope(3, 1, 1, 8))
+        query.processAllAvailable()
+        assert query.isActive
+    finally:
+        query.stop()
+    assert rows_of(job.result(), "execution_date", "total_plays") == [(day(0), 3), (day(1), 8)]
+
+
 def test_a_media_that_was_pushed_out_returns_when_a_leader_falls(spark, tmp_path):
     landing = Landing(spark, tmp_path, TopVideos)
     first = landing.after(*(envelope(n, 0, n, 100 - n) for n in range(1, 22)))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from viewmill.operators.listings import distinct_pages, last_stats, list_elements
 from viewmill.plans.ingest.envelopes import attach_stats, last_listings, raw_envelope, split_rejects
-from viewmill.plans.ingest.runs import run_summary, successful
+from viewmill.plans.ingest.runs import crash_summary, run_summary, successful
 from viewmill.schemas import DATE
 from viewmill.sources.host import Pull
 from viewmill.sources.ledger import run_ledger_write
@@ -18,7 +18,17 @@ def ingest(pull: Pull, raw_root: str, ledger_root: str | None = None) -> DataFra
 
     The ledger is written last, so it never reports envelopes that are not there. The job can be
     run again after a stop at any point: neither the zone's content nor the ledger is doubled.
+    A live run will not come again, so if an error stops it, it is recorded as failed.
     """
+    try:
+        return _land_and_record(pull, raw_root, ledger_root)
+    except Exception as error:
+        if pull.live and ledger_root is not None:
+            run_ledger_write(crash_summary(pull.runs, error), ledger_root)
+        raise
+
+
+def _land_and_record(pull: Pull, raw_root: str, ledger_root: str | None) -> DataFrame:
     with staged(list_elements(distinct_pages(pull.pages))) as listed:
         summary = materialise(run_summary(pull.runs, listed))
         landing = successful(summary)

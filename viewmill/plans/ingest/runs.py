@@ -9,9 +9,10 @@ from viewmill.plans.ingest.envelopes import split_rejects
 from viewmill.schemas import DATE, FAILED, SUCCESS
 from viewmill.sources.host import run_date
 
-# The two ways in which a run fails, as the ledger names them.
+# The ways in which a run fails, as the ledger names them.
 TOKEN_FAILURE = "Token retrieval failed"
 FETCH_FAILURE = "Media fetch failed"
+UNEXPECTED_FAILURE = "Unexpected error"
 
 # How many messages a status row quotes. The ledger's table of messages has all of them.
 QUOTED_ERRORS = 100
@@ -32,6 +33,26 @@ def _quoted_errors(rejects: DataFrame) -> DataFrame:
     return first.groupBy("run_id").agg(in_order["message"].alias("messages"))
 
 
+def _ledger_rows(outcomes: DataFrame) -> DataFrame:
+    """Ledger rows from runs with a ``failure`` and its ``detail``, or with their elements' tallies."""
+    failed = F.col("failure").isNotNull()
+    written = F.when(failed, 0).otherwise(F.col("objects"))
+    errors = F.when(failed, F.array(F.concat_ws(": ", "failure", "detail"))).otherwise(F.col("messages"))
+    return outcomes.select(
+        "run_id",
+        run_date().alias(DATE),
+        F.when(failed, FAILED).otherwise(SUCCESS).alias("status"),
+        "failure",
+        written.alias("media_processed"),
+        written.alias("records_ingested"),
+        F.when(failed, 1).otherwise(F.col("elements") - F.col("objects")).alias("error_count"),
+        F.coalesce(errors, F.array()).alias("errors"),
+        iso_time(F.col("started_at")).alias("start_time"),
+        iso_time(F.col("ended_at")).alias("end_time"),
+        elapsed_seconds(F.col("started_at"), F.col("ended_at")).alias("duration_seconds"),
+    )
+
+
 def run_summary(runs: DataFrame, listed: DataFrame) -> DataFrame:
     """One ledger row per run, from the elements of its pages.
 
@@ -45,25 +66,23 @@ def run_summary(runs: DataFrame, listed: DataFrame) -> DataFrame:
         .when(no_page, "no page was received")
         .otherwise(F.format_string("page %d is unusable", "failed_page"))
     )
-    failed = F.col("failure").isNotNull()
-    written = F.when(failed, 0).otherwise(F.col("objects"))
-    errors = F.when(failed, F.array(F.concat_ws(": ", "failure", detail))).otherwise(F.col("messages"))
-    return (
-        runs.join(_tallies(listed), "run_id", "left")
-        .join(_quoted_errors(split_rejects(listed)[1]), "run_id", "left")
-        .withColumn("failure", failure)
-        .select(
-            "run_id",
-            run_date().alias(DATE),
-            F.when(failed, FAILED).otherwise(SUCCESS).alias("status"),
-            "failure",
-            written.alias("media_processed"),
-            written.alias("records_ingested"),
-            F.when(failed, 1).otherwise(F.col("elements") - F.col("objects")).alias("error_count"),
-            F.coalesce(errors, F.array()).alias("errors"),
-            iso_time(F.col("started_at")).alias("start_time"),
-            iso_time(F.col("ended_at")).alias("end_time"),
-            elapsed_seconds(F.col("started_at"), F.col("ended_at")).alias("duration_seconds"),
+    _, rejects = split_rejects(listed)
+    tallied = runs.join(_tallies(listed), "run_id", "left").join(_quoted_errors(rejects), "run_id", "left")
+    return _ledger_rows(tallied.withColumns({"failure": failure, "detail": detail}))
+
+
+def crash_summary(runs: DataFrame, error: Exception) -> DataFrame:
+    """The ledger rows of runs that an error stopped before their envelopes had landed."""
+    nothing = F.lit(0).cast("bigint")
+    return _ledger_rows(
+        runs.withColumns(
+            {
+                "failure": F.lit(UNEXPECTED_FAILURE),
+                "detail": F.lit(type(error).__name__),
+                "objects": nothing,
+                "elements": nothing,
+                "messages": F.array(),
+            }
         )
     )
 

@@ -12,17 +12,21 @@ from viewmill.functions.times import checked_date, iso_time, utc_now
 from viewmill.operators.listings import LISTING_KEY, list_elements
 from viewmill.schemas import DATE, MEDIA_PAGES, STATS_REPLIES
 from viewmill.sources.host_api import HostApi
-from viewmill.sources.scratch import materialise
+from viewmill.sources.scratch import materialise, new_scratch
 from viewmill.sources.tables import read_table
 
 
 @dataclass(frozen=True)
 class Pull:
-    """Runs, the list pages they received, and the replies to their stats lookups."""
+    """Runs, the list pages they received, and the replies to their stats lookups.
+
+    A recording can be ingested again under the same run ids; a ``live`` run happens only once.
+    """
 
     runs: DataFrame
     pages: DataFrame
     replies: DataFrame
+    live: bool = False
 
 
 def run_date() -> Column:
@@ -56,7 +60,8 @@ def media_source(spark: SparkSession, api: HostApi, run_id: int) -> DataFrame:
 def stats_lookup(media: DataFrame, api: HostApi) -> DataFrame:
     """One stats reply per ``run_id`` and ``media_id``, with at most ``api.concurrency`` under way.
 
-    A lookup that fails is a row like any other, with its status or with none.
+    A lookup that fails is a row like any other, with its status or with none. The lookups are
+    made now, in waves that are stored one by one, so a lost task repeats only its share of a wave.
     """
 
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -65,9 +70,15 @@ def stats_lookup(media: DataFrame, api: HostApi) -> DataFrame:
             answers = pd.DataFrame(replies, columns=["http_status", "body", "fetched_at"])
             yield answers.assign(run_id=batch["run_id"].array, media_ref=batch["media_id"].astype(str).array)
 
-    requests = media.select(LISTING_KEY).dropna().distinct()
-    lanes = requests.repartition(api.concurrency, *LISTING_KEY).sortWithinPartitions(LISTING_KEY)
-    return lanes.mapInPandas(fetch, STATS_REPLIES)
+    spark = media.sparkSession
+    requests = materialise(media.select(LISTING_KEY).dropna().distinct())
+    waves = 1 + requests.count() // (api.concurrency * api.lookups_per_task)
+    location = new_scratch(spark, "replies")
+    for wave in range(waves):
+        share = requests.where(F.pmod(F.xxhash64(*LISTING_KEY), F.lit(waves)) == wave)
+        lanes = share.repartition(api.concurrency, *LISTING_KEY).sortWithinPartitions(LISTING_KEY)
+        lanes.mapInPandas(fetch, STATS_REPLIES).write.mode("append").parquet(location)
+    return spark.read.schema(STATS_REPLIES).parquet(location)
 
 
 def _read_token(secret: Callable[[], str]) -> tuple[str, str | None]:
@@ -98,7 +109,7 @@ def live_pull(
     listed = list_elements(pages)
     # A run with a failed page lands nothing, so its media are not worth any lookups.
     complete = listed.where(~F.col("usable")).isEmpty()
-    replies = materialise(stats_lookup(listed if complete else listed.limit(0), api))
+    replies = stats_lookup(listed if complete else listed.limit(0), api)
 
     runs = spark.range(1, numPartitions=1).select(
         F.lit(run_id).alias("run_id"),
@@ -107,4 +118,4 @@ def live_pull(
         F.lit(utc_now()).alias("ended_at"),
         F.lit(token_error).cast("string").alias("token_error"),
     )
-    return Pull(runs, pages, replies)
+    return Pull(runs, pages, replies, live=True)

@@ -50,6 +50,7 @@ class HostApi:
     timeout_seconds: float = 30.0
     concurrency: int = 8
     page_size: int = 100
+    lookups_per_task: int = 50_000
     attempts: int = 3
     backoff_seconds: float = 1.0
 
