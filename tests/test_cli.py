@@ -9,6 +9,7 @@ from viewmill.cli import main
 from viewmill.plans.dashboard.queries import api_to_dashboard
 from viewmill.registry import all_queries
 from viewmill.sources.catalog import scratch_database
+from viewmill.sources.tables import read_table
 
 
 def test_a_lake_is_built_and_read_command_by_command(spark, awkward_dir, lake, tmp_path):
@@ -31,11 +32,22 @@ def test_a_lake_is_built_and_read_command_by_command(spark, awkward_dir, lake, t
     assert rows_of(live)[-1][:3] == (date, *figures[:2])
 
     database = scratch_database()
+    text = f"SELECT count(DISTINCT execution_date) FROM {database}.fact_engagement"
+    assert rows_of(output_of("result", "sql", text, "--database", database, "--lake", lake.root)) == [(2,)]
     assert main(["publish", "--lake", lake.root, "--database", database]) == 0
     thinned = output_of("dates", "retention", "--database", database, "--whole-days", "1")
     assert [kept for _, kept in rows_of(thinned, "execution_date", "kept")] == [True, True]
 
 
+def test_a_zone_with_one_file_per_media_is_migrated_and_then_curated(spark, lake, tmp_path):
+    file = tmp_path / "old" / "execution_date=2025-10-28" / "media_id=7" / "data.json"
+    file.parent.mkdir(parents=True)
+    file.write_text(json.dumps({"media_id": 7, "name": "Übersicht"}, indent=2, ensure_ascii=False), encoding="utf-8")
+    assert main(["migrate", "--lake", lake.root, "--raw", str(tmp_path / "old")]) == 0
+    assert main(["curate", "--lake", lake.root, "--new-files"]) == 0
+    assert rows_of(read_table(spark, lake.root, "dim_media"), "media_id", "title") == [(7, "Übersicht")]
+
+
 def test_failures_show_in_the_exit_status(spark, lake, tmp_path):
     assert main(["curate", "--lake", lake.root, "--date", "2025-01-01"]) == 1
     no_token = ["--host", "https://host.invalid", "--token-file", str(tmp_path / "missing")]

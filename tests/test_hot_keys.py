@@ -26,6 +26,7 @@ COPIES = 60_000
 # Nothing is small enough to be broadcast or merged, and a few kilobytes count as skew.
 AS_AT_SCALE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.files.minPartitionNum": "32",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",

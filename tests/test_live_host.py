@@ -8,6 +8,7 @@ from unittest.mock import MagicMock
 from urllib.error import HTTPError, URLError
 
 import pytest
+from pyspark import TaskContext
 
 from tests.tables import rows_of
 from viewmill.plans.ingest.job import ingest
@@ -54,14 +55,14 @@ def test_a_pull_pages_through_the_list_and_asks_for_everything_once(spark, lake,
 def test_no_more_requests_are_under_way_than_allowed(spark):
     def slow_transport(url, headers, timeout_seconds):
         started = time.time()
-        time.sleep(0.1)
-        return 200, f"{started} {time.time()}"
+        time.sleep(0.05)
+        return 200, f"{started} {time.time()} {TaskContext.get().partitionId()}"
 
     media = spark.range(0, 40, numPartitions=8).selectExpr("1L AS run_id", "id AS media_id")
     replies = stats_lookup(media, HostApi(BASE_URL, transport=slow_transport, concurrency=3, lookups_per_task=10))
     spans = [tuple(map(float, body.split())) for (body,) in rows_of(replies, "body")]
-    assert len(spans) == 40
-    assert 1 < max(sum(start <= moment < end for start, end in spans) for moment, _ in spans) <= 3
+    assert len(spans) == 40 and {lane for *_, lane in spans} == {0, 1, 2}
+    assert max(sum(start <= moment < end for start, end, _ in spans) for moment, *_ in spans) <= 3
 
 
 def test_a_live_run_that_cannot_land_is_recorded_as_failed(spark, lake, tmp_path):

@@ -105,6 +105,8 @@ def _dashboard(spark: SparkSession, args: Namespace) -> Outcome:
 
 
 def _sql(spark: SparkSession, args: Namespace) -> Outcome:
+    if args.database:
+        Catalog(spark, args.database).register(args.lake.warehouse)
     expose(*(curated_scan(spark, args.lake.warehouse, table, args.snapshot) for table in CURATED))
     return {"result": sql_query(spark, args.text, args.values)}, True
 
@@ -164,6 +166,7 @@ def _parser() -> ArgumentParser:
     sub.add_argument("text")
     sub.add_argument("--values", type=json.loads, default={}, help="JSON object of values for the :name markers")
     sub.add_argument("--snapshot", default=LATEST, help=f"'{LATEST}', '{ALL}' or a date")
+    sub.add_argument("--database", help="first publish all dates, as DATABASE.dim_media and DATABASE.fact_engagement")
     sub = command("query", _query, "run one of the queries", lake=False)
     sub.add_argument("name", choices=all_queries(), metavar="name")
     sub.add_argument("--data", required=True, help="data folder, or the root of a lake")
