@@ -1,6 +1,6 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewmill.sources.scratch import materialise
@@ -19,7 +19,7 @@ def _representatives(edges: DataFrame, step: int) -> DataFrame:
     go by a fresh hash, which shrinks any graph, even a long chain, by a constant share.
     """
 
-    def rank(node: str):
+    def rank(node: str) -> Column:
         return F.xxhash64(F.lit(step), node) if step else F.col(node)
 
     offers = edges.select(

@@ -7,6 +7,7 @@ from viewmill.functions.numbers import rise, total
 from viewmill.operators.readings import DAY, readings
 from viewmill.operators.snapshots import DATE_RANGES, in_date_range, latest_date
 from viewmill.schemas import DATE
+from viewmill.sources.scratch import materialise
 
 
 def range_metrics(fact: DataFrame) -> DataFrame:
@@ -15,8 +16,8 @@ def range_metrics(fact: DataFrame) -> DataFrame:
     Plays are running totals, so a range counts each media's last reading, and as its gain the
     last minus the first. All ranges are answered from one pass over the readings.
     """
-    as_of = latest_date(fact)
-    per_date = fact.groupBy(DATE).agg(F.count("*").alias("rows"))
+    per_date = materialise(fact.groupBy(DATE).agg(F.count("*").alias("rows")))
+    as_of = latest_date(per_date)
     ends, ranges = [], []
     for index, (name, days) in enumerate(DATE_RANGES.items()):
         inside = in_date_range(F.col(DATE), days, as_of)

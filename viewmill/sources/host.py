@@ -118,4 +118,4 @@ def live_pull(
         F.lit(utc_now()).alias("ended_at"),
         F.lit(token_error).cast("string").alias("token_error"),
     )
-    return Pull(runs, pages, replies, live=True)
+    return Pull(materialise(runs), pages, replies, live=True)
