@@ -11,9 +11,10 @@ from tests.tables import curated_frames, day, files_under, frame, rows_of, snaps
 from viewmill.schemas import DIM, FACT
 from viewmill.sources import scratch
 from viewmill.sources.catalog import Catalog, expose, scratch_database, sql_query
+from viewmill.sources.files import StoragePath
 from viewmill.sources.partitioned import MergedTable, PartitionedTable, overlay
 from viewmill.sources.scratch import SHARED_FOLDER_SETTING, discard_scratch, materialise, shared_folder, staged
-from viewmill.sources.tables import read_table
+from viewmill.sources.tables import read_spread, read_table
 from viewmill.sources.warehouse import ALL, curated_scan, curated_write, import_snapshots, write_snapshots
 
 SCHEMA = "id bigint, amount bigint, part string"
@@ -96,6 +97,12 @@ def test_a_lake_serves_as_a_data_folder_and_a_wrong_folder_is_an_error(spark, la
         read_table(spark, write_tables(tmp_path), DIM)
 
 
+def test_only_a_small_table_is_dealt_out_for_parsing(spark, awkward_dir, monkeypatch):
+    assert read_spread(spark, awkward_dir, "raw_files").rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(StoragePath, "size", lambda _: 2**50)
+    assert read_spread(spark, awkward_dir, "raw_files").rdd.getNumPartitions() == 1
+
+
 def test_registered_tables_are_listed_and_pick_up_new_dates(spark, lake):
     _store(spark, lake.warehouse, [1, 2], [1])
     catalog = Catalog(spark, scratch_database())

@@ -9,14 +9,14 @@ from viewmill.plans.curate.tables import facts_with_dimension
 from viewmill.schemas import DATE
 from viewmill.sources.lake import Lake
 from viewmill.sources.raw_zone import FILES, line_files, parse_files
-from viewmill.sources.tables import read_curated, read_table
+from viewmill.sources.tables import read_curated, read_spread, read_table
 from viewmill.sources.warehouse import read_warehouse, write_snapshots
 
 
 def curate_daily(spark: SparkSession, data_dir: str, execution_date: str | None = None) -> DataFrame:
     """Curate the raw files into both tables; returns each stored fact with its dimension row."""
     lake = Lake.in_scratch(spark)
-    curate_documents(parse_files(read_table(spark, data_dir, "raw_files")), lake, FILES, execution_date)
+    curate_documents(parse_files(read_spread(spark, data_dir, "raw_files")), lake, FILES, execution_date)
     return facts_with_dimension(*read_warehouse(spark, lake.warehouse))
 
 
@@ -31,7 +31,7 @@ def curate_rerun_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def curate_stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per raw day, the files, records and table rows to expect, and whether it can be loaded."""
-    return counts.expected_counts(read_table(spark, data_dir, "raw_files"))
+    return counts.expected_counts(read_spread(spark, data_dir, "raw_files"))
 
 
 def raw_last_write(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,5 +43,5 @@ def raw_last_write(spark: SparkSession, data_dir: str) -> DataFrame:
 def raw_layout_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the many small raw files as date folders of JSON lines; returns the stored lines."""
     lake = Lake.in_scratch(spark)
-    zone.migrate_layout(read_table(spark, data_dir, "raw_files"), lake.raw, f"{lake.quarantine}/migration")
+    zone.migrate_layout(read_spread(spark, data_dir, "raw_files"), lake.raw, f"{lake.quarantine}/migration")
     return zone.line_inventory(line_files(spark, lake.raw).read())

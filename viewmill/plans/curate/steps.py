@@ -15,11 +15,11 @@ from viewmill.sources.lake import Lake
 from viewmill.sources.partitioned import partition_values
 from viewmill.sources.raw_zone import FILE_TIES, FILES, parse_files
 from viewmill.sources.scratch import materialise
-from viewmill.sources.tables import read_curated, read_table
+from viewmill.sources.tables import read_curated, read_spread, read_table
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return parse_files(read_table(spark, data_dir, "raw_files"))
+    return parse_files(read_spread(spark, data_dir, "raw_files"))
 
 
 def _writes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from viewmill.schemas import DATE
 from viewmill.sources.host import recorded_pull
 from viewmill.sources.lake import Lake
 from viewmill.sources.raw_zone import read_zone
-from viewmill.sources.tables import read_table
+from viewmill.sources.tables import read_spread, read_table
 
 
 def ingest_daily(spark: SparkSession, data_dir: str, execution_date: str | None = None) -> DataFrame:
@@ -33,5 +33,5 @@ def media_list_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stats_refetch_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
     """The media to ask for again: their last lookup of a day failed, which no run status shows."""
-    pull = recorded_pull(spark, data_dir)
-    return replies.refetch_worklist(pull.runs, pull.replies)
+    runs = read_table(spark, data_dir, "ingest_runs")
+    return replies.refetch_worklist(runs, read_spread(spark, data_dir, "stats_replies"))

@@ -5,17 +5,17 @@ from pyspark.sql import DataFrame, SparkSession
 from viewmill.plans.quality import curated, headlines, ledger, raw_files
 from viewmill.schemas import DIM, FACT
 from viewmill.sources.scratch import new_scratch
-from viewmill.sources.tables import read_curated, read_table
+from viewmill.sources.tables import read_curated, read_spread, read_table
 
 
 def raw_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the raw files that are misplaced, unreadable or wrongly typed, with a reason each."""
-    return raw_files.quarantine_files(read_table(spark, data_dir, "raw_files"), new_scratch(spark, "quarantine"))
+    return raw_files.quarantine_files(read_spread(spark, data_dir, "raw_files"), new_scratch(spark, "quarantine"))
 
 
 def schema_drift_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields and JSON types in the raw files, to show what the declared schema would lose."""
-    return raw_files.field_census(read_table(spark, data_dir, "raw_files"))
+    return raw_files.field_census(read_spread(spark, data_dir, "raw_files"))
 
 
 def run_ledger_health(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -83,7 +83,8 @@ def field_census(files: DataFrame) -> DataFrame:
     parsed = with_computed_once(data_files(files), "document", json_value(F.col("content")))
     # A variant can only be trusted to spell ASCII keys, so any other document is a shape of its own.
     content = F.col("content")
-    shape = F.when(content.rlike(_KEY_BEYOND_ASCII), content).otherwise(F.schema_of_variant(document))
+    plain = (F.octet_length(content) == F.length(content)) & ~content.contains("\\")
+    shape = F.when(plain | ~content.rlike(_KEY_BEYOND_ASCII), F.schema_of_variant(document)).otherwise(content)
     shapes = materialise(
         parsed.where(is_object(document))
         .groupBy(DATE, shape.alias("shape"))

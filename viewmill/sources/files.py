@@ -24,6 +24,10 @@ class StoragePath:
     def is_folder(self) -> bool:
         return self._files.isDirectory(self._path)
 
+    def size(self) -> int:
+        """The bytes of the file, or of all files below the folder."""
+        return self._files.getContentSummary(self._path).getLength()
+
     def names(self) -> list[str]:
         """The folder's direct entries; none if it does not exist."""
         if not self.exists():

@@ -15,6 +15,8 @@ from viewmill.sources.partitioned import PartitionedTable, latest_shared_partiti
 from viewmill.sources.raw_zone import read_writes, stream_writes
 from viewmill.sources.warehouse import curated_table
 
+_ROW_GROUP_BYTES = 128 * 2**20
+
 
 def _from_lake(spark: SparkSession, lake: Lake, name: str) -> DataFrame | None:
     if name in CURATED and StoragePath(spark, lake.warehouse).is_folder():
@@ -33,6 +35,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(location) if stored is None else stored
 
 
+def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table of JSON texts, for a job that starts by parsing them.
+
+    Parsing costs far more than reading, and a scan cannot split a row group. A table too small
+    to give every core one is therefore dealt out first; a larger one is not shuffled.
+    """
+    rows, cores = read_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
+    small = StoragePath(spark, f"{data_dir}/{name}.parquet").size() < cores * _ROW_GROUP_BYTES
+    return rows.repartition(cores) if small else rows
+
+
 def read_curated(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The media dimension and the engagement facts, all snapshots."""
     return read_table(spark, data_dir, DIM), read_table(spark, data_dir, FACT)
