@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 from datetime import UTC, datetime
+from itertools import islice
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,6 +16,8 @@ from viewmill.sources.host_api import HostApi
 from viewmill.sources.scratch import materialise, new_scratch
 from viewmill.sources.tables import read_table
 
+_PAGES_PER_BATCH = 100
+
 
 @dataclass(frozen=True)
 class Pull:
@@ -50,8 +53,9 @@ def media_source(spark: SparkSession, api: HostApi, run_id: int) -> DataFrame:
 
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for first in (int(first) for batch in batches for first in batch["id"]):
-            for page_no, status, body in api.pages(first):
-                yield pd.DataFrame([(run_id, page_no, status, body)])
+            lane = api.pages(first)
+            while pages := list(islice(lane, _PAGES_PER_BATCH)):
+                yield pd.DataFrame(pages, columns=["page_no", "http_status", "body"]).assign(run_id=run_id)
 
     lanes = spark.range(1, api.concurrency + 1, numPartitions=api.concurrency)
     return lanes.mapInPandas(fetch, MEDIA_PAGES)
