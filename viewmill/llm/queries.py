@@ -6,7 +6,9 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewmill.llm import byte_bpe, divergence_rules, mixing
+from viewmill.llm import byte_bpe, divergence_rules, mixing, sharding, url_filter
+from viewmill.llm.columns import fingerprint
+from viewmill.llm.embedding_dedup import embedding_groups
 from viewmill.llm.jaccard_join import jaccard_groups
 from viewmill.llm.line_dedup import remove_boilerplate
 from viewmill.llm.quality_classifier import fit_quality_model, score_quality
@@ -14,6 +16,13 @@ from viewmill.sources.scratch import materialise
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 SOURCE_WEIGHTS = (5, 2, 1)
+URL_RULES = (
+    ("allow", "com", "/"),
+    ("block", "example.com", "/en/"),
+    ("allow", "www.example.com", "/en/"),
+    ("block", "net", "/es/"),
+    ("block", "net", "/fr/"),
+)
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -37,6 +46,12 @@ def scored_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
     return score_quality(docs, fit_quality_model(docs, labels))
 
 
+def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's links within its label at a cosine of 0.98, and the group that they form."""
+    groups = embedding_groups(read_corpus_table(spark, data_dir, "embeddings").select("vec_id", "label", "embedding"))
+    return groups.select("vec_id", "n_links", "component_id", "kept", "audited_recall")
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's counts, its distances from the nearest language, and whether the rules keep it."""
     docs = read_corpus_table(spark, data_dir, "documents")
@@ -73,7 +88,29 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan.select("doc_id", "size", "source_size", "target", "taken", "source")
 
 
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's place in eight shards of equal row counts, with equal texts together where they fit."""
+    content = F.coalesce("text", F.lit("")).cast("binary")
+    docs = materialise(
+        read_corpus_table(spark, data_dir, "documents").select(
+            "doc_id",
+            (F.octet_length(content).cast("long") + 1).alias("size"),
+            F.crc32(content).alias("text_crc32"),
+            F.when(F.col("text").isNotNull(), fingerprint("text")).alias("digest"),
+        )
+    )
+    placed = sharding.assign_shards(docs.drop("digest"), sharding.links_within(docs, "digest"))
+    law, grown_shard = F.lit("rows").alias("law"), F.lit(None).cast("int").alias("grown_shard")
+    return placed.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown_shard)
+
+
 def boilerplate_free_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's text without the lines that ten or more sources have."""
     docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "source", "text")
     return remove_boilerplate(docs).select("doc_id", "text", "n_removed_lines")
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page's URL is allowed, by the rules and by the aliases that the pages declare."""
+    pages, rules = read_corpus_table(spark, data_dir, "pages"), url_filter.rule_table(spark, URL_RULES)
+    return url_filter.judge_urls(pages.select("page_id", "url"), rules, url_filter.declared_aliases(pages)).drop("url")

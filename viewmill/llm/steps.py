@@ -17,7 +17,8 @@ def written_steps(spark: SparkSession) -> Iterator[Store]:
     """Gives a function that writes rows to the shared folder, where they stay until the block ends.
 
     A lost executor then costs part of one step. Each step's shuffle files are dropped once it is
-    written, so local disks hold one step at a time and not the whole job.
+    written, so local disks hold one step at a time and not the whole job. Writing an aggregate also
+    lets Spark split the hot keys of a join with it, which it cannot do within the same step.
     """
     before = spark.conf.get(_SHUFFLE_CLEANUP, "false")
     spark.conf.set(_SHUFFLE_CLEANUP, "true")
