@@ -10,7 +10,8 @@ from tests.tables import NOON, frame, rows_of, write_tables
 from viewmill.plans.daily import run_daily
 from viewmill.plans.ingest import job
 from viewmill.plans.ingest.job import ingest
-from viewmill.plans.ingest.runs import QUOTED_ERRORS
+from viewmill.plans.ingest.steps import run_summary
+from viewmill.plans.quality.queries import run_ledger_errors, run_ledger_health
 from viewmill.sources.catalog import Catalog, scratch_database
 from viewmill.sources.host import Pull, recorded_pull
 from viewmill.sources.ledger import ledger_messages, ledger_runs
@@ -59,31 +60,38 @@ def test_an_envelope_holds_the_hosts_objects_whole(spark, pull, lake):
 def test_a_failed_lookup_keeps_the_media_and_is_no_error(spark, pull, lake):
     replies = [reply(1, 1, {"play_count": 3}), reply(1, 1, {"play_count": 4}, status=429, seconds=1)]
     summary = ingest(pull([run(1)], [page(1, [{"id": 1}])], replies), lake.raw)
-    assert rows_of(summary, "status", "records_ingested", "errors") == [("SUCCESS", 1, [])]
+    assert rows_of(summary, "status", "records_ingested", "error_count") == [("SUCCESS", 1, 0)]
     assert rows_of(read_zone(spark, lake.raw), "media_id", "stats.play_count") == [(1, None)]
 
 
-def test_a_failed_run_lands_nothing_and_says_why(spark, pull, lake):
-    runs = [run(1, token_error="refused"), run(2), run(3), run(4)]
-    pages = [page(1, [{"id": 1}]), page(2, [{"id": 2}, 7]), page(2, '[{"id": 3', page_no=2), page(3, [], status=503)]
-    ingest(pull(runs, pages), lake.raw, lake.ledger)
-    assert rows_of(ledger_runs(spark, lake.ledger).read(), "run_id", "status", "records_ingested", "errors") == [
-        (1, "FAILED", 0, ["Token retrieval failed: refused"]),
-        (2, "FAILED", 0, ["Media fetch failed: page 2 is unusable"]),
-        (3, "FAILED", 0, ["Media fetch failed: page 1 is unusable"]),
-        (4, "FAILED", 0, ["Media fetch failed: no page was received"]),
+def test_a_failed_run_lands_nothing_and_says_why_once(spark, pull, lake):
+    runs = [run(1, token_error="refused"), run(2), run(3), run(4), run(5)]
+    pages = [page(1, [{"id": 1}]), page(2, [{"id": 2}, 7]), page(2, '[{"id": 3', page_no=2)]
+    for _ in range(2):
+        ingest(pull(runs, [*pages, page(3, [], status=401), page(5, [], status=None)]), lake.raw, lake.ledger)
+    assert rows_of(ledger_runs(spark, lake.ledger).read(), "status", "records_ingested") == [("FAILED", 0)] * 5
+    assert rows_of(ledger_messages(spark, lake.ledger).read(), "run_id", "message") == [
+        (1, "Token retrieval failed: refused"),
+        (2, "Media fetch failed: page 2 is no JSON array"),
+        (3, "Media fetch failed: page 1 got HTTP status 401"),
+        (4, "Media fetch failed: no page was received"),
+        (5, "Media fetch failed: page 1 got no answer"),
     ]
-    assert read_zone(spark, lake.raw).isEmpty() and ledger_messages(spark, lake.ledger).read().isEmpty()
+    assert read_zone(spark, lake.raw).isEmpty()
 
 
-def test_every_skipped_element_keeps_a_message_and_a_restart_doubles_none(spark, pull, lake):
-    skipped = QUOTED_ERRORS + 20
+def test_every_skipped_element_keeps_a_message_and_a_restart_doubles_none(spark, lake, tmp_path):
+    pages = [page(1, [None] * 150 + [{"id": 1}])] * 2
+    folder = write_tables(tmp_path, ingest_runs=[run(1)], media_pages=pages, stats_replies=[])
     for _ in range(2):
-        ingest(pull([run(1)], [page(1, [None] * skipped + [{"id": 1}])] * 2), lake.raw, lake.ledger)
+        ingest(recorded_pull(spark, folder), lake.raw, lake.ledger)
     [record] = ledger_runs(spark, lake.ledger).read().collect()
-    assert (record.status, record.records_ingested, record.error_count) == ("SUCCESS", 1, skipped)
-    assert record.errors == [f"Processing error: element {n + 1} of page 1 is no object" for n in range(QUOTED_ERRORS)]
-    assert rows_of(ledger_messages(spark, lake.ledger).read(), "position") == [(n + 1,) for n in range(skipped)]
+    assert (record.status, record.records_ingested, record.error_count) == ("SUCCESS", 1, 150)
+    messages = sorted((f"Processing error: element {n + 1} of page 1 is no object",) for n in range(150))
+    assert rows_of(ledger_messages(spark, lake.ledger).read(), "message") == messages
+    assert rows_of(run_summary(spark, folder), "message") == messages
+    assert rows_of(run_ledger_errors(spark, lake.root), "messages", "runs") == [(150, 1)]
+    assert rows_of(run_ledger_health(spark, lake.root), "runs_with_errors") == [(1,)]
 
 
 def test_a_rerun_replaces_its_media_and_landing_an_old_run_again_changes_nothing(spark, pull, lake):

@@ -15,7 +15,7 @@ from viewmill.plans.ingest.job import ingest
 from viewmill.sources import host_api
 from viewmill.sources.host import live_pull, stats_lookup
 from viewmill.sources.host_api import HostApi, http_get
-from viewmill.sources.ledger import ledger_runs
+from viewmill.sources.ledger import ledger_messages, ledger_runs
 from viewmill.sources.raw_zone import read_zone
 
 TOKEN = "made-up-token"
@@ -37,7 +37,7 @@ def fake_host(media: int, log: Path, broken_page: int | None = None):
         media_id = int(re.fullmatch(rf"{BASE_URL}/stats/medias/(\d+)\.json", url)[1])
         return (404, None) if media_id % 5 == 0 else (200, json.dumps({"play_count": 2 * media_id}))
 
-    return HostApi(BASE_URL, transport=transport, concurrency=3, page_size=4, lookups_per_task=4)
+    return HostApi(BASE_URL, transport=transport, concurrency=3, page_size=4, pages_per_task=2, lookups_per_task=4)
 
 
 def test_a_pull_pages_through_the_list_and_asks_for_everything_once(spark, lake, tmp_path):
@@ -72,6 +72,7 @@ def test_a_live_run_that_cannot_land_is_recorded_as_failed(spark, lake, tmp_path
         ingest(pull, str(tmp_path / "in-the-way"), lake.ledger)
     [record] = ledger_runs(spark, lake.ledger).read().collect()
     assert (record.status, record.failure, record.records_ingested) == ("FAILED", "Unexpected error", 0)
+    assert ledger_messages(spark, lake.ledger).read().first().message.count(": ") >= 2
 
 
 def test_the_token_is_in_no_file_and_no_description(spark, lake, tmp_path):
@@ -92,7 +93,7 @@ def test_without_a_token_the_run_fails_and_asks_nothing(spark, lake, tmp_path, s
 def test_a_failed_page_fails_the_run_and_spares_the_lookups(spark, lake, tmp_path):
     log = tmp_path / "requests"
     summary = ingest(live_pull(spark, fake_host(30, log, broken_page=5), lambda: TOKEN), lake.raw)
-    assert rows_of(summary, "status", "errors") == [("FAILED", ["Media fetch failed: page 5 is unusable"])]
+    assert rows_of(summary, "failure", "cause") == [("Media fetch failed", "page 5 got HTTP status 403")]
     assert "/stats/" not in log.read_text()
 
 
@@ -105,9 +106,11 @@ def test_only_passing_failures_are_tried_again(statuses, asked):
     assert transport.call_count == asked
 
 
-def test_a_host_that_ignores_paging_does_not_keep_us_for_ever():
-    api = HostApi(BASE_URL, transport=lambda *_: (200, '[{"id": 1}]'))
-    assert list(api.pages(1)) == [(1, 200, '[{"id": 1}]')]
+def test_a_host_that_ignores_paging_fails_the_run(spark, lake):
+    api = HostApi(BASE_URL, transport=lambda *_: (200, '[{"id": 1}]'), concurrency=8)
+    [record] = ingest(live_pull(spark, api, lambda: TOKEN), lake.raw).collect()
+    assert (record.status, record.cause) == ("FAILED", "paging had no effect, as page 16 repeats page 1")
+    assert read_zone(spark, lake.raw).isEmpty()
 
 
 def test_http_failures_become_replies_and_redirects_get_no_token(monkeypatch):

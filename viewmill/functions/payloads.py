@@ -8,7 +8,7 @@ Variants serve for structure and numbers only. Spark reads a variant's text in t
 charset, which garbles it where that is not UTF-8, so text is always taken with ``decode``.
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # Options that make Spark's JSON reader accept standard JSON only.
@@ -16,6 +16,11 @@ STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 UNKNOWN = "unknown"
 
 
+def accept_repeated_keys(spark: SparkSession) -> None:
+    """JSON allows an object to repeat a key, and the last one counts. Spark's variants need to be told so."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def _parse_sealed(text: Column, schema: str, seal_as: str = "%s") -> tuple[Column, Column]:
     """Parse the two-element array ``[text, checksum]``; returns it and the checksum.
 
@@ -96,6 +101,8 @@ def field_or_unknown(text: Column, key: str) -> Column:
 
 def decode(text: Column, schema: str) -> Column:
     """Read JSON text with a declared schema. A wrongly typed field is null; the rest survives."""
+    if "variant" in schema:
+        accept_repeated_keys(SparkSession.active())
     return F.from_json(text, schema, STRICT_JSON)
 
 

@@ -50,15 +50,22 @@ def list_elements(pages: DataFrame) -> DataFrame:
 
     ``accepted`` says whether the element is an object, and ``media_info`` is then its JSON text.
     A page without elements keeps one row with a null position, in which ``usable`` tells an
-    empty array from a failed request.
+    empty array from a failed request, and ``fault`` says how the request failed.
     """
-    parsed = pages.select(*PAGE_KEY, page_elements().alias("elements"), page_texts().alias("texts"))
+    status = F.col("http_status")
+    fault = (
+        F.when(status.isNull(), "got no answer")
+        .when(status != HTTP_OK, F.format_string("got HTTP status %d", status))
+        .when(F.col("elements").isNull(), "is no JSON array")
+    )
+    parsed = pages.select(*PAGE_KEY, status, page_elements().alias("elements"), page_texts().alias("texts"))
     exploded = parsed.select("*", F.posexplode_outer("elements").alias("index", "element"))
     element = F.col("element")
     media_info = F.when(is_object(element), F.get("texts", F.col("index")))
     return exploded.select(
         *PAGE_KEY,
         F.col("elements").isNotNull().alias("usable"),
+        fault.alias("fault"),
         (F.col("index") + 1).alias("position"),
         is_object(element).alias("accepted"),
         json_integer(member(element, "id")).alias("media_id"),
@@ -73,7 +80,11 @@ def replies_by_media(replies: DataFrame) -> DataFrame:
     return replies.where(media_id.cast("string") == F.col("media_ref")).withColumn("media_id", media_id)
 
 
+def last_replies(replies: DataFrame) -> DataFrame:
+    """The last reply of each run and media."""
+    return first_per_key(replies_by_media(replies), LISTING_KEY, descending("fetched_at"))
+
+
 def last_stats(replies: DataFrame) -> DataFrame:
     """Per run and media, the last reply's ``stats`` as JSON text; null if that lookup failed."""
-    last = first_per_key(replies_by_media(replies), LISTING_KEY, descending("fetched_at"))
-    return last.select(*LISTING_KEY, served_object().alias("stats"))
+    return last_replies(replies).select(*LISTING_KEY, served_object().alias("stats"))

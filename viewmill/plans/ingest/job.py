@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame
 
 from viewmill.operators.listings import distinct_pages, last_stats, list_elements
 from viewmill.plans.ingest.envelopes import attach_stats, last_listings, raw_envelope, split_rejects
-from viewmill.plans.ingest.runs import crash_summary, run_summary, successful
-from viewmill.schemas import DATE
+from viewmill.plans.ingest.runs import crash_summary, failure_messages, run_messages, run_summary, successful
 from viewmill.sources.host import Pull
 from viewmill.sources.ledger import run_ledger_write
 from viewmill.sources.partitioned import partition_values
@@ -24,17 +23,18 @@ def ingest(pull: Pull, raw_root: str, ledger_root: str | None = None) -> DataFra
         return _land_and_record(pull, raw_root, ledger_root)
     except Exception as error:
         if pull.live and ledger_root is not None:
-            run_ledger_write(crash_summary(pull.runs, error), ledger_root)
+            crashed = crash_summary(pull.runs, error)
+            run_ledger_write(crashed, failure_messages(crashed), ledger_root)
         raise
 
 
 def _land_and_record(pull: Pull, raw_root: str, ledger_root: str | None) -> DataFrame:
     with staged(list_elements(distinct_pages(pull.pages))) as listed:
-        summary = materialise(run_summary(pull.runs, listed))
+        summary = materialise(run_summary(pull.runs, listed, pull.listing_error))
         landing = successful(summary)
-        accepted, rejects = split_rejects(listed)
+        accepted, _ = split_rejects(listed)
         enriched = attach_stats(last_listings(accepted), last_stats(pull.replies))
         raw_write(raw_envelope(enriched, landing), raw_root, partition_values(landing))
         if ledger_root is not None:
-            run_ledger_write(summary, ledger_root, rejects.join(landing.select("run_id", DATE), "run_id"))
+            run_ledger_write(summary, run_messages(summary, listed), ledger_root)
     return summary

@@ -14,7 +14,7 @@ from viewmill.sources.tables import read_spread, read_table
 def ingest_daily(spark: SparkSession, data_dir: str, execution_date: str | None = None) -> DataFrame:
     """Land one envelope per listed media and record each run; returns one status row per run."""
     lake = Lake.in_scratch(spark)
-    return ingest(recorded_pull(spark, data_dir, execution_date), lake.raw, lake.ledger).drop("errors")
+    return ingest(recorded_pull(spark, data_dir, execution_date), lake.raw, lake.ledger).drop("cause")
 
 
 def ingest_raw_zone(spark: SparkSession, data_dir: str) -> DataFrame:

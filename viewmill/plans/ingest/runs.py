@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewmill.functions.times import elapsed_seconds, iso_time
-from viewmill.operators.ranking import ascending, top_per_group
 from viewmill.plans.ingest.envelopes import split_rejects
 from viewmill.schemas import DATE, FAILED, SUCCESS
 from viewmill.sources.host import run_date
@@ -14,79 +13,76 @@ TOKEN_FAILURE = "Token retrieval failed"
 FETCH_FAILURE = "Media fetch failed"
 UNEXPECTED_FAILURE = "Unexpected error"
 
-# How many messages a status row quotes. The ledger's table of messages has all of them.
-QUOTED_ERRORS = 100
-
 
 def _tallies(listed: DataFrame) -> DataFrame:
     return listed.groupBy("run_id").agg(
         F.count_if("accepted").alias("objects"),
         F.count("position").alias("elements"),
-        F.min(F.when(~F.col("usable"), F.col("page_no"))).alias("failed_page"),
+        F.min(F.when(~F.col("usable"), F.struct("page_no", "fault"))).alias("failed_page"),
     )
 
 
-def _quoted_errors(rejects: DataFrame) -> DataFrame:
-    numbered = rejects.withColumnRenamed("position", "element_no")
-    first = top_per_group(numbered, ["run_id"], ascending("page_no", "element_no"), QUOTED_ERRORS)
-    in_order = F.sort_array(F.collect_list(F.struct("position", "message")))
-    return first.groupBy("run_id").agg(in_order["message"].alias("messages"))
-
-
 def _ledger_rows(outcomes: DataFrame) -> DataFrame:
-    """Ledger rows from runs with a ``failure`` and its ``detail``, or with their elements' tallies."""
+    """Ledger rows from runs with a ``failure`` and its ``cause``, or with their elements' tallies."""
     failed = F.col("failure").isNotNull()
     written = F.when(failed, 0).otherwise(F.col("objects"))
-    errors = F.when(failed, F.array(F.concat_ws(": ", "failure", "detail"))).otherwise(F.col("messages"))
     return outcomes.select(
         "run_id",
         run_date().alias(DATE),
         F.when(failed, FAILED).otherwise(SUCCESS).alias("status"),
         "failure",
+        F.when(failed, F.col("cause")).alias("cause"),
         written.alias("media_processed"),
         written.alias("records_ingested"),
         F.when(failed, 1).otherwise(F.col("elements") - F.col("objects")).alias("error_count"),
-        F.coalesce(errors, F.array()).alias("errors"),
         iso_time(F.col("started_at")).alias("start_time"),
         iso_time(F.col("ended_at")).alias("end_time"),
         elapsed_seconds(F.col("started_at"), F.col("ended_at")).alias("duration_seconds"),
     )
 
 
-def run_summary(runs: DataFrame, listed: DataFrame) -> DataFrame:
+def run_summary(runs: DataFrame, listed: DataFrame, listing_error: str | None = None) -> DataFrame:
     """One ledger row per run, from the elements of its pages.
 
-    A run fails only if it had no token or could not list the media. Skipped elements are
-    errors of a successful run, and failed stats lookups are not errors at all.
+    A run fails only if it had no token or could not list the media, which ``listing_error`` may
+    report beyond what single pages show. Skipped elements are errors of a successful run, and
+    failed stats lookups are not errors at all.
     """
-    no_token, no_page = F.col("token_error").isNotNull(), F.col("elements").isNull()
-    failure = F.when(no_token, TOKEN_FAILURE).when(no_page | F.col("failed_page").isNotNull(), FETCH_FAILURE)
-    detail = (
-        F.when(no_token, F.col("token_error"))
-        .when(no_page, "no page was received")
-        .otherwise(F.format_string("page %d is unusable", "failed_page"))
+    listing_fault = (
+        F.when(F.col("elements").isNull(), "no page was received")
+        .when(F.col("failed_page").isNotNull(), F.format_string("page %d %s", "failed_page.page_no", "failed_page.fault"))
+        .otherwise(F.lit(listing_error))
     )
-    _, rejects = split_rejects(listed)
-    tallied = runs.join(_tallies(listed), "run_id", "left").join(_quoted_errors(rejects), "run_id", "left")
-    return _ledger_rows(tallied.withColumns({"failure": failure, "detail": detail}))
+    failure = F.when(F.col("token_error").isNotNull(), TOKEN_FAILURE).when(listing_fault.isNotNull(), FETCH_FAILURE)
+    tallied = runs.join(_tallies(listed), "run_id", "left")
+    return _ledger_rows(tallied.withColumns({"failure": failure, "cause": F.coalesce("token_error", listing_fault)}))
 
 
 def crash_summary(runs: DataFrame, error: Exception) -> DataFrame:
     """The ledger rows of runs that an error stopped before their envelopes had landed."""
     nothing = F.lit(0).cast("bigint")
+    cause = ": ".join([type(error).__name__, *str(error).strip().splitlines()[:1]])
     return _ledger_rows(
         runs.withColumns(
-            {
-                "failure": F.lit(UNEXPECTED_FAILURE),
-                "detail": F.lit(type(error).__name__),
-                "objects": nothing,
-                "elements": nothing,
-                "messages": F.array(),
-            }
+            {"failure": F.lit(UNEXPECTED_FAILURE), "cause": F.lit(cause), "objects": nothing, "elements": nothing}
         )
     )
 
 
+def failure_messages(summary: DataFrame) -> DataFrame:
+    """The one ``message`` of each failed run. It has no ``page_no`` and no ``position``."""
+    nowhere = (F.lit(None).cast("int").alias(name) for name in ("page_no", "position"))
+    message = F.concat_ws(": ", "failure", "cause").alias("message")
+    return summary.where(F.col("status") == FAILED).select("run_id", *nowhere, message, DATE)
+
+
+def run_messages(summary: DataFrame, listed: DataFrame) -> DataFrame:
+    """One row per error: why a run failed, or which element a successful run skipped."""
+    _, rejects = split_rejects(listed)
+    skipped = rejects.join(successful(summary).select("run_id", DATE), "run_id")
+    return failure_messages(summary).unionByName(skipped)
+
+
 def successful(summary: DataFrame) -> DataFrame:
     """The runs that land their envelopes."""
     return summary.where(F.col("status") == SUCCESS)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewmill.functions import payloads, times
-from viewmill.operators.listings import LISTING_KEY, PAGE_KEY, distinct_pages, last_stats, list_elements
+from viewmill.operators.listings import LISTING_KEY, PAGE_KEY, distinct_pages, last_replies, last_stats, list_elements
 from viewmill.plans.ingest import envelopes, job, runs
 from viewmill.schemas import DATE, FAILED, STATS
 from viewmill.sources import ledger, raw_zone
@@ -24,10 +24,29 @@ def _enriched(spark: SparkSession, data_dir: str, listed: DataFrame) -> DataFram
     return envelopes.attach_stats(envelopes.last_listings(accepted), stats)
 
 
-def _summary(spark: SparkSession, data_dir: str, listed: DataFrame | None = None) -> DataFrame:
-    if listed is None:
-        listed = materialise(_listed(spark, data_dir).select(*PAGE_KEY, "position", "usable", "accepted"))
-    return runs.run_summary(read_table(spark, data_dir, "ingest_runs"), listed)
+def _outcomes(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The runs' statuses and their messages."""
+    listed = materialise(_listed(spark, data_dir).select(*PAGE_KEY, "position", "usable", "fault", "accepted"))
+    summary = materialise(runs.run_summary(read_table(spark, data_dir, "ingest_runs"), listed))
+    return summary, runs.run_messages(summary, listed)
+
+
+def _with_messages(summary: DataFrame, messages: DataFrame) -> DataFrame:
+    statuses = summary.select("run_id", DATE, "status", "records_ingested", "error_count")
+    return statuses.join(messages.select("run_id", "message"), "run_id", "left")
+
+
+def media_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each list page gave: a row per element, or one row for an empty page or for how it failed."""
+    return _listed(spark, data_dir).select(*PAGE_KEY, "fault", "position", "accepted", "media_id")
+
+
+def stats_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lookup of each media that a run listed: whether it was answered, and the last reply."""
+    requests = _listed(spark, data_dir).select(LISTING_KEY).dropna().distinct()
+    replies = last_replies(read_table(spark, data_dir, "stats_replies")).withColumn("answered", F.lit(True))
+    answers = replies.select(*LISTING_KEY, "answered", "http_status", "body")
+    return requests.join(answers, LISTING_KEY, "left").fillna({"answered": False})
 
 
 def field_or_unknown(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +71,7 @@ def attach_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def raw_envelope(spark: SparkSession, data_dir: str) -> DataFrame:
     """The envelopes that the successful runs would land, and how many fields each one keeps."""
     listed = materialise(_listed(spark, data_dir))
-    landing = runs.successful(_summary(spark, data_dir, listed))
+    landing = runs.successful(runs.run_summary(read_table(spark, data_dir, "ingest_runs"), listed))
     lines = envelopes.raw_envelope(_enriched(spark, data_dir, listed), landing)
     line = F.col("line")
     stamp = payloads.decode(line, "run_id bigint, media_id bigint, ingestion_timestamp string")
@@ -74,18 +93,15 @@ def raw_write(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each run's status with its error messages, without landing anything."""
-    return _summary(spark, data_dir).select(
-        "run_id", DATE, "status", "records_ingested", F.array_join("errors", "; ").alias("errors")
-    )
+    """Each run's status with its error messages, one per row, without landing anything."""
+    return _with_messages(*_outcomes(spark, data_dir))
 
 
 def run_ledger_write(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Record the runs' statuses in a ledger, and read the ledger back."""
+    """Record the runs' statuses and messages in a ledger, and read the ledger back."""
     root = Lake.in_scratch(spark).ledger
-    ledger.run_ledger_write(_summary(spark, data_dir), root)
-    stored = ledger.ledger_runs(spark, root).read()
-    return stored.select("run_id", DATE, "status", "records_ingested", "error_count")
+    ledger.run_ledger_write(*_outcomes(spark, data_dir), root)
+    return _with_messages(ledger.ledger_runs(spark, root).read(), ledger.ledger_messages(spark, root).read())
 
 
 def json_payload(spark: SparkSession, data_dir: str) -> DataFrame:

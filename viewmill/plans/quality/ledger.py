@@ -17,9 +17,10 @@ def final_records(ledger: DataFrame) -> DataFrame:
 def daily_health(ledger: DataFrame) -> DataFrame:
     """Per date: runs, failures, errors hidden in successes, late runs, durations and throughput."""
     status = F.col("status")
+    errors = F.col("error_count") if "error_count" in ledger.columns else F.size("errors")
     flags = {
         "failed_runs": status == FAILED,
-        "runs_with_errors": (status == SUCCESS) & (F.size("errors") > 0),
+        "runs_with_errors": (status == SUCCESS) & (errors > 0),
         "late_runs": F.substring("start_time", 1, 10) > F.col(DATE),
     }
     sums = {name: flag.cast("int") for name, flag in flags.items()}
@@ -35,16 +36,17 @@ def daily_health(ledger: DataFrame) -> DataFrame:
     )
 
 
-def error_patterns(ledger: DataFrame) -> DataFrame:
-    """The error messages grouped by their text with numbers masked, with how often and when."""
-    pattern = F.regexp_replace("message", "[0-9]+", "#").alias("pattern")
-    per_run = (
-        final_records(ledger)
-        .select("run_id", DATE, "status", F.explode("errors").alias("message"))
-        .where(F.col("message").isNotNull())
-        .groupBy(pattern, "run_id", DATE, "status")
-        .agg(F.count("*").alias("messages"))
-    )
+def error_patterns(ledger: DataFrame, messages: DataFrame | None = None) -> DataFrame:
+    """The error messages grouped by their text with numbers masked, with how often and when.
+
+    They are the rows of ``messages`` if the ledger keeps them apart, and otherwise its own ``errors``.
+    """
+    pattern, records = F.regexp_replace("message", "[0-9]+", "#").alias("pattern"), final_records(ledger)
+    if messages is None:
+        told = records.withColumn("message", F.explode("errors")).where(F.col("message").isNotNull())
+        per_run = told.groupBy(pattern, "run_id", DATE, "status").agg(F.count("*").alias("messages"))
+    else:
+        per_run = messages.groupBy(pattern, "run_id").agg(F.count("*").alias("messages")).join(records, "run_id")
     return per_run.groupBy("pattern").agg(
         F.substring_index("pattern", ":", 1).alias("kind"),
         F.sum("messages").alias("messages"),

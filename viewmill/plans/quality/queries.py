@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from viewmill.plans.quality import curated, headlines, ledger, raw_files
 from viewmill.schemas import DIM, FACT
 from viewmill.sources.scratch import new_scratch
-from viewmill.sources.tables import read_curated, read_spread, read_table
+from viewmill.sources.tables import read_curated, read_spread, read_table, stored_messages
 
 
 def raw_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,7 +25,7 @@ def run_ledger_health(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_ledger_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The patterns among the ledger's error messages, with how often and when each struck."""
-    return ledger.error_patterns(read_table(spark, data_dir, "run_ledger"))
+    return ledger.error_patterns(read_table(spark, data_dir, "run_ledger"), stored_messages(spark, data_dir))
 
 
 def ledger_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,8 +10,6 @@ SETTINGS = {
     # Split a skewed join partition even if that costs a later step another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # JSON allows an object to repeat a key; the last one counts.
-    "spark.sql.variant.allowDuplicateKeys": "true",
     # Recording the Python line behind every column expression doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -3,16 +3,17 @@
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 from datetime import UTC, datetime
-from itertools import islice
+from itertools import count, islice
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewmill.functions.times import checked_date, iso_time, utc_now
-from viewmill.operators.listings import LISTING_KEY, list_elements
+from viewmill.operators.listings import LISTING_KEY, list_elements, page_elements
 from viewmill.schemas import DATE, MEDIA_PAGES, STATS_REPLIES
 from viewmill.sources.host_api import HostApi
+from viewmill.sources.partitioned import PartitionedTable, hash_bucket
 from viewmill.sources.scratch import materialise, new_scratch
 from viewmill.sources.tables import read_table
 
@@ -24,12 +25,14 @@ class Pull:
     """Runs, the list pages they received, and the replies to their stats lookups.
 
     A recording can be ingested again under the same run ids; a ``live`` run happens only once.
+    A ``listing_error`` is a fault of the list as a whole, which no single page shows.
     """
 
     runs: DataFrame
     pages: DataFrame
     replies: DataFrame
     live: bool = False
+    listing_error: str | None = None
 
 
 def run_date() -> Column:
@@ -49,16 +52,33 @@ def recorded_pull(spark: SparkSession, data_dir: str, execution_date: str | None
 
 
 def media_source(spark: SparkSession, api: HostApi, run_id: int) -> DataFrame:
-    """The host's list pages, fetched by ``api.concurrency`` tasks that take turns through them."""
+    """The host's list pages, fetched now by ``api.concurrency`` tasks that take turns through them.
+
+    They are stored in waves, so a lost task repeats only its share of one wave.
+    """
+    turns, schema = max(api.pages_per_task, 2), f"{MEDIA_PAGES}, last boolean"
 
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for first in (int(first) for batch in batches for first in batch["id"]):
-            lane = api.pages(first)
+            lane = islice(api.pages(first), turns)
             while pages := list(islice(lane, _PAGES_PER_BATCH)):
-                yield pd.DataFrame(pages, columns=["page_no", "http_status", "body"]).assign(run_id=run_id)
+                yield pd.DataFrame(pages, columns=["page_no", "http_status", "body", "last"]).assign(run_id=run_id)
+
+    location, waves = new_scratch(spark, "pages"), []
+    for start in count(1, api.concurrency * turns):
+        waves.append(f"{location}/{start}")
+        lanes = spark.range(start, start + api.concurrency, numPartitions=api.concurrency)
+        lanes.mapInPandas(fetch, schema).write.parquet(waves[-1])
+        if not spark.read.schema(schema).parquet(waves[-1]).where("last").isEmpty():
+            return spark.read.schema(MEDIA_PAGES).parquet(*waves)
+
 
-    lanes = spark.range(1, api.concurrency + 1, numPartitions=api.concurrency)
-    return lanes.mapInPandas(fetch, MEDIA_PAGES)
+def paging_error(pages: DataFrame) -> str | None:
+    """What is wrong if two pages list the same media: the rest of the catalogue was then never seen."""
+    filled = pages.where(F.size(page_elements()) > 0)
+    alike = filled.groupBy(F.sha2("body", 256)).agg(F.min("page_no").alias("first"), F.max("page_no").alias("last"))
+    repeat = alike.where("first < last").agg(F.min(F.struct("first", "last"))).first()[0]
+    return repeat and f"paging had no effect, as page {repeat.last} repeats page {repeat.first}"
 
 
 def stats_lookup(media: DataFrame, api: HostApi) -> DataFrame:
@@ -77,9 +97,11 @@ def stats_lookup(media: DataFrame, api: HostApi) -> DataFrame:
     spark = media.sparkSession
     requests = materialise(media.select(LISTING_KEY).dropna().distinct())
     waves = 1 + requests.count() // (api.concurrency * api.lookups_per_task)
+    dealt = requests.withColumn("wave", hash_bucket("media_id", waves))
+    by_wave = PartitionedTable(spark, new_scratch(spark, "requests"), dealt.schema, "wave")
+    by_wave.append(dealt, range(waves))
     location = new_scratch(spark, "replies")
-    for wave in range(waves):
-        share = requests.where(F.pmod(F.xxhash64(*LISTING_KEY), F.lit(waves)) == wave)
+    for share in [spark.read.schema(requests.schema).parquet(path) for path in by_wave.folders().values()] or [requests]:
         lanes = share.repartition(api.concurrency, *LISTING_KEY).sortWithinPartitions(LISTING_KEY)
         lanes.mapInPandas(fetch, STATS_REPLIES).write.mode("append").parquet(location)
     return spark.read.schema(STATS_REPLIES).parquet(location)
@@ -108,11 +130,10 @@ def live_pull(
     token, token_error = _read_token(secret)
     api = replace(api, token=token)
 
-    pages = media_source(spark, api, run_id)
-    pages = materialise(pages.limit(0) if token_error else pages)
-    listed = list_elements(pages)
+    pages = spark.createDataFrame([], MEDIA_PAGES) if token_error else media_source(spark, api, run_id)
+    listed, listing_error = list_elements(pages), paging_error(pages)
     # A run with a failed page lands nothing, so its media are not worth any lookups.
-    complete = listed.where(~F.col("usable")).isEmpty()
+    complete = not listing_error and listed.where(~F.col("usable")).isEmpty()
     replies = stats_lookup(listed if complete else listed.limit(0), api)
 
     runs = spark.range(1, numPartitions=1).select(
@@ -122,4 +143,4 @@ def live_pull(
         F.lit(utc_now()).alias("ended_at"),
         F.lit(token_error).cast("string").alias("token_error"),
     )
-    return Pull(materialise(runs), pages, replies, live=True)
+    return Pull(materialise(runs), pages, replies, live=True, listing_error=listing_error)

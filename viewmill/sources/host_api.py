@@ -50,6 +50,7 @@ class HostApi:
     timeout_seconds: float = 30.0
     concurrency: int = 8
     page_size: int = 100
+    pages_per_task: int = 1_000
     lookups_per_task: int = 50_000
     attempts: int = 3
     backoff_seconds: float = 1.0
@@ -69,15 +70,17 @@ class HostApi:
         """The running totals of one media."""
         return self.get(STATS_PATH.format(media_id=media_id))
 
-    def pages(self, first: int) -> Iterator[tuple[int, int | None, str | None]]:
-        """Every ``concurrency``-th list page from ``first`` on, up to an empty or failed one."""
+    def pages(self, first: int) -> Iterator[tuple[int, int | None, str | None, bool]]:
+        """Every ``concurrency``-th list page from ``first`` on, and whether it is the lane's last.
+
+        That is one that is empty or failed, or that repeats the page before, as all would if the
+        host ignored paging.
+        """
         previous = None
         for page in count(first, self.concurrency):
             status, body = self.get(LIST_PATH.format(page=page, page_size=self.page_size))
-            # A host that ignores paging would send the same page for ever.
-            if body is not None and body == previous:
-                return
-            yield page, status, body
-            if status != 200 or not _NON_EMPTY_ARRAY.match(body or ""):
+            last = status != 200 or not _NON_EMPTY_ARRAY.match(body or "") or body == previous
+            yield page, status, body, last
+            if last:
                 return
             previous = body

@@ -1,47 +1,46 @@
-"""The run ledger: one status row per ingest run, appended under its execution date."""
+"""The run ledger: one status row per ingest run and one row per error, appended under their execution date."""
 
 import logging
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from viewmill.concurrency import run_together
-from viewmill.schemas import RUN_LEDGER
 from viewmill.sources.partitioned import PartitionedTable, partition_values
 
 log = logging.getLogger(__name__)
 
-_RUNS = f"failure string, error_count bigint, {RUN_LEDGER}"
+_RUNS = """
+    run_id bigint, execution_date string, status string, failure string, media_processed bigint,
+    records_ingested bigint, error_count bigint, start_time string, end_time string, duration_seconds double"""
 _MESSAGES = "run_id bigint, page_no int, position int, message string, execution_date string"
 _MESSAGE_KEY = ["run_id", "page_no", "position"]
 
 
 def ledger_runs(spark: SparkSession, root: str) -> PartitionedTable:
-    """The status rows."""
+    """The status rows. Their messages are a table of their own, since a run can have any number."""
     return PartitionedTable(spark, f"{root}/runs", _RUNS)
 
 
 def ledger_messages(spark: SparkSession, root: str) -> PartitionedTable:
-    """One row per skipped list element; a status row quotes only its run's first messages."""
+    """One row per failed run, and per list element that a successful run skipped."""
     return PartitionedTable(spark, f"{root}/messages", _MESSAGES)
 
 
 def _append_missing(table: PartitionedTable, rows: DataFrame, keys: list[str], dates: list[str]) -> None:
-    table.append(rows.join(table.read(dates), keys, "left_anti"), dates)
+    stored = table.read(dates)
+    table.append(rows.join(stored, [rows[key].eqNullSafe(stored[key]) for key in keys], "left_anti"), dates)
 
 
-def run_ledger_write(summary: DataFrame, root: str, messages: DataFrame | None = None) -> bool:
-    """Record the runs that the ledger does not have yet, and say whether that worked.
+def run_ledger_write(summary: DataFrame, messages: DataFrame, root: str) -> bool:
+    """Record the runs and messages that the ledger does not have yet, and say whether that worked.
 
-    The data has landed by now, so a ledger that cannot be written is logged and fails nothing.
+    Messages go first, so a recorded run has all of its own. The data has landed by now, so a
+    ledger that cannot be written is logged and fails nothing.
     """
     spark = summary.sparkSession
     try:
         dates = partition_values(summary)
-        writes = [partial(_append_missing, ledger_runs(spark, root), summary, ["run_id"], dates)]
-        if messages is not None:
-            writes.append(partial(_append_missing, ledger_messages(spark, root), messages, _MESSAGE_KEY, dates))
-        run_together(spark, *writes)
+        _append_missing(ledger_messages(spark, root), messages, _MESSAGE_KEY, dates)
+        _append_missing(ledger_runs(spark, root), summary, ["run_id"], dates)
     except Exception:
         log.warning("the run ledger at %s could not be written", root, exc_info=True)
         return False

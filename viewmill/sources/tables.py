@@ -5,12 +5,14 @@ a lake serves as one too, for the tables that the daily jobs keep there.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from viewmill.functions.payloads import accept_repeated_keys
 from viewmill.operators.snapshots import latest_common_date, snapshot_filter
 from viewmill.schemas import CURATED, DIM, FACT, TABLES
 from viewmill.sources.files import ANY_FILE_AGE, StoragePath
 from viewmill.sources.lake import Lake
-from viewmill.sources.ledger import ledger_runs
+from viewmill.sources.ledger import ledger_messages, ledger_runs
 from viewmill.sources.partitioned import PartitionedTable, latest_shared_partition
 from viewmill.sources.raw_zone import read_writes, stream_writes
 from viewmill.sources.warehouse import curated_table
@@ -22,19 +24,27 @@ def _from_lake(spark: SparkSession, lake: Lake, name: str) -> DataFrame | None:
     if name in CURATED and StoragePath(spark, lake.warehouse).is_folder():
         return curated_table(spark, lake.warehouse, name).read()
     if name == "run_ledger" and StoragePath(spark, lake.ledger).is_folder():
-        return ledger_runs(spark, lake.ledger).read()
+        return ledger_runs(spark, lake.ledger).read().withColumn("errors", F.lit(None).cast("array<string>"))
     if name == "raw_envelopes" and StoragePath(spark, lake.raw).is_folder():
         return read_writes(spark, lake.raw)
     return None
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One table, with its declared schema."""
+    """One table, with its declared schema. A lake keeps a ledger's ``errors`` apart; see ``stored_messages``."""
+    accept_repeated_keys(spark)
     location = f"{data_dir}/{name}.parquet"
     stored = None if StoragePath(spark, location).exists() else _from_lake(spark, Lake(data_dir), name)
     return spark.read.schema(TABLES[name]).parquet(location) if stored is None else stored
 
 
+def stored_messages(spark: SparkSession, data_dir: str) -> DataFrame | None:
+    """The error messages of a lake's runs, one per row; None where the ledger's own rows list them."""
+    if StoragePath(spark, f"{data_dir}/run_ledger.parquet").exists():
+        return None
+    return ledger_messages(spark, Lake(data_dir).ledger).read()
+
+
 def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table of JSON texts, for a job that starts by parsing them.
 
@@ -85,6 +95,7 @@ def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """One table as a stream of the files that land in it."""
+    accept_repeated_keys(spark)
     options = {"maxFilesPerTrigger": str(files_per_batch)} if files_per_batch else {}
     table = StoragePath(spark, f"{data_dir}/{name}.parquet")
     if name == "raw_envelopes" and not table.exists():
