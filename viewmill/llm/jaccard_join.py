@@ -26,6 +26,8 @@ from viewmill.sources.scratch import materialise
 _SCREEN_MARGIN = 5
 # The boundary is sought among the sizes up to this one. The subsets of larger sets never pay.
 _LARGEST_BOUNDARY = 4096
+# An entry remembers this many of the shingles before it, so that a pair is seldom taken from two lists.
+_RECENT = 3
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -99,13 +101,13 @@ def _screened(docs: DataFrame, width: int, percent: int) -> DataFrame:
     )
 
 
-def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
+def _prefixes(sets: DataFrame, percent: int, store: Store) -> DataFrame:
     """Per set, the shared shingles of its ``prefix``, rarest first, and the number that are ``shared`` in all.
 
     Shingles that no other set has come first in that order, and only use up places of the prefix.
     """
     postings = sets.select("node", "size", F.explode("shingles").alias("shingle"))
-    holders = sets.select(F.explode("shingles").alias("shingle")).groupBy("shingle").count().where("count > 1")
+    holders = store(postings.groupBy("shingle").count().where(F.col("count") > 1))
     own = Window.partitionBy("node", "size").orderBy("count", "shingle")
     ranked = postings.join(holders, "shingle").withColumns(
         {
@@ -144,30 +146,31 @@ def size_boundary(prefixes: DataFrame) -> int:
     savings = beginnings.select("size", (as_large - as_small).alias("saving")).where(F.col("size") < _LARGEST_BOUNDARY)
     by_size = sorted(savings.groupBy("size").agg(F.sum("saving")).collect())
     saved = [0.0, *accumulate(saving for _, saving in by_size)]
-    return [0, *(size + 1 for size, _ in by_size)][saved.index(max(saved))]
+    return max(zip(saved, [0, *(size + 1 for size, _ in by_size)]))[1]
 
 
 def _list_entries(prefixes: DataFrame, boundary: int, percent: int) -> DataFrame:
     """The sets under each ``signature``: a subset for two small sets, a shingle where one set is large.
 
     ``reach`` is ``percent`` times the size of the largest partner that is still possible if the
-    signature is the first that the two have in common.
+    signature is the first that the two have in common. It is not if they share a ``recent`` shingle.
     """
     small = F.col("size") < boundary
     shingles = prefixes.select("*", F.posexplode("prefix").alias("place", "shingle"))
-    left = F.col("shared") - F.col("place")
+    left, back = F.col("shared") - F.col("place"), F.least("place", F.lit(_RECENT))
+    recent = F.slice("prefix", F.col("place") - back + 1, back)
 
-    def entries(rows: DataFrame, signature: Column, overlap: Column, probes: Column) -> DataFrame:
+    def entries(rows: DataFrame, signature: Column, overlap: Column, probes: Column, before: Column) -> DataFrame:
         reach = overlap * (100 + percent) - percent * F.col("size")
         return rows.where(100 * overlap >= percent * F.col("size")).select(
-            signature.alias("signature"), "node", "size", reach.alias("reach"), probes.alias("probes")
+            signature.alias("signature"), "node", "size", reach.alias("reach"), probes.alias("probes"), before.alias("recent")
         )
 
     subsets = shingles.where(small).withColumn("earlier", F.explode(F.slice("prefix", 1, F.col("place"))))
     near_large = shingles.where(100 * F.col("size") >= percent * boundary)
-    return entries(subsets, F.xxhash64("earlier", "shingle"), left + 1, F.lit(True)).union(
-        entries(near_large, F.col("shingle"), left, ~small)
-    )
+    return entries(
+        subsets, F.xxhash64("earlier", "shingle"), left + 1, F.lit(True), F.array_remove(recent, F.col("earlier"))
+    ).union(entries(near_large, F.col("shingle"), left, ~small, recent))
 
 
 def _may_link(one: str, other: str, percent: int) -> Column:
@@ -188,21 +191,22 @@ def _links(candidates: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 def _components(entries: DataFrame, sets: DataFrame, percent: int, store: Store) -> DataFrame:
     """Scan the lists and label each linked ``node`` with its ``component``.
 
-    First every entry meets the smallest set of its list, which joins a crowd of near copies with
-    one comparison each. Then the entries outside a list's main component meet all the others. So
-    every pair is either compared, ruled out by its bounds, or known to be connected.
+    First every entry meets the head of its list, the set of the greatest reach and so the likeliest
+    partner. That joins a crowd of near copies with a few comparisons each. Then the entries outside
+    a list's main component meet all the others. So every pair is either compared, ruled out by its
+    bounds, or known to be connected.
     """
-    entry = F.struct("size", "node", "reach", "probes")
-    heads = (
+    entry = F.struct("reach", "size", "node", "probes")
+    heads = store(
         entries.groupBy("signature")
-        .agg(F.min(entry).alias("head"), F.max("reach").alias("most_reach"), F.count("*").alias("length"))
+        .agg(F.max(entry).alias("head"), F.min("size").alias("least_size"), F.count("*").alias("length"))
         .where(F.col("length") > 1)
     )
-    viable = (F.col("reach") >= percent * F.col("head.size")) & (percent * F.col("size") <= F.col("most_reach"))
+    viable = (F.col("reach") >= percent * F.col("least_size")) & (percent * F.col("size") <= F.col("head.reach"))
     others = store(
         entries.join(heads, "signature")
         .where(viable & (F.col("node") != F.col("head.node")))
-        .select("signature", "node", entry.alias("entry"), "head", "length")
+        .select("signature", "node", entry.alias("entry"), "recent", "head", "length")
     )
     with_head = others.where(_may_link("entry", "head", percent))
     stars = store(_links(with_head.select(F.col("node").alias("a"), F.col("head.node").alias("b")), sets, percent))
@@ -211,9 +215,9 @@ def _components(entries: DataFrame, sets: DataFrame, percent: int, store: Store)
     labelled = store(
         others.where(F.col("length") > 2)
         .join(joined, "node", "left")
-        .select("signature", "entry", F.coalesce("component", "node").alias("component"))
+        .select("signature", "entry", "recent", F.coalesce("component", "node").alias("component"))
     )
-    main = (
+    main = store(
         labelled.groupBy("signature", "component")
         .count()
         .groupBy("signature")
@@ -223,12 +227,12 @@ def _components(entries: DataFrame, sets: DataFrame, percent: int, store: Store)
     outsiders = store(
         labelled.join(main, "signature")
         .where(F.col("component") != F.col("main"))
-        .select("signature", "main", F.col("entry").alias("outsider"), F.col("component").alias("own"))
+        .select("signature", "main", F.col("entry").alias("outsider"), F.col("recent").alias("its_recent"), F.col("component").alias("own"))
     )
     once = (F.col("component") == F.col("main")) | (F.col("component") < F.col("own"))
     candidates = (
         labelled.join(outsiders, "signature")
-        .where(once & _may_link("entry", "outsider", percent))
+        .where(once & _may_link("entry", "outsider", percent) & ~F.arrays_overlap("recent", "its_recent"))
         .select(F.col("entry.node").alias("a"), F.col("outsider.node").alias("b"))
     )
     bridges = store(_links(candidates, sets, percent))
@@ -250,7 +254,7 @@ def _grouped(docs: DataFrame, width: int, percent: int, boundary: int | None) ->
             .dropDuplicates(["set_key"])
             .withColumn("node", F.monotonically_increasing_id())
         )
-        prefixes = store(_prefixes(sets, percent))
+        prefixes = store(_prefixes(sets, percent, store))
         entries = _list_entries(prefixes, size_boundary(prefixes) if boundary is None else boundary, percent)
         groups = sets.join(_components(entries, sets, percent, store), "node", "left").select(
             "set_key", F.coalesce("component", "node").alias("group")
@@ -258,7 +262,7 @@ def _grouped(docs: DataFrame, width: int, percent: int, boundary: int | None) ->
         itself = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "row_key")
         own = ("doc_id", "row_key", "n_shingles")
         members = store(suspects.join(groups, "set_key").select(*own, "group"))
-        keepers = members.groupBy("group").agg(F.min(itself).alias("keeper"))
+        keepers = store(members.groupBy("group").agg(F.min(itself).alias("keeper")))
         alone = rows.where(F.col("set_key").isNull()).select(*own, itself.alias("keeper"))
         return materialise(members.join(keepers, "group").select(*own, "keeper").union(alone))
 
