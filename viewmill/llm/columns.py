@@ -30,7 +30,9 @@ def packed(rows: DataFrame, /, **working: Column | str) -> DataFrame:
 def unpacked(rows: DataFrame, /, **results: Column | str) -> DataFrame:
     """The caller's columns again, and the results. A result replaces a column of the same name."""
     own = {name.lower(): F.col(ROW)[name].alias(name) for name in rows.schema[ROW].dataType.names}
-    return rows.select(*(own | dict(zip(results, _named(results)))).values())
+    # The results come first, in a step of their own, or their names might be read as the caller's columns.
+    computed = rows.select(ROW, *_named(results))
+    return computed.select(*(own | {name: F.col(name) for name in results}).values())
 
 
 def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
