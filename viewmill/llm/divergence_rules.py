@@ -19,6 +19,8 @@ from viewmill.llm.steps import written_steps
 from viewmill.operators.ranking import top_per_group
 
 SYMBOLS = b"#*$%&|<>"
+# A text with more symbols to a word than this is no example of its language.
+_MOST_SYMBOLS = 0.1
 
 _MEASURES = (
     "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, base_failed boolean, "
@@ -33,8 +35,8 @@ class Limits:
 
     min_words: int = 50
     max_repeat_percent: int = 50
-    class_distance: float = 0.24
-    word_distance: float = 0.40
+    class_distance: float = 0.20
+    word_distance: float = 0.33
 
 
 @dataclass(frozen=True)
@@ -69,6 +71,10 @@ def _base_rule(words: Words, limits: Limits) -> tuple[np.ndarray, np.ndarray]:
     return repeated, (words.counts < limits.min_words) | (100 * repeated > limits.max_repeat_percent * words.counts)
 
 
+def _symbol_counts(texts: np.ndarray) -> np.ndarray:
+    return np.array([len(text) - len(text.translate(None, SYMBOLS)) for text in texts])
+
+
 def _repeated_lines(text: bytes) -> int:
     lines = [line for line in text.split(b"\n") if line.strip()]
     return len(lines) - len(set(lines))
@@ -89,7 +95,7 @@ def _count(batch: pa.RecordBatch, limits: Limits) -> Iterator[pa.RecordBatch]:
         parts, classes = [], 0
         for texts in text_chunks(batch["text"].filter(own)):
             words = Words(texts)
-            sound = ~_base_rule(words, limits)[1]
+            sound = ~_base_rule(words, limits)[1] & (_symbol_counts(as_bytes(texts)) <= _MOST_SYMBOLS * words.counts)
             classes += class_counts(texts)[sound].sum(axis=0)
             seen = np.bincount(words.codes[sound[words.owner]], minlength=len(words.vocabulary))
             parts.append(pa.table({"word": _plain(words.vocabulary), "seen": seen}).filter(seen > 0))
@@ -106,7 +112,7 @@ def _count(batch: pa.RecordBatch, limits: Limits) -> Iterator[pa.RecordBatch]:
 def fit_references(
     docs: DataFrame, limits: Limits = Limits(), common_words: int = 24, max_languages: int = 500
 ) -> list[Reference]:
-    """A reference for each ``lang``, from all of its texts that are neither too short nor too repetitive.
+    """A reference for each ``lang``, from all of its texts but the short, the repetitive and the symbol-ridden.
 
     Null is a language like any other. The model's size is bounded: ``common_words`` for each of the
     ``max_languages`` largest languages, with ties going to the earlier word or name.
@@ -145,7 +151,7 @@ def _judge(texts: pa.Array, references: list[Reference], limits: Limits) -> dict
     verdict = {
         "n_words": words.counts,
         "word_chars": words.total(pc.utf8_length(words.vocabulary).to_numpy()[words.codes]),
-        "n_symbols": [len(text) - len(text.translate(None, SYMBOLS)) for text in raw],
+        "n_symbols": _symbol_counts(raw),
         "n_dup_lines": [_repeated_lines(text) for text in raw],
         "n_repeat_words": repeated,
         "base_failed": base_failed,
