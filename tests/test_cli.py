@@ -4,11 +4,14 @@ import json
 
 import pytest
 
-from tests.tables import rows_of
+from tests.tables import day, envelope, frame, rows_of
 from viewmill.cli import main
 from viewmill.plans.dashboard.queries import api_to_dashboard
+from viewmill.plans.curate.job import curate_writes
+from viewmill.plans.ingest.envelopes import envelope_lines
 from viewmill.registry import all_queries
 from viewmill.sources.catalog import scratch_database
+from viewmill.sources.raw_zone import raw_write, scan_lines
 from viewmill.sources.tables import read_table
 
 
@@ -48,6 +51,35 @@ def test_a_zone_with_one_file_per_media_is_migrated_and_then_curated(spark, lake
     assert rows_of(read_table(spark, lake.root, "dim_media"), "media_id", "title") == [(7, "Übersicht")]
 
 
+def test_migrating_twice_into_an_ingested_date_leaves_every_line_once(spark, lake, tmp_path):
+    ingested = [envelope(1, 0, media_id, plays=1) for media_id in (5, 7)]
+    raw_write(envelope_lines(frame(spark, "raw_envelopes", ingested)), lake.raw)
+    for folder in ("99", "stray"):
+        file = tmp_path / "old" / f"execution_date={day(0)}" / f"media_id={folder}" / "data.json"
+        file.parent.mkdir(parents=True)
+        file.write_text(json.dumps({"media_id": 99}, indent=2))
+    for _ in range(2):
+        assert main(["migrate", "--lake", lake.root, "--raw", str(tmp_path / "old")]) == 0
+    assert rows_of(scan_lines(spark, lake.raw), "media_id") == [(5,), (7,), (99,), (99,)]
+
+
+def test_expired_dates_stay_out_of_every_reader_until_they_are_curated_again(spark, lake):
+    writes = frame(spark, "raw_envelopes", [envelope(n, n, 1, plays=n) for n in (0, 1, 50)])
+    curate_writes(writes, lake.warehouse)
+    database = scratch_database()
+    for command in (["publish", "--lake", lake.root], ["retention"], ["publish", "--lake", lake.root]):
+        assert main([*command, "--database", database]) == 0
+    for rows in (spark.table(f"{database}.dim_media"), read_table(spark, lake.root, "fact_engagement")):
+        assert rows_of(rows, "execution_date") == [(day(1),), (day(50),)]
+    curate_writes(writes, lake.warehouse)
+    assert read_table(spark, lake.root, "dim_media").count() == 3
+
+
+def test_a_date_that_fails_among_the_new_files_shows_in_the_exit_status(spark, lake):
+    raw_write(spark.sql(f"SELECT 'made-up junk' AS line, '{day(0)}' AS execution_date"), lake.raw)
+    assert main(["curate", "--lake", lake.root, "--new-files"]) == 1
+
+
 def test_failures_show_in_the_exit_status(spark, lake, tmp_path):
     assert main(["curate", "--lake", lake.root, "--date", "2025-01-01"]) == 1
     no_token = ["--host", "https://host.invalid", "--token-file", str(tmp_path / "missing")]

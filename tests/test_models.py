@@ -122,6 +122,19 @@ def test_nothing_after_the_cutoff_reaches_a_prediction(spark, sample_dir, model,
     assert len(both) > 100 and np.allclose(both[f"{estimate}_x"], both[f"{estimate}_y"], rtol=1e-6)
 
 
+def test_both_models_learn_from_a_handful_of_examples(spark):
+    """Half of the media doubled their plays every week, and the others stopped after the first."""
+
+    def plays(media_id: int, date: int) -> int:
+        return sum(10 * 2 ** (n // 7) for n in range(date)) if media_id % 2 else min(date, 7)
+
+    fact = frame(spark, FACT, [snapshot_row(date, n, plays=plays(n, date)) for n in range(6) for date in range(29)])
+    for row in play_forecasts(fact).where("media_id % 2 = 1").collect():
+        assert row.forecast > 1.5 * row.last_week
+    risks = dict(rows_of(dormancy_risks(fact), "media_id", "risk"))
+    assert 0.001 < risks[1] < 0.3 and 0.7 < risks[0] < 0.999
+
+
 def test_a_history_too_short_to_learn_from_falls_back_on_the_recent_pace(spark):
     fact = frame(spark, FACT, [snapshot_row(date, n, plays=2 * n * date) for n in (0, 1) for date in range(11)])
     assert rows_of(play_forecasts(fact)) == [(0, 0, 0, 0.0), (1, 6, 14, pytest.approx(14))]

@@ -1,5 +1,6 @@
 """The streaming jobs through late files, stops and restarts."""
 
+import json
 import os
 from concurrent.futures import Future, ThreadPoolExecutor
 from datetime import timedelta
@@ -8,12 +9,14 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tests.awkward import awkward_tables
 from tests.comparing import assert_matches_sql, connect
 from tests.tables import NOON, arrow_table, day, envelope, files_under, frame, rows_of
 from viewmill.plans.ingest.envelopes import envelope_lines
 from viewmill.registry import stated_sql
+from viewmill.sources.deltas import DeltaTable
 from viewmill.sources.raw_zone import raw_write
 from viewmill.sources.tables import stream_table
 from viewmill.streaming import queries
@@ -192,12 +195,38 @@ def test_a_reply_may_arrive_before_its_page(spark, tmp_path):
     assert rows_of(landing.after(page)) == [(1, 7, 2, 1, 200, 3), (1, 8, 1, 0, None, None)]
 
 
-def test_a_maximum_delay_lets_error_windows_give_up_on_late_replies(spark, tmp_path):
+def test_no_reply_is_too_late_for_its_error_window(spark, tmp_path):
     def reply(hours):
         return {"run_id": 1, "media_ref": "7", "fetched_at": NOON + timedelta(hours=hours), "http_status": 429}
 
-    landing = Landing(spark, tmp_path, ErrorWindows, max_delay="1 hour")
-    landing.after(reply(5))
-    assert [start for (start,) in rows_of(landing.after(reply(0), reply(4.5)), "window_start")] == [
-        f"2025-10-01T{clock}:00" for clock in ("16:25", "16:30", "16:55", "17:00")
-    ]
+    landing = Landing(spark, tmp_path, ErrorWindows)
+    landing.after(reply(500))
+    assert rows_of(landing.after(reply(0)), "window_start")[:2] == [("2025-10-01T11:55:00",), ("2025-10-01T12:00:00",)]
+
+
+@pytest.mark.parametrize("job_type", [LatestMediaState, ListingMatches])
+def test_a_small_batch_writes_its_own_rows_and_leaves_a_large_state_alone(spark, tmp_path, job_type):
+    def rows(ids, number):
+        if job_type is LatestMediaState:
+            return [envelope(number, number, n, plays=number) for n in ids]
+        return [{"run_id": 1, "page_no": number, "http_status": 200, "body": json.dumps([{"id": n} for n in ids])}]
+
+    def stored() -> dict[Path, int]:
+        files = [path for path in landing.state.rglob("part-*.parquet") if "checkpoint" not in path.parts]
+        return {path: pq.read_metadata(path).num_rows for path in files}
+
+    landing = Landing(spark, tmp_path, job_type)
+    landing.after(*rows(range(3000), 1))
+    before = stored()
+    assert landing.after(*rows(range(40), 2)).count() == 3000
+    assert before.items() <= stored().items() and sum(stored().values()) == 3040
+
+
+def test_deltas_are_compacted_once_they_outweigh_the_rest(spark, tmp_path):
+    def greatest(versions):
+        return versions.groupBy("key").agg(F.max("value").alias("value"))
+
+    deltas = DeltaTable(spark, str(tmp_path), "key bigint, value bigint", greatest, slack_bytes=4000)
+    for value in range(12):
+        deltas.append(spark.range(0, 50, 1, 1).selectExpr("id AS key", f"{value}L AS value"))
+    assert rows_of(deltas.read()) == [(key, 11) for key in range(50)] and len(deltas.read().inputFiles()) <= 6

@@ -23,11 +23,11 @@ from viewmill.sources.catalog import Catalog, expose, sql_query
 from viewmill.sources.host import Pull, live_pull, recorded_pull
 from viewmill.sources.host_api import HostApi
 from viewmill.sources.lake import Lake
-from viewmill.sources.raw_zone import FILES, LINES, list_files
+from viewmill.sources.raw_zone import FILES, LINES, list_files, stream_lines
 from viewmill.sources.scratch import discard_scratch
 from viewmill.sources.tables import stream_table
 from viewmill.sources.warehouse import ALL, LATEST, curated_scan, import_snapshots, latest_stored_date
-from viewmill.streaming.curation import EnvelopeCuration, curate_incremental
+from viewmill.streaming.curation import EnvelopeCuration, ZoneCuration
 from viewmill.streaming.lookups import ErrorWindows, ListingMatches
 from viewmill.streaming.media_state import LatestMediaState, PlayGains
 from viewmill.streaming.sessions import LandingSessions
@@ -69,8 +69,9 @@ def _ingest(spark: SparkSession, args: Namespace) -> Outcome:
 
 def _curate(spark: SparkSession, args: Namespace) -> Outcome:
     if args.new_files:
-        curate_incremental(spark, args.lake)
-        return {}, True
+        job = ZoneCuration(spark, args.lake)
+        job.run(stream_lines(spark, args.lake.raw))
+        return {}, not job.failed_dates
     report = curate(spark, args.lake, args.date, args.layout)
     return {"counts": report}, _none_failed(report)
 

@@ -16,7 +16,7 @@ from viewmill.schemas import DATE
 from viewmill.sources.lake import Lake
 from viewmill.sources.partitioned import partition_values, write_edition
 from viewmill.sources.raw_zone import FILE_TIES, LINE_TIES, LINES, raw_scan
-from viewmill.sources.scratch import materialise, staged
+from viewmill.sources.scratch import staged
 from viewmill.sources.warehouse import read_warehouse, write_snapshots
 
 log = logging.getLogger(__name__)
@@ -26,6 +26,11 @@ class NoRecordsError(RuntimeError):
     """There is nothing to curate. Nothing has been written."""
 
 
+def _held(per_date: DataFrame) -> DataFrame:
+    """A result with one row per date, computed once and kept in memory, so that it leaves no file behind."""
+    return per_date.sparkSession.createDataFrame(per_date.toArrow(), per_date.schema)
+
+
 def require_rows(dates_with_records: Sequence[str], what: str) -> None:
     """Stop a job that has no records: it would leave the old rows in place and look successful."""
     if not dates_with_records:
@@ -35,8 +40,8 @@ def require_rows(dates_with_records: Sequence[str], what: str) -> None:
 def rebuild_dates(writes: DataFrame, dates: list[str], warehouse: str, now: datetime | None = None) -> None:
     """Replace the dates that the writes have, in both tables, by the last write of each media."""
     now = now or utc_now()
-    current = last_write(writes)
-    write_snapshots(dim_media(current, now), fact_engagement(current, now), warehouse, dates)
+    with staged(last_write(writes)) as current:
+        write_snapshots(dim_media(current, now), fact_engagement(current, now), warehouse, dates)
 
 
 def curate_writes(writes: DataFrame, warehouse: str, now: datetime | None = None) -> list[str]:
@@ -67,7 +72,7 @@ def curate_documents(
     if execution_date is not None:
         documents = snapshot_filter(documents, checked_date(execution_date))
     with staged(documents) as parsed:
-        counts = materialise(document_counts(parsed))
+        counts = _held(document_counts(parsed))
         curable = [day for day in counts.collect() if day["raw_rows"]]
         dates = [day[DATE] for day in curable]
         if execution_date is not None:
@@ -77,10 +82,13 @@ def curate_documents(
             write_edition(rejects.select(DATE, "path", "content"), f"{lake.quarantine}/documents", now)
         if dates:
             envelopes = parsed.where(~F.col("rejected"))
-            current = dedup_media(envelopes, LINE_TIES if layout == LINES else FILE_TIES)
-            measured = current if layout == LINES else envelopes
-            write_snapshots(dim_media(current, now), fact_engagement(measured, now), lake.warehouse, dates)
-    report = with_status(stage_counts(counts, *read_warehouse(documents.sparkSession, lake.warehouse, dates)))
+            if layout == LINES:
+                with staged(dedup_media(envelopes, LINE_TIES)) as current:
+                    write_snapshots(dim_media(current, now), fact_engagement(current, now), lake.warehouse, dates)
+            else:
+                dim = dim_media(dedup_media(envelopes, FILE_TIES), now)
+                write_snapshots(dim, fact_engagement(envelopes, now), lake.warehouse, dates)
+    report = _held(with_status(stage_counts(counts, *read_warehouse(documents.sparkSession, lake.warehouse, dates))))
     for day in sorted(report.collect()):
         log.info("curated %s", day.asDict())
     return report

@@ -11,7 +11,7 @@ from viewmill.functions.payloads import decode, element_count, is_json_object, j
 from viewmill.functions.times import utc_now
 from viewmill.operators.envelopes import last_write
 from viewmill.schemas import DATE, RAW_ENVELOPES, SNAPSHOT_KEY
-from viewmill.sources.partitioned import PartitionedTable, write_edition
+from viewmill.sources.partitioned import PartitionedTable, partition_values, write_edition
 from viewmill.sources.raw_zone import line_files
 from viewmill.sources.scratch import staged
 
@@ -51,15 +51,17 @@ def compaction_report(envelopes: DataFrame, compacted: DataFrame) -> DataFrame:
 def migrate_layout(files: DataFrame, root: str, report_root: str, now: datetime | None = None) -> DataFrame:
     """Rewrite indented files as lines under ``root``; returns the files left out, with reasons.
 
-    Only line breaks and indentation are removed, so no field or type is lost. Each date is
-    replaced as a whole, which lets the job run again; migrate a date before ingesting into it.
+    Only line breaks and indentation are removed, so no field or type is lost. Lines are only
+    added, and only those that their date lacks, so ingested lines stay and a rerun doubles none.
     """
     content = F.col("content")
     reason = F.when(F.col(DATE).isNull(), "not_a_data_file").when(~is_json_object(content), "not_an_object")
     judged = files.withColumn(DATE, document_date(F.col("path"))).withColumn("reason", reason)
     sound = F.col("reason").isNull()
     with staged(judged.select(DATE, "path", "reason", F.when(sound, one_line(content)).alias("line"))) as lines:
-        line_files(files.sparkSession, root).replace(lines.where(sound))
+        zone, arriving = line_files(files.sparkSession, root), lines.where(sound).select("line", DATE)
+        known = zone.folders().keys() & partition_values(arriving)
+        zone.append(arriving.exceptAll(zone.read(known)) if known else arriving)
         left_out = write_edition(lines.where(~sound).select("path", "reason"), report_root, now or utc_now())
     log.info("the files left out of the migration are listed under %s", report_root)
     return left_out

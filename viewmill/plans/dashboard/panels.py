@@ -8,6 +8,9 @@ from viewmill.operators.ranking import POSITION, ascending, descending, top, top
 from viewmill.operators.snapshots import media_engagement
 from viewmill.schemas import DATE, SNAPSHOT_KEY
 
+PLAYS_CHART = [POSITION, "title", "plays", "engagement_pct"]
+WATCH_TIME_CHART = [POSITION, "media_name", "hours_watched"]
+
 
 def total_videos() -> Column:
     """Aggregate: the dimension rows, archived, non-video and null-id ones included."""
@@ -53,7 +56,7 @@ def top_videos(dim: DataFrame, fact: DataFrame, n: int = 20) -> DataFrame:
 
 def top_videos_by_plays(dim: DataFrame, fact: DataFrame, n: int = 10) -> DataFrame:
     """The bars of the plays chart: the first of the top videos."""
-    return top_videos(dim, fact, n).select(POSITION, "title", "plays", "engagement_pct")
+    return top_videos(dim, fact, n).select(PLAYS_CHART)
 
 
 def played_only(fact: DataFrame) -> DataFrame:
@@ -81,7 +84,7 @@ def engagement_leaders(fact: DataFrame, n: int = 15) -> DataFrame:
 
 def leaders_watch_time(fact: DataFrame, n: int = 10) -> DataFrame:
     """The bars of the watch-time chart: the hours of the first engagement leaders, in their order."""
-    return engagement_leaders(fact, n).select(POSITION, "media_name", "hours_watched")
+    return engagement_leaders(fact, n).select(WATCH_TIME_CHART)
 
 
 def video_library(dim: DataFrame, n: int = 50) -> DataFrame:

@@ -10,6 +10,7 @@ from viewmill.operators.ranking import POSITION
 from viewmill.operators.snapshots import latest_common_date, snapshot_filter
 from viewmill.plans.dashboard import panels
 from viewmill.schemas import DIM, FACT
+from viewmill.sources.scratch import materialise
 
 # The label and the amount that each ranked panel draws.
 _CHARTS = {
@@ -33,12 +34,15 @@ def refresh(
     dim, fact = spark.table(dim_name), spark.table(fact_name)
     snapshot = snapshot or latest_common_date(dim, fact)
     dim, fact = snapshot_filter(dim, snapshot), snapshot_filter(fact, snapshot)
+    # Each chart shows the first rows of its table, so the join and the rankings run once.
+    videos, leaders = materialise(panels.top_videos(dim, fact)), materialise(panels.engagement_leaders(fact))
+    charted = F.col(POSITION) <= _CHART_BARS
     return {
         "key_metrics": panels.key_metrics(dim, fact, by_date=False),
-        "top_videos": panels.top_videos(dim, fact),
-        "top_plays": panels.top_videos_by_plays(dim, fact, _CHART_BARS),
-        "leaders": panels.engagement_leaders(fact),
-        "watch_time": panels.leaders_watch_time(fact, _CHART_BARS),
+        "top_videos": videos.orderBy(POSITION),
+        "top_plays": videos.where(charted).select(panels.PLAYS_CHART).orderBy(POSITION),
+        "leaders": leaders.orderBy(POSITION),
+        "watch_time": leaders.where(charted).select(panels.WATCH_TIME_CHART).orderBy(POSITION),
         "library": panels.video_library(dim),
         "dim_preview": panels.preview(dim),
         "fact_preview": panels.preview(fact),

@@ -40,7 +40,7 @@ def apply_retention(catalog: Catalog, whole_days: int = 30) -> DataFrame:
     """Drop the expired dates from both tables; returns each date's rows before and after.
 
     Whole partitions are dropped, so the files of other dates are not rewritten. Scratch copies
-    lose the dropped dates' files; a published warehouse keeps them for its store's own clean-up.
+    lose the dropped dates' files; a published warehouse hides them, and leaves them to its store.
     """
     before = materialise(_row_counts(catalog, "before"))
     expired = expired_dates(catalog.dates(DIM), catalog.dates(FACT), whole_days)

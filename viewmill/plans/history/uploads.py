@@ -40,9 +40,10 @@ def reupload_links(dim: DataFrame) -> DataFrame:
     Each media is linked to the least id that shares its trait, so a group of copies gives one
     edge per member and not one per pair.
     """
-    trait = F.explode(F.array(_likeness("title"), _likeness("description"))).alias("trait")
-    timed = latest_attributes(dim).where(F.col("duration_seconds") > 0)
-    traits = materialise(timed.select("media_id", "duration_seconds", trait).dropna())
+    likenesses = F.array(_likeness("title"), _likeness("description")).alias("likenesses")
+    digested = dim.select("media_id", DATE, "duration_seconds", likenesses)
+    timed = latest_attributes(digested).where(F.col("duration_seconds") > 0)
+    traits = materialise(timed.select("media_id", "duration_seconds", F.explode("likenesses").alias("trait")).dropna())
     linked = with_group_figures(traits, ["duration_seconds", "trait"], {"b": (F.min, F.col("media_id"))}, "media_id")
     return linked.select(F.col("media_id").alias("a"), "b")
 

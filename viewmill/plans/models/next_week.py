@@ -4,8 +4,10 @@ The last known week is kept back as a test. The models learn from the week befor
 one week earlier, so nothing dated after the cutoff reaches them.
 """
 
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,7 +17,9 @@ from viewmill.operators.snapshots import latest_date
 from viewmill.sources.scratch import materialise
 
 WEEK = 7
-_LEAST_EXAMPLES = 30
+# The ridge penalty of both models: a floor, and a part that grows as examples get few.
+_LEAST_PENALTY = 1e-3
+_PENALTY = 1.0
 
 # The stretches of history that describe a media, as days before the cutoff: first and last.
 _STRETCHES = {"recent": (0, 2), "week": (0, 6), "week_before": (7, 13), "weeks_before": (14, 27)}
@@ -76,23 +80,27 @@ def _described(fact: DataFrame) -> tuple[DataFrame, DataFrame]:
     return described.where("to_learn"), described.where(~F.col("to_learn"))
 
 
+def _penalty(examples: int) -> float:
+    return _LEAST_PENALTY + _PENALTY / examples
+
+
 def play_forecasts(fact: DataFrame) -> DataFrame:
     """Each media's ``forecast`` plays for the test week, beside the ``actual`` and ``last_week``'s.
 
-    It is a linear regression on log plays. With too short a history to learn from, the forecast
-    is the media's recent pace.
+    It is a ridge regression on how log plays differ from the media's recent pace, so the fewer the
+    examples, the nearer it stays to that pace. Without any example, the pace is the forecast.
     """
     examples, media = _described(fact)
-    if examples.count() < _LEAST_EXAMPLES:
-        predicted = media.withColumn("prediction", F.col("week_pace"))
+    if size := examples.count():
+        regression = LinearRegression(regParam=_penalty(size), solver="normal", predictionCol="change")
+        predicted = regression.fit(examples.withColumn("label", F.log1p("outcome") - F.col("week_pace"))).transform(media)
     else:
-        regression = LinearRegression(regParam=1e-3, solver="normal")
-        predicted = regression.fit(examples.withColumn("label", F.log1p("outcome"))).transform(media)
+        predicted = media.withColumn("change", F.lit(0.0))
     return predicted.select(
         "media_id",
         F.col("week_plays").alias("last_week"),
         F.col("outcome").alias("actual"),
-        F.expm1(F.greatest("prediction", F.lit(0.0))).alias("forecast"),
+        F.expm1(F.greatest(F.col("week_pace") + F.col("change"), F.lit(0.0))).alias("forecast"),
     )
 
 
@@ -105,10 +113,11 @@ def dormancy_risks(fact: DataFrame) -> DataFrame:
     examples, media = _described(fact)
     dormant = F.col("outcome") == 0
     size, quiet = examples.agg(F.count("*"), F.count_if(dormant)).first()
-    if size < _LEAST_EXAMPLES or quiet in (0, size):
+    if quiet in (0, size):
         predicted = media.withColumn("risk", F.exp(-F.expm1("month")))
     else:
-        # Reweighted least squares needs a handful of passes, where gradient steps need dozens.
-        regression = GeneralizedLinearRegression(family="binomial", regParam=1e-3, tol=1e-4, predictionCol="risk")
-        predicted = regression.fit(examples.withColumn("label", dormant.cast("double"))).transform(media)
+        # Reweighted least squares would take fewer passes, but its penalty fades where few examples separate cleanly.
+        regression = LogisticRegression(regParam=_penalty(size), tol=1e-4)
+        scored = regression.fit(examples.withColumn("label", dormant.cast("double"))).transform(media)
+        predicted = scored.withColumn("risk", vector_to_array("probability")[1])
     return predicted.select("media_id", dormant.alias("went_dormant"), "risk")

@@ -10,6 +10,7 @@ from viewmill.operators.snapshots import measured_media
 from viewmill.sources.scratch import materialise
 
 AXES = ("audience", "length", "engagement", "appeal")
+_SETTLED_SHARE = 0.95
 
 
 def performance_points(dim: DataFrame, fact: DataFrame) -> DataFrame:
@@ -40,6 +41,25 @@ def peers(dim: DataFrame, fact: DataFrame, n: int = 5) -> DataFrame:
     return nearest_neighbours(performance_points(dim, fact), "media_id", AXES, n)
 
 
+def _settled(assigned: DataFrame) -> DataFrame:
+    """Go on with k-means steps until enough points are nearest to their own segment's mean; adds ``distance``.
+
+    Every step lowers the sum of squared distances, so the steps come to an end.
+    """
+    while means := assigned.groupBy("segment").agg(*map(F.avg, AXES)).collect():
+        distances = {
+            segment: F.sqrt(sum((F.col(axis) - value) ** 2 for axis, value in zip(AXES, mean))) for segment, *mean in means
+        }
+        own = F.coalesce(*(F.when(F.col("segment") == segment, distance) for segment, distance in distances.items()))
+        nearest = F.array_min(F.array(*(F.struct(d.alias("distance"), F.lit(s).alias("segment")) for s, d in distances.items())))
+        measured = assigned.withColumns({"distance": own, "nearest": nearest})
+        at_home = F.col("distance") <= F.col("nearest.distance") + 1e-12
+        if measured.agg(F.avg(at_home.cast("double"))).first()[0] >= _SETTLED_SHARE:
+            return measured
+        assigned = materialise(measured.withColumn("segment", F.col("nearest.segment")).select(assigned.columns))
+    return assigned.withColumn("distance", F.lit(0.0))
+
+
 def segments(dim: DataFrame, fact: DataFrame, count: int = 6, seed: int = 7) -> DataFrame:
     """The played media of one snapshot in k-means segments, with the distance to their segment's mean."""
     points = VectorAssembler(inputCols=list(AXES), outputCol="features").transform(performance_points(dim, fact))
@@ -49,9 +69,4 @@ def segments(dim: DataFrame, fact: DataFrame, count: int = 6, seed: int = 7) ->
         # The row solver, unlike the block solver, copes with fewer distinct points than segments.
         clustering = KMeans(k=count, seed=seed, predictionCol="segment", solver="row", maxIter=40, tol=0.02)
         assigned = clustering.fit(points).transform(points)
-    means = assigned.groupBy("segment").agg(*(F.avg(axis).alias(f"mean_{axis}") for axis in AXES))
-    distance = F.sqrt(sum((F.col(axis) - F.col(f"mean_{axis}")) ** 2 for axis in AXES))
-    # There is one mean per segment.
-    return assigned.join(F.broadcast(means), "segment").select(
-        "media_id", "plays", "segment", distance.alias("distance")
-    )
+    return _settled(assigned.drop("features")).select("media_id", "plays", "segment", "distance")

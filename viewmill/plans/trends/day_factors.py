@@ -2,7 +2,8 @@
 
 Daily gains are modelled as a level per media times a factor per date, fitted so that the sums
 per media and per date come out right. Given the factors, the levels follow directly, so only
-the factors are iterated, by Newton's method. Each step is one pass over the media.
+the factors are iterated, by Newton's method. Media that were measured on the same days act
+as one, so each step is a pass over the distinct sets of days, which are far fewer than the media.
 """
 
 from collections.abc import Iterator
@@ -69,6 +70,8 @@ def _fit(media: DataFrame, days: np.ndarray, observed: np.ndarray, start: np.nda
         factors[viewed] *= np.exp(step / max(longest, 1))
         if longest < _TOLERANCE:
             break
+    else:
+        raise ArithmeticError(f"the day factors did not converge in {_MOST_STEPS} steps")
     return factors / factors.mean()
 
 
@@ -86,7 +89,11 @@ def day_factors(fact: DataFrame) -> DataFrame:
         .sort_by(DAY)
     )
     days, videos, observed = (totals[name].to_numpy() for name in (DAY, "videos", "new_plays"))
-    played = media.where(F.col("plays") > 0).select(F.col("series")[DAY].alias("days"), "plays")
+    played = materialise(
+        media.where(F.col("plays") > 0)
+        .groupBy(F.sort_array(F.col("series")[DAY]).alias("days"))
+        .agg(F.sum("plays").alias("plays"))
+    )
     fitted = totals.append_column("factor", pa.array(_fit(played, days, observed, observed / videos)))
     return fact.sparkSession.createDataFrame(fitted).select(
         F.date_from_unix_date(DAY).cast("string").alias(DATE), "videos", "new_plays", "factor"

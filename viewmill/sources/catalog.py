@@ -11,7 +11,7 @@ from viewmill.operators.snapshots import snapshot_filter
 from viewmill.schemas import CURATED, DATE, DIM, FACT
 from viewmill.sources.partitioned import partition_writer
 from viewmill.sources.scratch import new_scratch
-from viewmill.sources.warehouse import ALL, LATEST, curated_table
+from viewmill.sources.warehouse import ALL, LATEST, CuratedTable, curated_table
 
 
 def expose(dim: DataFrame, fact: DataFrame) -> None:
@@ -99,6 +99,7 @@ class Catalog:
     def drop(self, dates: list[str]) -> None:
         """Take dates out of both tables. Dates that are gone already are no error.
 
+        A published warehouse remembers them, so its readers and a later ``register`` skip them.
         A managed table would lose the dates' files too, which is allowed for scratch copies only.
         """
         kinds = {self.spark.catalog.getTable(self.name(table)).tableType for table in CURATED}
@@ -108,8 +109,14 @@ class Catalog:
             return
         partitions = ", ".join(_partitions(dates))
         for table in CURATED:
+            if not self._holds_own_copies:
+                CuratedTable(self.spark, self._location(table), CURATED[table]).expire(dates)
             self.spark.sql(f"ALTER TABLE {self.name(table)} DROP IF EXISTS {partitions}")
 
+    def _location(self, table: str) -> str:
+        described = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name(table)}")
+        return described.where("col_name = 'Location'").first()["data_type"]
+
     def _create_database(self, location: str) -> None:
         database = _quoted(self.database)
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {_text(location)}")

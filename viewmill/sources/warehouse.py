@@ -13,9 +13,29 @@ LATEST = "latest"
 ALL = "all"
 
 
-def curated_table(spark: SparkSession, root: str, table: str) -> PartitionedTable:
+class CuratedTable(PartitionedTable):
+    """A table whose dates can expire. Their files stay, marked, for the store's own clean-up.
+
+    Curating a date again replaces its folder, and the mark with it.
+    """
+
+    _MARK = "_EXPIRED"
+
+    def folders(self) -> dict[str, str]:
+        marks = StoragePath(self.spark, self.root).matching(f"{DATE}=*/{self._MARK}")
+        expired = {mark.split("/")[-2].removeprefix(f"{DATE}=") for mark in marks}
+        return {date: folder for date, folder in super().folders().items() if date not in expired}
+
+    def expire(self, dates: list[str]) -> None:
+        """Hide the dates from every reader of the table."""
+        stored = self.folders()
+        for date in stored.keys() & dates:
+            (StoragePath(self.spark, stored[date]) / self._MARK).mark()
+
+
+def curated_table(spark: SparkSession, root: str, table: str) -> CuratedTable:
     """``dim_media`` or ``fact_engagement`` of the warehouse at ``root``."""
-    return PartitionedTable(spark, f"{root}/{table}", CURATED[table])
+    return CuratedTable(spark, f"{root}/{table}", CURATED[table])
 
 
 def curated_write(rows: DataFrame, root: str, table: str, dates: list[str] | None = None) -> None:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from viewmill.plans.curate.job import curate_documents, rebuild_dates
 from viewmill.plans.curate.tables import facts_with_dimension
-from viewmill.schemas import DATE
+from viewmill.schemas import DATE, FAILED
 from viewmill.sources.lake import Lake
 from viewmill.sources.partitioned import partition_values
 from viewmill.sources.raw_zone import LINES, scan_lines, stream_lines
@@ -32,17 +32,24 @@ class EnvelopeCuration(StreamJob):
 
 
 class ZoneCuration(StreamJob):
-    """Follows a lake's own raw zone. The zone keeps every write, so no journal is needed."""
+    """Follows a lake's own raw zone. The zone keeps every write, so no journal is needed.
+
+    ``failed_dates`` are those that this job could not curate since it was started.
+    """
 
     def __init__(self, spark: SparkSession, lake: Lake):
         super().__init__(spark, f"{lake.root}/streams/curation")
         self.lake = lake
+        self.failed_dates: set[str] = set()
 
     def prepare(self, lines: DataFrame) -> DataFrame:
         return lines.select(DATE)
 
     def apply(self, batch: DataFrame) -> None:
-        curate_documents(scan_lines(self.spark, self.lake.raw, partition_values(batch)), self.lake, LINES)
+        dates = partition_values(batch)
+        report = curate_documents(scan_lines(self.spark, self.lake.raw, dates), self.lake, LINES)
+        failed = {day[DATE] for day in report.collect() if day["status"] == FAILED}
+        self.failed_dates = self.failed_dates.difference(dates) | failed
 
     def result(self) -> DataFrame:
         return facts_with_dimension(*read_warehouse(self.spark, self.lake.warehouse))

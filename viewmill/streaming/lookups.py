@@ -13,10 +13,11 @@ from viewmill.operators.listings import (
     replies_by_media,
     served_body,
 )
+from viewmill.operators.ranking import descending, first_per_key
 from viewmill.operators.snapshots import identified
-from viewmill.sources.partitioned import BUCKET, MergedTable, PartitionedTable, overlay
+from viewmill.sources.deltas import DeltaTable
+from viewmill.sources.partitioned import MergedTable, overlay
 from viewmill.streaming.base import StreamJob
-from viewmill.streaming.journal import record
 
 HTTP_THROTTLED = 429
 
@@ -25,46 +26,47 @@ class ListingMatches(StreamJob):
     """Each listed media with its replies so far, whichever of the two arrives first.
 
     A stream-to-stream outer join needs a watermark, after which it would give up on a reply.
-    Instead, listings and replies share one journal, in which neighbouring runs share a bucket,
-    and a batch matches up again just the buckets of its runs.
+    Instead, listings and replies are one stream, which Spark's state store aggregates by media.
+    A batch then hands on, and stores, only the media that it touches.
     """
 
     inputs = ("media_pages", "stats_replies")
-    _SCHEMA = """
-        run_id bigint, media_id bigint, listings bigint, replies bigint, http_status int,
-        plays bigint, bucket string"""
+    output_mode = "update"
+    _SCHEMA = "run_id bigint, media_id bigint, listings bigint, replies bigint, http_status int, plays bigint"
 
-    def __init__(self, spark: SparkSession, root: str, runs_per_bucket: int = 4096, buckets: int = 256):
+    def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        self._bucket = F.pmod(F.floor(F.col("run_id") / runs_per_bucket), F.lit(buckets)).cast("string")
-        self._matches = PartitionedTable(spark, f"{root}/matches", self._SCHEMA, BUCKET)
+        self._matches = DeltaTable(spark, f"{root}/matches", self._SCHEMA, self._fullest)
 
     def prepare(self, pages: DataFrame, replies: DataFrame) -> DataFrame:
         listings = identified(list_elements(pages)).select(*LISTING_KEY, "page_no", "position")
         plays = json_integer(member(json_value(served_body()), "play_count"))
         answers = replies_by_media(replies).select(*LISTING_KEY, "fetched_at", "http_status", plays.alias("plays"))
-        return listings.unionByName(answers, allowMissingColumns=True).withColumn(BUCKET, self._bucket)
-
-    def apply(self, batch: DataFrame) -> None:
-        journal, buckets = record(batch, f"{self.root}/journal", BUCKET)
-        events = journal.read(buckets).distinct()
-        matches = events.groupBy(*LISTING_KEY, BUCKET).agg(
+        events = listings.unionByName(answers, allowMissingColumns=True).distinct()
+        return events.groupBy(LISTING_KEY).agg(
             F.count("position").alias("listings"),
             F.count("fetched_at").alias("replies"),
             F.max_by("http_status", "fetched_at").alias("http_status"),
             F.max_by("plays", "fetched_at").alias("plays"),
         )
-        self._matches.replace(matches.where(F.col("listings") > 0), buckets)
+
+    def apply(self, batch: DataFrame) -> None:
+        self._matches.append(batch.where(F.col("listings") > 0))
 
     def result(self) -> DataFrame:
-        return self._matches.read().drop(BUCKET)
+        return self._matches.read()
+
+    @staticmethod
+    def _fullest(versions: DataFrame) -> DataFrame:
+        """A media's counts only grow, so its newest version has the greatest."""
+        return first_per_key(versions, LISTING_KEY, descending("listings", "replies"))
 
 
 class ErrorWindows(StreamJob):
     """Requests and failures in windows of ten minutes that start every five.
 
     Spark's state store drops the repeats and keeps the counts, so a batch costs what it holds.
-    The state grows with the replies, unless ``max_delay`` says when to stop waiting for late ones.
+    No reply is too late, so the state grows with the replies.
     """
 
     inputs = ("stats_replies",)
@@ -73,14 +75,11 @@ class ErrorWindows(StreamJob):
         window_start string, requests bigint, failures bigint, throttled bigint, timeouts bigint,
         failure_rate double, day string"""
 
-    def __init__(self, spark: SparkSession, root: str, max_delay: str | None = None):
+    def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        self._max_delay = max_delay
         self._windows = MergedTable(spark, f"{root}/windows", self._SCHEMA, "day")
 
     def prepare(self, replies: DataFrame) -> DataFrame:
-        if self._max_delay:
-            replies = replies.withWatermark("fetched_at", self._max_delay)
         status, start = F.col("http_status"), F.col("window.start")
         return (
             replies.select(*REPLY_KEY, "http_status")

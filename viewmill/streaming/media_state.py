@@ -8,7 +8,8 @@ from viewmill.operators.envelopes import last_write
 from viewmill.operators.readings import media_timeline
 from viewmill.operators.snapshots import identified
 from viewmill.schemas import DATE
-from viewmill.sources.partitioned import BUCKET, MergedTable, hash_bucket, overlay
+from viewmill.sources.deltas import DeltaTable
+from viewmill.sources.partitioned import MergedTable, overlay
 from viewmill.sources.scratch import staged
 from viewmill.streaming.base import StreamJob
 from viewmill.streaming.snapshots import WRITE_COLUMNS
@@ -21,19 +22,17 @@ _NEWNESS_DDL = "execution_date: string, ingestion_timestamp: string, write_id: b
 class LatestMediaState(StreamJob):
     """One row per media: its newest attributes, and its newest stats that have a play count.
 
-    Both are maxima, so a batch is merged by aggregating it together with the stored rows.
+    Both are maxima, so a batch only adds its own, and reading takes the greatest of all.
     """
 
     _SCHEMA = f"""
         media_id bigint, first_date string,
         attributes struct<{_NEWNESS_DDL}, title: string, status: string, project_id: bigint>,
-        stats struct<{_NEWNESS_DDL}, plays: bigint, hours_watched: double, engagement_pct: double>,
-        bucket string"""
+        stats struct<{_NEWNESS_DDL}, plays: bigint, hours_watched: double, engagement_pct: double>"""
 
-    def __init__(self, spark: SparkSession, root: str, buckets: int = 8):
+    def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        self._buckets = buckets
-        self._state = MergedTable(spark, f"{root}/state", self._SCHEMA, BUCKET)
+        self._state = DeltaTable(spark, f"{root}/state", self._SCHEMA, self._newest)
 
     def prepare(self, envelopes: DataFrame) -> DataFrame:
         plays = F.col("stats.play_count")
@@ -54,11 +53,10 @@ class LatestMediaState(StreamJob):
             F.col(DATE).alias("first_date"),
             attributes.alias("attributes"),
             F.when(plays.isNotNull(), stats).alias("stats"),
-            hash_bucket("media_id", self._buckets).alias(BUCKET),
         )
 
     def apply(self, batch: DataFrame) -> None:
-        self._state.upsert(batch, self._newest)
+        self._state.append(self._newest(batch))
 
     def result(self) -> DataFrame:
         attributes, stats = F.col("attributes"), F.col("stats")
@@ -72,15 +70,11 @@ class LatestMediaState(StreamJob):
         )
 
     @staticmethod
-    def _newest(stored: DataFrame, batch: DataFrame) -> DataFrame:
-        return (
-            stored.unionByName(batch)
-            .groupBy("media_id", BUCKET)
-            .agg(
-                F.min("first_date").alias("first_date"),
-                F.max("attributes").alias("attributes"),
-                F.max("stats").alias("stats"),
-            )
+    def _newest(versions: DataFrame) -> DataFrame:
+        return versions.groupBy("media_id").agg(
+            F.min("first_date").alias("first_date"),
+            F.max("attributes").alias("attributes"),
+            F.max("stats").alias("stats"),
         )
 
 
