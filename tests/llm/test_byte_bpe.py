@@ -40,7 +40,8 @@ def test_any_text_gets_tiktokens_ids_and_decodes_again(codec, expected, text):
 
 def test_ranks_decide_the_merges_and_a_whole_pre_token_needs_none():
     codec = Codec(sentencepiece_model(BYTES | {b"bc": 256, b"ab": 257, b"aa": 258, b"xyz": 259}))
-    assert codec.encode(pa.array(["abc", "aaa", "xyz", "xyzz"])).to_pylist() == [[97, 256], [258, 97], [259], [120, 121, 122, 122]]
+    ids = codec.encode(pa.array(["abc", "aaa", "xyz", "xyzz"]))
+    assert ids.to_pylist() == [[97, 256], [258, 97], [259], [120, 121, 122, 122]]
 
 
 @pytest.mark.parametrize("ranks", [{b"a": 0}, BYTES | {b"ab": 300}])

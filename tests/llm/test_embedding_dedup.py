@@ -53,7 +53,8 @@ def test_odd_vectors_have_their_stated_results(spark):
     found = embedding_groups(with_clashes(table(spark, EMBEDDINGS, rows), "node", "N_LINKS")).collect()
     alone = [(vec_id, 0, vec_id, True) for vec_id, *_ in rows[:16]]
     together = [(30, 3, 30, True), (31, 3, 30, False), (31, 3, 30, False), (None, 3, 30, False)]
-    assert sorted(((r.vec_id, r.n_links, r.component_id, r.kept) for r in found), key=str) == sorted(alone + together, key=str)
+    results = [(row.vec_id, row.n_links, row.component_id, row.kept) for row in found]
+    assert sorted(results, key=str) == sorted(alone + together, key=str)
     assert {row.node for row in found} == {"mine"}
 
 

@@ -20,7 +20,7 @@ def brute_force(texts: dict[int, str | None], width: int = 5) -> set[tuple]:
     links = [
         (a, b)
         for a, b in combinations(sets, 2)
-        if sets[a] and (common := len(sets[a] & sets[b])) and 100 * common >= 75 * (len(sets[a]) + len(sets[b]) - common)
+        if (common := len(sets[a] & sets[b])) and 100 * common >= 75 * (len(sets[a]) + len(sets[b]) - common)
     ]
     return {(doc_id, len(sets[doc_id]), least) for doc_id, least in least_reachable(sets, links).items()}
 

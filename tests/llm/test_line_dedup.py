@@ -33,9 +33,10 @@ def test_odd_rows_have_their_stated_results(spark):
         (7, f"{long}\nmenu", None, "c"),
     ]
     docs = with_clashes(documents(spark, rows), "line", "removed", "n_removed_lines")
-    others = [(2, "\nlocal", 1), (3, "local", 1), (3, "local", 1), (4, "local", 0), (5, None, 0), (6, "", 0), (7, long, 1)]
+    others = [(2, "\nlocal", 1), *[(3, "local", 1)] * 2, (4, "local", 0), (5, None, 0), (6, "", 0), (7, long, 1)]
     for keep_first, first in ((False, (1, "\nown\n ", 2)), (True, (1, rows[0][1], 0))):
         found = remove_boilerplate(docs, min_sites=2, keep_first=keep_first).orderBy("doc_id")
         assert found.columns == docs.columns
-        assert [(row.doc_id, row.text, row.n_removed_lines) for row in found.collect()] == [(None, "", 1), first, *others]
+        results = [(row.doc_id, row.text, row.n_removed_lines) for row in found.collect()]
+        assert results == [(None, "", 1), first, *others]
     assert remove_boilerplate(documents(spark, [])).collect() == []

@@ -10,7 +10,7 @@ WEIGHTS = "source string, weight double"
 def test_quotas_are_those_of_handing_out_block_after_block(spark):
     weights = {"a": 53.0, "b": 24.0, "c": 23.0, "d": 23.0, "e": 1.7}
     sizes = table(spark, "source string, size long", [(source, 100_000) for source in weights])
-    quotas = source_quotas(sizes, table(spark, WEIGHTS, weights.items()), shards=4, block_size=5).orderBy("key").collect()
+    quotas = sorted(source_quotas(sizes, table(spark, WEIGHTS, weights.items()), shards=4, block_size=5).collect())
     assert {row.block for row in quotas} == {5}
     seats, at_shard_ends = [0] * len(quotas), []
     for block in range(1, 100_001):
@@ -55,13 +55,16 @@ def test_odd_rows_have_their_stated_results(spark):
     found = plan_mix(measured(docs), weights).collect()
     assert sorted((row.doc_id or 0, row.size, row.target, row.taken, row.key) for row in found) == [
         (doc_id, size, target, taken, "mine")
-        for doc_id, size, target, taken in [(0, 2, 18, 6), (1, 0, 18, 0), (2, 0, 0, 0), (3, 2, 18, 6), (3, 2, 18, 6), (4, 200_000, 0, 0)]
+        for doc_id, size, target, taken in [
+            (0, 2, 18, 6), (1, 0, 18, 0), (2, 0, 0, 0), (3, 2, 18, 6), (3, 2, 18, 6), (4, 200_000, 0, 0)
+        ]
     ]
     for nothing in (documents(spark, []), documents(spark, [(1, None)])):
         assert mixed_rows(plan_mix(measured(nothing), cycling_weights(nothing, (1,)))).collect() == []
 
 
 def test_each_sample_source_comes_within_a_thousandth_of_its_target(spark, sample_dir):
-    totals = source_mix(spark, sample_dir).toPandas().groupby("source").agg({"size": "sum", "target": "max", "taken": "sum"})
+    mix = source_mix(spark, sample_dir).toPandas()
+    totals = mix.groupby("source").agg({"size": "sum", "target": "max", "taken": "sum"})
     assert totals.target.sum() == pytest.approx(totals["size"].sum())
     assert totals.taken.to_list() == pytest.approx(totals.target.to_list(), rel=1e-3)

@@ -35,7 +35,8 @@ def test_each_stage_takes_effect_on_odd_and_ordinary_rows(spark, tmp_path):
     assert [row.doc_id for row in kept[1] if "rights" in (row.text or "")] == [0]
     assert all(row.n_chars == len(row.text) for row in kept[1] if row.text)
     assert sorted(distinct) == [*range(60), 200, 301, 302, 303]
-    assert set(mixed) <= set(distinct) and max(Counter(mixed).values()) == 3 and {row.size for row in kept[3]} == {"mine"}
+    assert set(mixed) <= set(distinct) and max(Counter(mixed).values()) == 3
+    assert {row.size for row in kept[3]} == {"mine"}
     assert sorted(encoded) == sorted(mixed) and all(row.round_trips and row.n_tokens for row in kept[4])
 
 

@@ -57,11 +57,13 @@ def test_spoilt_texts_diverge_and_a_wrong_language_tag_does_no_harm(spark):
 def test_without_a_reference_the_base_rule_decides(spark):
     empty = documents(spark, [])
     assert fit_references(empty) == [] and apply_rules(empty, []).collect() == []
-    assert [row.kept for row in apply_rules(documents(spark, [(1, prose(1, 60)), (2, "short")]), []).collect()] == [True, False]
+    docs = documents(spark, [(1, prose(1, 60)), (2, "short")])
+    assert [row.kept for row in apply_rules(docs, []).collect()] == [True, False]
 
 
 def test_the_rules_keep_the_good_sample_documents_and_drop_the_junk(spark, sample_dir):
-    judged = quality_verdicts(spark, sample_dir).join(read_corpus_table(spark, sample_dir, "labels"), "doc_id").toPandas()
+    labels = read_corpus_table(spark, sample_dir, "labels")
+    judged = quality_verdicts(spark, sample_dir).join(labels, "doc_id").toPandas()
     assert judged[(judged.quality == 1) & ~judged.base_failed].kept.mean() > 0.99
     assert judged[judged.quality == 0].kept.mean() < 0.1
 

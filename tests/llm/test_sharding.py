@@ -20,7 +20,8 @@ def test_equal_sample_texts_share_a_shard(spark, sample_dir, capsys):
     placed = shards.join(read_corpus_table(spark, sample_dir, "documents"), "doc_id").collect()
     assert_even(placed)
     assert len({(row.text, row.shard) for row in placed}) == len({row.text for row in placed}) < len(placed)
-    assert all((row.size, row.text_crc32) == (len(row.text.encode()) + 1, zlib.crc32(row.text.encode())) for row in placed)
+    for row in placed:
+        assert (row.size, row.text_crc32) == (len(row.text.encode()) + 1, zlib.crc32(row.text.encode()))
 
 
 def test_propagation_cuts_far_fewer_links_than_chance_even_without_spare_room(spark):
@@ -39,7 +40,9 @@ def test_propagation_cuts_far_fewer_links_than_chance_even_without_spare_room(sp
 
 def test_a_group_of_a_third_of_the_rows_fills_a_shard_and_no_more(spark):
     docs = documents(spark, [(n, "copy" if n % 3 == 0 else f"text {n}") for n in range(243)])
-    placed, again = (assign_shards(rows, links_within(rows, "text"), steps=2).collect() for rows in (docs, docs.repartition(3)))
+    placed, again = (
+        assign_shards(rows, links_within(rows, "text"), steps=2).collect() for rows in (docs, docs.repartition(3))
+    )
     assert_even(placed)
     home = next(row.shard for row in placed if row.doc_id == 0)
     assert {row.text for row in placed if row.shard == home} == {"copy"} and sorted(placed) == sorted(again)

@@ -35,8 +35,9 @@ def test_a_block_travels_along_any_chain_of_aliases_but_spares_what_is_allowed(s
     chain = [(f"http://hop{n}.org/", f"https://hop{n + 1}.org?utm_source=x#top") for n in range(12)]
     aliases = [*chain, ("http://uncrawled.net/es/", "http://hop12.org/"), ("http://safe.com/", "http://hop3.org/")]
     aliases += [("http://a.org/", "http://other.com/"), (None, "http://b.net/fr/"), ("nonsense", "http://b.net/fr/")]
-    found = judged(spark, ["http://hop0.org/", "http://safe.com/", "http://a.org/", "http://hop0.org/?page=2", None], aliases)
-    assert [(row.verdict, row.blocked_alias) for row in found] == [("block", "uncrawled.net/es/")] + [("allow", None)] * 4
+    urls = ["http://hop0.org/", "http://safe.com/", "http://a.org/", "http://hop0.org/?page=2", None]
+    found = [(row.verdict, row.blocked_alias) for row in judged(spark, urls, aliases)]
+    assert found == [("block", "uncrawled.net/es/")] + [("allow", None)] * 4
 
 
 def test_of_equally_long_rules_an_allow_wins_and_empty_tables_are_no_error(spark):
@@ -64,6 +65,7 @@ def test_the_sample_pages_follow_the_rules(spark, sample_dir, capsys):
     verdicts = url_verdicts(spark, sample_dir)
     assert_native(verdicts, capsys)
     for row in verdicts.collect():
-        fitting = [rule for rule in URL_RULES if f".{row.host}".endswith(f".{rule[1]}") and row.path.startswith(rule[2])]
+        on_host = [rule for rule in URL_RULES if f".{row.host}".endswith(f".{rule[1]}")]
+        fitting = [rule for rule in on_host if row.path.startswith(rule[2])]
         verdict, host, path = max(fitting, key=lambda rule: len(rule[1] + rule[2]), default=("allow", "", ""))
         assert (row.rule, row.verdict) == (host + path or None, verdict)

@@ -24,7 +24,7 @@ _MOST_SYMBOLS = 0.1
 
 _MEASURES = (
     "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, base_failed boolean, "
-    "reference string, class_distance double, word_distance double, kept boolean"
+    "kept boolean, reference string, class_distance double, word_distance double"
 )
 _COUNTS = "lang string, word binary, character_class int, occurrences long"
 
@@ -141,7 +141,8 @@ def fit_references(
     for lang, words, classes, common in languages:
         counts = [word.n for word in common]
         shares = np.array([*counts, words - sum(counts)]) / words
-        references.append(Reference(lang, np.array(classes) / sum(classes), [bytes(word.word) for word in common], shares))
+        spellings = [bytes(word.word) for word in common]
+        references.append(Reference(lang, np.array(classes) / sum(classes), spellings, shares))
     return references
 
 
@@ -157,21 +158,27 @@ def _judge(texts: pa.Array, references: list[Reference], limits: Limits) -> dict
         "base_failed": base_failed,
     }
     if not references:
-        return verdict | dict.fromkeys(("reference", "class_distance", "word_distance"), [None] * len(raw)) | {"kept": ~base_failed}
+        unmeasured = dict.fromkeys(("reference", "class_distance", "word_distance"), [None] * len(raw))
+        return verdict | unmeasured | {"kept": ~base_failed}
 
     classes, plain = class_counts(texts), _plain(words.vocabulary)
-    distances, excess = [], []
+    distances, passes = [], []
     for reference in references:
         bins = pc.index_in(plain, pa.array(reference.words, pa.binary())).fill_null(len(reference.words)).to_numpy()
         common = tally(words.owner, bins[words.codes], (len(raw), len(reference.word_shares)))
-        by_class, by_word = jensen_shannon(classes, reference.class_shares), jensen_shannon(common, reference.word_shares)
+        by_class = jensen_shannon(classes, reference.class_shares)
+        by_word = jensen_shannon(common, reference.word_shares)
         distances.append((by_class, by_word))
-        excess.append((by_class / _allowance(limits.class_distance, classes), by_word / _allowance(limits.word_distance, common)))
-    passes, distances = (np.array(excess) <= 1).all(axis=1), np.array(distances)
+        passes.append(
+            (by_class <= _allowance(limits.class_distance, classes))
+            & (by_word <= _allowance(limits.word_distance, common))
+        )
+    passes, distances = np.array(passes), np.array(distances)
     nearest = (distances.sum(axis=1) + 2 * ~passes).argmin(axis=0)
     by_class, by_word = distances[nearest, :, np.arange(len(raw))].T
+    languages = pa.array([reference.lang for reference in references], pa.string())
     return verdict | {
-        "reference": pa.array([reference.lang for reference in references], pa.string()).take(pa.array(nearest, mask=base_failed)),
+        "reference": languages.take(pa.array(nearest, mask=base_failed)),
         "class_distance": pa.array(by_class, mask=base_failed),
         "word_distance": pa.array(by_word, mask=base_failed),
         "kept": ~base_failed & passes.any(axis=0),

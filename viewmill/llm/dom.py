@@ -14,7 +14,9 @@ BLOCK_TAGS = (
 _BLOCKS = frozenset(BLOCK_TAGS)
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements whose content is code, a control or a fallback, and not text of the page.
-_UNSEEN = frozenset("audio button canvas iframe noscript object script select style svg template textarea title video".split())
+_UNSEEN = frozenset(
+    "audio button canvas iframe noscript object script select style svg template textarea title video".split()
+)
 # The open elements that a start tag ends, besides a paragraph.
 _ENDS = {
     "li": {"li"},
@@ -73,7 +75,8 @@ class Page(HTMLParser):
         if text and not text.isspace():
             block = self._open[-1][1]
             self.texts[len(self.nodes)] = text
-            self.nodes.append((block, self.nodes[block][1] + 1, TEXT, self._run_hints, len(text), min(self._linked, len(text))))
+            depth, linked = self.nodes[block][1] + 1, min(self._linked, len(text))
+            self.nodes.append((block, depth, TEXT, self._run_hints, len(text), linked))
         self._run, self._linked = [], 0
 
     def handle_data(self, data: str) -> None:
@@ -97,7 +100,8 @@ class Page(HTMLParser):
         if tag in _VOID or tag in ("html", "head", "body"):
             return
         attributes = dict(attrs)
-        unseen = unseen or tag in _UNSEEN or "hidden" in attributes or bool(_INVISIBLE.search(attributes.get("style") or ""))
+        hidden = "hidden" in attributes or bool(_INVISIBLE.search(attributes.get("style") or ""))
+        unseen = unseen or hidden or tag in _UNSEEN
         own = _hints(attributes) if attributes else 0
         if tag in _BLOCKS:
             self.nodes.append((block, self.nodes[block][1] + 1, tag, own, 0, 0))

@@ -10,6 +10,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from viewmill.llm.columns import fingerprint, packed, unpacked
 from viewmill.llm.hnsw import DEGREE, Forest, Graph, RangeSearch
@@ -93,9 +95,10 @@ def embedding_groups(
     """
     label, vector = F.col("label"), F.col("embedding").cast("array<double>")
     node = F.when(_comparable(label, vector), fingerprint(label, vector))
+    family = fingerprint(label, F.size(vector))
     with written_steps(vectors.sparkSession) as store:
         distinct = store(
-            vectors.select("vec_id", node.alias("node"), fingerprint(label, F.size(vector)).alias("family"), vector.alias("vector"))
+            vectors.select("vec_id", node.alias("node"), family.alias("family"), vector.alias("vector"))
             .where(F.col("node").isNotNull())
             .groupBy("node", "family")
             .agg(F.count("*").alias("copies"), F.min("vec_id").alias("least_id"), F.first("vector").alias("vector"))
@@ -113,10 +116,12 @@ def embedding_groups(
             cell = fingerprint("family", first, second).alias("cell")
             return graphs.withColumn("other", F.explode(others)).select(cell, "node", "copies", "vector", *columns)
 
+        nothing = to_arrow_schema(StructType.fromDDL(_FINDINGS)).empty_table()
+
         def search(queries: pa.Table, members: pa.Table) -> pa.Table:
             if len(queries) and len(members):
                 return _searched(queries, members, threshold, min_recall)
-            return pa.schema({"node": pa.binary(), "root": pa.binary(), "n_links": pa.int64(), "recall": pa.float64()}).empty_table()
+            return nothing
 
         asking = paired(F.sequence("shard", F.col("shards") - 1), "shard", "other")
         asked = paired(F.sequence(F.lit(0).cast("long"), "shard"), "other", "shard", "links")

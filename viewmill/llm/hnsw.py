@@ -131,7 +131,7 @@ class Graph:
                 self._connect(links, nodes, np.hstack([found, mates]))
 
     def search(self, queries: np.ndarray, beam: int, least: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """In batches: the numbers of queries, and of the nodes in their beams with a similarity of ``least`` or more."""
+        """In batches: the numbers of queries, and of the nodes in their beams that are ``least`` similar or more."""
         for start in range(0, len(queries), _BATCH):
             batch = queries[start : start + _BATCH].astype(np.float32)
             found = np.zeros((len(batch), 1), np.int32)
@@ -163,14 +163,16 @@ class RangeSearch:
         self._cluster = self._graph.clusters(self._near)
 
     def links(self, queries: np.ndarray, beam: int, own: np.ndarray | None = None) -> Iterator[tuple[np.ndarray, ...]]:
-        """The links in blocks, as numbers of queries and of members. Queries that are members name their ``own`` node."""
+        """The links in blocks, as numbers of queries and members. Queries that are members name their ``own`` node."""
         size = len(self._members)
         if beam >= size:
             cluster, touched = np.zeros(size, int), np.arange(len(queries))
         else:
-            hits = [*self._graph.search(queries, beam, self._near), *([] if own is None else [(np.arange(len(own)), own)])]
+            hits = list(self._graph.search(queries, beam, self._near))
+            if own is not None:
+                hits.append((np.arange(len(own)), own))
             cluster = self._cluster
-            touched = np.unique(np.concatenate([np.unique(cluster[node] * len(queries) + query) for query, node in hits]))
+            touched = np.unique(np.concatenate([cluster[node] * len(queries) + query for query, node in hits]))
         by_cluster = np.argsort(cluster, kind="stable")
         bounds = np.searchsorted(cluster[by_cluster], np.arange(size + 1))
         names, starts = np.unique(touched // len(queries), return_index=True)

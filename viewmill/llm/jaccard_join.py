@@ -163,7 +163,12 @@ def _list_entries(prefixes: DataFrame, boundary: int, percent: int) -> DataFrame
     def entries(rows: DataFrame, signature: Column, overlap: Column, probes: Column, before: Column) -> DataFrame:
         reach = overlap * (100 + percent) - percent * F.col("size")
         return rows.where(100 * overlap >= percent * F.col("size")).select(
-            signature.alias("signature"), "node", "size", reach.alias("reach"), probes.alias("probes"), before.alias("recent")
+            signature.alias("signature"),
+            "node",
+            "size",
+            reach.alias("reach"),
+            probes.alias("probes"),
+            before.alias("recent"),
         )
 
     subsets = shingles.where(small).withColumn("earlier", F.explode(F.slice("prefix", 1, F.col("place"))))
@@ -227,7 +232,8 @@ def _components(entries: DataFrame, sets: DataFrame, percent: int, store: Store)
     outsiders = store(
         labelled.join(main, "signature")
         .where(F.col("component") != F.col("main"))
-        .select("signature", "main", F.col("entry").alias("outsider"), F.col("recent").alias("its_recent"), F.col("component").alias("own"))
+        .withColumnsRenamed({"entry": "outsider", "recent": "its_recent", "component": "own"})
+        .drop("parts")
     )
     once = (F.col("component") == F.col("main")) | (F.col("component") < F.col("own"))
     candidates = (

@@ -99,7 +99,7 @@ def source_quotas(
     block_size: int = 2048,
 ) -> DataFrame:
     """Per source ``key``: its ``source_size`` and ``target``, the ``block`` size and its ``seats``."""
-    sizes = rows.select(_source_key().alias("key"), F.greatest("size", F.lit(0)).alias("size"), F.lit(0.0).alias("weight"))
+    sizes = rows.select(_source_key(), F.greatest("size", F.lit(0)), F.lit(0.0)).toDF("key", "size", "weight")
     given = weights.select(_source_key(), F.lit(None), F.greatest(F.nanvl("weight", F.lit(0.0)), F.lit(0.0)))
     sources = (
         sizes.union(given)
@@ -133,7 +133,8 @@ def plan_mix(
     """
     quotas = materialise(source_quotas(rows, weights, share, max_epochs, shards, block_size))
     size = F.col("size")
-    keyed = packed(rows, key=_source_key(), size=F.greatest("size", F.lit(0)), draw=F.coalesce("draw", F.lit(0).cast("long")))
+    draw = F.coalesce("draw", F.lit(0).cast("long"))
+    keyed = packed(rows, key=_source_key(), size=F.greatest("size", F.lit(0)), draw=draw)
     placed = with_offset(keyed, ["key"], "draw", size).join(quotas, "key")
 
     def use(epoch: Column) -> Column:
@@ -144,7 +145,8 @@ def plan_mix(
 
     uses = F.filter(F.transform(F.sequence(F.lit(0), F.lit(max_epochs - 1)), use), lambda one: one["tokens"] > 0)
     taken = F.aggregate("uses", F.lit(0).cast("long"), lambda total, one: total + one["tokens"])
-    return unpacked(placed.withColumn("uses", uses), source_size="source_size", target="target", taken=taken, uses="uses")
+    planned = placed.withColumn("uses", uses)
+    return unpacked(planned, source_size="source_size", target="target", taken=taken, uses="uses")
 
 
 def mixed_rows(plan: DataFrame) -> DataFrame:

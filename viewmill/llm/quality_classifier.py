@@ -117,4 +117,5 @@ def score_quality(docs: DataFrame, model: GatedAttention | None, threshold: floa
             "attention": list_array(attention.astype(np.float32), counts),
         }
 
-    return with_fields(docs, text_function(lambda: compute, "score double, predicted int, attention array<float>")("text"))
+    scored = text_function(lambda: compute, "score double, predicted int, attention array<float>")
+    return with_fields(docs, scored("text"))

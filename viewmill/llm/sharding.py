@@ -50,7 +50,8 @@ def _wishes(labels: DataFrame, edges: DataFrame, step: int) -> DataFrame:
         .groupBy("doc_id")
         .agg(F.collect_list(F.struct("votes", "rank", "shard")).alias("options"))
     )
-    at_home = F.coalesce(F.array_max(F.filter("options", lambda one: one["shard"] == F.col("shard")))["votes"], F.lit(0))
+    home = F.array_max(F.filter("options", lambda one: one["shard"] == F.col("shard")))
+    at_home = F.coalesce(home["votes"], F.lit(0))
     better = F.filter("options", lambda one: one["votes"] > F.col("at_home"))
     best = F.array_max(F.filter("better", lambda one: one["rank"] > rank))
     return (
@@ -91,7 +92,8 @@ def _moved(wishes: DataFrame, capacity: Column) -> DataFrame:
     granted = queued.join(F.broadcast(_quotas(wishes, capacity)), ["shard", "target"])
     shard = F.when(F.col("offset") < F.col("quota"), F.col("target")).otherwise(F.col("shard"))
     own = ("doc_id", "degree", "draw")
-    return granted.select(*own, shard.alias("shard")).union(wishes.where(F.col("target").isNull()).select(*own, "shard"))
+    staying = wishes.where(F.col("target").isNull()).select(*own, "shard")
+    return granted.select(*own, shard.alias("shard")).union(staying)
 
 
 def _literals(numbers: list[int]) -> Column:
@@ -113,7 +115,8 @@ def assign_shards(rows: DataFrame, links: DataFrame, shards: int = 8, steps: int
     capacities = [total // shards + (shard < total % shards) for shard in range(shards)]
     with written_steps(rows.sparkSession) as store:
         edges = store(_edges(rows, links, store))
-        nodes = edges.groupBy("doc_id").agg(F.count("*").alias("degree")).withColumn("draw", F.xxhash64(F.lit(seed), "doc_id"))
+        nodes = edges.groupBy("doc_id").agg(F.count("*").alias("degree"))
+        nodes = nodes.withColumn("draw", F.xxhash64(F.lit(seed), "doc_id"))
         dealt = with_offset(nodes, [], "draw", F.lit(1))
         labels = store(dealt.select("doc_id", "degree", "draw", (F.col("offset") % shards).cast("int").alias("shard")))
         for step in range(steps):
@@ -132,5 +135,5 @@ def assign_shards(rows: DataFrame, links: DataFrame, shards: int = 8, steps: int
     return unpacked(
         ranked,
         shard=F.when(linked, F.col("shard")).otherwise(filled),
-        slot=F.when(linked, F.col("offset")).otherwise(_literals(capacities)[filled] - room_ends[filled] + F.col("offset")),
+        slot=F.col("offset") + F.when(linked, 0).otherwise(_literals(capacities)[filled] - room_ends[filled]),
     )

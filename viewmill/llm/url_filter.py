@@ -81,7 +81,8 @@ def declared_aliases(pages: DataFrame) -> DataFrame:
 def rule_table(spark: SparkSession, rules: Iterable[tuple[str, str, str]]) -> DataFrame:
     """A short list of rules as a table of ``verdict``, ``host`` and ``path``."""
     listed = F.array(*(F.struct(*map(F.lit, rule)) for rule in rules))
-    return spark.range(0, 1, 1, 1).select(F.inline(listed.cast("array<struct<verdict:string,host:string,path:string>>")))
+    typed = listed.cast("array<struct<verdict: string, host: string, path: string>>")
+    return spark.range(0, 1, 1, 1).select(F.inline(typed))
 
 
 def _with_rule(rows: DataFrame, rules: DataFrame, depth: int) -> DataFrame:
@@ -124,7 +125,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, aliases: DataFrame) -> DataFr
     depth = rules.agg(F.max(F.size(F.split("domain", r"\.")))).first()[0] or 1
     edges = materialise(aliases.select(_address("url").alias("a"), _address("alias").alias("b"))).dropna()
     nodes = materialise(connected_components(edges).withColumns({"host": url_host("node"), "path": url_path("node")}))
-    blocked = _with_rule(nodes, rules, depth).where(~F.col("allows")).groupBy("component").agg(F.min("node").alias("cause"))
+    causes = _with_rule(nodes, rules, depth).where(~F.col("allows"))
+    blocked = causes.groupBy("component").agg(F.min("node").alias("cause"))
     tainted = materialise(nodes.join(materialise(blocked), "component").select("node", "cause"))
 
     located = packed(pages, host=url_host("url"), path=url_path("url"), node=_address("url"))
