@@ -8,11 +8,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tests.tables import NOON, day
+from viewmill.operators.components import _relabel
 from viewmill.operators.snapshots import media_engagement
 from viewmill.plans.curate.tables import facts_with_dimension
 from viewmill.plans.dashboard.panels import top_videos
 from viewmill.plans.dashboard.queries import MEDIA_TYPE_REPORT, MEDIA_TYPE_REPORT_VALUES
+from viewmill.plans.ingest.envelopes import raw_envelope
 from viewmill.plans.ingest.replies import refetch_worklist
+from viewmill.plans.ingest.runs import run_messages
 from viewmill.plans.performance import breakdowns, leaders, statistics
 from viewmill.plans.quality.curated import falling_totals, integrity_audit
 from viewmill.plans.trends import movers, projects, series
@@ -134,3 +137,22 @@ def test_the_replies_of_one_huge_run_can_be_split(session):
     runs = _table(session, "ingest_runs", 100, run_id=n, started_at=F.lit(NOON))
     replies = _table(session, "stats_replies", COPIES, run_id=F.when(n < 100, n).otherwise(7), media_ref=n)
     assert "skew=true" in _final_plan(refetch_worklist(runs, replies)).toString()
+
+
+def test_the_envelopes_and_messages_of_one_huge_run_can_be_split(session):
+    runs = session.range(100).selectExpr(
+        "id AS run_id", f"'{day(0)}' AS execution_date", "'SUCCESS' AS status", "'' AS failure", "'' AS cause"
+    )
+    listed = session.range(0, COPIES, numPartitions=16).selectExpr(
+        "if(id < 100, id, 7) AS run_id", "id AS media_id", "1 AS page_no", "int(id) AS position", "false AS accepted"
+    )
+    runs = materialise(runs.withColumn("start_time", F.col("execution_date")))
+    listed = materialise(listed.withColumns(dict.fromkeys(("name", "media_info", "stats"), F.lit("{}"))))
+    for result in (raw_envelope(listed, runs), run_messages(runs, listed)):
+        assert "skew=true" in _final_plan(result).toString()
+
+
+def test_relabelling_a_giant_component_can_be_split(session):
+    edges = session.range(0, COPIES, numPartitions=16).selectExpr("if(id < 100, id, 7) AS a", "id AS b")
+    labels = session.range(100).selectExpr("id AS node", "0L AS component")
+    assert "skew=true" in _final_plan(_relabel(materialise(edges), "a", materialise(labels))).toString()

@@ -41,6 +41,11 @@ def test_top_videos_reads_one_date_and_few_columns_and_sorts_nothing_whole(spark
     assert _steps(plan, "TakeOrderedAndProject") == 1 and _steps(plan, "Exchange") == 2
 
 
+def test_the_refresh_does_not_join_or_rank_again_for_its_charts(spark, awkward_dir, plan_of):
+    plan = plan_of(dashboard.dashboard_refresh(spark, awkward_dir))
+    assert "Join" not in plan and _steps(plan, "TakeOrderedAndProject") == 1
+
+
 def test_of_a_lake_only_the_latest_dates_folder_is_read(spark, awkward_dir, tmp_path, plan_of):
     write_snapshots(*read_curated(spark, awkward_dir), Lake(str(tmp_path)).warehouse)
     played = steps.played_only(spark, str(tmp_path))

@@ -48,9 +48,10 @@ def run_summary(runs: DataFrame, listed: DataFrame, listing_error: str | None =
     report beyond what single pages show. Skipped elements are errors of a successful run, and
     failed stats lookups are not errors at all.
     """
+    failed_page = F.col("failed_page")
     listing_fault = (
         F.when(F.col("elements").isNull(), "no page was received")
-        .when(F.col("failed_page").isNotNull(), F.format_string("page %d %s", "failed_page.page_no", "failed_page.fault"))
+        .when(failed_page.isNotNull(), F.format_string("page %d %s", failed_page["page_no"], failed_page["fault"]))
         .otherwise(F.lit(listing_error))
     )
     failure = F.when(F.col("token_error").isNotNull(), TOKEN_FAILURE).when(listing_fault.isNotNull(), FETCH_FAILURE)

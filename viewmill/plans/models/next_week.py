@@ -93,7 +93,8 @@ def play_forecasts(fact: DataFrame) -> DataFrame:
     examples, media = _described(fact)
     if size := examples.count():
         regression = LinearRegression(regParam=_penalty(size), solver="normal", predictionCol="change")
-        predicted = regression.fit(examples.withColumn("label", F.log1p("outcome") - F.col("week_pace"))).transform(media)
+        labelled = examples.withColumn("label", F.log1p("outcome") - F.col("week_pace"))
+        predicted = regression.fit(labelled).transform(media)
     else:
         predicted = media.withColumn("change", F.lit(0.0))
     return predicted.select(

@@ -48,10 +48,12 @@ def _settled(assigned: DataFrame) -> DataFrame:
     """
     while means := assigned.groupBy("segment").agg(*map(F.avg, AXES)).collect():
         distances = {
-            segment: F.sqrt(sum((F.col(axis) - value) ** 2 for axis, value in zip(AXES, mean))) for segment, *mean in means
+            segment: F.sqrt(sum((F.col(axis) - value) ** 2 for axis, value in zip(AXES, mean)))
+            for segment, *mean in means
         }
         own = F.coalesce(*(F.when(F.col("segment") == segment, distance) for segment, distance in distances.items()))
-        nearest = F.array_min(F.array(*(F.struct(d.alias("distance"), F.lit(s).alias("segment")) for s, d in distances.items())))
+        choices = (F.struct(far.alias("distance"), F.lit(to).alias("segment")) for to, far in distances.items())
+        nearest = F.array_min(F.array(*choices))
         measured = assigned.withColumns({"distance": own, "nearest": nearest})
         at_home = F.col("distance") <= F.col("nearest.distance") + 1e-12
         if measured.agg(F.avg(at_home.cast("double"))).first()[0] >= _SETTLED_SHARE:

@@ -101,7 +101,8 @@ def stats_lookup(media: DataFrame, api: HostApi) -> DataFrame:
     by_wave = PartitionedTable(spark, new_scratch(spark, "requests"), dealt.schema, "wave")
     by_wave.append(dealt, range(waves))
     location = new_scratch(spark, "replies")
-    for share in [spark.read.schema(requests.schema).parquet(path) for path in by_wave.folders().values()] or [requests]:
+    shares = [spark.read.schema(requests.schema).parquet(folder) for folder in by_wave.folders().values()]
+    for share in shares or [requests]:
         lanes = share.repartition(api.concurrency, *LISTING_KEY).sortWithinPartitions(LISTING_KEY)
         lanes.mapInPandas(fetch, STATS_REPLIES).write.mode("append").parquet(location)
     return spark.read.schema(STATS_REPLIES).parquet(location)
