@@ -12,6 +12,7 @@ from viewmill.llm.columns import WORD, packed, unpacked
 from viewmill.llm.jaccard_join import drop_near_duplicates
 from viewmill.llm.line_dedup import remove_boilerplate
 from viewmill.llm.queries import SOURCE_WEIGHTS, read_corpus_table, scored_documents, tokenizer_model
+from viewmill.llm.steps import written_steps
 from viewmill.sources.scratch import materialise
 
 
@@ -66,6 +67,8 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The token ids of the training mix that the stages make of the folder's ``documents``."""
     docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialise(stage(spark, docs, sf_dir))
-    return docs
+    *earlier, last = (stage for _, stage in STAGES)
+    with written_steps(spark) as store:
+        for stage in earlier:
+            docs = store(stage(spark, docs, sf_dir))
+        return materialise(last(spark, docs, sf_dir))

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewmill.llm.columns import fingerprint, packed, unpacked
-from viewmill.llm.steps import written_steps
+from viewmill.llm.steps import Store, written_steps
 from viewmill.sources.scratch import materialise
 
 _BLANKS = " \t\r\f\v"
@@ -28,11 +28,11 @@ def _occurrences(docs: DataFrame, site: Column) -> DataFrame:
     return trimmed.withColumn("line", fingerprint("line"))
 
 
-def _widespread(occurrences: DataFrame, candidates: DataFrame, min_sites: int, doubt: float) -> DataFrame:
+def _widespread(occurrences: DataFrame, candidates: DataFrame, min_sites: int, doubt: float, store: Store) -> DataFrame:
     """The candidate lines that are on ``min_sites`` sites or more."""
     sure = F.col("estimate") >= min_sites + doubt
     counted = (
-        occurrences.join(candidates.where(~sure), "line")
+        store(occurrences.join(candidates.where(~sure), "line").select("line", "first_id", "site"))
         .groupBy("line", "first_id")
         .agg(F.count_distinct("site").alias("sites"))
         .where(F.col("sites") >= min_sites)
@@ -68,7 +68,7 @@ def remove_boilerplate(
             .agg(estimate.alias("estimate"), F.min("doc_id").alias("first_id"))
             .where(F.col("estimate") >= min_sites - doubt)
         )
-        found = occurrences.join(store(_widespread(occurrences, candidates, min_sites, doubt)), "line")
+        found = occurrences.join(store(_widespread(occurrences, candidates, min_sites, doubt, store)), "line")
         if keep_first:
             found = found.where(F.coalesce(F.col("doc_id") != F.col("first_id"), F.lit(True)))
         removals = materialise(found.groupBy("row_key").agg(F.sort_array(F.collect_set("number")).alias("removed")))
