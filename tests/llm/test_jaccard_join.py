@@ -5,6 +5,7 @@ from itertools import combinations
 import pytest
 
 from tests.llm.corpus import documents, least_reachable, prose, table, with_clashes, words
+from viewmill.llm import jaccard_join
 from viewmill.llm.jaccard_join import drop_near_duplicates, jaccard_groups, size_boundary
 from viewmill.llm.queries import near_duplicate_groups, read_corpus_table
 
@@ -73,6 +74,26 @@ def test_odd_rows_have_their_stated_results(spark):
     ]
 
 
+def test_a_crowd_of_near_copies_and_a_common_passage_cost_few_comparisons_each(spark, monkeypatch):
+    rng, base, passage = random.Random(0), words(prose(1, 200)), prose(2, 150)
+
+    def near_copy() -> str:
+        changed = rng.sample(range(len(base)), 3)
+        return " ".join(f"edit{rng.random()}" if place in changed else word for place, word in enumerate(base))
+
+    texts = [" ".join(base), *(near_copy() for _ in range(600)), *(f"{passage} {prose(n, 35)}" for n in range(9, 609))]
+    compared, links = [], jaccard_join._links
+
+    def counting(candidates, *rest):
+        compared.append(candidates.distinct().count())
+        return links(candidates, *rest)
+
+    monkeypatch.setattr(jaccard_join, "_links", counting)
+    groups = jaccard_groups(documents(spark, enumerate(texts))).orderBy("doc_id").collect()
+    assert [row.component_id for row in groups] == [0] * 601 + list(range(601, 1201))
+    assert sum(compared) < 10 * len(texts)
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert jaccard_groups(documents(spark, [])).collect() == []
 

@@ -65,7 +65,7 @@ def test_the_rules_keep_the_good_sample_documents_and_drop_the_junk(spark, sampl
     labels = read_corpus_table(spark, sample_dir, "labels")
     judged = quality_verdicts(spark, sample_dir).join(labels, "doc_id").toPandas()
     assert judged[(judged.quality == 1) & ~judged.base_failed].kept.mean() > 0.99
-    assert judged[judged.quality == 0].kept.mean() < 0.1
+    assert judged[judged.quality == 0].kept.mean() < 0.02
 
 
 def test_the_classifier_is_right_on_held_out_labels(spark, sample_dir):

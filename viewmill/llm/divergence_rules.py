@@ -6,6 +6,7 @@ counted over the whole corpus. A document is compared with them by Jensen-Shanno
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +22,8 @@ from viewmill.operators.ranking import top_per_group
 SYMBOLS = b"#*$%&|<>"
 # A text with more symbols to a word than this is no example of its language.
 _MOST_SYMBOLS = 0.1
+# What is left of a word that is all punctuation. It has a bin in every reference, however rare it is.
+_SIGNS_ONLY = b""
 
 _MEASURES = (
     "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, base_failed boolean, "
@@ -81,8 +84,8 @@ def _repeated_lines(text: bytes) -> int:
 
 
 def _plain(vocabulary: pa.Array) -> pa.Array:
-    """Words as they are looked up: A to Z in lower case, and without the stops that follow them."""
-    return pc.ascii_rtrim(pc.ascii_lower(vocabulary), ".,;:?").cast(pa.binary())
+    """Words as they are looked up: A to Z in lower case, and without the punctuation around them."""
+    return pc.ascii_trim(pc.ascii_lower(vocabulary), punctuation).cast(pa.binary())
 
 
 def _count(batch: pa.RecordBatch, limits: Limits) -> Iterator[pa.RecordBatch]:
@@ -122,8 +125,9 @@ def fit_references(
     with written_steps(docs.sparkSession) as store:
         totals = store(counted.groupBy("lang", "word", "character_class").agg(F.sum("occurrences").alias("n")))
         sizes = totals.groupBy("lang", "character_class").agg(F.sum("n").alias("n"))
-        common = top_per_group(totals.where(F.col("word").isNotNull()), ["lang"], [F.desc("n"), "word"], common_words)
         is_class, is_word = F.col("character_class").isNotNull(), F.col("word").isNotNull()
+        order = [F.col("word") != _SIGNS_ONLY, F.desc("n"), "word"]
+        common = top_per_group(totals.where(is_word), ["lang"], order, common_words)
         languages = (
             sizes.unionByName(common, allowMissingColumns=True)
             .groupBy("lang")
@@ -139,10 +143,9 @@ def fit_references(
         )
     references = []
     for lang, words, classes, common in languages:
-        counts = [word.n for word in common]
-        shares = np.array([*counts, words - sum(counts)]) / words
-        spellings = [bytes(word.word) for word in common]
-        references.append(Reference(lang, np.array(classes) / sum(classes), spellings, shares))
+        counts = {_SIGNS_ONLY: 0} | {bytes(word.word): word.n for word in common}
+        shares = np.array([*counts.values(), words - sum(counts.values())]) / words
+        references.append(Reference(lang, np.array(classes) / sum(classes), list(counts), shares))
     return references
 
 
