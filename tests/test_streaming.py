@@ -17,6 +17,7 @@ from tests.tables import NOON, arrow_table, day, envelope, files_under, frame, r
 from viewmill.plans.ingest.envelopes import envelope_lines
 from viewmill.registry import stated_sql
 from viewmill.sources.deltas import DeltaTable
+from viewmill.sources.partitioned import PartitionedTable
 from viewmill.sources.raw_zone import raw_write
 from viewmill.sources.tables import stream_table
 from viewmill.streaming import queries
@@ -55,8 +56,8 @@ class Landing:
         job = self.job_type(self.spark, str(self.state), **self.options)
         apply = job.apply
 
-        def apply_and_stop(batch):
-            apply(batch)
+        def apply_and_stop(batch, batch_id):
+            apply(batch, batch_id)
             raise InterruptedError
 
         if stop_before_commit:
@@ -156,17 +157,16 @@ def test_a_media_that_was_pushed_out_returns_when_a_leader_falls(spark, tmp_path
 def test_a_late_reading_corrects_the_next_and_a_blank_one_withdraws_itself(spark, tmp_path):
     landing = Landing(spark, tmp_path, PlayGains)
     assert rows_of(landing.after(envelope(1, 0, 1, 10), envelope(2, 4, 1, 30))) == [(1, day(4), 30, day(0), 20)]
-    before = files_under(landing.state / "gains" / f"part={day(0)}")
+    before = files_under(landing.state / "gains")
     assert rows_of(landing.after(envelope(3, 2, 1, 25))) == [(1, day(2), 25, day(0), 15), (1, day(4), 30, day(2), 5)]
-    assert files_under(landing.state / "gains" / f"part={day(0)}") == before != {}
+    assert before and before.items() <= files_under(landing.state / "gains").items()
     assert landing.after(envelope(4, 0, 1, None, at="03:00:00"), envelope(5, 2, 1, None, at="03:00:00")).isEmpty()
 
 
-def test_gains_need_no_date_before_the_batchs_first(spark, tmp_path):
+def test_gains_need_none_of_the_stored_rows(spark, tmp_path):
     landing = Landing(spark, tmp_path, PlayGains)
     landing.after(envelope(1, 0, 1, 10), envelope(2, 1, 1, None), envelope(3, 0, 2, 4), envelope(4, 6, 2, 9))
-    for date in (0, 1):
-        (landing.state / "gains" / f"part={day(date)}").rename(tmp_path / f"out-of-reach-{date}")
+    (landing.state / "gains").rename(tmp_path / "out-of-reach")
     assert rows_of(landing.after(envelope(5, 7, 1, 12), envelope(6, 5, 2, 5))) == [
         (1, day(7), 12, day(0), 2),
         (2, day(5), 5, day(0), 1),
@@ -222,6 +222,31 @@ def test_a_small_batch_writes_its_own_rows_and_leaves_a_large_state_alone(spark,
     assert before.items() <= stored().items() and sum(stored().values()) == 3040
 
 
+@pytest.mark.parametrize("job_type", [DailyMetrics, TopVideos, PlayGains, LandingSessions])
+def test_a_small_batch_reads_and_writes_few_rows_of_a_large_state(spark, tmp_path, job_type, monkeypatch):
+    def stored() -> dict[Path, int]:
+        files = [path for path in landing.state.rglob("part-*.parquet") if "checkpoint" not in path.parts]
+        return {path: pq.read_metadata(path).num_rows for path in files}
+
+    def counted(read):
+        def counting(*arguments, **options):
+            rows = read(*arguments, **options)
+            scanned.extend(pq.read_metadata(path.removeprefix("file:")).num_rows for path in rows.inputFiles())
+            return rows
+
+        return counting
+
+    landing, scanned = Landing(spark, tmp_path, job_type), []
+    landing.after(*(envelope(2 * n + date, date, n, 10 * n + date) for n in range(1500) for date in (0, 1)))
+    before = stored()
+    for table in (DeltaTable, PartitionedTable):
+        monkeypatch.setattr(table, "read", counted(table.read))
+    monkeypatch.setattr(job_type, "result", lambda job: None)
+    landing.after(*(envelope(5000 + n, 1, n, 10 * n + 5, at="02:10:00") for n in range(40)))
+    assert sum(scanned) <= 100
+    assert 0 < sum(rows for path, rows in stored().items() if path not in before) <= 100
+
+
 def test_deltas_are_compacted_once_they_outweigh_the_rest(spark, tmp_path):
     def greatest(versions):
         return versions.groupBy("key").agg(F.max("value").alias("value"))

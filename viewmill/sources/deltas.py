@@ -3,7 +3,7 @@
 from collections.abc import Callable
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from viewmill.sources.files import StoragePath
 
@@ -52,9 +52,10 @@ class DeltaTable:
             self.read().write.parquet((self._root / name).location)
             self._open(name)
 
-    def read(self) -> DataFrame:
-        """The current rows."""
+    def read(self, where: Column | None = None) -> DataFrame:
+        """The current rows, or those that meet a condition which a row, once it meets it, meets for ever."""
         _, folder, _ = self._generation()
         if not folder.exists():
             return self._spark.createDataFrame([], self._schema)
-        return self._resolve(self._spark.read.schema(self._schema).parquet(folder.location))
+        versions = self._spark.read.schema(self._schema).parquet(folder.location)
+        return self._resolve(versions if where is None else versions.where(where))

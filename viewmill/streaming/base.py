@@ -42,7 +42,7 @@ class StreamJob(ABC):
         """The input streams as one stream of just the columns that the job needs."""
 
     @abstractmethod
-    def apply(self, batch: DataFrame) -> None:
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Fold a prepared batch into the stored tables. Applying it again must change nothing."""
 
     @abstractmethod
@@ -55,7 +55,7 @@ class StreamJob(ABC):
         writer = (
             self.prepare(*streams)
             .writeStream.outputMode(self.output_mode)
-            .foreachBatch(lambda batch, _: self.apply(batch))
+            .foreachBatch(self.apply)
             .option("checkpointLocation", f"{self.root}/checkpoint")
             .trigger(**trigger)
         )

@@ -23,7 +23,7 @@ class EnvelopeCuration(StreamJob):
     def prepare(self, envelopes: DataFrame) -> DataFrame:
         return envelopes
 
-    def apply(self, batch: DataFrame) -> None:
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
         journal, dates = record(batch, f"{self.root}/journal")
         rebuild_dates(journal.read(dates), dates, self.warehouse)
 
@@ -45,7 +45,7 @@ class ZoneCuration(StreamJob):
     def prepare(self, lines: DataFrame) -> DataFrame:
         return lines.select(DATE)
 
-    def apply(self, batch: DataFrame) -> None:
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
         dates = partition_values(batch)
         report = curate_documents(scan_lines(self.spark, self.lake.raw, dates), self.lake, LINES)
         failed = {day[DATE] for day in report.collect() if day["status"] == FAILED}

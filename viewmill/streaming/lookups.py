@@ -50,7 +50,7 @@ class ListingMatches(StreamJob):
             F.max_by("plays", "fetched_at").alias("plays"),
         )
 
-    def apply(self, batch: DataFrame) -> None:
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
         self._matches.append(batch.where(F.col("listings") > 0))
 
     def result(self) -> DataFrame:
@@ -101,7 +101,7 @@ class ErrorWindows(StreamJob):
             .drop("window")
         )
 
-    def apply(self, batch: DataFrame) -> None:
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
         self._windows.upsert(batch, overlay(["window_start"]))
 
     def result(self) -> DataFrame:

@@ -1,18 +1,19 @@
 """Live tables with the state of each media."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Iterator
+from itertools import pairwise
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewmill.functions.numbers import rise
-from viewmill.operators.envelopes import last_write
-from viewmill.operators.readings import media_timeline
+from viewmill.operators.ranking import descending, first_per_key
 from viewmill.operators.snapshots import identified
 from viewmill.schemas import DATE
 from viewmill.sources.deltas import DeltaTable
-from viewmill.sources.partitioned import MergedTable, overlay
-from viewmill.sources.scratch import staged
 from viewmill.streaming.base import StreamJob
-from viewmill.streaming.snapshots import WRITE_COLUMNS
+from viewmill.streaming.keyed import changes_by_key, last_writes
+from viewmill.streaming.snapshots import write_columns
 
 # These lead each stored struct, so that the greater of two structs is the newer one.
 _NEWNESS = (DATE, "ingestion_timestamp", "write_id")
@@ -55,7 +56,7 @@ class LatestMediaState(StreamJob):
             F.when(plays.isNotNull(), stats).alias("stats"),
         )
 
-    def apply(self, batch: DataFrame) -> None:
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
         self._state.append(self._newest(batch))
 
     def result(self) -> DataFrame:
@@ -78,64 +79,56 @@ class LatestMediaState(StreamJob):
         )
 
 
+def _links(pulls: dict) -> dict:
+    """For each date with a reading after the first: its plays, and the date and plays of the reading before."""
+    readings = sorted((date, plays) for date, (_, _, has_plays, plays, _) in pulls.items() if has_plays)
+    return {date: (plays, *before) for before, (date, plays) in pairwise(readings)}
+
+
+def _gain_changes(key: tuple, pulls: dict, writes: Iterator[tuple]) -> Iterator[tuple]:
+    """The media's rows that the writes add, correct or withdraw, under a revision above all its earlier ones."""
+    before, revision = _links(pulls), 1 + max((pull[-1] for pull in pulls.values()), default=0)
+    written = set()
+    for date, *write in writes:
+        if date not in pulls or tuple(write[:2]) > pulls[date][:2]:
+            pulls[date] = (*write, revision)
+            written.add(date)
+    after = _links(pulls)
+    for date in written | {date for date in before.keys() | after.keys() if before.get(date) != after.get(date)}:
+        yield int(key[0]), date, revision, *after.get(date, (None, None, None))
+
+
 class PlayGains(StreamJob):
     """Each reading's gain over the media's previous one, corrected when late pulls arrive.
 
-    The table keeps the last write of every date and media, also one without plays, which
-    withdraws a reading. Each row remembers the reading before it, and one extra partition has a
-    copy of each media's newest row. So a batch never reads further back than its own first date,
-    and it rewrites only the dates on which a row changed.
+    Spark's state store has each media's last write of every date, also one without plays, which
+    withdraws a reading. A batch looks up its own media there, and adds just the rows that change.
     """
 
-    _NEWEST = "newest"
-    _SCHEMA = """
-        media_id bigint, execution_date string, ingestion_timestamp string, write_id bigint,
-        plays bigint, previous struct<execution_date: string, plays: bigint>, part string"""
+    _PULL = """
+        execution_date string, ingestion_timestamp string, write_id bigint, has_plays boolean, plays bigint,
+        revision bigint"""
+    _LINK = "media_id bigint, execution_date string, revision bigint, plays bigint, previous_date string"
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        self._table = MergedTable(spark, f"{root}/gains", self._SCHEMA, "part")
+        self._gains = DeltaTable(spark, f"{root}/gains", f"{self._LINK}, new_plays bigint", self._latest)
 
     def prepare(self, envelopes: DataFrame) -> DataFrame:
-        return identified(envelopes).select(*WRITE_COLUMNS, F.col("stats.play_count").alias("plays"))
+        plays = F.col("stats.play_count")
+        writes = identified(envelopes).select(
+            *write_columns(), plays.isNotNull().alias("has_plays"), F.zeroifnull(plays).alias("plays")
+        )
+        change = f"{self._LINK}, previous_plays bigint"
+        links = changes_by_key(writes, ["media_id"], last_writes, _gain_changes, self._PULL, change)
+        return links.withColumn("new_plays", rise(F.col("previous_plays"), F.col("plays"))).drop("previous_plays")
 
-    def apply(self, batch: DataFrame) -> None:
-        self._table.recover()
-        with staged(batch) as writes:
-            since = writes.agg(F.min(DATE)).first()[0]
-            if since is not None:
-                self._table.upsert(self._changes(writes, since), overlay(["media_id", "part"]))
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        self._gains.append(batch)
 
     def result(self) -> DataFrame:
-        dated = self._table.read(self._table.folders().keys() - {self._NEWEST})
-        previous, plays = F.col("previous"), F.col("plays")
-        return dated.where(plays.isNotNull() & previous.isNotNull()).select(
-            "media_id",
-            DATE,
-            "plays",
-            previous[DATE].alias("previous_date"),
-            rise(previous["plays"], plays).alias("new_plays"),
-        )
+        return self._gains.read().where(F.col("previous_date").isNotNull()).drop("revision")
 
-    def _changes(self, writes: DataFrame, since: str) -> DataFrame:
-        """The rows to store for the media that were written to, from the date ``since`` on."""
-        parts = [self._NEWEST, *(part for part in self._table.folders() if part >= since)]
-        stored = self._table.read(parts).join(writes.select("media_id").distinct(), "media_id", "left_semi")
-        remembered = stored.select("media_id", "previous.*").where(F.col(DATE) < since)
-        rows = (
-            stored.select(*writes.columns, F.struct("previous").alias("as_stored"))
-            .unionByName(writes, allowMissingColumns=True)
-            .unionByName(remembered, allowMissingColumns=True)
-        )
-        # Of a write that is both stored and in the batch, the stored row wins, and is no change.
-        current = last_write(rows, ["write_id", "as_stored"])
-
-        timeline = media_timeline(DATE)
-        reading = F.when(F.col("plays").isNotNull(), F.struct(DATE, "plays"))
-        previous = F.last(reading, ignorenulls=True).over(timeline.rowsBetween(Window.unboundedPreceding, -1))
-        linked = current.withColumns({"previous": previous, "is_newest": F.lead(DATE).over(timeline).isNull()})
-        changed = ~F.struct("previous").eqNullSafe(F.col("as_stored"))
-        destinations = F.array(F.when(changed, F.col(DATE)), F.when(F.col("is_newest"), self._NEWEST))
-        return linked.where(F.col(DATE) >= since).select(
-            *writes.columns, "previous", F.explode(F.array_compact(destinations)).alias("part")
-        )
+    @staticmethod
+    def _latest(versions: DataFrame) -> DataFrame:
+        return first_per_key(versions, ["media_id", DATE], descending("revision"))

@@ -1,49 +1,61 @@
-"""Bursts of writes to the raw zone, per project."""
+"""Bursts of writes to the raw zone, per project.
 
+One project may do most of the writing, so its writes are never sorted together. Time is cut into
+slots as long as the gap, which no session can end within, and only slot totals are sorted. A media
+is new to a session if its previous slot lies before the session's first.
+"""
+
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from viewmill.functions.numbers import total
 from viewmill.functions.times import iso_time, parse_utc
-from viewmill.sources.partitioned import BUCKET, MergedTable, hash_bucket
+from viewmill.operators.ranking import descending, first_per_key
+from viewmill.sources.deltas import DeltaTable
+from viewmill.sources.partitioned import MergedTable
+from viewmill.sources.scratch import staged
 from viewmill.streaming.base import StreamJob
-from viewmill.streaming.journal import record
+from viewmill.streaming.keyed import BATCH, accumulate, as_key, changes_by_key
 
 _MICROS_PER_MINUTE = 60_000_000
 _MICROS_PER_DAY = 24 * 60 * _MICROS_PER_MINUTE
+_FIGURES = {"first_at": "min", "last_at": "max", "writes": "sum", "without_plays": "sum"}
+_FIGURES_DDL = ", ".join(f"{name} bigint" for name in _FIGURES)
+_SLOT_KEY = ["project_id", "slot", "previous_slot"]
+_SLOT_DDL = f"project_id bigint, slot bigint, previous_slot bigint, {_FIGURES_DDL}, media bigint"
 
 
-def sessionise(writes: DataFrame, gap: int) -> DataFrame:
-    """Group distinct writes, timed ``at`` some microsecond, into sessions without a pause over ``gap``.
+def _figures() -> list[Column]:
+    return [F.call_function(function, F.col(name)).alias(name) for name, function in _FIGURES.items()]
 
-    One project may do most of the writing, so its writes are never sorted together. Time is cut
-    into slots as long as the gap, which no session can end within, and only slot totals are
-    sorted. A media is new to a session if its previous slot lies before the session's first.
-    """
+
+def _by_media_and_slot(writes: pd.DataFrame) -> pd.DataFrame:
+    return writes.groupby(["project_id", "media_id", "slot"], as_index=False).agg(_FIGURES)
+
+
+def _slot_changes(key: tuple, slots: dict, writes: Iterator[tuple]) -> Iterator[tuple]:
+    """What a media's writes add to its project's slots. A late slot also becomes the next one's previous."""
+
+    def links() -> set[tuple]:
+        ordered = sorted(slots)
+        return set(zip(ordered, [None, *ordered]))
+
+    project, before = int(key[0]) if key[0] else None, links()
+    for slot, *figures in writes:
+        yield project, slot, None, *figures, 0
+        if key[1]:
+            slots[slot] = ()
+    after = links()
+    for link in before ^ after:
+        yield project, *link, None, None, 0, 0, 1 if link in after else -1
+
+
+def sessionise(slots: DataFrame, gap: int) -> DataFrame:
+    """Group the slot totals of each project into sessions without a pause of over ``gap`` microseconds."""
     slot, first_slot = F.col("slot"), F.col("first_slot")
-    figures = [
-        F.min("first_at").alias("first_at"),
-        F.max("last_at").alias("last_at"),
-        F.sum("writes").alias("writes"),
-        F.sum("without_plays").alias("without_plays"),
-    ]
-    single = writes.select(
-        "project_id",
-        "media_id",
-        F.call_function("div", "at", F.lit(gap)).alias("slot"),
-        F.col("at").alias("first_at"),
-        F.col("at").alias("last_at"),
-        F.lit(1).alias("writes"),
-        (~F.col("has_plays")).cast("int").alias("without_plays"),
-    )
-    previous_slot = F.lag(slot).over(Window.partitionBy("project_id", "media_id").orderBy(slot))
-    slots = (
-        single.groupBy("project_id", "media_id", "slot")
-        .agg(*figures)
-        .withColumn("previous_slot", previous_slot)
-        .groupBy("project_id", "slot", "previous_slot")
-        .agg(*figures, F.count("media_id").alias("media"))
-    )
     timeline = Window.partitionBy("project_id").orderBy(slot)
     slot_begins = F.min("first_at").over(timeline.rangeBetween(0, 0))
     earlier_end = F.max("last_at").over(timeline.rangeBetween(Window.unboundedPreceding, -1))
@@ -53,7 +65,7 @@ def sessionise(writes: DataFrame, gap: int) -> DataFrame:
         slots.withColumn("opens", ~continues)
         .withColumn("first_slot", F.max(F.when(F.col("opens"), slot)).over(timeline))
         .groupBy("project_id", "first_slot")
-        .agg(*figures, total(new_media).alias("media"))
+        .agg(*_figures(), total(new_media).alias("media"))
         .drop("first_slot")
     )
 
@@ -61,52 +73,69 @@ def sessionise(writes: DataFrame, gap: int) -> DataFrame:
 class LandingSessions(StreamJob):
     """The stored sessions of each project. A late write may extend a session or join two.
 
-    A batch can only affect the sessions that come within the gap of the days it spans. Just
-    these are worked out again, from the days of the journal that they cover.
+    Spark's state store drops repeated writes and knows each media's slots, so a batch becomes
+    changes to slot totals. The sessions within the gap of the batch are then worked out again from
+    those totals, and no earlier write is read.
     """
 
-    _SCHEMA = """
-        project_id bigint, first_at bigint, last_at bigint, writes bigint, media bigint,
-        without_plays bigint, bucket string"""
-
-    def __init__(self, spark: SparkSession, root: str, gap_minutes: int = 30, buckets: int = 8):
+    def __init__(self, spark: SparkSession, root: str, gap_minutes: int = 30):
         super().__init__(spark, root)
         self._gap = gap_minutes * _MICROS_PER_MINUTE
-        self._bucket = hash_bucket("project_id", buckets)
-        self._sessions = MergedTable(spark, f"{root}/sessions", self._SCHEMA, BUCKET)
+        self._slots = MergedTable(spark, f"{root}/slots", f"{_SLOT_DDL}, {BATCH} bigint, day string", "day")
+        self._sessions = DeltaTable(
+            spark, f"{root}/sessions", f"project_id bigint, {_FIGURES_DDL}, media bigint, {BATCH} bigint", self._latest
+        )
 
     def prepare(self, envelopes: DataFrame) -> DataFrame:
-        return envelopes.select(
+        at = F.unix_micros(parse_utc(F.col("ingestion_timestamp")))
+        writes = envelopes.select(
             "write_id",
-            "media_id",
-            F.col("media_info.project.id").alias("project_id"),
-            F.col("stats.play_count").isNotNull().alias("has_plays"),
-            F.unix_micros(parse_utc(F.col("ingestion_timestamp"))).alias("at"),
-        ).withColumn("day", F.call_function("div", "at", F.lit(_MICROS_PER_DAY)).cast("string"))
-
-    def apply(self, batch: DataFrame) -> None:
-        journal, touched = record(batch, f"{self.root}/journal", "day")
-        if not touched:
-            return
-        self._sessions.recover()
-        first, last = min(map(int, touched)) * _MICROS_PER_DAY, (max(map(int, touched)) + 1) * _MICROS_PER_DAY - 1
-        affected = (F.col("last_at") >= first - self._gap) & (F.col("first_at") <= last + self._gap)
-        start, end = (
-            self._sessions.read()
-            .where(affected)
-            .agg(F.least(F.min("first_at"), F.lit(first)), F.greatest(F.max("last_at"), F.lit(last)))
-            .first()
+            as_key("media_info.project.id").alias("project_id"),
+            as_key("media_id"),
+            F.call_function("div", at, F.lit(self._gap)).alias("slot"),
+            at.alias("first_at"),
+            at.alias("last_at"),
+            F.lit(1).cast("long").alias("writes"),
+            F.col("stats.play_count").isNull().cast("long").alias("without_plays"),
         )
-        days = map(str, range(start // _MICROS_PER_DAY, end // _MICROS_PER_DAY + 1))
-        writes = journal.read(days).where(F.col("at").between(start, end)).drop("day").distinct()
-        rebuilt = sessionise(writes, self._gap).where(affected).withColumn(BUCKET, self._bucket)
-        self._sessions.upsert(rebuilt, lambda stored, fresh: stored.where(~affected).unionByName(fresh))
+        once = writes.dropDuplicates(["write_id"]).drop("write_id")
+        keys = ["project_id", "media_id"]
+        return changes_by_key(once, keys, _by_media_and_slot, _slot_changes, "slot bigint", _SLOT_DDL)
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        sums, stamp = [*_figures(), F.sum("media").alias("media")], F.lit(batch_id).cast("long")
+        day = F.call_function("div", F.col("slot") * self._gap, F.lit(_MICROS_PER_DAY)).cast("string")
+        with staged(batch.groupBy(_SLOT_KEY).agg(*sums).withColumns({BATCH: stamp, "day": day})) as changes:
+            first, last = changes.agg(F.min("first_at"), F.max("last_at")).first()
+            if first is None:
+                return
+            self._slots.upsert(changes, accumulate([*_SLOT_KEY, "day"], sums))
+            projects = changes.select(F.struct("project_id").alias("project")).distinct()
+
+            def own(rows: DataFrame) -> DataFrame:
+                return rows.join(projects, F.struct("project_id") == F.col("project"), "left_semi")
+
+            near = (F.col("last_at") >= first - self._gap) & (F.col("first_at") <= last + self._gap)
+            with staged(own(self._sessions.read(near).where(F.col("writes") > 0))) as earlier:
+                span = F.least(F.min("first_at"), F.lit(first)), F.greatest(F.max("last_at"), F.lit(last))
+                low, high = (micros // self._gap for micros in earlier.agg(*span).first())
+                days = range(low * self._gap // _MICROS_PER_DAY, high * self._gap // _MICROS_PER_DAY + 1)
+                slots = own(self._slots.read(map(str, days)).where(F.col("slot").between(low, high)))
+                # A session that now starts earlier is withdrawn: its row stays, without writes.
+                withdrawn = earlier.withColumn("writes", F.lit(0).cast("long")).drop(BATCH)
+                rebuilt = sessionise(slots, self._gap).where(near).unionByName(withdrawn)
+                self._sessions.append(self._latest(rebuilt.withColumn(BATCH, stamp)))
+
+    @staticmethod
+    def _latest(versions: DataFrame) -> DataFrame:
+        return first_per_key(versions, ["project_id", "first_at"], descending(BATCH, "writes"))
 
     def result(self) -> DataFrame:
         def as_text(micros: str) -> Column:
             return iso_time(F.timestamp_micros(micros))
 
-        return self._sessions.read().select(
+        sessions = self._sessions.read().where(F.col("writes") > 0)
+        return sessions.select(
             "project_id",
             as_text("first_at").alias("first_write"),
             as_text("last_at").alias("last_write"),

@@ -1,79 +1,126 @@
 """Live reports per execution date.
 
-A rerun replaces a media's envelope, so it can lower a total or dethrone a leader. These jobs
-therefore keep all writes, and work a date's report out afresh whenever the date gets new ones.
+A rerun replaces a media's envelope, so it can lower a total or dethrone a leader. Spark's state
+store keeps the last write of each date and media, and a batch hands on only what it changes.
 """
 
-from abc import abstractmethod
+from collections.abc import Iterator
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewmill.functions.numbers import mean_or_zero, total
 from viewmill.operators.envelopes import last_write
 from viewmill.operators.ranking import ascending, descending, top_per_group
 from viewmill.operators.snapshots import identified
 from viewmill.schemas import DATE
-from viewmill.sources.partitioned import PartitionedTable
+from viewmill.sources.deltas import DeltaTable
+from viewmill.sources.partitioned import MergedTable, overlay, partition_values
+from viewmill.sources.scratch import staged
 from viewmill.streaming.base import StreamJob
-from viewmill.streaming.journal import record
+from viewmill.streaming.keyed import BATCH, accumulate, as_key, changes_by_key, last_writes
 
-WRITE_COLUMNS = (DATE, "media_id", "ingestion_timestamp", "write_id")
 
+def write_columns() -> list[Column]:
+    """What orders the writes of a date and media, without nulls."""
+    written = F.coalesce("ingestion_timestamp", F.lit("")).alias("ingestion_timestamp")
+    return [F.col(DATE), as_key("media_id"), written, F.col("write_id")]
 
-class _DailyReport(StreamJob):
-    schema: str
 
-    @abstractmethod
-    def report(self, current: DataFrame) -> DataFrame:
-        """The report's rows for the dates of the given last writes."""
+def _figure_changes(_: tuple, winners: dict, writes: Iterator[tuple]) -> Iterator[tuple]:
+    """For each write that wins its date, its figures less those of the write that it replaces."""
+    for date, *fields in writes:
+        write, old = tuple(fields), winners.get(date)
+        if old is None or write[:2] > old[:2]:
+            winners[date] = write
+            yield date, *(write[2:] if old is None else (now - before for now, before in zip(write[2:], old[2:])))
 
-    def apply(self, batch: DataFrame) -> None:
-        journal, dates = record(batch, f"{self.root}/journal")
-        self._stored().replace(self.report(last_write(journal.read(dates))), dates)
-
-    def result(self) -> DataFrame:
-        return self._stored().read()
-
-    def _stored(self) -> PartitionedTable:
-        return PartitionedTable(self.spark, f"{self.root}/report", self.schema)
 
+class DailyMetrics(StreamJob):
+    """The headline figures of each date, kept as totals that each batch corrects."""
 
-class DailyMetrics(_DailyReport):
-    """The headline figures of each date."""
+    _FIGURES = {
+        "total_videos": "bigint",
+        "total_plays": "bigint",
+        "total_visitors": "bigint",
+        "engagement": "double",
+        "rated": "bigint",
+        "without_plays": "bigint",
+    }
+    _FIGURES_DDL = ", ".join(f"{name} {kind}" for name, kind in _FIGURES.items())
 
-    schema = """
-        execution_date string, total_videos bigint, total_plays bigint, total_visitors bigint,
-        avg_engagement double, without_plays bigint"""
+    def __init__(self, spark: SparkSession, root: str):
+        super().__init__(spark, root)
+        self._totals = MergedTable(spark, f"{root}/totals", f"{DATE} string, {self._FIGURES_DDL}, {BATCH} bigint")
 
     def prepare(self, envelopes: DataFrame) -> DataFrame:
-        return envelopes.select(*WRITE_COLUMNS, "stats.play_count", "stats.visitors", "stats.engagement")
-
-    def report(self, current: DataFrame) -> DataFrame:
-        return current.groupBy(DATE).agg(
-            F.count("*").alias("total_videos"),
-            total("play_count").alias("total_plays"),
-            total("visitors").alias("total_visitors"),
-            mean_or_zero("engagement").alias("avg_engagement"),
-            F.count_if(F.col("play_count").isNull()).alias("without_plays"),
+        plays, engagement = F.col("stats.play_count"), F.col("stats.engagement")
+        figures = (F.lit(1), plays, F.col("stats.visitors"), engagement, engagement.isNotNull(), plays.isNull())
+        typed = (value.cast(kind) for value, kind in zip(figures, self._FIGURES.values()))
+        writes = envelopes.select(
+            *write_columns(),
+            # A key's state has one month of one media, however long the history gets.
+            F.substring(DATE, 1, 7).alias("month"),
+            *(F.zeroifnull(value).alias(name) for value, name in zip(typed, self._FIGURES)),
         )
+        entry = f"{DATE} string, ingestion_timestamp string, write_id bigint, {self._FIGURES_DDL}"
+        change = f"{DATE} string, {self._FIGURES_DDL}"
+        return changes_by_key(writes, ["media_id", "month"], last_writes, _figure_changes, entry, change)
 
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        sums = [F.sum(name).alias(name) for name in self._FIGURES]
+        changes = batch.groupBy(DATE).agg(*sums).withColumn(BATCH, F.lit(batch_id).cast("long"))
+        self._totals.upsert(changes, accumulate([DATE], sums))
+
+    def result(self) -> DataFrame:
+        mean = F.coalesce(F.try_divide("engagement", "rated"), F.lit(0.0)).alias("avg_engagement")
+        return self._totals.read().select(DATE, "total_videos", "total_plays", "total_visitors", mean, "without_plays")
 
-class TopVideos(_DailyReport):
-    """The most played media of each date."""
 
-    schema = """
-        execution_date string, position int, media_id bigint, title string, project_name string,
-        plays bigint"""
+class TopVideos(StreamJob):
+    """The most played media of each date.
+
+    A batch is ranked against the stored leaders alone. Only if it lowers one of them can a media
+    that was pushed out return, and only then are that date's other winners read.
+    """
+
+    output_mode = "update"
     size = 20
+    _SHOWN = (DATE, "media_id", "title", "project_name", "plays")
+    _LEADERS = "execution_date string, position int, media_id bigint, title string, project_name string, plays bigint"
+    _WINNERS = """
+        execution_date string, media_id bigint, ingestion_timestamp string, write_id bigint, title string,
+        project_name string, plays bigint"""
+
+    def __init__(self, spark: SparkSession, root: str):
+        super().__init__(spark, root)
+        self._winners = DeltaTable(spark, f"{root}/winners", self._WINNERS, last_write)
+        self._leaders = MergedTable(spark, f"{root}/report", self._LEADERS)
 
     def prepare(self, envelopes: DataFrame) -> DataFrame:
-        return identified(envelopes).select(
-            *WRITE_COLUMNS,
+        write = F.struct(
+            "ingestion_timestamp",
+            "write_id",
             F.col("name").alias("title"),
             F.col("media_info.project.name").alias("project_name"),
             F.col("stats.play_count").alias("plays"),
         )
+        winners = identified(envelopes).groupBy(DATE, "media_id").agg(F.max(write).alias("write"))
+        return winners.select(DATE, "media_id", "write.*")
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        self._leaders.recover()
+        with staged(batch) as winners:
+            self._winners.append(winners)
+            leaders = self._leaders.read(partition_values(winners)).select(*self._SHOWN)
+            fresh = winners.select(*self._SHOWN)
+            compared = leaders.join(fresh.select(DATE, "media_id", F.col("plays").alias("now")), [DATE, "media_id"])
+            fallen = partition_values(compared.where(F.struct(F.col("now").alias("plays")) < F.struct("plays")))
+            candidates = overlay([DATE, "media_id"])(leaders, fresh)
+            if fallen:
+                reopened = F.col(DATE).isin(fallen)
+                candidates = candidates.where(~reopened).union(self._winners.read(reopened).select(*self._SHOWN))
+            ranked = top_per_group(candidates, [DATE], [*descending("plays"), *ascending("media_id")], self.size)
+            self._leaders.upsert(ranked, lambda _, rows: rows)
 
-    def report(self, current: DataFrame) -> DataFrame:
-        return top_per_group(current, [DATE], [*descending("plays"), *ascending("media_id")], self.size)
+    def result(self) -> DataFrame:
+        return self._leaders.read()
