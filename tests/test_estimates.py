@@ -77,9 +77,17 @@ def _facts_of(spark, gains: dict[int, dict[int, int]]):
     return frame(spark, FACT, rows)
 
 
-def test_day_factors_are_found_along_a_thin_chain_of_very_unequal_media(spark):
+@pytest.mark.parametrize("runs", [64, 7])
+def test_day_factors_are_found_along_a_thin_chain_of_very_unequal_media(spark, runs):
     true = np.array([1, 4, 2, 8, 1, 3, 9, 2, 5, 1])
     gains = {n: {n + 1: int(true[n]) * 1000 ** (n % 3), n + 2: int(true[n + 1]) * 1000 ** (n % 3)} for n in range(9)}
+    fitted = [factor for *_, factor in rows_of(day_factors(_facts_of(spark, gains), runs))]
+    assert fitted == pytest.approx(true / true.mean(), rel=1e-5)
+
+
+def test_day_factors_of_a_history_far_longer_than_the_runs(spark):
+    true = 1 + np.arange(150) * 7 % 5
+    gains = {n: {date + 1: int(true[date]) * (1 + n % 4) for date in range(3 * n, 150)} for n in range(40)}
     fitted = [factor for *_, factor in rows_of(day_factors(_facts_of(spark, gains)))]
     assert fitted == pytest.approx(true / true.mean(), rel=1e-5)
 

@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from tests.tables import NOON, day
 from viewmill.operators.components import _relabel
+from viewmill.operators.neighbours import nearest_neighbours
 from viewmill.operators.snapshots import media_engagement
 from viewmill.plans.curate.tables import facts_with_dimension
 from viewmill.plans.dashboard.panels import top_videos
@@ -132,6 +133,12 @@ def test_a_join_that_keeps_every_row_of_a_hot_key_can_be_split(tables, join):
     assert "skew=true" in plan.toString()
 
 
+def test_a_crowd_in_one_place_can_be_split_when_it_gets_its_peers(session):
+    points = session.range(0, COPIES, numPartitions=16).selectExpr("id", "if(id < 200, id, 7) / 1 AS x", "0D AS y")
+    peers = nearest_neighbours(materialise(points), "id", ["x", "y"], 1)
+    assert "skew=true" in _final_plan(peers).toString()
+
+
 def test_the_replies_of_one_huge_run_can_be_split(session):
     n = F.col("id")
     runs = _table(session, "ingest_runs", 100, run_id=n, started_at=F.lit(NOON))

@@ -3,10 +3,12 @@
 Daily gains are modelled as a level per media times a factor per date, fitted so that the sums
 per media and per date come out right. Given the factors, the levels follow directly, so only
 the factors are iterated, by Newton's method. Media that were measured on the same days act
-as one, so each step is a pass over the distinct sets of days, which are far fewer than the media.
+as one, so each pass is over the distinct sets of days, which are far fewer than the media. No
+matrix of days by days is formed: a step is solved by conjugate gradients on sparse products.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -20,52 +22,89 @@ from viewmill.sources.scratch import materialise
 _TOLERANCE = 1e-4
 _DAMPING = 1e-11
 _MOST_STEPS = 60
+_RESIDUAL = 1e-8
 
 
-def _shared_plays(media: DataFrame, days: np.ndarray, factors: np.ndarray) -> np.ndarray:
-    """The sum over all media of plays * s * s', where s spreads 1 over a media's days by factor.
+def _shared_plays(media: DataFrame, days: np.ndarray, factors: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+    """The sum over all media of plays * s * s', times a few ``vectors`` with a row for each day of a positive factor.
 
-    Its row sums are the plays that the model expects on each day. It has one entry per pair of
-    calendar days, however many media there are.
+    Here s spreads 1 over a media's days by factor, so a vector of ones gives the plays that the
+    model expects on each day.
     """
-    size = len(days)
+    viewed = factors > 0
+    columns = np.zeros((vectors.shape[1], len(days)))
+    columns[:, viewed] = vectors.T
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shared = np.zeros((size, size))
+        products = np.zeros_like(columns)
         for batch in batches:
             measured = batch.column("days")
-            rows = np.repeat(np.arange(len(batch)), measured.value_lengths().to_numpy())
-            columns = np.searchsorted(days, measured.flatten().to_numpy())
-            shares = np.zeros((len(batch), size))
-            shares[rows, columns] = factors[columns]
-            shares /= shares.sum(axis=1, keepdims=True)
-            shared += (shares.T * batch.column("plays").to_numpy()) @ shares
-        entries = np.flatnonzero(shared)
-        yield pa.record_batch({"entry": entries, "amount": shared.flat[entries]})
+            owner = np.repeat(np.arange(len(batch)), measured.value_lengths().to_numpy())
+            day = np.searchsorted(days, measured.flatten().to_numpy())
+            shares = factors[day] / np.bincount(owner, factors[day])[owner]
+            plays = shares * batch.column("plays").to_numpy()[owner]
+            for product, column in zip(products, columns):
+                product += np.bincount(day, plays * np.bincount(owner, shares * column[day])[owner], len(days))
+        entries = np.flatnonzero(products)
+        yield pa.record_batch({"entry": entries, "amount": products.flat[entries]})
 
     parts = media.mapInArrow(add_up, "entry bigint, amount double")
     summed = parts.groupBy("entry").agg(F.sum("amount").alias("amount")).toArrow()
-    shared = np.zeros((size, size))
-    shared.flat[summed["entry"].to_numpy()] = summed["amount"].to_numpy()
-    return shared
+    products = np.zeros_like(columns)
+    products.flat[summed["entry"].to_numpy()] = summed["amount"].to_numpy()
+    return products.T[viewed]
 
 
-def _fit(media: DataFrame, days: np.ndarray, observed: np.ndarray, start: np.ndarray) -> np.ndarray:
+def _newton_step(
+    shared: Callable[[np.ndarray], np.ndarray], runs: np.ndarray, observed: np.ndarray
+) -> np.ndarray | None:
+    """The change of the log factors, or None if the sums are right already.
+
+    ``runs`` marks runs of consecutive days. The step is solved exactly for factors that move
+    together within each run, and deflated conjugate gradients find the rest (Saad, Yeung, Erhel
+    and Guyomarc'h, 2000), at one pass each.
+    """
+    by_run = shared(runs)
+    expected = by_run.sum(axis=1)
+    # Where the data leave a factor free to sink for ever, only this test ends the search.
+    if np.allclose(expected, observed, rtol=1e-10, atol=0):
+        return None
+    # Scaling all factors alike changes nothing, so without damping the system is singular.
+    diagonal = (1 + _DAMPING) * expected
+    curved_runs = diagonal[:, None] * runs - by_run
+    scale = np.sqrt(expected @ runs)
+    coarse = runs.T @ curved_runs / np.outer(scale, scale)
+
+    def run_weights(totals: np.ndarray) -> np.ndarray:
+        return np.linalg.solve(coarse, totals / scale) / scale
+
+    gradient = observed - expected
+    weights = run_weights(gradient @ runs)
+    step, residual = runs @ weights, gradient - curved_runs @ weights
+    direction, previous = np.zeros(len(step)), np.inf
+    for _ in range(2 * (len(step) - runs.shape[1])):
+        scaled = residual / expected
+        size = residual @ scaled
+        if size <= _RESIDUAL**2 * (gradient**2 / expected).sum():
+            break
+        direction = size / previous * direction + scaled - runs @ run_weights(scaled @ curved_runs)
+        curved = diagonal * direction - shared(direction[:, None])[:, 0]
+        length = size / (direction @ curved)
+        step, residual, previous = step + length * direction, residual - length * curved, size
+    return step
+
+
+def _fit(media: DataFrame, days: np.ndarray, observed: np.ndarray, start: np.ndarray, runs: int) -> np.ndarray:
     """Factors with a mean of 1. A day without any gain starts at 0 and stays there."""
     factors, viewed = start.copy(), observed > 0
     if not viewed.any():
         return factors
+    size = viewed.sum()
+    marks = np.eye(min(runs, size))[np.arange(size) * min(runs, size) // size]
     for _ in range(_MOST_STEPS):
-        shared = _shared_plays(media, days, factors)[np.ix_(viewed, viewed)]
-        expected = shared.sum(axis=1)
-        # Where the data leave a factor free to sink for ever, only this test ends the search.
-        if np.allclose(expected, observed[viewed], rtol=1e-10, atol=0):
+        step = _newton_step(partial(_shared_plays, media, days, factors), marks, observed[viewed])
+        if step is None:
             break
-        scale = np.sqrt(expected)
-        curvature = np.eye(len(scale)) - shared / np.outer(scale, scale)
-        # Scaling all factors alike changes nothing, so without damping the system is singular.
-        damped = curvature + _DAMPING * np.eye(len(scale))
-        step = np.linalg.solve(damped, (observed[viewed] - expected) / scale) / scale
         longest = np.abs(step).max()
         factors[viewed] *= np.exp(step / max(longest, 1))
         if longest < _TOLERANCE:
@@ -75,8 +114,12 @@ def _fit(media: DataFrame, days: np.ndarray, observed: np.ndarray, start: np.nda
     return factors / factors.mean()
 
 
-def day_factors(fact: DataFrame) -> DataFrame:
-    """Per date with daily gains: their number, their sum, and the date's fitted ``factor``."""
+def day_factors(fact: DataFrame, runs: int = 64) -> DataFrame:
+    """Per date with daily gains: their number, their sum, and the date's fitted ``factor``.
+
+    A pass brings at most ``runs`` numbers per day to the driver. More of them save passes, and
+    never change the result.
+    """
     series = F.collect_list(F.struct(F.unix_date(DAY).alias(DAY), "gain"))
     media = materialise(
         daily_gains(fact).groupBy("media_id").agg(series.alias("series"), F.sum("gain").alias("plays"))
@@ -94,7 +137,7 @@ def day_factors(fact: DataFrame) -> DataFrame:
         .groupBy(F.sort_array(F.col("series")[DAY]).alias("days"))
         .agg(F.sum("plays").alias("plays"))
     )
-    fitted = totals.append_column("factor", pa.array(_fit(played, days, observed, observed / videos)))
+    fitted = totals.append_column("factor", pa.array(_fit(played, days, observed, observed / videos, runs)))
     return fact.sparkSession.createDataFrame(fitted).select(
         F.date_from_unix_date(DAY).cast("string").alias(DATE), "videos", "new_plays", "factor"
     )
