@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpus import documents, prose, table, with_clashes
-from viewmill.llm.byte_bpe import SPLIT_PATTERN, Codec, decode, encode, read_ranks, sentencepiece_model
+from viewmill.llm.byte_bpe import SPLIT_PATTERN, Codec, decode, encode, read_ranks, sentencepiece_model, stand_ins
 from viewmill.llm.queries import RANK_FILE, read_corpus_table, token_digests, tokenizer_model
 
 BYTES = {bytes([byte]): byte for byte in range(256)}
@@ -22,7 +22,7 @@ def model() -> bytes:
 
 @pytest.fixture(scope="module")
 def codec(model) -> Codec:
-    return Codec(model)
+    return Codec(model, masks=stand_ins())
 
 
 @pytest.fixture(scope="module")
@@ -32,12 +32,17 @@ def expected():
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.text(st.characters(exclude_categories=("Cn", "Cs")) | st.sampled_from(" \n\t'se1\x1c\u00a0")))
+@given(st.text(st.characters(exclude_categories=("Cs",)) | st.sampled_from(" \n\t'se1\x1c\u00a0")))
 def test_any_text_gets_tiktokens_ids_and_decodes_again(codec, expected, text):
     ids = codec.encode(pa.array([text]))
     assert ids.to_pylist() == [expected(text)] and codec.decode(ids).to_pylist() == [text.encode()]
 
 
+def test_characters_of_the_newest_unicode_are_split_as_tiktoken_does(codec, expected):
+    texts = [f"the{character}'s {character}12 é{character}{character}." for character in map(chr, stand_ins())]
+    assert codec.encode(pa.array(texts, pa.string())).to_pylist() == [expected(text) for text in texts]
+
+
 def test_ranks_decide_the_merges_and_a_whole_pre_token_needs_none():
     codec = Codec(sentencepiece_model(BYTES | {b"bc": 256, b"ab": 257, b"aa": 258, b"xyz": 259}))
     ids = codec.encode(pa.array(["abc", "aaa", "xyz", "xyzz"]))

@@ -2,14 +2,15 @@
 
 Every byte is mapped to one printable character, each token becomes a piece of such characters, and
 a piece's score is its negative rank. Sentencepiece merges the best-scored neighbours first, so it
-then merges exactly as the ranks prescribe. The ids are those that tiktoken gives, except next to
-letters so new that only one of tiktoken and the ``regex`` package knows them as letters.
+then merges exactly as the ranks prescribe. The ids are those that tiktoken gives; that library is
+only asked which characters it counts as letters, digits and white space.
 """
 
 import base64
 import codecs
 import struct
 from collections.abc import Iterator, Mapping
+from functools import cache
 from itertools import chain
 from pathlib import Path
 
@@ -18,6 +19,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 import sentencepiece
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,6 +33,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 _LETTERS = "".join(chr(0x100 + byte) for byte in range(256))
 _TO_BYTES = {ord(letter): byte for byte, letter in enumerate(_LETTERS)}
 _REMEMBERED_PRE_TOKENS = 300_000
+# A member of each class of the split pattern that the pattern does not name itself.
+_EXAMPLES = {r"\p{L}": "é", r"\p{N}": "²", r"\s": "\u2003"}
 
 
 def read_ranks(path: str | Path) -> dict[bytes, int]:
@@ -72,12 +76,29 @@ def sentencepiece_model(ranks: Mapping[bytes, int]) -> bytes:
     return b"".join(_field(1, piece) for piece in [*pieces, unknown]) + _field(2, trainer) + _field(3, normaliser)
 
 
+@cache
+def stand_ins() -> dict[int, str]:
+    """The code points that tiktoken classes otherwise than ``regex`` does, each with an undisputed one of that class.
+
+    The two follow different versions of Unicode, so they disagree about the newest characters.
+    """
+    characters = "".join(map(chr, chain(range(0xD800), range(0xE000, 0x110000))))
+    single_bytes = {bytes([byte]): byte for byte in range(256)}
+    ours, theirs = {}, {}
+    for pattern, example in _EXAMPLES.items():
+        probe = tiktoken.Encoding("classes", pat_str=pattern, mergeable_ranks=single_bytes, special_tokens={})
+        theirs |= dict.fromkeys(bytes(probe.encode_ordinary(characters)).decode(), example)
+        ours |= dict.fromkeys(regex.findall(pattern, characters), example)
+    return {ord(character): theirs.get(character, "\ufffd") for character, _ in ours.items() ^ theirs.items()}
+
+
 class Codec:
-    """One task's encoder and decoder for a model."""
+    """One task's encoder and decoder for a model. A character in ``masks`` is split as its mask would be."""
 
-    def __init__(self, model: bytes, pattern: str = SPLIT_PATTERN):
+    def __init__(self, model: bytes, pattern: str = SPLIT_PATTERN, masks: Mapping[int, str] | None = None):
         self._processor = sentencepiece.SentencePieceProcessor(model_proto=model)
-        self._split = regex.compile(pattern).findall
+        self._pattern, self._masks = regex.compile(pattern), masks or {}
+        self._masked = frozenset(map(chr, self._masks))
         pieces = self._processor.id_to_piece(list(range(self._processor.unk_id())))
         self._ids = {piece: number for number, piece in enumerate(pieces)}
         self._bytes = pa.array([piece.translate(_TO_BYTES).encode("latin-1") for piece in pieces])
@@ -90,12 +111,20 @@ class Codec:
             ids = [self._ids[letters]] if letters in self._ids else ids
             self._encoded[pre_token] = struct.pack(f"={len(ids)}i", *ids)
 
+    def _split_masked(self, text: str) -> list[str]:
+        return [text[slice(*match.span())] for match in self._pattern.finditer(text.translate(self._masks))]
+
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The token ids of each text."""
-        split = [self._split(text) for text in as_strings(texts)]
+        strings = as_strings(texts)
+        split = [self._pattern.findall(text) for text in strings]
+        distinct = set(chain.from_iterable(split))
+        if not self._masked.isdisjoint("".join(distinct)):
+            split = [self._split_masked(text) for text in strings]
+            distinct = set(chain.from_iterable(split))
         if len(self._encoded) > _REMEMBERED_PRE_TOKENS:
             self._encoded.clear()
-        self._learn(list(set(chain.from_iterable(split)).difference(self._encoded)))
+        self._learn(list(distinct.difference(self._encoded)))
         encoded = [b"".join(map(self._encoded.__getitem__, pre_tokens)) for pre_tokens in split]
         offsets = np.cumsum([0, *map(len, encoded)]) // 4
         return pa.ListArray.from_arrays(offsets.astype(np.int32), np.frombuffer(b"".join(encoded), np.int32))
@@ -117,9 +146,10 @@ def encode(docs: DataFrame, model: bytes, pattern: str = SPLIT_PATTERN, decode_a
     encoded by itself, so repeated rows stay and an empty table gives an empty one. Other columns
     pass through, unless a result has their name. Nothing is shuffled.
     """
+    masks = stand_ins()
 
     def start():
-        codec = Codec(model, pattern)
+        codec = Codec(model, pattern, masks)
 
         def compute(texts: pa.Array) -> dict:
             ids = codec.encode(texts)
