@@ -7,7 +7,7 @@ import pytest
 
 from tests.llm.corpus import documents, prose, table, with_clashes, words
 from viewmill.llm.attention import GatedAttention
-from viewmill.llm.divergence_rules import apply_rules, fit_references, jensen_shannon
+from viewmill.llm.divergence_rules import apply_rules, fit_references, jensen_shannon, judge_corpus
 from viewmill.llm.quality_classifier import fit_quality_model, score_quality
 from viewmill.llm.queries import quality_scores, quality_verdicts, read_corpus_table
 
@@ -115,3 +115,16 @@ def test_without_labels_nothing_is_rejected(spark):
     assert fit_quality_model(docs, table(spark, LABELS, [])) is None
     assert [row.predicted for row in score_quality(docs, None).collect()] == [1, 1]
     assert score_quality(documents(spark, []), None).collect() == []
+
+
+def test_a_language_beyond_the_shared_ones_is_held_against_its_own_reference(spark):
+    # Two made-up languages beside the large one: the same prose in capitals, and in digits.
+    digits = str.maketrans("etaoinshrdlu", "012345678901")
+    spelling = {"en": str, "caps": str.upper, None: lambda text: text.translate(digits)}
+    tags = ["en", "caps", "en", None] * 8
+    rows = [(n, spelling[tag](prose(n, 150)), tag) for n, tag in enumerate(tags)] + [(40, None, "caps"), (41, "", "xx")]
+    docs = with_clashes(documents(spark, rows), "tag", "own", "measures")
+    few, all_shared = (judge_corpus(docs, shared_languages=number).orderBy("doc_id").collect() for number in (1, 500))
+    assert few == all_shared
+    assert [(row.kept, row.reference) for row in few] == [(True, tag) for tag in tags] + [(False, None)] * 2
+    assert judge_corpus(documents(spark, []), shared_languages=0).collect() == []

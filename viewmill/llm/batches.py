@@ -41,6 +41,11 @@ def text_chunks(texts: pa.Array) -> Iterator[pa.Array]:
     return chunks(texts, pc.binary_length(texts).to_numpy())
 
 
+def struct_array(found: Mapping[str, object], fields: list[pa.Field]) -> pa.StructArray:
+    """Columns by name as one array of structs."""
+    return pa.StructArray.from_arrays([pa.array(found[field.name], field.type) for field in fields], fields=fields)
+
+
 def text_function(start: Callable[[], Compute], schema: str) -> Callable[[Column | str], Column]:
     """A column function from a text to a struct.
 
@@ -53,9 +58,7 @@ def text_function(start: Callable[[], Compute], schema: str) -> Callable[[Column
         compute = start()
         for batch in batches:
             for texts in text_chunks(batch):
-                found = compute(texts)
-                arrays = [pa.array(found[field.name], field.type) for field in fields]
-                yield pa.StructArray.from_arrays(arrays, fields=fields)
+                yield struct_array(compute(texts), fields)
 
     # The mark keeps the optimiser from running the function a second time below a filter on its result.
     return F.arrow_udf(apply, struct).asNondeterministic()

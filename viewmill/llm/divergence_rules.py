@@ -13,11 +13,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructType
 
-from viewmill.llm.batches import Words, as_bytes, class_counts, tally, text_chunks, text_function
-from viewmill.llm.columns import with_fields
+from viewmill.llm.batches import Words, as_bytes, class_counts, struct_array, tally, text_chunks, text_function
+from viewmill.llm.columns import packed, unpacked, with_fields
 from viewmill.llm.steps import written_steps
 from viewmill.operators.ranking import top_per_group
+from viewmill.sources.scratch import materialise
 
 SYMBOLS = b"#*$%&|<>"
 # A text with more symbols to a word than this is no example of its language.
@@ -112,13 +115,11 @@ def _count(batch: pa.RecordBatch, limits: Limits) -> Iterator[pa.RecordBatch]:
             yield from pa.table(filled).cast(schema).to_batches()
 
 
-def fit_references(
-    docs: DataFrame, limits: Limits = Limits(), common_words: int = 24, max_languages: int = 500
-) -> list[Reference]:
-    """A reference for each ``lang``, from all of its texts but the short, the repetitive and the symbol-ridden.
+def language_counts(docs: DataFrame, limits: Limits = Limits(), common_words: int = 24) -> DataFrame:
+    """For every ``lang``: its number of ``words``, its character ``classes`` and its ``common`` words.
 
-    Null is a language like any other. The model's size is bounded: ``common_words`` for each of the
-    ``max_languages`` largest languages, with ties going to the earlier word or name.
+    All texts count but the short, the repetitive and the symbol-ridden. Null is a language like any
+    other, and ties go to the earlier word.
     """
     texts = docs.select(F.col("lang").cast("string"), "text")
     counted = texts.mapInArrow(lambda batches: (part for batch in batches for part in _count(batch, limits)), _COUNTS)
@@ -128,7 +129,7 @@ def fit_references(
         is_class, is_word = F.col("character_class").isNotNull(), F.col("word").isNotNull()
         order = [F.col("word") != _SIGNS_ONLY, F.desc("n"), "word"]
         common = top_per_group(totals.where(is_word), ["lang"], order, common_words)
-        languages = (
+        return materialise(
             sizes.unionByName(common, allowMissingColumns=True)
             .groupBy("lang")
             .agg(
@@ -137,16 +138,26 @@ def fit_references(
                 F.sort_array(F.collect_list(F.when(is_word, F.struct("position", "word", "n")))).alias("common"),
             )
             .where(F.col("words") > 0)
-            .orderBy(F.desc("words"), "lang")
-            .limit(max_languages)
-            .collect()
         )
-    references = []
-    for lang, words, classes, common in languages:
-        counts = {_SIGNS_ONLY: 0} | {bytes(word.word): word.n for word in common}
-        shares = np.array([*counts.values(), words - sum(counts.values())]) / words
-        references.append(Reference(lang, np.array(classes) / sum(classes), list(counts), shares))
-    return references
+
+
+def _reference(language: dict) -> Reference:
+    """The shares of a row of ``language_counts``."""
+    words, classes = language["words"], np.array(language["classes"])
+    counts = {_SIGNS_ONLY: 0} | {bytes(common["word"]): common["n"] for common in language["common"]}
+    shares = np.array([*counts.values(), words - sum(counts.values())]) / words
+    return Reference(language["lang"], classes / classes.sum(), list(counts), shares)
+
+
+def _largest(languages: DataFrame, number: int) -> DataFrame:
+    return languages.orderBy(F.desc("words"), "lang").limit(number)
+
+
+def fit_references(
+    docs: DataFrame, limits: Limits = Limits(), common_words: int = 24, max_languages: int = 500
+) -> list[Reference]:
+    """The references of the largest languages, as a model of bounded size for judging other texts."""
+    return [_reference(row) for row in _largest(language_counts(docs, limits, common_words), max_languages).collect()]
 
 
 def _judge(texts: pa.Array, references: list[Reference], limits: Limits) -> dict:
@@ -202,3 +213,38 @@ def apply_rules(docs: DataFrame, references: list[Reference], limits: Limits = L
     Nothing is shuffled.
     """
     return with_fields(docs, text_function(lambda: lambda texts: _judge(texts, references, limits), _MEASURES)("text"))
+
+
+def judge_corpus(
+    docs: DataFrame, limits: Limits = Limits(), common_words: int = 24, shared_languages: int = 500
+) -> DataFrame:
+    """``apply_rules`` with references counted from the documents themselves, for any number of languages.
+
+    Every task holds the references of the ``shared_languages`` largest. That of a smaller language
+    is joined to its own documents, which are held against it as well as against those.
+    """
+    languages = language_counts(docs, limits, common_words)
+    largest = _largest(languages, shared_languages)
+    shared = [_reference(row) for row in largest.collect()]
+    if len(shared) < shared_languages:
+        return apply_rules(docs, shared, limits)
+
+    measures = StructType.fromDDL(_MEASURES)
+    fields = list(to_arrow_type(measures))
+
+    @F.arrow_udf(measures)
+    def judged(texts: pa.Array, tags: pa.Array, owns: pa.Array) -> pa.Array:
+        codes = pc.dictionary_encode(tags, "encode").indices.to_numpy()
+        parts = []
+        for code, first in zip(*np.unique(codes, return_index=True)):
+            references = [*shared, _reference(owns[first].as_py())] if owns[first].is_valid else shared
+            for chunk in text_chunks(texts.filter(codes == code)):
+                parts.append(struct_array(_judge(chunk, references, limits), fields))
+        return pa.concat_arrays(parts).take(np.argsort(np.argsort(codes, kind="stable")))
+
+    tag = F.coalesce(F.concat(F.lit("="), F.col("lang").cast("string")), F.lit(""))
+    smaller = languages.select(tag.alias("tag"), F.struct("*").alias("own"))
+    smaller = materialise(smaller.join(largest.select(tag.alias("tag")), "tag", "left_anti"))
+    rows = packed(docs, text="text", tag=tag).join(smaller, "tag", "left")
+    rows = rows.withColumn("measures", judged.asNondeterministic()("text", "tag", "own"))
+    return unpacked(rows, **{name: F.col("measures")[name] for name in measures.names})

@@ -54,9 +54,8 @@ def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's counts, its distances from the nearest language, and whether the rules keep it."""
-    docs = read_corpus_table(spark, data_dir, "documents")
-    references = divergence_rules.fit_references(docs)
-    return divergence_rules.apply_rules(docs.select("doc_id", "text"), references).drop("text")
+    docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "lang", "text")
+    return divergence_rules.judge_corpus(docs).drop("lang", "text")
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
