@@ -4,14 +4,17 @@ import re
 
 import pytest
 
-from tests.tables import day
+from tests.tables import day, envelope, frame
+from viewmill.plans.curate import job
 from viewmill.plans.dashboard import queries as dashboard
 from viewmill.plans.dashboard import steps
 from viewmill.plans.history import queries as history
+from viewmill.plans.ingest.envelopes import envelope_lines
 from viewmill.plans.performance import queries as performance
 from viewmill.plans.quality import queries as quality
 from viewmill.plans.trends import queries as trends
 from viewmill.sources.lake import Lake
+from viewmill.sources.raw_zone import raw_write
 from viewmill.sources.tables import read_curated
 from viewmill.sources.warehouse import write_snapshots
 
@@ -46,6 +49,19 @@ def test_the_refresh_does_not_join_or_rank_again_for_its_charts(spark, awkward_d
     assert "Join" not in plan and _steps(plan, "TakeOrderedAndProject") == 1
 
 
+def test_curating_finds_the_last_writes_once_for_both_tables(spark, lake, plan_of, monkeypatch):
+    plans = []
+
+    def explain_and_write(dim, fact, *destination):
+        plans.extend(map(plan_of, (dim, fact)))
+        write_snapshots(dim, fact, *destination)
+
+    monkeypatch.setattr(job, "write_snapshots", explain_and_write)
+    raw_write(envelope_lines(frame(spark, "raw_envelopes", [envelope(1, 0, 1, 5), envelope(2, 0, 1, 6)])), lake.raw)
+    job.curate(spark, lake)
+    assert [_steps(plan, "Exchange") for plan in plans] == [0, 0]
+
+
 def test_of_a_lake_only_the_latest_dates_folder_is_read(spark, awkward_dir, tmp_path, plan_of):
     write_snapshots(*read_curated(spark, awkward_dir), Lake(str(tmp_path)).warehouse)
     played = steps.played_only(spark, str(tmp_path))
