@@ -75,7 +75,7 @@ class LandingSessions(StreamJob):
 
     Spark's state store drops repeated writes and knows each media's slots, so a batch becomes
     changes to slot totals. The sessions within the gap of the batch are then worked out again from
-    those totals, and no earlier write is read.
+    those totals, and no earlier write is read. A write without a valid time is in no session.
     """
 
     def __init__(self, spark: SparkSession, root: str, gap_minutes: int = 30):
@@ -88,7 +88,7 @@ class LandingSessions(StreamJob):
 
     def prepare(self, envelopes: DataFrame) -> DataFrame:
         at = F.unix_micros(parse_utc(F.col("ingestion_timestamp")))
-        writes = envelopes.select(
+        writes = envelopes.where(at.isNotNull()).select(
             "write_id",
             as_key("media_info.project.id").alias("project_id"),
             as_key("media_id"),
