@@ -47,6 +47,17 @@ def test_no_link_is_missed_wherever_the_boundary_lies(spark, boundary):
     assert set(map(tuple, found)) == brute_force(texts, width=1)
 
 
+def test_short_texts_link_to_a_longer_copy_that_is_their_only_partner(spark):
+    """Of 7 shingles and of 9 the screen sees 3 each, so the added ones can push common ones out of its sight."""
+    texts = {}
+    for pair in range(240):
+        own = [f"p{pair}w{n}" for n in range(13)]
+        texts |= {2 * pair: " ".join(own[:11]), 2 * pair + 1: " ".join(own)}
+    docs = documents(spark, texts.items())
+    assert set(map(tuple, jaccard_groups(docs).collect())) == brute_force(texts)
+    assert sorted(row.doc_id for row in drop_near_duplicates(docs).collect()) == list(range(0, 480, 2))
+
+
 def test_the_sample_corpus_matches_brute_force(spark, sample_dir):
     texts = dict(read_corpus_table(spark, sample_dir, "documents").select("doc_id", "text").collect())
     assert set(map(tuple, near_duplicate_groups(spark, sample_dir).collect())) == brute_force(texts)

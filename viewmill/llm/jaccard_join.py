@@ -67,7 +67,11 @@ def _screened(docs: DataFrame, width: int, percent: int) -> DataFrame:
     """Each row with its ``n_shingles``, and with its ``shingles`` unless it is sure to have no partner.
 
     A document has none if more of its leading shingles lead no other document than a partner may
-    lack. That settles most of a corpus with one aggregation, before any list or pair exists.
+    lack, plus one. That settles most of a corpus with one aggregation, before any list or pair exists.
+
+    A leading shingle may also lie in the partner, just behind its leading part. The partner's own
+    shingles push it there, and those count against the similarity too. Only the rounding up of
+    the two parts comes on top, and that is less than the one shingle allowed for it.
     """
     leading = _shingles(F.col("text"), width, 100 - percent + _SCREEN_MARGIN)
     owners = (
@@ -91,7 +95,7 @@ def _screened(docs: DataFrame, width: int, percent: int) -> DataFrame:
         _shingles(F.col("text"), width).alias("shingles"),
     )
     size = F.size("shingles").cast("long")
-    may_link = (size > 0) & (100 * F.col("unshared") <= (100 - percent) * size)
+    may_link = (size > 0) & (100 * (F.col("unshared") - 1) <= (100 - percent) * size)
     return sets.select(
         "doc_id",
         "row_key",
