@@ -10,8 +10,10 @@ from viewmill.llm import byte_bpe, divergence_rules, mixing, sharding, url_filte
 from viewmill.llm.columns import fingerprint
 from viewmill.llm.embedding_dedup import embedding_groups
 from viewmill.llm.jaccard_join import jaccard_groups
+from viewmill.llm.lexical_search import rank_documents
 from viewmill.llm.line_dedup import remove_boilerplate
 from viewmill.llm.quality_classifier import fit_quality_model, score_quality
+from viewmill.llm.suffix_dedup import remove_repeats
 from viewmill.sources.scratch import materialise
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -26,7 +28,7 @@ URL_RULES = (
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of ``documents``, ``labels``, ``embeddings`` and ``pages``."""
+    """One of ``documents``, ``labels``, ``embeddings``, ``pages`` and ``benchmark``."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
@@ -114,3 +116,21 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page's URL is allowed, by the rules and by the aliases that the pages declare."""
     pages, rules = read_corpus_table(spark, data_dir, "pages"), url_filter.rule_table(spark, URL_RULES)
     return url_filter.judge_urls(pages.select("page_id", "url"), rules, url_filter.declared_aliases(pages)).drop("url")
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best by BM25."""
+    return rank_documents(*(read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark")))
+
+
+def repeat_free_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses when all strings of 200 bytes that occur twice go, and a digest of the rest."""
+    cleaned = remove_repeats(read_corpus_table(spark, data_dir, "documents").select("doc_id", "text"))
+    n_removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
+    return cleaned.select(
+        "doc_id",
+        (F.octet_length("kept_bytes") + n_removed).alias("n_bytes"),
+        n_removed.alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
