@@ -74,3 +74,17 @@ def empty_dir(spark, tmp_path_factory) -> str:
 @pytest.fixture
 def lake(tmp_path) -> Lake:
     return Lake(str(tmp_path / "lake"))
+
+
+@pytest.fixture
+def plan_of(spark, capsys):
+    """A result's plan for tables too large to be broadcast."""
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+
+    def explain(result) -> str:
+        result.explain("formatted")
+        return capsys.readouterr().out
+
+    spark.conf.set(setting, "-1")
+    yield explain
+    spark.conf.unset(setting)

@@ -12,6 +12,7 @@ from viewmill.plans.curate.zone import compact, migrate_layout
 from viewmill.plans.ingest.envelopes import envelope_lines
 from viewmill.schemas import CURATED, FACT
 from viewmill.sources import warehouse
+from viewmill.sources.bucketed import BucketedTable
 from viewmill.sources.raw_zone import FILES, LINES, line_files, list_files, raw_scan, raw_write
 from viewmill.sources.warehouse import read_warehouse
 
@@ -66,29 +67,32 @@ def test_curating_one_date_from_lines_keeps_last_writes_and_other_dates(spark, l
     def land(*writes):
         raw_write(envelope_lines(frame(spark, "raw_envelopes", list(writes))), lake.raw)
 
+    def first_day():
+        return {path: time for path, time in files_under(lake.warehouse).items() if day(0) in path}
+
     land(envelope(1, 0, 1, 5), envelope(2, 1, 1, 6), envelope(3, 1, 2, 7))
     curate(spark, lake)
-    before = files_under(f"{lake.warehouse}/{FACT}/execution_date={day(0)}")
+    before = first_day()
     land(envelope(4, 1, 1, None, at="09:00:00"), envelope(5, 0, 1, 99, at="09:00:00"))
     (Path(lake.raw) / f"execution_date={day(1)}" / "cut-off.txt").write_text('{"media_id": 3, "na\n')
 
     assert rows_of(curate(spark, lake, day(1))) == [(day(1), 3, 1, 2, 2, "SUCCESS")]
     _, fact = read_warehouse(spark, lake.warehouse)
     assert rows_of(fact, "execution_date", "media_id", "plays") == [(day(0), 1, 5), (day(1), 1, None), (day(1), 2, 7)]
-    assert files_under(f"{lake.warehouse}/{FACT}/execution_date={day(0)}") == before
+    assert len(before) == 2 and first_day() == before
 
 
 def test_a_restart_completes_a_date_that_reached_one_table(spark, lake, monkeypatch):
     writes = frame(spark, "raw_envelopes", [envelope(1, 0, 1, 5), envelope(2, 0, None, 1)])
-    write = warehouse.curated_write
+    create = BucketedTable.create
 
-    def dimension_only(rows, root, table, dates):
-        if table == FACT:
+    def dimension_only(files, rows, dates):
+        if FACT in files.root:
             raise InterruptedError
-        write(rows, root, table, dates)
+        return create(files, rows, dates)
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(warehouse, "curated_write", dimension_only)
+        patch.setattr(BucketedTable, "create", dimension_only)
         curate_writes(writes, lake.warehouse)
     assert warehouse.latest_stored_date(spark, lake.warehouse) is None
 

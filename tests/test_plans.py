@@ -19,20 +19,6 @@ from viewmill.sources.tables import read_curated
 from viewmill.sources.warehouse import write_snapshots
 
 
-@pytest.fixture
-def plan_of(spark, capsys):
-    """A result's plan for tables too large to be broadcast."""
-    setting = "spark.sql.autoBroadcastJoinThreshold"
-
-    def explain(result) -> str:
-        result.explain("formatted")
-        return capsys.readouterr().out
-
-    spark.conf.set(setting, "-1")
-    yield explain
-    spark.conf.unset(setting)
-
-
 def _steps(plan: str, name: str) -> int:
     return len(re.findall(rf"^\(\d+\) {name}\b", plan, re.MULTILINE))
 
@@ -54,7 +40,7 @@ def test_curating_finds_the_last_writes_once_for_both_tables(spark, lake, plan_o
 
     def explain_and_write(dim, fact, *destination):
         plans.extend(map(plan_of, (dim, fact)))
-        write_snapshots(dim, fact, *destination)
+        return write_snapshots(dim, fact, *destination)
 
     monkeypatch.setattr(job, "write_snapshots", explain_and_write)
     raw_write(envelope_lines(frame(spark, "raw_envelopes", [envelope(1, 0, 1, 5), envelope(2, 0, 1, 6)])), lake.raw)

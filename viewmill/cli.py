@@ -14,10 +14,11 @@ from viewmill.plans.curate.job import NoRecordsError, curate
 from viewmill.plans.curate.zone import migrate_layout
 from viewmill.plans.daily import run_daily
 from viewmill.plans.dashboard.refresh import refresh
+from viewmill.plans.history.loads import version_changes
 from viewmill.plans.history.retention import apply_retention
 from viewmill.plans.ingest.job import ingest
 from viewmill.registry import all_queries
-from viewmill.schemas import CURATED, FAILED
+from viewmill.schemas import FAILED
 from viewmill.session import build_session
 from viewmill.sources.catalog import Catalog, expose, sql_query
 from viewmill.sources.host import Pull, live_pull, recorded_pull
@@ -26,7 +27,7 @@ from viewmill.sources.lake import Lake
 from viewmill.sources.raw_zone import FILES, LINES, list_files, stream_lines
 from viewmill.sources.scratch import discard_scratch
 from viewmill.sources.tables import stream_table
-from viewmill.sources.warehouse import ALL, LATEST, curated_scan, import_snapshots, latest_stored_date
+from viewmill.sources.warehouse import ALL, LATEST, ConflictError, Warehouse, import_snapshots, snapshot_dates
 from viewmill.streaming.curation import EnvelopeCuration, ZoneCuration
 from viewmill.streaming.lookups import ErrorWindows, ListingMatches
 from viewmill.streaming.media_state import LatestMediaState, PlayGains
@@ -91,7 +92,7 @@ def _migrate(spark: SparkSession, args: Namespace) -> Outcome:
 
 
 def _publish(spark: SparkSession, args: Namespace) -> Outcome:
-    Catalog(spark, args.database).register(args.lake.warehouse)
+    Catalog(spark, args.database).register(args.lake.warehouse, args.version)
     return {}, True
 
 
@@ -99,16 +100,43 @@ def _retention(spark: SparkSession, args: Namespace) -> Outcome:
     return {"dates": apply_retention(Catalog(spark, args.database), args.whole_days)}, True
 
 
+def _versions(spark: SparkSession, args: Namespace) -> Outcome:
+    warehouse = Warehouse(spark, args.lake.warehouse)
+    if args.unused_since is not None:
+        folders = [(folder,) for folder in warehouse.unused_folders(args.unused_since)]
+        return {"unused": spark.createDataFrame(folders, "folder string")}, True
+    if args.changes is not None:
+        return {"changes": version_changes(warehouse, args.changes)}, True
+    return {"versions": warehouse.history().orderBy(F.desc("number"))}, True
+
+
+def _undo(spark: SparkSession, args: Namespace) -> Outcome:
+    log.info("published version %d", Warehouse(spark, args.lake.warehouse).undo(args.version).number)
+    return {}, True
+
+
+def _compact(spark: SparkSession, args: Namespace) -> Outcome:
+    Warehouse(spark, args.lake.warehouse).compact([args.date] if args.date else None)
+    return {}, True
+
+
+def _expose(spark: SparkSession, args: Namespace, snapshot: str) -> list[str | None] | None:
+    """Name both tables of one version, for a snapshot; returns its dates."""
+    warehouse = Warehouse(spark, args.lake.warehouse)
+    version = warehouse.version(args.version)
+    expose(*warehouse.read_both(snapshot_dates(version, snapshot), version))
+    return snapshot_dates(version, snapshot)
+
+
 def _dashboard(spark: SparkSession, args: Namespace) -> Outcome:
-    snapshot = args.date or latest_stored_date(spark, args.lake.warehouse)
-    expose(*(curated_scan(spark, args.lake.warehouse, table, snapshot or LATEST) for table in CURATED))
+    [snapshot] = _expose(spark, args, args.date or LATEST)
     return refresh(spark, snapshot=snapshot), True
 
 
 def _sql(spark: SparkSession, args: Namespace) -> Outcome:
     if args.database:
         Catalog(spark, args.database).register(args.lake.warehouse)
-    expose(*(curated_scan(spark, args.lake.warehouse, table, args.snapshot) for table in CURATED))
+    _expose(spark, args, args.snapshot)
     return {"result": sql_query(spark, args.text, args.values)}, True
 
 
@@ -128,7 +156,9 @@ def _parser() -> ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="name the queries and say what each returns")
 
-    def command(name: str, run: Command, purpose: str, lake: bool = True, date: bool = False) -> ArgumentParser:
+    def command(
+        name: str, run: Command, purpose: str, lake: bool = True, date: bool = False, version: bool = False
+    ) -> ArgumentParser:
         sub = commands.add_parser(name, help=purpose, description=purpose)
         sub.set_defaults(run=run)
         sub.add_argument("--output", help="write the results as Parquet under this new folder, instead of showing them")
@@ -136,6 +166,8 @@ def _parser() -> ArgumentParser:
             sub.add_argument("--lake", type=Lake, required=True, help="root of the raw zone, ledger and warehouse")
         if date:
             sub.add_argument("--date", type=checked_date, help="execution date, YYYY-MM-DD")
+        if version:
+            sub.add_argument("--version", type=int, help="an earlier version of the warehouse, by its number")
         return sub
 
     pulling = [
@@ -152,18 +184,25 @@ def _parser() -> ArgumentParser:
 
     sub = command("curate", _curate, "turn the raw zone into the two curated tables", date=True)
     sub.add_argument("--layout", choices=(LINES, FILES), default=LINES)
-    sub.add_argument("--new-files", action="store_true", help="curate the dates that got files since the last time")
+    sub.add_argument("--new-files", action="store_true", help="curate the lines that have landed since the last time")
     sub = command("migrate", _migrate, "copy data of the older layouts into the lake")
     source = sub.add_mutually_exclusive_group(required=True)
     source.add_argument("--raw", help="root of a raw zone with one file per media")
     source.add_argument("--curated", help="root of a warehouse with the date folders above the tables")
-    sub = command("publish", _publish, "register the curated tables in the catalog")
+    sub = command("publish", _publish, "register the curated tables in the catalog", version=True)
     sub.add_argument("--database", required=True)
     sub = command("retention", _retention, "thin the published snapshots out to one a week", lake=False)
     sub.add_argument("--database", required=True)
     sub.add_argument("--whole-days", type=int, default=30, help="recent days that keep every snapshot")
-    command("dashboard", _dashboard, "compute every dashboard panel from one snapshot", date=True)
-    sub = command("sql", _sql, "run SQL over dim_media and fact_engagement")
+    sub = command("versions", _versions, "list the warehouse's versions")
+    view = sub.add_mutually_exclusive_group()
+    view.add_argument("--changes", type=int, metavar="VERSION", help="what this version did to each of its dates")
+    view.add_argument("--unused-since", type=int, metavar="VERSION", help="the folders that only earlier ones read")
+    sub = command("undo", _undo, "give the dates that one version changed their earlier rows back")
+    sub.add_argument("version", type=int)
+    command("compact", _compact, "fold the patches of streamed dates into one layer", date=True)
+    command("dashboard", _dashboard, "compute every dashboard panel from one snapshot", date=True, version=True)
+    sub = command("sql", _sql, "run SQL over dim_media and fact_engagement", version=True)
     sub.add_argument("text")
     sub.add_argument("--values", type=json.loads, default={}, help="JSON object of values for the :name markers")
     sub.add_argument("--snapshot", default=LATEST, help=f"'{LATEST}', '{ALL}' or a date")
@@ -206,7 +245,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     try:
         results, succeeded = args.run(spark, args)
         _deliver(results, args.output)
-    except NoRecordsError as error:
+    except (NoRecordsError, ConflictError) as error:
         log.error("%s", error)
         succeeded = False
     finally:

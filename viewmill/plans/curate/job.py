@@ -1,23 +1,26 @@
-"""The curate job. It replaces whole dates, so running it again is always safe."""
+"""The curate job. It publishes both tables as one version, so a stop never shows and running again is safe."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from viewmill.functions.times import checked_date, utc_now
-from viewmill.operators.envelopes import last_write
+from viewmill.operators.envelopes import WRITE_TIES
 from viewmill.operators.snapshots import snapshot_filter
-from viewmill.plans.curate.counts import document_counts, stage_counts, with_status
-from viewmill.plans.curate.tables import dedup_media, dim_media, fact_engagement
-from viewmill.schemas import DATE
+from viewmill.plans.curate.counts import document_counts, with_status
+from viewmill.plans.curate.tables import added_fields, dedup_media, dim_media, fact_engagement, write_order
+from viewmill.schemas import DATE, DIM, FACT
 from viewmill.sources.lake import Lake
-from viewmill.sources.partitioned import partition_values, write_edition
+from viewmill.sources.partitioned import write_edition
 from viewmill.sources.raw_zone import FILE_TIES, LINE_TIES, LINES, raw_scan
 from viewmill.sources.scratch import staged
-from viewmill.sources.warehouse import read_warehouse, write_snapshots
+from viewmill.sources.versions import Version
+from viewmill.sources.warehouse import Warehouse, date_sizes, write_snapshots
 
 log = logging.getLogger(__name__)
 
@@ -26,30 +29,71 @@ class NoRecordsError(RuntimeError):
     """There is nothing to curate. Nothing has been written."""
 
 
-def _held(per_date: DataFrame) -> DataFrame:
-    """A result with one row per date, computed once and kept in memory, so that it leaves no file behind."""
-    return per_date.sparkSession.createDataFrame(per_date.toArrow(), per_date.schema)
-
-
 def require_rows(dates_with_records: Sequence[str], what: str) -> None:
     """Stop a job that has no records: it would leave the old rows in place and look successful."""
     if not dates_with_records:
         raise NoRecordsError(f"no records to curate in {what}")
 
 
-def rebuild_dates(writes: DataFrame, dates: list[str], warehouse: str, now: datetime | None = None) -> None:
-    """Replace the dates that the writes have, in both tables, by the last write of each media."""
-    now = now or utc_now()
-    with staged(last_write(writes)) as current:
-        write_snapshots(dim_media(current, now), fact_engagement(current, now), warehouse, dates)
+@contextmanager
+def _last_rows(
+    envelopes: DataFrame, ties: Sequence[str], warehouse: str, now: datetime | None
+) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """Both tables' rows for the last write of each date and media, which is found once for the two."""
+    now, added = now or utc_now(), Warehouse(envelopes.sparkSession, warehouse).version().added_columns
+    with staged(dedup_media(envelopes, ties)) as last:
+        order = write_order(ties)
+        yield dim_media(last, now, order, *added_fields(last, added)), fact_engagement(last, now, order)
 
 
 def curate_writes(writes: DataFrame, warehouse: str, now: datetime | None = None) -> list[str]:
     """Curate a table of raw writes into the warehouse; returns the dates that were replaced."""
-    dates = partition_values(writes)
-    require_rows(dates, "the raw zone")
-    rebuild_dates(writes, dates, warehouse, now)
-    return dates
+    sizes = date_sizes(writes)
+    require_rows(list(sizes), "the raw zone")
+    with _last_rows(writes, WRITE_TIES, warehouse, now) as tables:
+        return list(write_snapshots(*tables, warehouse, sizes).changed)
+
+
+def load_writes(writes: DataFrame, warehouse: Warehouse, label: str, now: datetime | None = None) -> Version:
+    """Publish a version in which the writes replace their dates, even if there are none."""
+    with _last_rows(writes, WRITE_TIES, warehouse.root, now) as (dim, fact):
+        return warehouse.load(dim, fact, date_sizes(dim), label)
+
+
+def patch_writes(writes: DataFrame, warehouse: str, now: datetime | None = None) -> None:
+    """Let raw writes replace the earlier writes of their own media, reading no stored row."""
+    with _last_rows(writes, WRITE_TIES, warehouse, now) as (dim, fact):
+        if sizes := date_sizes(dim):
+            Warehouse(writes.sparkSession, warehouse).patch(dim, fact, sizes)
+
+
+@contextmanager
+def _screened(documents: DataFrame, lake: Lake, now: datetime, whole_dates: bool) -> Iterator[tuple[DataFrame, list]]:
+    """The sound envelopes, parsed once, and each date's counts. Rejected documents go to the quarantine.
+
+    Of ``whole_dates``, one without a sound envelope fails, and nothing at all is written for it.
+    """
+    with staged(documents) as parsed:
+        counts = sorted(document_counts(parsed).collect())
+        if dates := [day[DATE] for day in counts if day["rejected"] and (day["raw_rows"] or not whole_dates)]:
+            rejects = parsed.where(F.col("rejected") & F.col(DATE).isin(dates))
+            write_edition(rejects.select(DATE, "path", "content"), f"{lake.quarantine}/documents", now)
+        yield parsed.where(~F.col("rejected")), counts
+
+
+def _curable(counts: list[Row]) -> dict[str, int]:
+    return {day[DATE]: day["raw_rows"] for day in counts if day["raw_rows"]}
+
+
+def _report(spark: SparkSession, counts: list[Row], version: Version) -> DataFrame:
+    """Each date's documents beside the rows that the writes counted, so that no table is read back."""
+    numbers = dict.fromkeys(("raw_rows", "rejected", "dim_rows", "fact_rows"), pa.int64())
+    days = []
+    for day in counts:
+        stored = (version.rows(table, day[DATE]) if day["raw_rows"] else 0 for table in (DIM, FACT))
+        days.append(day.asDict() | dict(zip(("dim_rows", "fact_rows"), stored)))
+        log.info("curated %s", days[-1])
+    return with_status(spark.createDataFrame(pa.Table.from_pylist(days, pa.schema({DATE: pa.string(), **numbers}))))
 
 
 def curate_documents(
@@ -59,7 +103,7 @@ def curate_documents(
     execution_date: str | None = None,
     now: datetime | None = None,
 ) -> DataFrame:
-    """Curate parsed raw documents into the lake's warehouse; returns the counts per date.
+    """Curate parsed raw documents into the lake's warehouse, replacing their dates; returns the counts per date.
 
     Rejected documents go to the quarantine. A date without records is reported as failed and
     nothing is written for it, while other dates go on. If it is the one ``execution_date`` that
@@ -68,30 +112,35 @@ def curate_documents(
     In the lines layout a later write replaces an earlier one in both tables. In the files layout
     the store has done that already, so each file is a fact row, stray copies included.
     """
-    now = now or utc_now()
+    spark, now = documents.sparkSession, now or utc_now()
     if execution_date is not None:
         documents = snapshot_filter(documents, checked_date(execution_date))
-    with staged(documents) as parsed:
-        counts = _held(document_counts(parsed))
-        curable = [day for day in counts.collect() if day["raw_rows"]]
-        dates = [day[DATE] for day in curable]
+    with _screened(documents, lake, now, whole_dates=True) as (envelopes, counts):
+        sizes, version = _curable(counts), Version()
         if execution_date is not None:
-            require_rows(dates, execution_date)
-        if any(day["rejected"] for day in curable):
-            rejects = parsed.where(F.col("rejected") & F.col(DATE).isin(dates))
-            write_edition(rejects.select(DATE, "path", "content"), f"{lake.quarantine}/documents", now)
-        if dates:
-            envelopes = parsed.where(~F.col("rejected"))
-            if layout == LINES:
-                with staged(dedup_media(envelopes, LINE_TIES)) as current:
-                    write_snapshots(dim_media(current, now), fact_engagement(current, now), lake.warehouse, dates)
-            else:
-                dim = dim_media(dedup_media(envelopes, FILE_TIES), now)
-                write_snapshots(dim, fact_engagement(envelopes, now), lake.warehouse, dates)
-    report = _held(with_status(stage_counts(counts, *read_warehouse(documents.sparkSession, lake.warehouse, dates))))
-    for day in sorted(report.collect()):
-        log.info("curated %s", day.asDict())
-    return report
+            require_rows(list(sizes), execution_date)
+        if sizes and layout == LINES:
+            with _last_rows(envelopes, LINE_TIES, lake.warehouse, now) as tables:
+                version = write_snapshots(*tables, lake.warehouse, sizes)
+        elif sizes:
+            added = added_fields(envelopes, Warehouse(spark, lake.warehouse).version().added_columns)
+            dim = dim_media(dedup_media(envelopes, FILE_TIES), now, *added)
+            version = write_snapshots(dim, fact_engagement(envelopes, now), lake.warehouse, sizes)
+    return _report(spark, counts, version)
+
+
+def patch_documents(documents: DataFrame, lake: Lake, now: datetime | None = None) -> None:
+    """Add parsed new lines to dates that were curated from the earlier ones, reading neither those nor the tables."""
+    now = now or utc_now()
+    with _screened(documents, lake, now, whole_dates=False) as (envelopes, counts):
+        if sizes := _curable(counts):
+            with _last_rows(envelopes, LINE_TIES, lake.warehouse, now) as tables:
+                Warehouse(documents.sparkSession, lake.warehouse).patch(*tables, sizes)
+
+
+def zone_documents(spark: SparkSession, lake: Lake, dates: list[str] | None = None, layout: str = LINES) -> DataFrame:
+    """The documents of the lake's raw zone, read with every field that its warehouse has a column for."""
+    return raw_scan(spark, lake.raw, dates, layout, Warehouse(spark, lake.warehouse).version().added_columns)
 
 
 def curate(
@@ -102,5 +151,5 @@ def curate(
     now: datetime | None = None,
 ) -> DataFrame:
     """Curate one date of the lake's raw zone, or all of its dates; returns the counts per date."""
-    documents = raw_scan(spark, lake.raw, [execution_date] if execution_date else None, layout)
+    documents = zone_documents(spark, lake, [execution_date] if execution_date else None, layout)
     return curate_documents(documents, lake, layout, execution_date, now)

@@ -2,12 +2,14 @@
 
 from collections.abc import Sequence
 from datetime import datetime
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewmill.operators.envelopes import last_write
-from viewmill.schemas import DATE, SNAPSHOT_KEY
+from viewmill.schemas import DATE, SNAPSHOT_KEY, WRITTEN
+from viewmill.sources.added_columns import AddedColumn, field_type
 
 # Each curated column and the envelope field that it holds.
 DIM_FIELDS = {
@@ -42,9 +44,9 @@ def audit_columns(rows: DataFrame, now: datetime) -> DataFrame:
     return rows.select(*content, F.lit(now).alias("load_timestamp"), DATE)
 
 
-def _flatten(envelopes: DataFrame, fields: dict[str, str], now: datetime) -> DataFrame:
+def _flatten(envelopes: DataFrame, fields: dict[str, str], now: datetime, *more: Column) -> DataFrame:
     columns = [F.col(source).alias(name) for name, source in fields.items()]
-    return audit_columns(envelopes.select(*columns, DATE), now)
+    return audit_columns(envelopes.select(*columns, *more, DATE), now)
 
 
 def dedup_media(envelopes: DataFrame, ties: Sequence[str]) -> DataFrame:
@@ -52,14 +54,25 @@ def dedup_media(envelopes: DataFrame, ties: Sequence[str]) -> DataFrame:
     return last_write(envelopes, ties)
 
 
-def dim_media(envelopes: DataFrame, now: datetime) -> DataFrame:
-    """One dimension row per envelope; the envelopes should be unique per date and media."""
-    return _flatten(envelopes, DIM_FIELDS, now)
+def dim_media(envelopes: DataFrame, now: datetime, *more: Column) -> DataFrame:
+    """One dimension row per envelope, with any ``more`` columns; the envelopes should be unique per date and media."""
+    return _flatten(envelopes, DIM_FIELDS, now, *more)
 
 
-def fact_engagement(envelopes: DataFrame, now: datetime) -> DataFrame:
+def fact_engagement(envelopes: DataFrame, now: datetime, *more: Column) -> DataFrame:
     """One fact row per envelope. The measures are running totals, passed on as they came."""
-    return _flatten(envelopes, FACT_FIELDS, now)
+    return _flatten(envelopes, FACT_FIELDS, now, *more)
+
+
+def added_fields(envelopes: DataFrame, added: Sequence[AddedColumn]) -> list[Column]:
+    """The added columns whose fields the envelopes were read with."""
+    present = (column for column in added if field_type(envelopes.schema, column.path))
+    return [reduce(Column.getField, column.path[1:], F.col(column.path[0])).alias(column.name) for column in present]
+
+
+def write_order(ties: Sequence[str]) -> Column:
+    """What a stored row keeps of its envelope's place among the writes, for later ones to be compared with."""
+    return F.struct("ingestion_timestamp", F.array(*ties).alias("ties")).alias(WRITTEN)
 
 
 def facts_with_dimension(dim: DataFrame, fact: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from viewmill.plans.curate.job import curate_documents
+from viewmill.plans.curate.job import curate_documents, zone_documents
 from viewmill.plans.dashboard.panels import key_metrics
 from viewmill.plans.ingest.job import ingest
 from viewmill.plans.ingest.runs import successful
@@ -13,7 +13,7 @@ from viewmill.sources.catalog import Catalog
 from viewmill.sources.host import Pull
 from viewmill.sources.lake import Lake
 from viewmill.sources.partitioned import partition_values
-from viewmill.sources.raw_zone import LINES, scan_lines
+from viewmill.sources.raw_zone import LINES
 from viewmill.sources.warehouse import read_warehouse
 
 
@@ -34,7 +34,7 @@ def run_daily(pull: Pull, lake: Lake, catalog: Catalog | None = None, now: datet
     spark = pull.runs.sparkSession
     runs = ingest(pull, lake.raw, lake.ledger)
     dates = partition_values(successful(runs))
-    counts = curate_documents(scan_lines(spark, lake.raw, dates), lake, LINES, now=now)
+    counts = curate_documents(zone_documents(spark, lake, dates), lake, LINES, now=now)
     if catalog is not None:
-        catalog.register(lake.warehouse, dates)
+        catalog.register(lake.warehouse)
     return DailyOutcome(runs, counts, key_metrics(*read_warehouse(spark, lake.warehouse, dates)))

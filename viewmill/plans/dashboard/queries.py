@@ -7,14 +7,15 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from viewmill.operators.snapshots import media_engagement
 from viewmill.plans.daily import run_daily
 from viewmill.plans.dashboard import panels, publishing, ranges, refresh
-from viewmill.schemas import FACT
-from viewmill.sources.catalog import Catalog, expose, scratch_database, sql_query
+from viewmill.schemas import DATE, FACT
+from viewmill.sources.catalog import Catalog, expose, named, scratch_database, sql_query
 from viewmill.sources.host import recorded_pull
 from viewmill.sources.lake import Lake
 from viewmill.sources.scratch import new_scratch
-from viewmill.sources.tables import latest_snapshot_date, read_curated, read_latest, read_table
+from viewmill.sources.tables import latest_snapshot, read_curated, read_latest, read_table
 from viewmill.sources.warehouse import write_snapshots
 
 # Repeated fact rows are added up before the join, so that no media can overload a task.
@@ -77,8 +78,9 @@ def explorer_stratified_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """What every panel draws, all from the same snapshot."""
-    expose(*read_curated(spark, data_dir))
-    return refresh.chart_rows(refresh.refresh(spark, snapshot=latest_snapshot_date(spark, data_dir)))
+    date, *tables = latest_snapshot(spark, data_dir)
+    with named(*tables) as names:
+        return refresh.chart_rows(refresh.refresh(spark, *names, snapshot=date))
 
 
 def date_range_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,6 +113,14 @@ def catalog_register_snapshots(spark: SparkSession, data_dir: str, date: str = "
     return publishing.scope_sizes(catalog, date)
 
 
+def colocated_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store both tables in buckets of the media id, and join the latest snapshot bucket by bucket."""
+    lake = Lake.in_scratch(spark)
+    write_snapshots(*read_curated(spark, data_dir), lake.warehouse)
+    joined = media_engagement(*read_latest(spark, lake.root))
+    return joined.select(DATE, "media_id", "title", "project_name", "plays", "unique_visitors", "engagement_pct")
+
+
 def api_to_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the recorded replies, curate what landed, and report each day's headline figures."""
     return run_daily(recorded_pull(spark, data_dir), Lake.in_scratch(spark)).key_metrics

@@ -1,16 +1,22 @@
 """The history jobs, run on the tables of a data folder. They write to new scratch folders."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from viewmill.functions.times import utc_now
-from viewmill.plans.history import changes, uploads
+from viewmill.operators.envelopes import last_write
+from viewmill.plans.curate.job import load_writes
+from viewmill.plans.curate.tables import dim_media
+from viewmill.plans.history import changes, loads, uploads
 from viewmill.plans.history.current import CurrentMedia
 from viewmill.plans.history.retention import apply_retention
-from viewmill.schemas import DIM
+from viewmill.schemas import DATE, DIM
 from viewmill.sources.catalog import Catalog
+from viewmill.sources.lake import Lake
 from viewmill.sources.partitioned import write_edition
 from viewmill.sources.scratch import new_scratch
 from viewmill.sources.tables import read_curated, read_table
+from viewmill.sources.warehouse import Draft, Warehouse
 
 
 def media_current_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,3 +60,27 @@ def reupload_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def snapshot_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Thin stored copies of both tables to one snapshot a week, keeping the last 30 days whole."""
     return apply_retention(Catalog.of_copies(*read_curated(spark, data_dir)))
+
+
+def warehouse_publish_rollback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load a backfill and the daily dates as versions of a copy, undo the backfill, and total every version.
+
+    The backfill is then begun again and left after its first table, which ordinary readers must not notice.
+    """
+    warehouse, writes = Warehouse(spark, Lake.in_scratch(spark).warehouse), read_table(spark, data_dir, "raw_envelopes")
+    base = warehouse.load(*read_curated(spark, data_dir), label="base")
+    backfilled = F.col(DATE) <= max(base.changed, default="")
+    backfill = load_writes(writes.where(backfilled), warehouse, "backfill")
+    daily = load_writes(writes.where(~backfilled), warehouse, "daily")
+    undo = warehouse.undo(backfill.number, "undo")
+    Draft(warehouse, "backfill").replace({DIM: dim_media(last_write(writes.where(backfilled)), utc_now())})
+    numbers = {version.label: version.number for version in (base, backfill, daily, undo)}
+    return loads.version_totals(warehouse, {**numbers, "current": None})
+
+
+def load_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What loading the raw writes does to each date of a copy: media added, lost and changed, and the plays moved."""
+    warehouse = Warehouse(spark, Lake.in_scratch(spark).warehouse)
+    warehouse.load(*read_curated(spark, data_dir))
+    loaded = load_writes(read_table(spark, data_dir, "raw_envelopes"), warehouse, "load")
+    return loads.version_changes(warehouse, loaded.number)

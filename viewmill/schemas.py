@@ -37,6 +37,10 @@ FACT_ENGAGEMENT = """
     media_id bigint, media_name string, page_loads bigint, plays bigint, play_rate double,
     hours_watched double, engagement_pct double, unique_visitors bigint,
     load_timestamp timestamp, execution_date string"""
+# Stored with each curated row, but hidden from readers: of two envelopes, the greater was written last.
+WRITTEN = "written"
+WRITTEN_TYPE = "struct<ingestion_timestamp: string, ties: array<bigint>>"
+
 MEASURES = (
     "page_loads",
     "plays",

@@ -1,17 +1,21 @@
 """The curated tables under their names, for SQL users and dashboards."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from viewmill.concurrency import run_together
 from viewmill.operators.snapshots import snapshot_filter
-from viewmill.schemas import CURATED, DATE, DIM, FACT
+from viewmill.schemas import CURATED, DATE, DIM, FACT, WRITTEN, WRITTEN_TYPE
+from viewmill.sources.bucketed import sql_text
 from viewmill.sources.partitioned import partition_writer
 from viewmill.sources.scratch import new_scratch
-from viewmill.sources.warehouse import ALL, LATEST, CuratedTable, curated_table
+from viewmill.sources.versions import LOAD, Version, date_folder
+from viewmill.sources.warehouse import ALL, LATEST, PRECEDENCE, Warehouse
 
 
 def expose(dim: DataFrame, fact: DataFrame) -> None:
@@ -20,6 +24,19 @@ def expose(dim: DataFrame, fact: DataFrame) -> None:
     fact.createOrReplaceTempView(FACT)
 
 
+@contextmanager
+def named(*tables: DataFrame) -> Iterator[list[str]]:
+    """Names for the frames, for the length of a block. The session's other views stay as they are."""
+    views = {f"viewmill_{uuid4().hex}": rows for rows in tables}
+    try:
+        for name, rows in views.items():
+            rows.createTempView(name)
+        yield list(views)
+    finally:
+        for name, rows in views.items():
+            rows.sparkSession.catalog.dropTempView(name)
+
+
 def sql_query(spark: SparkSession, text: str, args: Mapping[str, object] | None = None) -> DataFrame:
     """Run SQL over the exposed tables, binding ``:name`` markers to the values in ``args``.
 
@@ -37,20 +54,32 @@ def _quoted(identifier: str) -> str:
     return "`" + identifier.replace("`", "``") + "`"
 
 
-def _text(value: str) -> str:
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+def _among(column: str, values: Iterable[str]) -> str:
+    listed = ", ".join(map(sql_text, sorted(set(values))))
+    return f"{column} IN ({listed})" if listed else "false"
+
 
+def _rows_of_version(files: str, table: str, version: Version) -> str:
+    """SQL for the rows that a version has among all of a table's ``files``. Its filters prune partitions."""
 
-def _partitions(dates: list[str]) -> list[str]:
-    return [f"PARTITION ({DATE} = {_text(date)})" for date in dates]
+    def chosen(patched: bool) -> str:
+        dates = version.layers[table].items()
+        places = [(layer.load, date) for date, own in dates if (len(own) > 1) == patched for layer in own]
+        exactly = _among(f"concat({LOAD}, '/', {DATE})", map("/".join, places))
+        return f"FROM {files} WHERE {_among(LOAD, (load for load, _ in places))} AND {exactly}"
+
+    ranked = f"SELECT *, {PRECEDENCE} AS _rank {chosen(patched=True)}"
+    return f"SELECT * {chosen(patched=False)} UNION ALL SELECT * EXCEPT (_rank) FROM ({ranked}) WHERE _rank = 1"
 
 
 class Catalog:
-    """A database that holds ``dim_media`` and ``fact_engagement``, partitioned by date."""
+    """A database that holds ``dim_media`` and ``fact_engagement``, stored by date."""
 
     def __init__(self, spark: SparkSession, database: str):
         self.spark = spark
         self.database = database
+        self._backstage = _quoted(f"{database}_files")
+        self._switch = f"{self._backstage}.published"
         self._holds_own_copies = False
 
     @classmethod
@@ -58,7 +87,7 @@ class Catalog:
         """A new scratch database with managed copies of both tables, safe to change or thin out."""
         catalog = cls(dim.sparkSession, scratch_database())
         catalog._holds_own_copies = True
-        catalog._create_database(new_scratch(catalog.spark, "copies"))
+        catalog._create_database(_quoted(catalog.database), new_scratch(catalog.spark, "copies"))
         run_together(
             catalog.spark,
             partial(partition_writer(dim).saveAsTable, catalog.name(DIM), "parquet"),
@@ -66,30 +95,87 @@ class Catalog:
         )
         return catalog
 
-    def register(self, root: str, dates: list[str] | None = None) -> None:
-        """Publish the warehouse at ``root``: the given dates, or every date found there.
+    def register(self, root: str, number: int | None = None) -> None:
+        """Publish the current version of the warehouse at ``root``, or the one with the given ``number``.
 
-        The tables are external, so nothing done through the catalog deletes their files.
-        Registering again adds new dates and changes nothing else.
+        Both names are views of one view in the database ``<name>_files``, so the one statement that
+        alters it switches both. The tables beneath are external, so nothing done through the catalog
+        deletes their files. Registering the same version again changes nothing.
         """
+        warehouse = Warehouse(self.spark, root)
+        version, current = warehouse.version(number), warehouse.version()
         # A database's folder goes when the database is dropped, so it must not be the warehouse's.
-        self._create_database(f"{root}/_database")
-        run_together(self.spark, *(partial(self._publish, root, table, dates) for table in CURATED))
+        self._create_database(_quoted(self.database), f"{warehouse.root}/_database")
+        self._create_database(self._backstage, f"{warehouse.root}/_database_files")
+        schemas = {table: StructType.fromDDL(warehouse.schema(table, current)) for table in CURATED}
+        run_together(self.spark, *(partial(self._list_files, warehouse, version, *table) for table in schemas.items()))
+
+        columns = [(table, name) for table, schema in schemas.items() for name in schema.names]
+
+        def branch(source: str) -> str:
+            own = (f"{_quoted(name) if table == source else 'NULL'} AS `{table}__{name}`" for table, name in columns)
+            origin = f"{sql_text(source)} AS source, {sql_text(warehouse.root)} AS root, {version.number} AS version"
+            return f"SELECT {origin}, {', '.join(own)}"
+
+        rows = {table: _rows_of_version(f"{self._backstage}.{table}", table, version) for table in CURATED}
+        branches = [branch("version"), *(f"{branch(table)} FROM ({rows[table]})" for table in CURATED)]
+        verb = "ALTER" if self.spark.catalog.tableExists(self._switch) else "CREATE"
+        self.spark.sql(f"{verb} VIEW {self._switch} AS {' UNION ALL '.join(branches)}")
+        for table, schema in schemas.items():
+            self._name(table, schema.names)
+
+    def _list_files(self, warehouse: Warehouse, version: Version, table: str, schema: StructType) -> None:
+        files = f"{self._backstage}.{table}"
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {files} ({schema.toDDL()}, {WRITTEN} {WRITTEN_TYPE}, {LOAD} string)"
+            f" USING parquet PARTITIONED BY ({LOAD}, {DATE}) LOCATION {sql_text(f'{warehouse.root}/{table}')}"
+        )
+        known = self.spark.table(files).columns
+        if added := [field for field in schema if field.name not in known]:
+            self.spark.sql(f"ALTER TABLE {files} ADD COLUMNS ({StructType(added).toDDL()})")
+        partitions = [
+            f"PARTITION ({LOAD} = {sql_text(layer.load)}, {DATE} = {sql_text(date)})"
+            f" LOCATION {sql_text(f'{warehouse.root}/{date_folder(table, layer.load, date)}')}"
+            for date, own in version.layers[table].items()
+            for layer in own
+        ]
+        if partitions:
+            self.spark.sql(f"ALTER TABLE {files} ADD IF NOT EXISTS {' '.join(partitions)}")
+        self.spark.catalog.refreshTable(files)
+
+    def _name(self, table: str, columns: list[str]) -> None:
+        """Give a table its name. An external table that has the name makes way, and keeps its files."""
+        name = self.name(table)
+        kind = self.spark.catalog.tableExists(name) and self.spark.catalog.getTable(name).tableType
+        if kind == "EXTERNAL":
+            self.spark.sql(f"DROP TABLE {name}")
+        own = ", ".join(f"`{table}__{column}` AS {_quoted(column)}" for column in columns)
+        rows = f"SELECT {own} FROM {self._switch} WHERE source = {sql_text(table)}"
+        self.spark.sql(f"{'ALTER' if kind == 'VIEW' else 'CREATE'} VIEW {name} AS {rows}")
+
+    def _published(self) -> tuple[Warehouse, Version] | None:
+        if not self.spark.catalog.tableExists(self._switch):
+            return None
+        root, number = self.spark.sql(f"SELECT root, version FROM {self._switch} WHERE source = 'version'").first()
+        warehouse = Warehouse(self.spark, root)
+        return warehouse, warehouse.version(number)
 
     def name(self, table: str) -> str:
         """A table's qualified name."""
         return f"{_quoted(self.database)}.{table}"
 
     def dates(self, table: str) -> set[str]:
-        """A table's dates, from the catalog's partition list; no data is read."""
+        """A table's dates, from the published version or the partition list; no data is read."""
+        if published := self._published():
+            return set(published[1].layers[table])
         listed = self.spark.sql(f"SHOW PARTITIONS {self.name(table)}").collect()
         return {partition.removeprefix(f"{DATE}=") for (partition,) in listed}
 
     def latest_date(self) -> str | None:
-        """The greatest date that both tables have. A half-written date is never the latest."""
+        """The greatest date that both tables have. A date that reached only one is never the latest."""
         return max(self.dates(DIM) & self.dates(FACT), default=None)
 
-    def scan(self, table: str, snapshot: str = LATEST) -> DataFrame:
+    def scan(self, table: str, snapshot: str | None = LATEST) -> DataFrame:
         """One table for the 'latest' snapshot, for one date, or for 'all' dates."""
         rows = self.spark.table(self.name(table))
         if snapshot == ALL:
@@ -99,36 +185,19 @@ class Catalog:
     def drop(self, dates: list[str]) -> None:
         """Take dates out of both tables. Dates that are gone already are no error.
 
-        A published warehouse remembers them, so its readers and a later ``register`` skip them.
-        A managed table would lose the dates' files too, which is allowed for scratch copies only.
+        A published warehouse gets a version without them, so all its readers skip them. A managed
+        table would lose the dates' files too, which is allowed for scratch copies only.
         """
-        kinds = {self.spark.catalog.getTable(self.name(table)).tableType for table in CURATED}
-        if kinds != {"EXTERNAL"} and not self._holds_own_copies:
-            raise ValueError(f"{self.database} has managed tables, whose files would be deleted")
-        if not dates:
-            return
-        partitions = ", ".join(_partitions(dates))
-        for table in CURATED:
-            if not self._holds_own_copies:
-                CuratedTable(self.spark, self._location(table), CURATED[table]).expire(dates)
-            self.spark.sql(f"ALTER TABLE {self.name(table)} DROP IF EXISTS {partitions}")
-
-    def _location(self, table: str) -> str:
-        described = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name(table)}")
-        return described.where("col_name = 'Location'").first()["data_type"]
-
-    def _create_database(self, location: str) -> None:
-        database = _quoted(self.database)
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {_text(location)}")
-
-    def _publish(self, root: str, table: str, dates: list[str] | None) -> None:
-        name = self.name(table)
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {name} ({CURATED[table]}) USING parquet"
-            f" PARTITIONED BY ({DATE}) LOCATION {_text(f'{root}/{table}')}"
-        )
-        stored = curated_table(self.spark, root, table).folders()
-        published = sorted(stored if dates is None else stored.keys() & set(dates))
-        if published:
-            self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {' '.join(_partitions(published))}")
-        self.spark.catalog.refreshTable(name)
+        published = self._published()
+        if not published and not self._holds_own_copies:
+            raise ValueError(f"{self.database} publishes no warehouse, and managed tables would lose their files")
+        if dates and published:
+            published[0].expire(dates)
+            self.register(published[0].root)
+        elif dates:
+            partitions = ", ".join(f"PARTITION ({DATE} = {sql_text(date)})" for date in dates)
+            for table in CURATED:
+                self.spark.sql(f"ALTER TABLE {self.name(table)} DROP IF EXISTS {partitions}")
+
+    def _create_database(self, database: str, location: str) -> None:
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {sql_text(location)}")

@@ -1,5 +1,8 @@
 """Paths on whichever file system Spark is configured for: HDFS, an object store or a disk."""
 
+from contextlib import closing
+from copy import copy
+
 from pyspark.sql import SparkSession
 
 # Without this option a file stream skips a late file that is dated over a week before the newest.
@@ -10,13 +13,22 @@ class StoragePath:
     """The few metadata operations that DataFrames do not offer."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._spark = spark
+        self._new_path = spark._jvm.org.apache.hadoop.fs.Path
         self.location = location.rstrip("/")
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(self.location)
+        self._path = self._new_path(self.location)
         self._files = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
+    def _at(self, location: str) -> "StoragePath":
+        other = copy(self)
+        other.location, other._path = location, self._new_path(location)
+        return other
+
     def __truediv__(self, name: str) -> "StoragePath":
-        return StoragePath(self._spark, f"{self.location}/{name}")
+        return self._at(f"{self.location}/{name}")
+
+    def qualified(self) -> "StoragePath":
+        """The same path with its file system and from its root, as the catalog needs it."""
+        return self._at(self._files.makeQualified(self._path).toString())
 
     def exists(self) -> bool:
         return self._files.exists(self._path)
@@ -39,10 +51,27 @@ class StoragePath:
         found = self._files.globStatus((self / pattern)._path) or []
         return sorted(entry.getPath().toString() for entry in found)
 
+    def holds(self, pattern: str) -> bool:
+        """Whether any path below the folder matches a glob pattern."""
+        return bool(self._files.globStatus((self / pattern)._path))
+
     def mark(self) -> None:
         """Create an empty marker file."""
         self._files.create(self._path, True).close()
 
+    def read_text(self) -> str:
+        with closing(self._files.open(self._path)) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
+    def write_text(self, text: str) -> None:
+        """Create a small file. A stop can leave it cut off, so something else must say that it is whole."""
+        with closing(self._files.create(self._path, False)) as stream:
+            stream.write(bytearray(text.encode()))
+
+    def move_to(self, target: "StoragePath") -> None:
+        """Rename the path. Only for publishing what this very process wrote."""
+        self._files.rename(self._path, target._path)
+
     def remove(self) -> None:
         """Delete the path. Only for scratch files that this very process created."""
         self._files.delete(self._path, True)

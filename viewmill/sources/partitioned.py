@@ -1,5 +1,6 @@
 """Tables stored as one folder per value of a column, and the ways in which jobs change them."""
 
+import re
 from collections.abc import Callable, Iterable, Sized
 from datetime import datetime
 from urllib.parse import unquote
@@ -15,6 +16,8 @@ from viewmill.sources.scratch import staged
 
 BUCKET = "bucket"
 _FEW_PARTITIONS = 4
+# The characters that Spark escapes in the name of a partition's folder.
+_ESCAPED = re.compile(r"""[\x01-\x1f"#%'*/:=?\[\\\]^{\x7f]""")
 
 # From the stored rows and the incoming ones to the rows to store.
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
@@ -30,6 +33,17 @@ def hash_bucket(key: Column | str, buckets: int) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("string")
 
 
+def no_rows(spark: SparkSession, schema: str | StructType) -> DataFrame:
+    """An empty table that the optimiser knows to be empty."""
+    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return spark.sql(f"SELECT inline(CAST(array(NULL) AS array<struct<{fields.toDDL()}>>)) LIMIT 0")
+
+
+def partition_folder(column: str, value: str) -> str:
+    """The name that Spark gives a partition's folder."""
+    return f"{column}={_ESCAPED.sub(lambda found: f'%{ord(found[0]):02X}', value)}"
+
+
 def partition_values(rows: DataFrame, column: str = DATE) -> list[str]:
     """The sorted values of a partition column: one per calendar day or per bucket."""
     return sorted(value for (value,) in rows.select(column).distinct().collect())
@@ -79,19 +93,20 @@ class PartitionedTable:
         stored = self.folders()
         wanted = stored if values is None else sorted(stored.keys() & set(values))
         if not wanted:
-            blank = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
-            return self.spark.range(0).select(blank).limit(0)
+            return no_rows(self.spark, self.schema)
         reader = self.spark.read.schema(self.schema).options(basePath=self.root, **options)
         rows = reader.load([stored[value] for value in wanted], self.file_format)
         return rows.select(self.schema.names)
 
     def append(self, rows: DataFrame, values: Sized | None = None) -> None:
         """Add rows, leaving all stored files alone."""
-        self._writer(rows, values).mode("append").save(self.root, self.file_format)
+        self._save(self._writer(rows, values).mode("append"))
 
     def replace(self, rows: DataFrame, values: Sized | None = None) -> None:
         """Replace in full each partition that the rows fall into, and touch no other."""
-        writer = self._writer(rows, values).mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        self._save(self._writer(rows, values).mode("overwrite").option("partitionOverwriteMode", "dynamic"))
+
+    def _save(self, writer: DataFrameWriter) -> None:
         writer.save(self.root, self.file_format)
 
     def _writer(self, rows: DataFrame, values: Sized | None) -> DataFrameWriter:

@@ -8,13 +8,18 @@
     older layout is read and migrated, but never written.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from viewmill.functions.paths import document_date
 from viewmill.functions.payloads import STRICT_JSON, decode, is_json_object
 from viewmill.operators.envelopes import last_write
-from viewmill.schemas import DATE, ENVELOPE, RAW_FILES
+from viewmill.operators.evaluation import with_computed_once
+from viewmill.schemas import DATE, ENVELOPE, MEDIA_INFO, RAW_FILES
+from viewmill.sources.added_columns import AddedColumn, envelope_schema
 from viewmill.sources.files import ANY_FILE_AGE
 from viewmill.sources.partitioned import PartitionedTable
 
@@ -42,26 +47,35 @@ def raw_write(lines: DataFrame, root: str, dates: list[str] | None = None) -> No
     line_files(lines.sparkSession, root).append(lines, dates)
 
 
-def scan_lines(spark: SparkSession, root: str, dates: list[str] | None = None) -> DataFrame:
-    """Every write in the lines layout, read with the declared schema.
+def parse_lines(lines: DataFrame, added: Sequence[AddedColumn] = ()) -> DataFrame:
+    """One row per line that is not blank, read with the declared schema and the fields of ``added`` columns.
 
     A line that is no JSON object has ``rejected`` set and keeps its text in ``content``.
     """
-    zone = PartitionedTable(spark, root, f"{_UNPARSED} string, {_LINE}", file_format="json")
-    lines = zone.read(dates, columnNameOfCorruptRecord=_UNPARSED, **STRICT_JSON)
-    # The reader also reports a sound object in which one field has the wrong type.
+    schema = f"{_UNPARSED} string, {envelope_schema(added)}, run_id bigint"
+    fields = F.from_json("line", schema, {"columnNameOfCorruptRecord": _UNPARSED, **STRICT_JSON})
+    parsed = with_computed_once(lines.where(F.col("line").rlike(r"\S")), "fields", fields).select("fields.*", DATE)
+    # The parser also reports a sound object in which one field has the wrong type.
     unparsed = F.col(_UNPARSED)
     rejected = F.when(unparsed.isNull(), False).otherwise(~is_json_object(unparsed))
-    return lines.withColumns(
+    declared = (F.col("media_info")[name] for name in StructType.fromDDL(MEDIA_INFO).names)
+    return parsed.withColumns(
         {
             "path": F.lit(None).cast("string"),
             "rejected": rejected,
             "content": F.when(rejected, unparsed),
-            "content_hash": F.xxhash64("name", "media_info", "stats"),
+            "content_hash": F.xxhash64("name", *declared, "stats"),
         }
     ).drop(_UNPARSED)
 
 
+def scan_lines(
+    spark: SparkSession, root: str, dates: list[str] | None = None, added: Sequence[AddedColumn] = ()
+) -> DataFrame:
+    """Every write in the lines layout; see ``parse_lines``."""
+    return parse_lines(line_files(spark, root).read(dates), added)
+
+
 def read_zone(spark: SparkSession, root: str, dates: list[str] | None = None) -> DataFrame:
     """The zone's current content: the last envelope written for each date and media."""
     envelopes = scan_lines(spark, root, dates).where(~F.col("rejected"))
@@ -112,8 +126,8 @@ def data_files(files: DataFrame) -> DataFrame:
     return files.withColumn(DATE, document_date(F.col("path"))).where(F.col(DATE).isNotNull())
 
 
-def parse_files(files: DataFrame) -> DataFrame:
-    """One row per ``data.json`` file, read with the declared schema.
+def parse_files(files: DataFrame, added: Sequence[AddedColumn] = ()) -> DataFrame:
+    """One row per ``data.json`` file, read with the declared schema and the fields of ``added`` columns.
 
     A file that is not one JSON object has ``rejected`` set and keeps its text in ``content``.
     """
@@ -124,16 +138,20 @@ def parse_files(files: DataFrame) -> DataFrame:
         "path",
         "rejected",
         F.when(rejected, content).alias("content"),
-        decode(F.when(~rejected, content), ENVELOPE).alias("envelope"),
+        decode(F.when(~rejected, content), envelope_schema(added)).alias("envelope"),
     ).select(DATE, "path", "rejected", "content", "envelope.*")
 
 
 def raw_scan(
-    spark: SparkSession, root: str, dates: list[str] | None = None, layout: str = LINES
+    spark: SparkSession,
+    root: str,
+    dates: list[str] | None = None,
+    layout: str = LINES,
+    added: Sequence[AddedColumn] = (),
 ) -> DataFrame:
     """The documents of some or all dates: the envelope fields, ``rejected`` and ``content``."""
     if layout == LINES:
-        return scan_lines(spark, root, dates)
+        return scan_lines(spark, root, dates, added)
     if layout == FILES:
-        return parse_files(list_files(spark, root, dates))
+        return parse_files(list_files(spark, root, dates), added)
     raise ValueError(f"layout must be {LINES!r} or {FILES!r}, not {layout!r}")

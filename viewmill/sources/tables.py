@@ -15,14 +15,21 @@ from viewmill.sources.lake import Lake
 from viewmill.sources.ledger import ledger_messages, ledger_runs
 from viewmill.sources.partitioned import PartitionedTable, latest_shared_partition
 from viewmill.sources.raw_zone import read_writes, stream_writes
-from viewmill.sources.warehouse import curated_table
+from viewmill.sources.warehouse import Warehouse
 
 _ROW_GROUP_BYTES = 128 * 2**20
 
 
+def _warehouse(spark: SparkSession, data_dir: str) -> Warehouse | None:
+    """The warehouse of a lake that serves as the data folder."""
+    folder, root = StoragePath(spark, data_dir), Lake(data_dir).warehouse
+    has_own = any((folder / f"{name}.parquet").exists() for name in CURATED)
+    return None if has_own or not StoragePath(spark, root).is_folder() else Warehouse(spark, root)
+
+
 def _from_lake(spark: SparkSession, lake: Lake, name: str) -> DataFrame | None:
     if name in CURATED and StoragePath(spark, lake.warehouse).is_folder():
-        return curated_table(spark, lake.warehouse, name).read()
+        return Warehouse(spark, lake.warehouse).read(name)
     if name == "run_ledger" and StoragePath(spark, lake.ledger).is_folder():
         return ledger_runs(spark, lake.ledger).read().withColumn("errors", F.lit(None).cast("array<string>"))
     if name == "raw_envelopes" and StoragePath(spark, lake.raw).is_folder():
@@ -57,38 +64,38 @@ def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_curated(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """The media dimension and the engagement facts, all snapshots."""
+    """The media dimension and the engagement facts, all snapshots. Of a lake, both are of one version."""
+    if warehouse := _warehouse(spark, data_dir):
+        return warehouse.read_both()
     return read_table(spark, data_dir, DIM), read_table(spark, data_dir, FACT)
 
 
-def _stored_by_date(spark: SparkSession, data_dir: str) -> list[PartitionedTable] | None:
-    """Both curated tables, if each is stored as one folder per date."""
-    in_folder = [PartitionedTable(spark, f"{data_dir}/{name}.parquet", schema) for name, schema in CURATED.items()]
-    if not any(StoragePath(spark, table.root).exists() for table in in_folder):
-        in_folder = [curated_table(spark, Lake(data_dir).warehouse, name) for name in CURATED]
-    return in_folder if all(table.folders() for table in in_folder) else None
+def latest_snapshot(spark: SparkSession, data_dir: str) -> tuple[str | None, DataFrame, DataFrame]:
+    """The greatest date that both curated tables have, and their rows of that date.
 
+    A lake's log or the names of date folders tell it, and no other date's files are even listed.
+    Other tables have that column scanned.
+    """
+    if warehouse := _warehouse(spark, data_dir):
+        version = warehouse.version()
+        return version.latest_date, *warehouse.read_both([version.latest_date], version)
+    by_date = [PartitionedTable(spark, f"{data_dir}/{name}.parquet", schema) for name, schema in CURATED.items()]
+    if all(table.folders() for table in by_date):
+        date = latest_shared_partition(by_date)
+        return date, *(table.read([date]) for table in by_date)
+    dim, fact = read_curated(spark, data_dir)
+    date = latest_common_date(dim, fact)
+    return date, snapshot_filter(dim, date), snapshot_filter(fact, date)
 
-def latest_snapshot_date(spark: SparkSession, data_dir: str) -> str | None:
-    """The greatest date that both curated tables have.
 
-    Tables that are stored by date tell it by their folder names; others have that column scanned.
-    """
-    tables = _stored_by_date(spark, data_dir)
-    return latest_shared_partition(tables) if tables else latest_common_date(*read_curated(spark, data_dir))
+def latest_snapshot_date(spark: SparkSession, data_dir: str) -> str | None:
+    """The greatest date that both curated tables have."""
+    return latest_snapshot(spark, data_dir)[0]
 
 
 def read_latest(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """The media dimension and the engagement facts on the greatest date that they share.
-
-    Of tables that are stored by date, no other date's files are even listed.
-    """
-    if tables := _stored_by_date(spark, data_dir):
-        date = latest_shared_partition(tables)
-        return tuple(table.read([date]) for table in tables)
-    dim, fact = read_curated(spark, data_dir)
-    date = latest_common_date(dim, fact)
-    return snapshot_filter(dim, date), snapshot_filter(fact, date)
+    """The media dimension and the engagement facts on the greatest date that they share."""
+    return latest_snapshot(spark, data_dir)[1:]
 
 
 def stream_table(

@@ -1,86 +1,346 @@
-"""The two curated tables as Parquet, under ``root/<table>/execution_date=<date>/``."""
+"""The two curated tables, published together as numbered versions.
 
-from functools import partial
+A write goes to new folders, ``root/<table>/load=<load>/execution_date=<date>/``, which no reader knows.
+It then adds one entry to the log in ``root/_versions``, and with that both tables change at once. So a
+stopped write never shows, a running query keeps its files, and earlier versions stay readable.
+
+A date is either replaced whole or *patched*: a patch adds a layer with just its own media, and readers
+take each media from the layer that has its last write.
+"""
+
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import replace
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from viewmill.concurrency import run_together
-from viewmill.schemas import CURATED, DATE, DIM, FACT
+from viewmill.functions.times import utc_now
+from viewmill.schemas import CURATED, DATE, DIM, FACT, WRITTEN, WRITTEN_TYPE
+from viewmill.sources.added_columns import AddedColumn, envelope_schema
+from viewmill.sources.bucketed import BucketedTable, bucket_count, read_buckets
 from viewmill.sources.files import StoragePath
-from viewmill.sources.partitioned import PartitionedTable, latest_shared_partition
+from viewmill.sources.partitioned import MergedTable, no_rows
+from viewmill.sources.versions import (
+    LOAD,
+    UNLOGGED,
+    Layer,
+    Version,
+    VersionLog,
+    date_folder,
+    load_buckets,
+    load_folder,
+    new_load,
+)
 
 LATEST = "latest"
 ALL = "all"
 
+# 1 for the rows of a patched date that count. Rows that one load repeats stand or fall together.
+PRECEDENCE = f"rank() OVER (PARTITION BY media_id, {DATE} ORDER BY {WRITTEN} DESC NULLS LAST, {LOAD} DESC NULLS LAST)"
 
-class CuratedTable(PartitionedTable):
-    """A table whose dates can expire. Their files stay, marked, for the store's own clean-up.
+# The dates of a write, each with about its number of rows.
+Sizes = Mapping[str, int]
 
-    Curating a date again replaces its folder, and the mark with it.
-    """
 
-    _MARK = "_EXPIRED"
+class ConflictError(RuntimeError):
+    """Another version has changed the same dates. Nothing has been published."""
 
-    def folders(self) -> dict[str, str]:
-        marks = StoragePath(self.spark, self.root).matching(f"{DATE}=*/{self._MARK}")
-        expired = {mark.split("/")[-2].removeprefix(f"{DATE}=") for mark in marks}
-        return {date: folder for date, folder in super().folders().items() if date not in expired}
 
-    def expire(self, dates: list[str]) -> None:
-        """Hide the dates from every reader of the table."""
-        stored = self.folders()
-        for date in stored.keys() & dates:
-            (StoragePath(self.spark, stored[date]) / self._MARK).mark()
+def date_sizes(*tables: DataFrame) -> dict[str, int]:
+    """Each date that any of the tables has, with the most rows that one of them has for it."""
+    counts = reduce(DataFrame.union, (rows.groupBy(DATE).count() for rows in tables))
+    return dict(sorted(counts.collect()))
 
 
-def curated_table(spark: SparkSession, root: str, table: str) -> CuratedTable:
-    """``dim_media`` or ``fact_engagement`` of the warehouse at ``root``."""
-    return CuratedTable(spark, f"{root}/{table}", CURATED[table])
+class Warehouse:
+    """The tables under ``root``. Writers of different dates may work at the same time."""
 
+    def __init__(self, spark: SparkSession, root: str, rows_per_bucket: int = 1_000_000):
+        self.spark, self.rows_per_bucket = spark, rows_per_bucket
+        self._folder = StoragePath(spark, root).qualified()
+        self.root = self._folder.location
+        self.log = VersionLog(self._folder / "_versions")
 
-def curated_write(rows: DataFrame, root: str, table: str, dates: list[str] | None = None) -> None:
-    """Replace the rows' dates in one table. Other dates keep their files."""
-    curated_table(rows.sparkSession, root, table).replace(rows, dates)
+    def version(self, number: int | None = None) -> Version:
+        """The current version, or an earlier one. Version 0 is what the folders held before the first."""
+        newest = self.log.newest()
+        current = self._stored(newest)
+        return current if number in (None, newest) else self._stored(number).without(current.emptied)
 
+    def _stored(self, number: int) -> Version:
+        if number:
+            return self.log.read(number)
+        layers = {}
+        for table in CURATED:
+            dates = self.files(table, UNLOGGED).folders()
+            marks = {date: self._folder / date_folder(table, UNLOGGED, date) / "_EXPIRED" for date in dates}
+            layers[table] = {date: (Layer(UNLOGGED),) for date, mark in marks.items() if not mark.exists()}
+        return Version(layers=layers)
 
-def write_snapshots(dim: DataFrame, fact: DataFrame, root: str, dates: list[str] | None = None) -> None:
-    """Replace the rows' dates in both tables. Naming the ``dates`` may save a shuffle.
+    def history(self) -> DataFrame:
+        """One row per version: its ``number``, ``label``, ``committed_at`` and the dates that it ``changed``."""
+        schema = "number int, label string, committed_at string, changed array<string>"
+        return self.spark.read.json(self.log.files, schema) if self.log.newest() else no_rows(self.spark, schema)
 
-    The two writes are not atomic together. A new date counts as the latest only once both
-    tables have it, and writing the date again completes whichever half is missing.
-    """
-    run_together(
-        dim.sparkSession,
-        partial(curated_write, dim, root, DIM, dates),
-        partial(curated_write, fact, root, FACT, dates),
-    )
+    def schema(self, table: str, version: Version) -> str:
+        """A table's columns in a version. Files from before a column was added read as null in it."""
+        added = version.added_columns if table == DIM else ()
+        return ", ".join([CURATED[table], *(f"`{column.name}` {column.type}" for column in added)])
+
+    def files(self, table: str, load: str, version: Version = Version()) -> MergedTable:
+        """What one load wrote of a table, whether or not it was published."""
+        root, buckets = f"{self.root}/{load_folder(table, load)}", load_buckets(load)
+        schema = f"{self.schema(table, version)}, {WRITTEN} {WRITTEN_TYPE}"
+        return BucketedTable(self.spark, root, schema, buckets) if buckets else MergedTable(self.spark, root, schema)
+
+    def loads(self, table: str) -> list[str]:
+        """Every load that has left a folder, also those that were stopped, replaced or undone."""
+        names = (self._folder / table).names()
+        return [UNLOGGED, *(name.removeprefix(f"{LOAD}=") for name in names if name.startswith(f"{LOAD}="))]
+
+    def scan(self, table: str, places: Iterable[tuple[str, str]], version: Version) -> DataFrame:
+        """All rows at the given places (load, date), with their ``load`` and when they were ``written``."""
+        schema, layouts = f"{self.schema(table, version)}, {WRITTEN} {WRITTEN_TYPE}, {LOAD} string", {}
+        for load, date in places:
+            layouts.setdefault(load == UNLOGGED, []).append(f"{self.root}/{date_folder(table, load, date)}")
+        reader = self.spark.read.schema(schema).option("basePath", f"{self.root}/{table}")
+        scans = [reader.parquet(*folders) for folders in layouts.values()]
+        return reduce(DataFrame.unionByName, scans or [no_rows(self.spark, schema)])
+
+    def _resolved(self, table: str, layers: Mapping[str, Sequence[Layer]], version: Version) -> DataFrame:
+        """The rows that count among each date's layers. Only patched dates are shuffled."""
+        whole = [(own[0].load, date) for date, own in layers.items() if len(own) == 1]
+        patched = [(layer.load, date) for date, own in layers.items() if len(own) > 1 for layer in own]
+        rows = self.scan(table, whole, version)
+        if not patched:
+            return rows
+        ranked = self.scan(table, patched, version).withColumn("_rank", F.expr(PRECEDENCE))
+        return rows.unionByName(ranked.where(F.col("_rank") == 1).drop("_rank"))
+
+    def read(self, table: str, dates: Iterable[str | None] | None = None, version: Version | None = None) -> DataFrame:
+        """One table, for the given dates or for all. A single date is read in its buckets."""
+        version = version or self.version()
+        stored, schema = version.layers[table], StructType.fromDDL(self.schema(table, version))
+        layers = stored if dates is None else {date: stored[date] for date in dates if date in stored}
+        if len(layers) == 1 and self._evenly_bucketed(version, table, date := min(layers)):
+            [layer], in_files = layers[date], StructType([field for field in schema if field.name != DATE])
+            folder = f"{self.root}/{date_folder(table, layer.load, date)}"
+            # As a constant the date drops out of join keys, which then are just what the buckets go by.
+            rows = read_buckets(self.spark, folder, in_files, load_buckets(layer.load)).withColumn(DATE, F.lit(date))
+        else:
+            rows = self._resolved(table, layers, version)
+        return rows.select(schema.names)
+
+    def _evenly_bucketed(self, version: Version, table: str, date: str) -> bool:
+        """One task reads a whole bucket. Facts that repeat ids by the bucketful are left to a join that can split."""
+        layer, *patches = version.layers[table][date]
+        repeats = version.rows(table, date) - version.rows(DIM, date)
+        return not patches and load_buckets(layer.load) > 0 and repeats <= self.rows_per_bucket
+
+    def read_both(
+        self, dates: Sequence[str | None] | None = None, version: Version | None = None
+    ) -> tuple[DataFrame, DataFrame]:
+        """The dimension and the facts of one and the same version."""
+        version = version or self.version()
+        return self.read(DIM, dates, version), self.read(FACT, dates, version)
+
+    def load(self, dim: DataFrame, fact: DataFrame, sizes: Sizes | None = None, label: str = "load") -> Version:
+        """Replace, in both tables, each date that either has rows for. Knowing the ``sizes`` saves a count."""
+        return Draft(self, label).replace({DIM: dim, FACT: fact}, sizes).commit()
+
+    def patch(self, dim: DataFrame, fact: DataFrame, sizes: Sizes | None = None, label: str = "patch") -> Version:
+        """Add rows, one per date and media, which replace that media's unless those were ``written`` later.
+
+        A stored row that does not say when it was written counts as the oldest. Patching twice does no
+        harm. Small layers are folded into one as they add up, so a row is rewritten, and a date has
+        layers, in proportion to the logarithm of the date's size.
+        """
+        draft = Draft(self, label).lay_over({DIM: dim, FACT: fact}, sizes)
+        return draft.fold(draft.dates, whole=False).commit()
+
+    def compact(self, dates: Iterable[str] | None = None) -> Version:
+        """Fold the layers of patched dates into one each, so that they are read without a shuffle again."""
+        draft = Draft(self, "compact")
+        draft.fold(set().union(*draft.base.layers.values()) if dates is None else dates, whole=True)
+        return draft.commit() if draft.dates else draft.base
+
+    def undo(self, number: int, label: str | None = None) -> Version:
+        """Give the dates that a version changed their earlier rows back, as a new version. No file is touched.
+
+        Later changes to other dates stay. If one of the same dates has changed again, ``ConflictError``
+        is raised; undo that change first.
+        """
+        draft, undone = Draft(self, label or f"undo {number}"), self.version(number)
+        before = self.version(max(number - 1, 0))
+        for date in undone.changed:
+            if draft.base.of_date(date) not in (undone.of_date(date), before.of_date(date)):
+                raise ConflictError(f"{date} has changed again since version {number}")
+            draft.dates[date] = before.of_date(date)
+        return draft.commit()
+
+    def expire(self, dates: Iterable[str]) -> Version:
+        """Take dates out of both tables. Their files stay, for earlier versions and for ``undo``."""
+        draft = Draft(self, "expire")
+        draft.dates.update({date: dict.fromkeys(CURATED, ()) for date in dates})
+        return draft.commit()
+
+    def add_columns(self, columns: Sequence[AddedColumn]) -> Version:
+        """Widen the dimension. No file is touched, and adding a column again as it is changes nothing."""
+        draft = Draft(self, "add columns")
+        draft.added_columns = tuple(dict.fromkeys([*draft.base.added_columns, *columns]))
+        envelope_schema(draft.added_columns)
+        names = [*StructType.fromDDL(CURATED[DIM]).names, WRITTEN, LOAD, *(name for name, *_ in draft.added_columns)]
+        if taken := sorted({name for name in names if names.count(name) > 1}):
+            raise ValueError(f"the dimension has other columns named {taken}")
+        return draft.base if draft.added_columns == draft.base.added_columns else draft.commit()
+
+    def unused_folders(self, since: int) -> list[str]:
+        """The date folders that no version from ``since`` on reads, for the store's own clean-up.
+
+        A write that is still under way is among them, so ask while nothing writes.
+        """
+        newest = self.log.newest()
+        used = {
+            date_folder(table, layer.load, date)
+            for number in range(min(since, newest), newest + 1)
+            for table, dates in self._stored(number).layers.items()
+            for date, own in dates.items()
+            for layer in own
+        }
+        stored = {
+            date_folder(table, load, date)
+            for table in CURATED
+            for load in self.loads(table)
+            for date in self.files(table, load).folders()
+        }
+        return [f"{self.root}/{folder}" for folder in sorted(stored - used)]
+
+
+class Draft:
+    """The next version while it is being written. No reader sees any of it before ``commit``."""
+
+    def __init__(self, warehouse: Warehouse, label: str):
+        self.warehouse, self.label, self.base = warehouse, label, warehouse.version()
+        self.dates: dict[str, dict[str, tuple[Layer, ...]]] = {}
+        self.added_columns, self.emptied = self.base.added_columns, ()
+
+    def _layers(self, table: str, date: str) -> tuple[Layer, ...]:
+        return (self.dates.get(date) or self.base.of_date(date))[table]
+
+    def _set(self, table: str, date: str, layers: tuple[Layer, ...]) -> None:
+        self.dates.setdefault(date, self.base.of_date(date))[table] = layers
+
+    def _write(self, tables: Mapping[str, DataFrame], sizes: Sizes | None) -> dict[tuple[str, str], tuple[Layer, ...]]:
+        """Store the tables side by side, in equally many buckets. Returns the new layer, if any, by table and date."""
+        sizes = date_sizes(*tables.values()) if sizes is None else sizes
+        buckets = bucket_count(max(sizes.values(), default=0), self.warehouse.rows_per_bucket)
+        load, written = new_load(self.base.number + 1, buckets), {}
+
+        def write(table: str, rows: DataFrame) -> None:
+            files = self.warehouse.files(table, load, self.base)
+            optional = [WRITTEN, *(column.name for column in self.base.added_columns)]
+            filled = rows.withColumns({name: F.lit(None) for name in optional if name not in rows.columns})
+            typed = filled.select([F.col(field.name).cast(field.dataType) for field in files.schema])
+            for date, count in files.create(typed, list(sizes)).items():
+                written[table, date] = (Layer(load, count, WRITTEN in rows.columns),) if count else ()
+
+        if sizes:
+            run_together(self.warehouse.spark, *(partial(write, *table) for table in tables.items()))
+        return written
+
+    def replace(self, tables: Mapping[str, DataFrame], sizes: Sizes | None = None) -> "Draft":
+        """Write rows that take the place of their dates' rows in the given tables."""
+        for (table, date), layer in self._write(tables, sizes).items():
+            self._set(table, date, layer)
+        return self
+
+    def lay_over(self, tables: Mapping[str, DataFrame], sizes: Sizes | None = None) -> "Draft":
+        """Write rows as a further layer of their dates."""
+        for (table, date), layer in self._write(tables, sizes).items():
+            self._set(table, date, self._layers(table, date) + layer)
+        return self
+
+    def fold(self, dates: Iterable[str], whole: bool) -> "Draft":
+        """Rewrite all layers of the dates as one, or only as many as leave each over twice as large as the next."""
+        folded, sizes = {table: {} for table in CURATED}, {}
+        for date in list(dates):
+            for table in CURATED:
+                layers, count, rows = self._layers(table, date), 0, 0
+                while count < len(layers) and (whole or not count or layers[-count - 1].rows <= 2 * rows):
+                    count, rows = count + 1, rows + layers[-count - 1].rows
+                if count > 1:
+                    folded[table][date], sizes[date] = layers[-count:], max(rows, sizes.get(date, 0))
+        tables = {table: self.warehouse._resolved(table, own, self.base) for table, own in folded.items() if own}
+        for (table, date), written in self._write(tables, sizes).items():
+            if parts := folded[table].get(date):
+                merged = tuple(replace(layer, ordered=all(part.ordered for part in parts)) for layer in written)
+                self._set(table, date, self._layers(table, date)[: -len(parts)] + merged)
+        return self
+
+    def commit(self) -> Version:
+        """Publish the draft on top of the newest version, unless that has changed the same dates or columns."""
+        while True:
+            newest = self.warehouse.version()
+            if clashes := [date for date in self.dates if newest.of_date(date) != self.base.of_date(date)]:
+                raise ConflictError(f"{clashes} changed while {self.label!r} was being written; run it again")
+            if newest.added_columns != self.base.added_columns:
+                raise ConflictError(f"columns were added while {self.label!r} was being written; run it again")
+            version = replace(
+                newest.with_dates(self.dates).without(self.emptied),
+                number=newest.number + 1,
+                label=self.label,
+                committed_at=utc_now().isoformat(),
+                changed=tuple(sorted(self.dates)),
+                added_columns=self.added_columns,
+                emptied=tuple(sorted({*newest.emptied, *self.emptied})),
+            )
+            if self.warehouse.log.add(version):
+                return version
+
+
+def curated_write(rows: DataFrame, root: str, table: str) -> Version:
+    """Replace the rows' dates in one table. Other dates keep their files."""
+    return Draft(Warehouse(rows.sparkSession, root), f"load {table}").replace({table: rows}).commit()
+
+
+def write_snapshots(dim: DataFrame, fact: DataFrame, root: str, sizes: Sizes | None = None) -> Version:
+    """Replace the rows' dates in both tables at once; see ``Warehouse.load``."""
+    return Warehouse(dim.sparkSession, root).load(dim, fact, sizes)
 
 
 def latest_stored_date(spark: SparkSession, root: str) -> str | None:
-    """The greatest date that both tables have, found from folder names alone."""
-    return latest_shared_partition(curated_table(spark, root, table) for table in CURATED)
+    """The greatest date that both tables have, found from the log alone."""
+    return Warehouse(spark, root).version().latest_date
+
+
+def snapshot_dates(version: Version, snapshot: str) -> list[str | None] | None:
+    """What 'latest', 'all' or a date stand for in a version."""
+    return None if snapshot == ALL else [version.latest_date if snapshot == LATEST else snapshot]
 
 
 def curated_scan(spark: SparkSession, root: str, table: str, snapshot: str = LATEST) -> DataFrame:
     """One table for the 'latest' snapshot, for one date, or for 'all' dates."""
-    stored = curated_table(spark, root, table)
-    if snapshot == ALL:
-        return stored.read()
-    return stored.read([latest_stored_date(spark, root) if snapshot == LATEST else snapshot])
+    warehouse = Warehouse(spark, root)
+    version = warehouse.version()
+    return warehouse.read(table, snapshot_dates(version, snapshot), version)
 
 
-def read_warehouse(
-    spark: SparkSession, root: str, dates: list[str] | None = None
-) -> tuple[DataFrame, DataFrame]:
-    """The dimension and the facts, for the given dates or for all."""
-    return curated_table(spark, root, DIM).read(dates), curated_table(spark, root, FACT).read(dates)
+def read_warehouse(spark: SparkSession, root: str, dates: list[str] | None = None) -> tuple[DataFrame, DataFrame]:
+    """The dimension and the facts of the current version, for the given dates or for all."""
+    return Warehouse(spark, root).read_both(dates)
 
 
-def import_snapshots(spark: SparkSession, source: str, root: str) -> None:
-    """Copy in a warehouse of the older layout, ``source/execution_date=<date>/<table>/``.
+def import_snapshots(spark: SparkSession, source: str, root: str) -> Version:
+    """Copy in a warehouse of the older layout, ``source/execution_date=<date>/<table>/``, as one version.
 
     There the date is also a column of the files. A date that has one table only is copied as it is.
     """
-    for table, schema in CURATED.items():
-        if folders := StoragePath(spark, source).matching(f"{DATE}=*/{table}"):
-            curated_write(spark.read.schema(schema).parquet(*folders), root, table)
+
+    def found(table: str) -> DataFrame:
+        folders = StoragePath(spark, source).matching(f"{DATE}=*/{table}")
+        return spark.read.schema(CURATED[table]).parquet(*folders) if folders else no_rows(spark, CURATED[table])
+
+    return Warehouse(spark, root).load(found(DIM), found(FACT), label="import")

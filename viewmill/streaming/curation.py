@@ -1,16 +1,20 @@
-"""Curating as envelopes land. A date that gets new envelopes is rebuilt whole; no other is touched."""
+"""Curating as envelopes land, at the cost of what a batch holds.
+
+Each stored row knows which write it came from, so a batch need not read anything: its own last writes
+go on top of their dates as a patch, in both tables at once. No other date is touched.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from viewmill.plans.curate.job import curate_documents, rebuild_dates
+from viewmill.plans.curate.job import curate_documents, patch_documents, patch_writes, zone_documents
 from viewmill.plans.curate.tables import facts_with_dimension
 from viewmill.schemas import DATE, FAILED
 from viewmill.sources.lake import Lake
 from viewmill.sources.partitioned import partition_values
-from viewmill.sources.raw_zone import LINES, scan_lines, stream_lines
-from viewmill.sources.warehouse import read_warehouse
+from viewmill.sources.raw_zone import LINES, parse_lines, stream_lines
+from viewmill.sources.warehouse import Warehouse, read_warehouse
 from viewmill.streaming.base import StreamJob
-from viewmill.streaming.journal import record
 
 
 class EnvelopeCuration(StreamJob):
@@ -24,17 +28,18 @@ class EnvelopeCuration(StreamJob):
         return envelopes
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        journal, dates = record(batch, f"{self.root}/journal")
-        rebuild_dates(journal.read(dates), dates, self.warehouse)
+        patch_writes(batch, self.warehouse)
 
     def result(self) -> DataFrame:
         return facts_with_dimension(*read_warehouse(self.spark, self.warehouse))
 
 
 class ZoneCuration(StreamJob):
-    """Follows a lake's own raw zone. The zone keeps every write, so no journal is needed.
+    """Follows a lake's own raw zone, and gives each date that gets new lines what the curate job would.
 
-    ``failed_dates`` are those that this job could not curate since it was started.
+    A date that the warehouse has from the zone's lines is patched. One that is new, has expired or
+    came from elsewhere is built from the zone once. ``failed_dates`` are those that this job could
+    not curate since it was started.
     """
 
     def __init__(self, spark: SparkSession, lake: Lake):
@@ -43,18 +48,21 @@ class ZoneCuration(StreamJob):
         self.failed_dates: set[str] = set()
 
     def prepare(self, lines: DataFrame) -> DataFrame:
-        return lines.select(DATE)
+        return lines
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        dates = partition_values(batch)
-        report = curate_documents(scan_lines(self.spark, self.lake.raw, dates), self.lake, LINES)
-        failed = {day[DATE] for day in report.collect() if day["status"] == FAILED}
-        self.failed_dates = self.failed_dates.difference(dates) | failed
+        dates, version = partition_values(batch), Warehouse(self.spark, self.lake.warehouse).version()
+        self.failed_dates.difference_update(dates)
+        if known := [date for date in dates if version.is_ordered(date)]:
+            patch_documents(parse_lines(batch.where(F.col(DATE).isin(known)), version.added_columns), self.lake)
+        if others := [date for date in dates if date not in known]:
+            report = curate_documents(zone_documents(self.spark, self.lake, others), self.lake, LINES)
+            self.failed_dates.update(day[DATE] for day in report.collect() if day["status"] == FAILED)
 
     def result(self) -> DataFrame:
         return facts_with_dimension(*read_warehouse(self.spark, self.lake.warehouse))
 
 
 def curate_incremental(spark: SparkSession, lake: Lake) -> DataFrame:
-    """Curate the dates that got new files since the last call; returns the warehouse's rows."""
+    """Curate the lines that have landed since the last call; returns the warehouse's rows."""
     return ZoneCuration(spark, lake).run(stream_lines(spark, lake.raw))

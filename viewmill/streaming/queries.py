@@ -1,13 +1,18 @@
 """The streaming jobs, run over the files that a data folder holds, each in a new scratch folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from viewmill.plans.curate.counts import warehouse_totals
+from viewmill.plans.ingest.envelopes import envelope_lines
 from viewmill.plans.ingest.job import ingest
 from viewmill.schemas import DATE
 from viewmill.sources.host import recorded_pull
 from viewmill.sources.lake import Lake
+from viewmill.sources.raw_zone import raw_write
 from viewmill.sources.scratch import new_scratch
-from viewmill.sources.tables import stream_table
+from viewmill.sources.tables import read_table, stream_table
+from viewmill.sources.warehouse import read_warehouse
 from viewmill.streaming import curation
 from viewmill.streaming.base import StreamJob
 from viewmill.streaming.lookups import ErrorWindows, ListingMatches
@@ -46,6 +51,16 @@ def curate_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     return curated.select(DATE, "media_id", "title", "hashed_id", "plays", "hours_watched")
 
 
+def curate_late_lines(spark: SparkSession, data_dir: str, deadline: str = "06:00") -> DataFrame:
+    """Curate the writes made by each date's morning, patch the later ones in, and total the warehouse by date."""
+    lake, writes = Lake.in_scratch(spark), read_table(spark, data_dir, "raw_envelopes")
+    in_time = F.col("ingestion_timestamp") < F.concat(DATE, F.lit(f"T{deadline}"))
+    for delivery in (writes.where(in_time), writes.where(~in_time)):
+        raw_write(envelope_lines(delivery), lake.raw)
+        curation.curate_incremental(spark, lake)
+    return warehouse_totals(*read_warehouse(spark, lake.warehouse))
+
+
 def stream_daily_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live headline figures per date, in which a rerun replaces a media's earlier contribution."""
     return _run(DailyMetrics, spark, data_dir)
