@@ -2,6 +2,7 @@
 
 import json
 import os
+import re
 from concurrent.futures import Future, ThreadPoolExecutor
 from datetime import timedelta
 from pathlib import Path
@@ -146,6 +147,23 @@ def test_a_job_can_keep_running_on_a_lakes_raw_zone(spark, lake, tmp_path):
     assert rows_of(job.result(), "execution_date", "total_plays") == [(day(0), 3), (day(1), 8)]
 
 
+def test_a_replaced_engagement_leaves_no_trace_in_the_mean(spark, tmp_path):
+    def rated(write_id: int, media_id: int, engagement: float) -> dict:
+        return envelope(write_id, 0, media_id, None) | {"stats": {"engagement": engagement}}
+
+    landing = Landing(spark, tmp_path, DailyMetrics)
+    first = landing.after(rated(1, 1, 1e17), rated(2, 2, -1e300), rated(3, 3, 0.25), rated(4, 4, 0.0))
+    assert first.first().avg_engagement == pytest.approx(-2.5e299, rel=1e-12)
+    corrected = landing.after(rated(5, 1, 0.5), rated(6, 2, 5e-324), rated(0, 3, 9e9))
+    assert corrected.first().avg_engagement == pytest.approx(0.1875, rel=1e-12)
+
+
+@pytest.mark.parametrize("job_type", JOBS)
+def test_no_stream_needs_python_on_the_executors(spark, tmp_path, awkward_dir, plan_of, job_type):
+    streams = (stream_table(spark, awkward_dir, name) for name in job_type.inputs)
+    assert not re.search("Python|Pandas|Arrow", plan_of(job_type(spark, str(tmp_path)).prepare(*streams)))
+
+
 def test_a_media_that_was_pushed_out_returns_when_a_leader_falls(spark, tmp_path):
     landing = Landing(spark, tmp_path, TopVideos)
     first = landing.after(*(envelope(n, 0, n, 100 - n) for n in range(1, 22)))

@@ -1,7 +1,7 @@
 """What all streaming jobs share."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from threading import Lock
 
@@ -14,16 +14,20 @@ _starting = Lock()
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Keep a starting query's state off the executors' heaps, unless the session chose a store."""
+def _starting_with(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Settings for one starting query. Its state stays off the executors' heaps, unless the session chose a store."""
     with _starting:
-        chosen = spark.conf.get(_STATE_STORE_SETTING, None)
-        spark.conf.set(_STATE_STORE_SETTING, chosen or _ROCKSDB)
+        before = {name: spark.conf.get(name, None) for name in (_STATE_STORE_SETTING, *settings)}
+        for name, value in {_STATE_STORE_SETTING: before[_STATE_STORE_SETTING] or _ROCKSDB, **settings}.items():
+            spark.conf.set(name, value)
         try:
             yield
         finally:
-            if not chosen:
-                spark.conf.unset(_STATE_STORE_SETTING)
+            for name, value in before.items():
+                if value is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, value)
 
 
 class StreamJob(ABC):
@@ -32,6 +36,7 @@ class StreamJob(ABC):
     # The tables whose streams ``prepare`` takes, in its order.
     inputs: tuple[str, ...] = ("raw_envelopes",)
     output_mode = "append"
+    settings: Mapping[str, str] = {}
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -59,7 +64,7 @@ class StreamJob(ABC):
             .option("checkpointLocation", f"{self.root}/checkpoint")
             .trigger(**trigger)
         )
-        with _state_on_disk(self.spark):
+        with _starting_with(self.spark, self.settings):
             return writer.start()
 
     def run(self, *streams: DataFrame) -> DataFrame:

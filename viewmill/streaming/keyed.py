@@ -1,64 +1,38 @@
-"""Turning a stream into the changes that it causes, with a small state for each key.
+"""Turning a stream into the changes that it causes, with built-in aggregates alone.
 
 A running total can only be corrected by whoever remembers what was counted before. Spark's state
 store holds that memory and looks up just the keys of a batch, so no batch reads the history.
 """
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import StructType
 
-from viewmill.schemas import DATE
+from viewmill.schemas import DATE, SNAPSHOT_KEY
 from viewmill.sources.partitioned import Combine
 
 BATCH = "batch_id"
 
-# From a key, its entries by their first field, and its new rows to the changes. It updates the entries.
-Fold = Callable[[tuple, dict, Iterator[tuple]], Iterable[tuple]]
+# Spark warns that a second aggregate takes the updates of the first for new rows. ``winner_history`` wants that.
+CHAINED_AGGREGATES = {"spark.sql.streaming.statefulOperator.checkCorrectness.enabled": "false"}
 
 
-def as_key(column: str) -> Column:
-    """A number as text, with null as the empty text. Pandas would turn nullable numbers into floats."""
-    return F.coalesce(F.col(column).cast("string"), F.lit("")).alias(column)
+def batch_time() -> Column:
+    """In a stream, the time of the batch. The checkpoint keeps it, so a batch that is sent again has the same."""
+    return F.current_timestamp().alias("batch_time")
 
 
-def last_writes(writes: pd.DataFrame) -> pd.DataFrame:
-    """The writes that no other of the same date and media replaces."""
-    return writes.sort_values(["ingestion_timestamp", "write_id"]).drop_duplicates([DATE, "media_id"], keep="last")
+def winner_history(envelopes: DataFrame, keys: Sequence[str], *fields: Column) -> DataFrame:
+    """For each key of a batch, its ``winners``: the last write of a date and media, once for each batch that had any.
 
-
-def changes_by_key(
-    rows: DataFrame,
-    keys: Sequence[str],
-    thin: Callable[[pd.DataFrame], pd.DataFrame],
-    fold: Fold,
-    entry: str,
-    change: str,
-) -> DataFrame:
-    """The rows of schema ``change`` that ``fold`` gives for each key of a batch. ``rows`` must hold no null.
-
-    A key's state is a list of the struct ``entry``. ``thin`` reduces each task's rows before the
-    shuffle, so a key that has most of a batch still brings few rows to its task.
+    A winner is a struct of the date, the write's order, the ``fields`` and the ``batch_time``. The first
+    aggregate reduces a batch within each task, so the list grows with the batches and never with their rows.
     """
-    names = StructType.fromDDL(change).names
-    values = [position for position, name in enumerate(rows.columns) if name not in keys]
-
-    def step(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        entries = {stored[0]: tuple(stored[1:]) for stored in state.get[0]} if state.exists else {}
-        arrived = (tuple(row[at] for at in values) for frame in frames for row in frame.to_numpy(object))
-        changes = list(fold(key, entries, arrived))
-        if changes:
-            state.update(([(first, *rest) for first, rest in entries.items()],))
-            yield pd.DataFrame(changes, columns=names, dtype=object)
-
-    thinned = rows.mapInPandas(lambda frames: map(thin, frames), rows.schema)
-    return thinned.groupBy(*keys).applyInPandasWithState(
-        step, change, f"entries array<struct<{entry}>>", "append", GroupStateTimeout.NoTimeout
-    )
+    write = F.struct("ingestion_timestamp", "write_id", *fields)
+    last = envelopes.groupBy(*SNAPSHOT_KEY).agg(F.max(write).alias("write"))
+    winners = last.withColumn("winner", F.struct(DATE, "write.*", batch_time()))
+    return winners.groupBy(*keys).agg(F.sort_array(F.collect_list("winner")).alias("winners"))
 
 
 def accumulate(keys: Sequence[str], figures: Sequence[Column]) -> Combine:

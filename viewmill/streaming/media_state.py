@@ -1,19 +1,16 @@
 """Live tables with the state of each media."""
 
-from collections.abc import Iterator
-from itertools import pairwise
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from viewmill.functions.numbers import rise
 from viewmill.operators.ranking import descending, first_per_key
+from viewmill.operators.readings import media_timeline
 from viewmill.operators.snapshots import identified
-from viewmill.schemas import DATE
+from viewmill.schemas import DATE, SNAPSHOT_KEY
 from viewmill.sources.deltas import DeltaTable
 from viewmill.streaming.base import StreamJob
-from viewmill.streaming.keyed import changes_by_key, last_writes
-from viewmill.streaming.snapshots import write_columns
+from viewmill.streaming.keyed import CHAINED_AGGREGATES, batch_time, winner_history
 
 # These lead each stored struct, so that the greater of two structs is the newer one.
 _NEWNESS = (DATE, "ingestion_timestamp", "write_id")
@@ -79,23 +76,23 @@ class LatestMediaState(StreamJob):
         )
 
 
-def _links(pulls: dict) -> dict:
-    """For each date with a reading after the first: its plays, and the date and plays of the reading before."""
-    readings = sorted((date, plays) for date, (_, _, has_plays, plays, _) in pulls.items() if has_plays)
-    return {date: (plays, *before) for before, (date, plays) in pairwise(readings)}
-
-
-def _gain_changes(key: tuple, pulls: dict, writes: Iterator[tuple]) -> Iterator[tuple]:
-    """The media's rows that the writes add, correct or withdraw, under a revision above all its earlier ones."""
-    before, revision = _links(pulls), 1 + max((pull[-1] for pull in pulls.values()), default=0)
-    written = set()
-    for date, *write in writes:
-        if date not in pulls or tuple(write[:2]) > pulls[date][:2]:
-            pulls[date] = (*write, revision)
-            written.add(date)
-    after = _links(pulls)
-    for date in written | {date for date in before.keys() | after.keys() if before.get(date) != after.get(date)}:
-        yield int(key[0]), date, revision, *after.get(date, (None, None, None))
+def _changed_gains(pulls: DataFrame) -> DataFrame:
+    """The rows that ``fresh`` pulls add, correct or withdraw. Those without a ``previous_date`` are withdrawn."""
+    earlier, plays = media_timeline(DATE).rowsBetween(Window.unboundedPreceding, -1), F.col("plays")
+    linked = pulls.withColumns(
+        {
+            "previous": F.max(F.when(plays.isNotNull(), F.struct(DATE, plays))).over(earlier),
+            "last_fresh": F.max(F.when(F.col("fresh"), F.col(DATE))).over(earlier),
+        }
+    )
+    previous = F.col("previous")
+    relinked = plays.isNotNull() & (F.col("last_fresh") >= F.coalesce(previous[DATE], F.lit("")))
+    return linked.where(F.col("fresh") | relinked).select(
+        *SNAPSHOT_KEY,
+        plays,
+        F.when(plays.isNotNull(), previous[DATE]).alias("previous_date"),
+        rise(previous["plays"], plays).alias("new_plays"),
+    )
 
 
 class PlayGains(StreamJob):
@@ -105,26 +102,25 @@ class PlayGains(StreamJob):
     withdraws a reading. A batch looks up its own media there, and adds just the rows that change.
     """
 
-    _PULL = """
-        execution_date string, ingestion_timestamp string, write_id bigint, has_plays boolean, plays bigint,
-        revision bigint"""
-    _LINK = "media_id bigint, execution_date string, revision bigint, plays bigint, previous_date string"
+    output_mode = "update"
+    settings = CHAINED_AGGREGATES
+    _GAINS = """
+        media_id bigint, execution_date string, plays bigint, previous_date string, new_plays bigint, revision bigint"""
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        self._gains = DeltaTable(spark, f"{root}/gains", f"{self._LINK}, new_plays bigint", self._latest)
+        self._gains = DeltaTable(spark, f"{root}/gains", self._GAINS, self._latest)
 
     def prepare(self, envelopes: DataFrame) -> DataFrame:
-        plays = F.col("stats.play_count")
-        writes = identified(envelopes).select(
-            *write_columns(), plays.isNotNull().alias("has_plays"), F.zeroifnull(plays).alias("plays")
-        )
-        change = f"{self._LINK}, previous_plays bigint"
-        links = changes_by_key(writes, ["media_id"], last_writes, _gain_changes, self._PULL, change)
-        return links.withColumn("new_plays", rise(F.col("previous_plays"), F.col("plays"))).drop("previous_plays")
+        def ends_its_date(winner: Column, at: Column) -> Column:
+            return ~winner[DATE].eqNullSafe(F.get("winners", at + 1)[DATE])
+
+        history = winner_history(identified(envelopes), ["media_id"], F.col("stats.play_count").alias("plays"))
+        pulls = history.select("media_id", F.inline(F.filter("winners", ends_its_date)))
+        return pulls.select(*SNAPSHOT_KEY, "plays", (F.col("batch_time") == batch_time()).alias("fresh"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self._gains.append(batch)
+        self._gains.append(_changed_gains(batch).withColumn("revision", F.lit(batch_id).cast("long")))
 
     def result(self) -> DataFrame:
         return self._gains.read().where(F.col("previous_date").isNotNull()).drop("revision")

@@ -5,9 +5,6 @@ slots as long as the gap, which no session can end within, and only slot totals
 is new to a session if its previous slot lies before the session's first.
 """
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -18,7 +15,7 @@ from viewmill.sources.deltas import DeltaTable
 from viewmill.sources.partitioned import MergedTable
 from viewmill.sources.scratch import staged
 from viewmill.streaming.base import StreamJob
-from viewmill.streaming.keyed import BATCH, accumulate, as_key, changes_by_key
+from viewmill.streaming.keyed import BATCH, accumulate, batch_time
 
 _MICROS_PER_MINUTE = 60_000_000
 _MICROS_PER_DAY = 24 * 60 * _MICROS_PER_MINUTE
@@ -32,25 +29,26 @@ def _figures() -> list[Column]:
     return [F.call_function(function, F.col(name)).alias(name) for name, function in _FIGURES.items()]
 
 
-def _by_media_and_slot(writes: pd.DataFrame) -> pd.DataFrame:
-    return writes.groupby(["project_id", "media_id", "slot"], as_index=False).agg(_FIGURES)
+def _links(visits: Column) -> Column:
+    """Each slot of the sorted visits with the slot before it."""
+    slots = F.array_distinct(visits["slot"])
+    previous = F.slice(F.array_prepend(slots, F.lit(None).cast("long")), 1, F.size(slots))
+    return F.arrays_zip(slots, previous).cast("array<struct<slot: bigint, previous_slot: bigint>>")
 
 
-def _slot_changes(key: tuple, slots: dict, writes: Iterator[tuple]) -> Iterator[tuple]:
-    """What a media's writes add to its project's slots. A late slot also becomes the next one's previous."""
+def _slot_changes(tallies: DataFrame) -> DataFrame:
+    """What a batch adds to its projects' slots. A media's late slot also becomes its next one's previous."""
 
-    def links() -> set[tuple]:
-        ordered = sorted(slots)
-        return set(zip(ordered, [None, *ordered]))
+    def counted(links: Column, media: int) -> Column:
+        return F.transform(links, lambda link: link.withField("media", F.lit(media).cast("long")))
 
-    project, before = int(key[0]) if key[0] else None, links()
-    for slot, *figures in writes:
-        yield project, slot, None, *figures, 0
-        if key[1]:
-            slots[slot] = ()
-    after = links()
-    for link in before ^ after:
-        yield project, *link, None, None, 0, 0, 1 if link in after else -1
+    visits, of_media = F.col("visits"), F.col("media_id").isNotNull()
+    known = F.filter(visits, lambda visit: visit["batch_time"] != F.col("now"))
+    linked = tallies.withColumn("now", batch_time()).withColumns({"before": _links(known), "after": _links(visits)})
+    relinked = F.concat(counted(F.array_except("after", "before"), 1), counted(F.array_except("before", "after"), -1))
+    figures = (F.when(~of_media, F.col(name)).alias(name) for name in _FIGURES)
+    changes = F.when(of_media, relinked).otherwise(counted(F.col("after"), 0))
+    return linked.select("project_id", *figures, F.inline(changes))
 
 
 def sessionise(slots: DataFrame, gap: int) -> DataFrame:
@@ -78,6 +76,8 @@ class LandingSessions(StreamJob):
     those totals, and no earlier write is read. A write without a valid time is in no session.
     """
 
+    output_mode = "update"
+
     def __init__(self, spark: SparkSession, root: str, gap_minutes: int = 30):
         super().__init__(spark, root)
         self._gap = gap_minutes * _MICROS_PER_MINUTE
@@ -90,17 +90,23 @@ class LandingSessions(StreamJob):
         at = F.unix_micros(parse_utc(F.col("ingestion_timestamp")))
         writes = envelopes.where(at.isNotNull()).select(
             "write_id",
-            as_key("media_info.project.id").alias("project_id"),
-            as_key("media_id"),
-            F.call_function("div", at, F.lit(self._gap)).alias("slot"),
+            F.col("media_info.project.id").alias("project_id"),
+            "media_id",
             at.alias("first_at"),
             at.alias("last_at"),
             F.lit(1).cast("long").alias("writes"),
             F.col("stats.play_count").isNull().cast("long").alias("without_plays"),
         )
-        once = writes.dropDuplicates(["write_id"]).drop("write_id")
-        keys = ["project_id", "media_id"]
-        return changes_by_key(once, keys, _by_media_and_slot, _slot_changes, "slot bigint", _SLOT_DDL)
+        visit = F.struct(F.call_function("div", F.col("first_at"), F.lit(self._gap)).alias("slot"), batch_time())
+        # A write is tallied under its media, whose visits are remembered, and without it, for this batch's figures.
+        twice = (
+            writes.dropDuplicates(["write_id"])
+            .withColumn("visit", visit)
+            .withColumn("media_id", F.explode(F.array_distinct(F.array("media_id", F.lit(None)))))
+        )
+        of_batch = F.when(F.col("media_id").isNull(), F.col("visit")).alias("of_batch")
+        visits = F.sort_array(F.collect_set("visit")).alias("visits")
+        return _slot_changes(twice.groupBy("project_id", "media_id", of_batch).agg(*_figures(), visits))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         sums, stamp = [*_figures(), F.sum("media").alias("media")], F.lit(batch_id).cast("long")

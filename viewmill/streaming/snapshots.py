@@ -4,76 +4,77 @@ A rerun replaces a media's envelope, so it can lower a total or dethrone a leade
 store keeps the last write of each date and media, and a batch hands on only what it changes.
 """
 
-from collections.abc import Iterator
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from viewmill.functions.numbers import total, zero_if_null
 from viewmill.operators.envelopes import last_write
 from viewmill.operators.ranking import ascending, descending, top_per_group
 from viewmill.operators.snapshots import identified
-from viewmill.schemas import DATE
+from viewmill.schemas import DATE, SNAPSHOT_KEY
 from viewmill.sources.deltas import DeltaTable
 from viewmill.sources.partitioned import MergedTable, overlay, partition_values
 from viewmill.sources.scratch import staged
 from viewmill.streaming.base import StreamJob
-from viewmill.streaming.keyed import BATCH, accumulate, as_key, changes_by_key, last_writes
+from viewmill.streaming.keyed import BATCH, CHAINED_AGGREGATES, accumulate, winner_history
+
+_DIGITS_PER_MAGNITUDE = 8
+
 
+def _unit(magnitude: Column) -> Column:
+    return F.pow(F.lit(10.0), _DIGITS_PER_MAGNITUDE * magnitude)
 
-def write_columns() -> list[Column]:
-    """What orders the writes of a date and media, without nulls."""
-    written = F.coalesce("ingestion_timestamp", F.lit("")).alias("ingestion_timestamp")
-    return [F.col(DATE), as_key("media_id"), written, F.col("write_id")]
 
+def _contribution(winner: Column, sign: int) -> Column:
+    """What a write adds to its date's totals, or takes back; null without a write.
 
-def _figure_changes(_: tuple, winners: dict, writes: Iterator[tuple]) -> Iterator[tuple]:
-    """For each write that wins its date, its figures less those of the write that it replaces."""
-    for date, *fields in writes:
-        write, old = tuple(fields), winners.get(date)
-        if old is None or write[:2] > old[:2]:
-            winners[date] = write
-            yield date, *(write[2:] if old is None else (now - before for now, before in zip(write[2:], old[2:])))
+    A double cannot be taken back out of a sum without a trace. So engagement is added up in decimals,
+    and apart for each ``magnitude``, which lets 38 digits serve for values of any size.
+    """
+    engagement = winner["engagement"]
+    magnitude = F.floor(F.log10(F.greatest(F.abs(engagement), F.lit(1e-290))) / _DIGITS_PER_MAGNITUDE)
+    figures = {
+        "total_videos": F.lit(1),
+        "total_plays": winner["play_count"],
+        "total_visitors": winner["visitors"],
+        "rated": engagement.isNotNull(),
+        "without_plays": winner["play_count"].isNull(),
+    }
+    counts = ((sign * figure.cast("bigint")).alias(name) for name, figure in figures.items())
+    digits = (sign * engagement / _unit(magnitude)).try_cast("decimal(38, 18)")
+    return F.when(winner.isNotNull(), F.struct(magnitude.alias("magnitude"), *counts, digits.alias("engagement")))
 
 
 class DailyMetrics(StreamJob):
     """The headline figures of each date, kept as totals that each batch corrects."""
 
-    _FIGURES = {
-        "total_videos": "bigint",
-        "total_plays": "bigint",
-        "total_visitors": "bigint",
-        "engagement": "double",
-        "rated": "bigint",
-        "without_plays": "bigint",
-    }
-    _FIGURES_DDL = ", ".join(f"{name} {kind}" for name, kind in _FIGURES.items())
+    output_mode = "update"
+    settings = CHAINED_AGGREGATES
+    _COUNTS = ("total_videos", "total_plays", "total_visitors", "rated", "without_plays")
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        self._totals = MergedTable(spark, f"{root}/totals", f"{DATE} string, {self._FIGURES_DDL}, {BATCH} bigint")
+        numbers = ", ".join(f"{name} bigint" for name in ("magnitude", *self._COUNTS, BATCH))
+        self._totals = MergedTable(spark, f"{root}/totals", f"{DATE} string, engagement decimal(38, 18), {numbers}")
 
     def prepare(self, envelopes: DataFrame) -> DataFrame:
-        plays, engagement = F.col("stats.play_count"), F.col("stats.engagement")
-        figures = (F.lit(1), plays, F.col("stats.visitors"), engagement, engagement.isNotNull(), plays.isNull())
-        typed = (value.cast(kind) for value, kind in zip(figures, self._FIGURES.values()))
-        writes = envelopes.select(
-            *write_columns(),
-            # A key's state has one month of one media, however long the history gets.
-            F.substring(DATE, 1, 7).alias("month"),
-            *(F.zeroifnull(value).alias(name) for value, name in zip(typed, self._FIGURES)),
-        )
-        entry = f"{DATE} string, ingestion_timestamp string, write_id bigint, {self._FIGURES_DDL}"
-        change = f"{DATE} string, {self._FIGURES_DDL}"
-        return changes_by_key(writes, ["media_id", "month"], last_writes, _figure_changes, entry, change)
+        stats = (F.col("stats")[name].alias(name) for name in ("play_count", "visitors", "engagement"))
+        now, before = (F.try_element_at("winners", F.lit(place)) for place in (-1, -2))
+        changes = F.array_compact(F.array(_contribution(now, 1), _contribution(before, -1)))
+        return winner_history(envelopes, SNAPSHOT_KEY, *stats).select(DATE, F.inline(changes))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        sums = [F.sum(name).alias(name) for name in self._FIGURES]
-        changes = batch.groupBy(DATE).agg(*sums).withColumn(BATCH, F.lit(batch_id).cast("long"))
-        self._totals.upsert(changes, accumulate([DATE], sums))
+        keys, sums = [DATE, "magnitude"], [F.sum(name).alias(name) for name in (*self._COUNTS, "engagement")]
+        changes = batch.groupBy(keys).agg(*sums).withColumn(BATCH, F.lit(batch_id).cast("long"))
+        self._totals.upsert(changes, accumulate(keys, sums))
 
     def result(self) -> DataFrame:
-        mean = F.coalesce(F.try_divide("engagement", "rated"), F.lit(0.0)).alias("avg_engagement")
-        return self._totals.read().select(DATE, "total_videos", "total_plays", "total_visitors", mean, "without_plays")
+        engagement = F.sum(F.col("engagement").cast("double") * _unit(F.col("magnitude")))
+        return self._totals.read().groupBy(DATE).agg(
+            *(total(name).alias(name) for name in ("total_videos", "total_plays", "total_visitors")),
+            zero_if_null(F.try_divide(engagement, F.sum("rated"))).alias("avg_engagement"),
+            total("without_plays").alias("without_plays"),
+        )
 
 
 class TopVideos(StreamJob):
