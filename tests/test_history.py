@@ -2,6 +2,7 @@
 
 from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.tables import curated_frames, day, envelope, files_under, frame, rows_of, snapshot_row
@@ -10,20 +11,21 @@ from viewmill.plans.history.retention import apply_retention, expired_dates
 from viewmill.plans.history.uploads import reupload_families, reupload_links
 from viewmill.schemas import DIM
 from viewmill.sources.catalog import Catalog
-from viewmill.sources.partitioned import MergedTable
+from viewmill.sources.deltas import DeltaTable
 
 
 def test_a_merge_ignores_backfills_and_can_be_run_again_after_a_stop(spark, tmp_path, monkeypatch):
-    current = CurrentMedia(spark, str(tmp_path), buckets=2)
+    current = CurrentMedia(spark, str(tmp_path))
     current.seed(frame(spark, DIM, [snapshot_row(5, n, title="stored", status="ready") for n in (1, 2, 3, None)]))
     same_day, backfill, new_media = envelope(1, 5, 1, 0), envelope(2, 4, 2, 0), envelope(3, 0, 4, 0)
     writes = frame(spark, "raw_envelopes", [same_day, backfill, new_media, envelope(4, 9, None, 0)])
 
-    def stop(*_):
+    def stop(table, rows, append=DeltaTable.append):
+        append(table, rows.where("media_id < 4"))
         raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(MergedTable, "replace", stop)
+        patch.setattr(DeltaTable, "append", stop)
         current.merge(writes)
 
     assert rows_of(current.merge(writes), "media_id", "execution_date", "title", "status") == [
@@ -37,6 +39,17 @@ def test_a_merge_ignores_backfills_and_can_be_run_again_after_a_stop(spark, tmp_
     assert actions == {1: "kept", 2: "kept", 3: "updated", 4: "kept", 5: "inserted"}
 
 
+def test_a_merge_writes_its_own_rows_and_no_others(spark, tmp_path):
+    current = CurrentMedia(spark, str(tmp_path))
+    current.seed(frame(spark, DIM, [snapshot_row(5, n) for n in range(3000)]))
+    before = files_under(tmp_path)
+    merged = current.merge(frame(spark, "raw_envelopes", [envelope(n, 6, n, 0) for n in range(2980, 3020)]))
+    assert rows_of(merged.groupBy("action").count()) == [("inserted", 20), ("kept", 2980), ("updated", 20)]
+    after = files_under(tmp_path)
+    assert before.items() <= after.items()
+    assert sum(pq.read_metadata(path).num_rows for path in after.keys() - before.keys()) == 40
+
+
 def test_retention_keeps_each_old_weeks_last_complete_date():
     dim_dates, fact_dates = {day(n) for n in range(47)}, {day(n) for n in range(46)} - {day(6), *map(day, range(7, 14))}
     kept = sorted(dim_dates - set(expired_dates(dim_dates, fact_dates)))

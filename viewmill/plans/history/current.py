@@ -1,6 +1,6 @@
 """A stored table of each media's current attributes."""
 
-from datetime import datetime
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,26 +10,36 @@ from viewmill.operators.ranking import descending, first_per_key
 from viewmill.operators.snapshots import identified, latest_attributes
 from viewmill.plans.curate.tables import dim_media
 from viewmill.schemas import DATE
-from viewmill.sources.partitioned import BUCKET, MergedTable, hash_bucket
+from viewmill.sources.deltas import DeltaTable
 
-_ATTRIBUTES = [DATE, "title", "status", "archived", "project_id"]
+_ATTRIBUTES = ["title", "status", "archived", "project_id"]
+# The date and the time of the merge lead, so that the greater of two versions is the one that counts.
 _SCHEMA = """
-    media_id bigint, execution_date string, title string, status string, archived boolean,
-    project_id bigint, action string, merged_at timestamp, bucket string"""
-KEPT = "kept"
+    media_id bigint, first_merged_at timestamp,
+    version struct<execution_date: string, merged_at: timestamp, title: string, status: string, archived: boolean,
+                   project_id: bigint>"""
+_BEFORE_ANY_MERGE = datetime.fromtimestamp(0, UTC)
+
+
+def _as_versions(dim: DataFrame, now: datetime) -> DataFrame:
+    version = F.struct(DATE, F.lit(now).alias("merged_at"), *_ATTRIBUTES)
+    return dim.select("media_id", F.lit(now).alias("first_merged_at"), version.alias("version"))
+
+
+def _newest(versions: DataFrame) -> DataFrame:
+    first = F.min("first_merged_at").alias("first_merged_at")
+    return versions.groupBy("media_id").agg(first, F.max("version").alias("version"))
 
 
 class CurrentMedia:
-    """One row per media. Rows are added or replaced by newer ones, never deleted."""
+    """One row per media. Rows are added or replaced by newer ones, never deleted. A merge writes only its own."""
 
-    def __init__(self, spark: SparkSession, root: str, buckets: int = 8):
-        self._table = MergedTable(spark, root, _SCHEMA, BUCKET)
-        self._bucket = hash_bucket("media_id", buckets)
+    def __init__(self, spark: SparkSession, root: str):
+        self._table = DeltaTable(spark, root, _SCHEMA, _newest)
 
     def seed(self, dim: DataFrame) -> None:
         """Start from each media's newest dimension row."""
-        fresh = {"action": F.lit(KEPT), "merged_at": F.lit(None).cast("timestamp"), BUCKET: self._bucket}
-        self._table.replace(latest_attributes(dim).withColumns(fresh))
+        self._table.append(_as_versions(latest_attributes(dim), _BEFORE_ANY_MERGE))
 
     def merge(self, envelopes: DataFrame, now: datetime | None = None) -> DataFrame:
         """Merge each media's newest envelope; returns the table, with what this merge did to each row.
@@ -39,23 +49,11 @@ class CurrentMedia:
         now = now or utc_now()
         newest_first = descending(DATE, "ingestion_timestamp", "write_id")
         newest = dim_media(first_per_key(identified(envelopes), ["media_id"], newest_first), now)
-        incoming = newest.select(
-            "media_id", *_ATTRIBUTES, F.col("load_timestamp").alias("merged_at"), self._bucket.alias(BUCKET)
+        self._table.append(_as_versions(newest, now))
+        action = (
+            F.when(F.col("first_merged_at") == F.lit(now), "inserted")
+            .when(F.col("version.merged_at") == F.lit(now), "updated")
+            .otherwise("kept")
         )
-        self._table.upsert(incoming, _newer_wins)
-        action = F.when(F.col("merged_at") == F.lit(now), F.col("action")).otherwise(KEPT)
-        return self._table.read().select("media_id", *_ATTRIBUTES, action.alias("action"))
-
-
-def _newer_wins(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    content = [*_ATTRIBUTES, "merged_at", BUCKET]
-    pairs = stored.select("media_id", "action", F.struct(*content).alias("old")).join(
-        incoming.select("media_id", F.struct(*content).alias("new")), "media_id", "full"
-    )
-    old, new = F.col("old"), F.col("new")
-    inserted, updated = old.isNull(), new[DATE] >= old[DATE]
-    return pairs.select(
-        "media_id",
-        F.when(inserted, "inserted").when(updated, "updated").otherwise(F.col("action")).alias("action"),
-        F.when(inserted | updated, new).otherwise(old).alias("row"),
-    ).select("media_id", "action", "row.*")
+        current = (F.col("version")[name].alias(name) for name in (DATE, *_ATTRIBUTES))
+        return self._table.read().select("media_id", *current, action.alias("action"))
