@@ -10,6 +10,7 @@ from tests.tables import NOON, day, envelope, files_under, frame, rows_of
 from viewmill.plans.curate.job import NoRecordsError, curate, curate_writes
 from viewmill.plans.curate.zone import compact, migrate_layout
 from viewmill.plans.ingest.envelopes import envelope_lines
+from viewmill.plans.quality.raw_files import quarantine_files
 from viewmill.schemas import CURATED, FACT
 from viewmill.sources import warehouse
 from viewmill.sources.bucketed import BucketedTable
@@ -135,3 +136,14 @@ def test_migration_loses_no_field_and_a_rerun_doubles_no_line(spark, lake, tmp_p
         return sorted(sound.select("execution_date", "media_id", "name", "media_info", "stats").toJSON().collect())
 
     assert envelopes(lake.raw, LINES) == envelopes(str(tmp_path / "old"), FILES)
+
+
+def test_a_file_of_zero_bytes_is_counted_and_reaches_the_quarantine(spark, lake, tmp_path):
+    write_files(lake.raw, {(0, 1): document(1), (0, "2 +50%"): "", (1, 3): ""})
+    empty = [f"execution_date={day(0)}/media_id=2 +50%/data.json", f"execution_date={day(1)}/media_id=3/data.json"]
+    report = curate(spark, lake, layout=FILES)
+    assert rows_of(report) == [(day(0), 1, 1, 1, 1, "SUCCESS"), (day(1), 0, 1, 0, 0, "FAILED")]
+    assert rows_of(spark.read.parquet(f"{lake.quarantine}/documents"), "path", "content") == [(empty[0], "")]
+    faulty = quarantine_files(list_files(spark, lake.raw), str(tmp_path / "faulty"))
+    assert rows_of(faulty, "path", "reason", "content_bytes") == [(path, "empty", 0) for path in empty]
+    assert rows_of(list_files(spark, lake.raw, [day(1)])) == [(empty[1], "")]

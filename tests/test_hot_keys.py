@@ -148,7 +148,7 @@ def test_the_replies_of_one_huge_run_can_be_split(session):
 
 def test_the_envelopes_and_messages_of_one_huge_run_can_be_split(session):
     runs = session.range(100).selectExpr(
-        "id AS run_id", f"'{day(0)}' AS execution_date", "'SUCCESS' AS status", "'' AS failure", "'' AS cause"
+        "id AS run_id", f"'{day(0)}' AS execution_date", "'SUCCESS' AS status", "'' AS failure", "'' AS message"
     )
     listed = session.range(0, COPIES, numPartitions=16).selectExpr(
         "if(id < 100, id, 7) AS run_id", "id AS media_id", "1 AS page_no", "int(id) AS position", "false AS accepted"

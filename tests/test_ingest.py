@@ -10,6 +10,7 @@ from tests.tables import NOON, frame, rows_of, write_tables
 from viewmill.plans.daily import run_daily
 from viewmill.plans.ingest import job
 from viewmill.plans.ingest.job import ingest
+from viewmill.plans.ingest.queries import ingest_failure_causes
 from viewmill.plans.ingest.steps import run_summary
 from viewmill.plans.quality.queries import run_ledger_errors, run_ledger_health
 from viewmill.sources.catalog import Catalog, scratch_database
@@ -72,10 +73,10 @@ def test_a_failed_run_lands_nothing_and_says_why_once(spark, pull, lake):
     assert rows_of(ledger_runs(spark, lake.ledger).read(), "status", "records_ingested") == [("FAILED", 0)] * 5
     assert rows_of(ledger_messages(spark, lake.ledger).read(), "run_id", "message") == [
         (1, "Token retrieval failed: refused"),
-        (2, "Media fetch failed: page 2 is no JSON array"),
-        (3, "Media fetch failed: page 1 got HTTP status 401"),
-        (4, "Media fetch failed: no page was received"),
-        (5, "Media fetch failed: page 1 got no answer"),
+        (2, "Media fetch failed: not_json on page 2 (HTTP status 200)"),
+        (3, "Media fetch failed: unauthorized on page 1 (HTTP status 401)"),
+        (4, "Media fetch failed: no_page was received"),
+        (5, "Media fetch failed: no_answer on page 1"),
     ]
     assert read_zone(spark, lake.raw).isEmpty()
 
@@ -136,3 +137,26 @@ def test_the_daily_flow_gives_the_same_after_a_stop_at_any_stage(spark, pull, la
         assert rows_of(run_daily(day_one, lake, catalog).key_metrics) == [("2025-10-01", 2, 7, 2, 0.5)]
     assert ledger_runs(spark, lake.ledger).read().count() == 1
     assert catalog.latest_date() == "2025-10-01"
+
+
+def test_each_failed_run_has_one_cause_and_the_daily_ingest_records_the_same(spark, lake, tmp_path):
+    answers = [(None, "[]"), (401, "[]"), (403, ""), (204, "[]"), (200, "[] []"), (200, "null"), (200, '{"a":1,"a":2}')]
+    pages = [page(n, body, 2, status) for n, (status, body) in enumerate(answers, 3)] * 2
+    pages += [page(1, [], status=500), page(4, [7]), page(4, "", 3, None), page(10, [7, None]), page(99, "")]
+    runs = [run(1, token_error=""), *map(run, range(2, 11))]
+    folder = write_tables(tmp_path, ingest_runs=runs, media_pages=pages, stats_replies=[])
+    causes = ingest_failure_causes(spark, folder)
+    assert rows_of(causes, "run_id", "cause", "page_no", "http_status") == [
+        (1, "no_token", None, None),
+        (2, "no_page", None, None),
+        (3, "no_answer", 2, None),
+        (4, "unauthorized", 2, 401),
+        (5, "forbidden", 2, 403),
+        (6, "http_error", 2, 204),
+        (7, "not_json", 2, 200),
+        (8, "not_array", 2, 200),
+        (9, "not_array", 2, 200),
+    ]
+    ingest(recorded_pull(spark, folder), lake.raw, lake.ledger)
+    recorded = ledger_runs(spark, lake.ledger).read().where("cause IS NOT NULL OR message IS NOT NULL")
+    assert rows_of(recorded, *causes.columns) == rows_of(causes)

@@ -3,6 +3,7 @@
 import json
 import re
 import time
+from dataclasses import replace
 from pathlib import Path
 from unittest.mock import MagicMock
 from urllib.error import HTTPError, URLError
@@ -12,10 +13,11 @@ from pyspark import TaskContext
 
 from tests.tables import rows_of
 from viewmill.plans.ingest.job import ingest
-from viewmill.sources import host_api
+from viewmill.sources import host_api, scratch
 from viewmill.sources.host import live_pull, stats_lookup
-from viewmill.sources.host_api import HostApi, http_get
+from viewmill.sources.host_api import HostApi, Lane, Reply, http_get
 from viewmill.sources.ledger import ledger_messages, ledger_runs
+from viewmill.sources.progress import Progress
 from viewmill.sources.raw_zone import read_zone
 
 TOKEN = "made-up-token"
@@ -52,6 +54,59 @@ def test_a_pull_pages_through_the_list_and_asks_for_everything_once(spark, lake,
     assert len(set(requests)) == len(requests)
 
 
+@pytest.mark.parametrize("stop_at", ["pages-7", "replies-1"])
+def test_a_stopped_pull_is_resumed_by_another_process_without_asking_twice(spark, lake, tmp_path, monkeypatch, stop_at):
+    def step(progress, name, writer, stored=Progress.step):
+        if name == stop_at:
+            raise InterruptedError
+        return stored(progress, name, writer)
+
+    def pull(secret=lambda: TOKEN, **settings):
+        return live_pull(spark, replace(fake_host(30, log), **settings), secret, "2025-11-02", lake.pulls)
+
+    log = tmp_path / "requests"
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(scratch, "_OWN_NAME", "viewmill-of-another-process")
+        patch.setattr(Progress, "step", step)
+        pull()
+    earlier = set(Path(lake.pulls).rglob("part-*"))
+    ingest(pull(secret=str), lake.raw)
+
+    assert rows_of(ingest(pull(concurrency=2), lake.raw), "status", "records_ingested") == [("SUCCESS", 30)]
+    landed = rows_of(read_zone(spark, lake.raw), "media_id", "stats.play_count")
+    assert landed == [(n, None if n % 5 == 0 else 2 * n) for n in range(1, 31)]
+    requests = log.read_text().splitlines()
+    assert len(set(requests)) == len(requests) and earlier == set(Path(lake.pulls).rglob("part-*")) != set()
+
+
+def test_a_pull_that_could_not_land_is_landed_by_the_next_run_and_the_one_after_asks_afresh(spark, lake, tmp_path):
+    def run(raw_root: str) -> None:
+        try:
+            ingest(live_pull(spark, fake_host(3, log), lambda: TOKEN, "2025-11-02", lake.pulls), raw_root, lake.ledger)
+        finally:
+            asked.append(len(log.read_text().splitlines()))
+
+    log, asked = tmp_path / "requests", []
+    with pytest.raises(Exception, match="requests"):
+        run(str(log))
+    run(lake.raw)
+    run(lake.raw)
+    assert asked == [7, 7, 14]
+    statuses = rows_of(ledger_runs(spark, lake.ledger).read(), "run_id", "status")
+    assert [status for _, status in statuses] == ["FAILED", "SUCCESS", "SUCCESS"]
+
+
+def test_progress_belongs_to_one_date_host_and_page_size_and_a_half_written_step_is_done_again(spark, tmp_path):
+    def folder(date="2025-11-02", value="id", **settings):
+        progress = Progress.resume(spark, str(tmp_path), date, replace(HostApi(BASE_URL), **settings))
+        return progress.step("pages-1", lambda: spark.range(1).selectExpr(value).write)
+
+    with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
+        folder(value="1 / id AS id")
+    assert spark.read.parquet(folder()).count() == 1 and folder() == folder(concurrency=2)
+    assert len({folder(), folder("2025-11-03"), folder(page_size=5), folder(base_url="https://other.invalid")}) == 4
+
+
 def test_no_more_requests_are_under_way_than_allowed(spark):
     def slow_transport(url, headers, timeout_seconds):
         started = time.time()
@@ -83,17 +138,18 @@ def test_the_token_is_in_no_file_and_no_description(spark, lake, tmp_path):
     assert TOKEN not in repr(HostApi(BASE_URL, TOKEN))
 
 
-@pytest.mark.parametrize("secret", [lambda: "  ", lambda: Path("no-such-file").read_text()])
+@pytest.mark.parametrize("secret", [lambda: "  ", lambda: f"{TOKEN}\nmore", lambda: Path("no-such-file").read_text()])
 def test_without_a_token_the_run_fails_and_asks_nothing(spark, lake, tmp_path, secret):
     summary = ingest(live_pull(spark, fake_host(3, tmp_path / "requests"), secret), lake.raw)
     assert rows_of(summary, "status", "failure") == [("FAILED", "Token retrieval failed")]
-    assert not (tmp_path / "requests").exists()
+    assert not (tmp_path / "requests").exists() and TOKEN not in summary.first().message
 
 
 def test_a_failed_page_fails_the_run_and_spares_the_lookups(spark, lake, tmp_path):
     log = tmp_path / "requests"
     summary = ingest(live_pull(spark, fake_host(30, log, broken_page=5), lambda: TOKEN), lake.raw)
-    assert rows_of(summary, "failure", "cause") == [("Media fetch failed", "page 5 got HTTP status 403")]
+    assert rows_of(summary, "failure", "cause", "page_no") == [("Media fetch failed", "forbidden", 5)]
+    assert rows_of(summary, "message") == [("Media fetch failed: forbidden on page 5 (HTTP status 403)",)]
     assert "/stats/" not in log.read_text()
 
 
@@ -102,14 +158,15 @@ def test_a_failed_page_fails_the_run_and_spares_the_lookups(spark, lake, tmp_pat
 )
 def test_only_passing_failures_are_tried_again(statuses, asked):
     transport = MagicMock(side_effect=[(status, None) for status in statuses])
-    assert HostApi(BASE_URL, transport=transport, backoff_seconds=0).stats(1) == (statuses[asked - 1], None)
+    assert Lane(HostApi(BASE_URL, transport=transport, backoff_seconds=0)).stats(1) == (statuses[asked - 1], None)
     assert transport.call_count == asked
 
 
 def test_a_host_that_ignores_paging_fails_the_run(spark, lake):
     api = HostApi(BASE_URL, transport=lambda *_: (200, '[{"id": 1}]'), concurrency=8)
     [record] = ingest(live_pull(spark, api, lambda: TOKEN), lake.raw).collect()
-    assert (record.status, record.cause) == ("FAILED", "paging had no effect, as page 16 repeats page 1")
+    assert (record.status, record.cause) == ("FAILED", "no_paging")
+    assert record.message == "Media fetch failed: paging had no effect, as page 16 repeats page 1"
     assert read_zone(spark, lake.raw).isEmpty()
 
 
@@ -117,10 +174,11 @@ def test_http_failures_become_replies_and_redirects_get_no_token(monkeypatch):
     response = MagicMock(status=200)
     response.read.return_value = "[é]".encode()
     response.__enter__.return_value = response
-    opened = MagicMock(side_effect=[response, HTTPError(BASE_URL, 403, "", {}, None), URLError(""), TimeoutError()])
+    refusals = [HTTPError(BASE_URL, 403, "", {}, None), HTTPError(BASE_URL, 429, "", {"Retry-After": "7"}, None)]
+    opened = MagicMock(side_effect=[response, *refusals, URLError(""), TimeoutError()])
     monkeypatch.setattr(host_api, "urlopen", opened)
 
-    replies = [http_get(BASE_URL, {"Authorization": TOKEN}, 30) for _ in range(4)]
-    assert replies == [(200, "[é]"), (403, None), (None, None), (None, None)]
+    replies = [http_get(BASE_URL, {"Authorization": TOKEN}, 30) for _ in range(5)]
+    assert replies == [Reply(200, "[é]"), Reply(403), Reply(429, retry_after="7"), Reply(), Reply()]
     [request], options = opened.call_args
     assert (request.headers, request.unredirected_hdrs, options) == ({}, {"Authorization": TOKEN}, {"timeout": 30})

@@ -7,7 +7,7 @@ import numpy as np
 from pyspark import cloudpickle
 
 from viewmill.operators.kd_cells import CellSearch
-from viewmill.sources.host_api import HostApi
+from viewmill.sources.host_api import HostApi, Lane
 
 EXECUTOR = """
 import pickle, sys
@@ -21,7 +21,7 @@ def test_task_code_travels_with_its_closure(tmp_path):
 
     def task():
         points = np.arange(600.0).reshape(-1, 2)
-        return CellSearch(points, 1).nearest(points[7:8], np.ones(1))[1].tolist(), api.stats(7)
+        return CellSearch(points, 1).nearest(points[7:8], np.ones(1))[1].tolist(), Lane(api).stats(7)
 
     command = [sys.executable, "-c", EXECUTOR]
     done = subprocess.run(command, input=cloudpickle.dumps(task), cwd=tmp_path, capture_output=True, check=True)

@@ -85,3 +85,15 @@ def test_an_edit_compares_the_seven_days_on_either_side_without_its_own(report):
     dims = [snapshot_row(0, 1, title="old"), snapshot_row(9, 1, title="new")]
     facts = gaining(1, [900, *[2] * 7, 900, *[5] * 7, 900])
     assert report("title_edit_impact", dims, facts) == [(1, day(9), "old", "new", 7, 2.0, 7, 5.0, 2.5)]
+
+
+def test_the_bridge_gives_each_move_of_the_total_its_reason(report):
+    plays = {1: [10, 15, 12], 2: [100, None, 130], 3: [7], 4: [None, 20, 20], None: [1, 3, None]}
+    facts = [snapshot_row(date, n, plays=count) for n, own in plays.items() for date, count in zip((0, 1, 3), own)]
+    facts += [snapshot_row(1, 1, plays=14), snapshot_row(4, 1)]
+    dims = [snapshot_row(1, 2), snapshot_row(2, 3), snapshot_row(1, None), snapshot_row(4, 4)]
+    assert report("total_plays_bridge", dims, facts) == [
+        (day(1), day(0), 118, 5, 0, 20, 0, -100, -7, 16, 52),
+        (day(3), day(1), 52, 0, -3, 0, 130, 0, 0, -17, 162),
+        (day(4), day(3), 162, 0, 0, 0, 0, -20, -142, 0, 0),
+    ]

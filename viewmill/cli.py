@@ -11,15 +11,18 @@ from pyspark.sql import functions as F
 
 from viewmill.functions.times import checked_date
 from viewmill.plans.curate.job import NoRecordsError, curate
+from viewmill.plans.curate.widening import widen_dimension
 from viewmill.plans.curate.zone import migrate_layout
 from viewmill.plans.daily import run_daily
 from viewmill.plans.dashboard.refresh import refresh
+from viewmill.plans.history.erasure import erase_media
 from viewmill.plans.history.loads import version_changes
 from viewmill.plans.history.retention import apply_retention
 from viewmill.plans.ingest.job import ingest
 from viewmill.registry import all_queries
 from viewmill.schemas import FAILED
 from viewmill.session import build_session
+from viewmill.sources.added_columns import AddedColumn
 from viewmill.sources.catalog import Catalog, expose, sql_query
 from viewmill.sources.host import Pull, live_pull, recorded_pull
 from viewmill.sources.host_api import HostApi
@@ -55,8 +58,8 @@ Command = Callable[[SparkSession, Namespace], Outcome]
 def _pull(spark: SparkSession, args: Namespace) -> Pull:
     if args.recording:
         return recorded_pull(spark, args.recording, args.date)
-    api = HostApi(args.host, concurrency=args.concurrency)
-    return live_pull(spark, api, lambda: Path(args.token_file).read_text(encoding="utf-8"), args.date)
+    api = HostApi(args.host, concurrency=args.concurrency, requests_per_second=args.rate)
+    return live_pull(spark, api, lambda: Path(args.token_file).read_text(encoding="utf-8"), args.date, args.lake.pulls)
 
 
 def _none_failed(statuses: DataFrame) -> bool:
@@ -120,6 +123,17 @@ def _compact(spark: SparkSession, args: Namespace) -> Outcome:
     return {}, True
 
 
+def _erase(spark: SparkSession, args: Namespace) -> Outcome:
+    ids = spark.read.csv(args.ids_file, "media_id bigint", mode="FAILFAST") if args.ids_file else args.ids
+    return {"erased": erase_media(spark, args.lake, ids)}, True
+
+
+def _widen(spark: SparkSession, args: Namespace) -> Outcome:
+    files = list_files(spark, args.lake.raw) if args.layout == FILES else None
+    report = widen_dimension(spark, args.lake, args.columns, files)
+    return {"counts": report}, _none_failed(report)
+
+
 def _expose(spark: SparkSession, args: Namespace, snapshot: str) -> list[str | None] | None:
     """Name both tables of one version, for a snapshot; returns its dates."""
     warehouse = Warehouse(spark, args.lake.warehouse)
@@ -180,6 +194,7 @@ def _parser() -> ArgumentParser:
         source.add_argument("--recording", help="data folder with recorded runs, pages and replies")
         sub.add_argument("--token-file", help="file that holds the host's access token")
         sub.add_argument("--concurrency", type=int, default=8, help="requests under way at once")
+        sub.add_argument("--rate", type=float, default=HostApi.requests_per_second, help="most requests a second")
     pulling[1].add_argument("--database", help="also publish the new dates in this catalog database")
 
     sub = command("curate", _curate, "turn the raw zone into the two curated tables", date=True)
@@ -201,6 +216,13 @@ def _parser() -> ArgumentParser:
     sub = command("undo", _undo, "give the dates that one version changed their earlier rows back")
     sub.add_argument("version", type=int)
     command("compact", _compact, "fold the patches of streamed dates into one layer", date=True)
+    sub = command("erase", _erase, "take media out of the raw zone and of every version of both tables, for good")
+    source = sub.add_mutually_exclusive_group(required=True)
+    source.add_argument("--ids", type=int, nargs="+")
+    source.add_argument("--ids-file", help="text file with one media id per line")
+    sub = command("widen", _widen, "add columns to the dimension, and fill them from the raw zone")
+    sub.add_argument("columns", type=AddedColumn.parse, nargs="+", metavar="NAME:FIELD:TYPE")
+    sub.add_argument("--layout", choices=(LINES, FILES), default=LINES)
     command("dashboard", _dashboard, "compute every dashboard panel from one snapshot", date=True, version=True)
     sub = command("sql", _sql, "run SQL over dim_media and fact_engagement", version=True)
     sub.add_argument("text")

@@ -10,11 +10,12 @@ from viewmill.functions.payloads import (
     is_object,
     json_array,
     json_integer,
+    json_value,
     member,
 )
 from viewmill.operators.ranking import descending, first_per_key
 
-HTTP_OK = 200
+HTTP_OK, HTTP_UNAUTHORIZED, HTTP_FORBIDDEN = 200, 401, 403
 PAGE_KEY = ["run_id", "page_no"]
 REPLY_KEY = ["run_id", "media_ref", "fetched_at"]
 LISTING_KEY = ["run_id", "media_id"]
@@ -50,7 +51,8 @@ def list_elements(pages: DataFrame) -> DataFrame:
 
     ``accepted`` says whether the element is an object, and ``media_info`` is then its JSON text.
     A page without elements keeps one row with a null position, in which ``usable`` tells an
-    empty array from a failed request, and ``fault`` says how the request failed.
+    empty array from a failed request, and ``fault`` says in words how the request failed. ``cause``
+    says it as one of a few names, which tell an expired token from a timeout or a broken reply.
     """
     status = F.col("http_status")
     fault = (
@@ -58,7 +60,17 @@ def list_elements(pages: DataFrame) -> DataFrame:
         .when(status != HTTP_OK, F.format_string("got HTTP status %d", status))
         .when(F.col("elements").isNull(), "is no JSON array")
     )
-    parsed = pages.select(*PAGE_KEY, status, page_elements().alias("elements"), page_texts().alias("texts"))
+    cause = (
+        F.when(F.col("elements").isNotNull(), None)
+        .when(status.isNull(), "no_answer")
+        .when(status == HTTP_UNAUTHORIZED, "unauthorized")
+        .when(status == HTTP_FORBIDDEN, "forbidden")
+        .when(status != HTTP_OK, "http_error")
+        .when(json_value(F.col("body")).isNull(), "not_json")
+        .otherwise("not_array")
+    )
+    parsed = pages.withColumns({"elements": page_elements(), "texts": page_texts()})
+    parsed = parsed.select(*PAGE_KEY, status, "elements", "texts", cause.alias("cause"))
     exploded = parsed.select("*", F.posexplode_outer("elements").alias("index", "element"))
     element = F.col("element")
     media_info = F.when(is_object(element), F.get("texts", F.col("index")))
@@ -66,6 +78,8 @@ def list_elements(pages: DataFrame) -> DataFrame:
         *PAGE_KEY,
         F.col("elements").isNotNull().alias("usable"),
         fault.alias("fault"),
+        "cause",
+        status,
         (F.col("index") + 1).alias("position"),
         is_object(element).alias("accepted"),
         json_integer(member(element, "id")).alias("media_id"),

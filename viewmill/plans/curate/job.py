@@ -17,7 +17,7 @@ from viewmill.plans.curate.tables import added_fields, dedup_media, dim_media, f
 from viewmill.schemas import DATE, DIM, FACT
 from viewmill.sources.lake import Lake
 from viewmill.sources.partitioned import write_edition
-from viewmill.sources.raw_zone import FILE_TIES, LINE_TIES, LINES, raw_scan
+from viewmill.sources.raw_zone import FILE_TIES, LINE_TIES, LINES, line_files, raw_scan
 from viewmill.sources.scratch import staged
 from viewmill.sources.versions import Version
 from viewmill.sources.warehouse import Warehouse, date_sizes, write_snapshots
@@ -140,6 +140,7 @@ def patch_documents(documents: DataFrame, lake: Lake, now: datetime | None = Non
 
 def zone_documents(spark: SparkSession, lake: Lake, dates: list[str] | None = None, layout: str = LINES) -> DataFrame:
     """The documents of the lake's raw zone, read with every field that its warehouse has a column for."""
+    line_files(spark, lake.raw).recover()
     return raw_scan(spark, lake.raw, dates, layout, Warehouse(spark, lake.warehouse).version().added_columns)
 
 

@@ -6,11 +6,12 @@ from pyspark.sql import functions as F
 from viewmill.plans.curate import counts, zone
 from viewmill.plans.curate.job import curate_documents, curate_writes
 from viewmill.plans.curate.tables import facts_with_dimension
-from viewmill.schemas import DATE
+from viewmill.plans.curate.widening import HOST_EXTRAS, widen_dimension
+from viewmill.schemas import DATE, DIM
 from viewmill.sources.lake import Lake
 from viewmill.sources.raw_zone import FILES, line_files, parse_files
 from viewmill.sources.tables import read_curated, read_spread, read_table
-from viewmill.sources.warehouse import read_warehouse, write_snapshots
+from viewmill.sources.warehouse import ALL, curated_scan, curated_write, read_warehouse, write_snapshots
 
 
 def curate_daily(spark: SparkSession, data_dir: str, execution_date: str | None = None) -> DataFrame:
@@ -45,3 +46,13 @@ def raw_layout_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = Lake.in_scratch(spark)
     zone.migrate_layout(read_spread(spark, data_dir, "raw_files"), lake.raw, f"{lake.quarantine}/migration")
     return zone.line_inventory(line_files(spark, lake.raw).read())
+
+
+def dim_schema_upgrade(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give a copy of the dimension the host's progress, section, thumbnail and tags, as far as the raw files reach."""
+    lake = Lake.in_scratch(spark)
+    curated_write(read_table(spark, data_dir, DIM), lake.warehouse, DIM)
+    widen_dimension(spark, lake, HOST_EXTRAS, read_spread(spark, data_dir, "raw_files"))
+    return curated_scan(spark, lake.warehouse, DIM, ALL).select(
+        DATE, "media_id", "title", "progress", "section", "thumbnail_url", F.array_join("tags", ",").alias("tag_list")
+    )

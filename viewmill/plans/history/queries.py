@@ -7,13 +7,15 @@ from viewmill.functions.times import utc_now
 from viewmill.operators.envelopes import last_write
 from viewmill.plans.curate.job import load_writes
 from viewmill.plans.curate.tables import dim_media
-from viewmill.plans.history import changes, loads, uploads
+from viewmill.plans.history import changes, erasure, loads, uploads
 from viewmill.plans.history.current import CurrentMedia
 from viewmill.plans.history.retention import apply_retention
+from viewmill.plans.ingest.envelopes import envelope_lines
 from viewmill.schemas import DATE, DIM
 from viewmill.sources.catalog import Catalog
 from viewmill.sources.lake import Lake
 from viewmill.sources.partitioned import write_edition
+from viewmill.sources.raw_zone import raw_write
 from viewmill.sources.scratch import new_scratch
 from viewmill.sources.tables import read_curated, read_table
 from viewmill.sources.warehouse import Draft, Warehouse
@@ -84,3 +86,11 @@ def load_review(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse.load(*read_curated(spark, data_dir))
     loaded = load_writes(read_table(spark, data_dir, "raw_envelopes"), warehouse, "load")
     return loads.version_changes(warehouse, loaded.number)
+
+
+def media_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Erase the archived media from copies of the raw zone and both tables; returns the rows before and after."""
+    lake, (dim, fact) = Lake.in_scratch(spark), read_curated(spark, data_dir)
+    raw_write(envelope_lines(read_table(spark, data_dir, "raw_envelopes")), lake.raw)
+    Warehouse(spark, lake.warehouse).load(dim, fact)
+    return erasure.erase_media(spark, lake, erasure.archived_media(dim))

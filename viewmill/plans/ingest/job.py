@@ -17,7 +17,8 @@ def ingest(pull: Pull, raw_root: str, ledger_root: str | None = None) -> DataFra
 
     The ledger is written last, so it never reports envelopes that are not there. The job can be
     run again after a stop at any point: neither the zone's content nor the ledger is doubled.
-    A live run will not come again, so if an error stops it, it is recorded as failed.
+    A live run will not come again, so if an error stops it, it is recorded as failed, and its
+    stored progress is left for the next run.
     """
     try:
         return _land_and_record(pull, raw_root, ledger_root)
@@ -37,4 +38,6 @@ def _land_and_record(pull: Pull, raw_root: str, ledger_root: str | None) -> Data
         raw_write(raw_envelope(enriched, landing), raw_root, partition_values(landing))
         if ledger_root is not None:
             run_ledger_write(summary, run_messages(summary, listed), ledger_root)
+    if pull.progress:
+        pull.progress.finish()
     return summary

@@ -1,20 +1,34 @@
 """The ingest, run on the recorded replies of a data folder. Jobs write to a new scratch lake."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from viewmill.operators.listings import list_elements
 from viewmill.plans.ingest import replies
 from viewmill.plans.ingest.job import ingest
-from viewmill.schemas import DATE
+from viewmill.plans.ingest.runs import failure_messages, run_summary
+from viewmill.schemas import DATE, FAILED
 from viewmill.sources.host import recorded_pull
 from viewmill.sources.lake import Lake
+from viewmill.sources.ledger import DIAGNOSIS, ledger_runs, run_ledger_write
 from viewmill.sources.raw_zone import read_zone
+from viewmill.sources.scratch import staged
 from viewmill.sources.tables import read_spread, read_table
 
 
 def ingest_daily(spark: SparkSession, data_dir: str, execution_date: str | None = None) -> DataFrame:
     """Land one envelope per listed media and record each run; returns one status row per run."""
     lake = Lake.in_scratch(spark)
-    return ingest(recorded_pull(spark, data_dir, execution_date), lake.raw, lake.ledger).drop("cause")
+    return ingest(recorded_pull(spark, data_dir, execution_date), lake.raw, lake.ledger).drop(*DIAGNOSIS)
+
+
+def ingest_failure_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Record the failed runs in a ledger, as the daily ingest does, and read back why each one failed."""
+    ledger, pull = Lake.in_scratch(spark).ledger, recorded_pull(spark, data_dir)
+    with staged(run_summary(pull.runs, list_elements(pull.pages)).where(F.col("status") == FAILED)) as failed:
+        if not run_ledger_write(failed, failure_messages(failed), ledger):
+            raise OSError(f"the ledger at {ledger} could not be written")
+    return ledger_runs(spark, ledger).read().select("run_id", DATE, *DIAGNOSIS)
 
 
 def ingest_raw_zone(spark: SparkSession, data_dir: str) -> DataFrame:

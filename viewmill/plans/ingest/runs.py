@@ -1,12 +1,13 @@
 """The outcome of each ingest run."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewmill.functions.times import elapsed_seconds, iso_time
 from viewmill.plans.ingest.envelopes import split_rejects
 from viewmill.schemas import DATE, FAILED, SUCCESS
 from viewmill.sources.host import run_date
+from viewmill.sources.ledger import DIAGNOSIS
 
 # The ways in which a run fails, as the ledger names them.
 TOKEN_FAILURE = "Token retrieval failed"
@@ -18,12 +19,20 @@ def _tallies(listed: DataFrame) -> DataFrame:
     return listed.groupBy("run_id").agg(
         F.count_if("accepted").alias("objects"),
         F.count("position").alias("elements"),
-        F.min(F.when(~F.col("usable"), F.struct("page_no", "fault"))).alias("failed_page"),
+        F.min(F.when(~F.col("usable"), F.struct("page_no", "cause", "http_status"))).alias("failed_page"),
     )
 
 
-def _ledger_rows(outcomes: DataFrame) -> DataFrame:
-    """Ledger rows from runs with a ``failure`` and its ``cause``, or with their elements' tallies."""
+def _diagnosis(failure: str, cause: Column | str, detail: Column | str, page: Column | None = None) -> Column:
+    """Why a run failed. A message names no URL, header or body, so the token cannot get into it."""
+    where = (F.lit(None if page is None else page[name]).cast("int").alias(name) for name in ("page_no", "http_status"))
+    message = F.concat(F.lit(f"{failure}: "), F.lit(detail)).alias("message")
+    return F.struct(F.lit(failure).alias("failure"), F.lit(cause).alias("cause"), *where, message)
+
+
+def _ledger_rows(tallied: DataFrame, diagnosis: Column) -> DataFrame:
+    """Ledger rows from runs with their elements' tallies. Those that have a diagnosis have failed."""
+    outcomes = tallied.withColumn("diagnosis", diagnosis).select("*", "diagnosis.*")
     failed = F.col("failure").isNotNull()
     written = F.when(failed, 0).otherwise(F.col("objects"))
     return outcomes.select(
@@ -31,13 +40,13 @@ def _ledger_rows(outcomes: DataFrame) -> DataFrame:
         run_date().alias(DATE),
         F.when(failed, FAILED).otherwise(SUCCESS).alias("status"),
         "failure",
-        F.when(failed, F.col("cause")).alias("cause"),
         written.alias("media_processed"),
         written.alias("records_ingested"),
         F.when(failed, 1).otherwise(F.col("elements") - F.col("objects")).alias("error_count"),
         iso_time(F.col("started_at")).alias("start_time"),
         iso_time(F.col("ended_at")).alias("end_time"),
         elapsed_seconds(F.col("started_at"), F.col("ended_at")).alias("duration_seconds"),
+        *DIAGNOSIS,
     )
 
 
@@ -48,33 +57,29 @@ def run_summary(runs: DataFrame, listed: DataFrame, listing_error: str | None =
     report beyond what single pages show. Skipped elements are errors of a successful run, and
     failed stats lookups are not errors at all.
     """
-    failed_page = F.col("failed_page")
-    listing_fault = (
-        F.when(F.col("elements").isNull(), "no page was received")
-        .when(failed_page.isNotNull(), F.format_string("page %d %s", failed_page["page_no"], failed_page["fault"]))
-        .otherwise(F.lit(listing_error))
+    page, token_error = F.col("failed_page"), F.col("token_error")
+    status = F.concat(F.lit("(HTTP status "), page["http_status"], F.lit(")"))
+    on_page = F.concat_ws(" ", page["cause"], F.lit("on page"), page["page_no"], status)
+    diagnosis = (
+        F.when(token_error.isNotNull(), _diagnosis(TOKEN_FAILURE, "no_token", token_error))
+        .when(F.col("elements").isNull(), _diagnosis(FETCH_FAILURE, "no_page", "no_page was received"))
+        .when(page.isNotNull(), _diagnosis(FETCH_FAILURE, page["cause"], on_page, page))
+        .otherwise(_diagnosis(FETCH_FAILURE, "no_paging", listing_error) if listing_error else None)
     )
-    failure = F.when(F.col("token_error").isNotNull(), TOKEN_FAILURE).when(listing_fault.isNotNull(), FETCH_FAILURE)
-    tallied = runs.join(_tallies(listed), "run_id", "left")
-    return _ledger_rows(tallied.withColumns({"failure": failure, "cause": F.coalesce("token_error", listing_fault)}))
+    return _ledger_rows(runs.join(_tallies(listed), "run_id", "left"), diagnosis)
 
 
 def crash_summary(runs: DataFrame, error: Exception) -> DataFrame:
     """The ledger rows of runs that an error stopped before their envelopes had landed."""
-    nothing = F.lit(0).cast("bigint")
-    cause = ": ".join([type(error).__name__, *str(error).strip().splitlines()[:1]])
-    return _ledger_rows(
-        runs.withColumns(
-            {"failure": F.lit(UNEXPECTED_FAILURE), "cause": F.lit(cause), "objects": nothing, "elements": nothing}
-        )
-    )
+    nothing = dict.fromkeys(("objects", "elements"), F.lit(0).cast("bigint"))
+    detail = ": ".join([type(error).__name__, *str(error).strip().splitlines()[:1]])
+    return _ledger_rows(runs.withColumns(nothing), _diagnosis(UNEXPECTED_FAILURE, "crash", detail))
 
 
 def failure_messages(summary: DataFrame) -> DataFrame:
     """The one ``message`` of each failed run. It has no ``page_no`` and no ``position``."""
     nowhere = (F.lit(None).cast("int").alias(name) for name in ("page_no", "position"))
-    message = F.concat_ws(": ", "failure", "cause").alias("message")
-    return summary.where(F.col("status") == FAILED).select("run_id", *nowhere, message, DATE)
+    return summary.where(F.col("status") == FAILED).select("run_id", *nowhere, "message", DATE)
 
 
 def run_messages(summary: DataFrame, listed: DataFrame) -> DataFrame:

@@ -26,7 +26,7 @@ def _enriched(spark: SparkSession, data_dir: str, listed: DataFrame) -> DataFram
 
 def _outcomes(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The runs' statuses and their messages."""
-    listed = materialise(_listed(spark, data_dir).select(*PAGE_KEY, "position", "usable", "fault", "accepted"))
+    listed = materialise(_listed(spark, data_dir).drop("media_id", "name", "media_info"))
     summary = materialise(runs.run_summary(read_table(spark, data_dir, "ingest_runs"), listed))
     return summary, runs.run_messages(summary, listed)
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from viewmill.plans.quality import curated, headlines, ledger, raw_files
+from viewmill.plans.quality import bridge, curated, headlines, ledger, raw_files
 from viewmill.schemas import DIM, FACT
 from viewmill.sources.scratch import new_scratch
 from viewmill.sources.tables import read_curated, read_spread, read_table, stored_messages
@@ -69,3 +69,8 @@ def engagement_scale_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def backfill_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The backfilled dates of the raw zone, and how far their totals overshoot the curated history."""
     return headlines.backfills(read_table(spark, data_dir, "raw_envelopes"), read_table(spark, data_dir, FACT))
+
+
+def total_plays_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each move of the total plays, split into viewing, corrections, new and delisted media, and failed lookups."""
+    return bridge.plays_bridge(*read_curated(spark, data_dir))

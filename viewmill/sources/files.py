@@ -3,10 +3,20 @@
 from contextlib import closing
 from copy import copy
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Without this option a file stream skips a late file that is dated over a week before the newest.
 ANY_FILE_AGE = {"maxFileAge": "36500d"}
+_PATHS_PER_TASK = 5_000
+
+
+def listed_files(scan: DataFrame) -> DataFrame:
+    """The ``url`` of each file that Spark has listed for a scan. The list goes to the tasks without leaving the JVM."""
+    spark = scan.sparkSession
+    urls = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
+    text = spark._jvm.org.apache.spark.sql.Encoders.STRING()
+    dealt = spark._jsparkSession.sparkContext().parallelize(urls, 1 + urls.length() // _PATHS_PER_TASK, text.clsTag())
+    return DataFrame(spark._jsparkSession.createDataset(dealt, text).toDF(), spark).toDF("url")
 
 
 class StoragePath:

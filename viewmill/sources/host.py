@@ -3,21 +3,24 @@
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 from datetime import UTC, datetime
-from itertools import count, islice
+from functools import partial
+from itertools import islice
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from viewmill.functions.times import checked_date, iso_time, utc_now
 from viewmill.operators.listings import LISTING_KEY, list_elements, page_elements
 from viewmill.schemas import DATE, MEDIA_PAGES, STATS_REPLIES
-from viewmill.sources.host_api import HostApi
-from viewmill.sources.partitioned import PartitionedTable, hash_bucket
-from viewmill.sources.scratch import materialise, new_scratch
+from viewmill.sources.host_api import HostApi, Lane
+from viewmill.sources.partitioned import PartitionedTable, hash_bucket, no_rows, partition_writer
+from viewmill.sources.progress import Progress
+from viewmill.sources.scratch import materialise
 from viewmill.sources.tables import read_table
 
 _PAGES_PER_BATCH = 100
+_REQUESTS = "run_id bigint, media_id bigint"
 
 
 @dataclass(frozen=True)
@@ -26,6 +29,7 @@ class Pull:
 
     A recording can be ingested again under the same run ids; a ``live`` run happens only once.
     A ``listing_error`` is a fault of the list as a whole, which no single page shows.
+    ``progress`` is what a later process could resume, until the run has been recorded.
     """
 
     runs: DataFrame
@@ -33,6 +37,7 @@ class Pull:
     replies: DataFrame
     live: bool = False
     listing_error: str | None = None
+    progress: Progress | None = None
 
 
 def run_date() -> Column:
@@ -51,26 +56,28 @@ def recorded_pull(spark: SparkSession, data_dir: str, execution_date: str | None
     return Pull(runs, pages.join(runs, "run_id", "left_semi"), replies.join(runs, "run_id", "left_semi"))
 
 
-def media_source(spark: SparkSession, api: HostApi, run_id: int) -> DataFrame:
+def media_source(spark: SparkSession, api: HostApi, run_id: int, progress: Progress | None = None) -> DataFrame:
     """The host's list pages, fetched now by ``api.concurrency`` tasks that take turns through them.
 
-    They are stored in waves, so a lost task repeats only its share of one wave.
+    They are stored in waves, so a lost task repeats only its share of one wave, and a wave
+    that the ``progress`` has already is not asked for.
     """
     turns, schema = max(api.pages_per_task, 2), f"{MEDIA_PAGES}, last boolean"
 
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for first in (int(first) for batch in batches for first in batch["id"]):
-            lane = islice(api.pages(first), turns)
+            lane = islice(Lane(api).pages(first), turns)
             while pages := list(islice(lane, _PAGES_PER_BATCH)):
                 yield pd.DataFrame(pages, columns=["page_no", "http_status", "body", "last"]).assign(run_id=run_id)
 
-    location, waves = new_scratch(spark, "pages"), []
-    for start in count(1, api.concurrency * turns):
-        waves.append(f"{location}/{start}")
-        lanes = spark.range(start, start + api.concurrency, numPartitions=api.concurrency)
-        lanes.mapInPandas(fetch, schema).write.parquet(waves[-1])
-        if not spark.read.schema(schema).parquet(waves[-1]).where("last").isEmpty():
-            return spark.read.schema(MEDIA_PAGES).parquet(*waves)
+    def wave(start: int) -> DataFrameWriter:
+        return spark.range(start, start + api.concurrency, 1, api.concurrency).mapInPandas(fetch, schema).write
+
+    progress, waves, reached, ended = progress or Progress.in_scratch(spark), [], 0, False
+    while not ended:
+        waves.append(progress.step(f"pages-{reached + 1}", partial(wave, reached + 1)))
+        reached, ended = spark.read.schema(schema).parquet(waves[-1]).agg(F.max("page_no"), F.max("last")).first()
+    return spark.read.schema(MEDIA_PAGES).parquet(*waves).withColumn("run_id", F.lit(run_id).cast("bigint"))
 
 
 def paging_error(pages: DataFrame) -> str | None:
@@ -81,31 +88,36 @@ def paging_error(pages: DataFrame) -> str | None:
     return repeat and f"paging had no effect, as page {repeat.last} repeats page {repeat.first}"
 
 
-def stats_lookup(media: DataFrame, api: HostApi) -> DataFrame:
+def stats_lookup(media: DataFrame, api: HostApi, progress: Progress | None = None) -> DataFrame:
     """One stats reply per ``run_id`` and ``media_id``, with at most ``api.concurrency`` under way.
 
     A lookup that fails is a row like any other, with its status or with none. The lookups are
     made now, in waves that are stored one by one, so a lost task repeats only its share of a wave.
+    Waves that the ``progress`` has already are not asked for, and keep the id of the run that planned them.
     """
 
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        lane = Lane(api)
         for batch in batches:
-            replies = [(*api.stats(media_id), datetime.now(UTC)) for media_id in batch["media_id"]]
+            replies = [(*lane.stats(media_id), datetime.now(UTC)) for media_id in batch["media_id"]]
             answers = pd.DataFrame(replies, columns=["http_status", "body", "fetched_at"])
             yield answers.assign(run_id=batch["run_id"].array, media_ref=batch["media_id"].astype(str).array)
 
-    spark = media.sparkSession
-    requests = materialise(media.select(LISTING_KEY).dropna().distinct())
-    waves = 1 + requests.count() // (api.concurrency * api.lookups_per_task)
-    dealt = requests.withColumn("wave", hash_bucket("media_id", waves))
-    by_wave = PartitionedTable(spark, new_scratch(spark, "requests"), dealt.schema, "wave")
-    by_wave.append(dealt, range(waves))
-    location = new_scratch(spark, "replies")
-    shares = [spark.read.schema(requests.schema).parquet(folder) for folder in by_wave.folders().values()]
-    for share in shares or [requests]:
+    def plan() -> DataFrameWriter:
+        requests = materialise(media.select(LISTING_KEY).dropna().distinct())
+        waves = 1 + requests.count() // (api.concurrency * api.lookups_per_task)
+        return partition_writer(requests.withColumn("wave", hash_bucket("media_id", waves)), "wave", range(waves))
+
+    def ask(folder: str) -> DataFrameWriter:
+        share = spark.read.schema(_REQUESTS).parquet(folder)
         lanes = share.repartition(api.concurrency, *LISTING_KEY).sortWithinPartitions(LISTING_KEY)
-        lanes.mapInPandas(fetch, STATS_REPLIES).write.mode("append").parquet(location)
-    return spark.read.schema(STATS_REPLIES).parquet(location)
+        return lanes.mapInPandas(fetch, STATS_REPLIES).write
+
+    spark = media.sparkSession
+    progress = progress or Progress.in_scratch(spark)
+    planned = PartitionedTable(spark, progress.step("requests", plan), _REQUESTS, "wave").folders()
+    answered = [progress.step(f"replies-{wave}", partial(ask, folder)) for wave, folder in planned.items()]
+    return spark.read.schema(STATS_REPLIES).parquet(*answered) if answered else no_rows(spark, STATS_REPLIES)
 
 
 def _read_token(secret: Callable[[], str]) -> tuple[str, str | None]:
@@ -114,28 +126,39 @@ def _read_token(secret: Callable[[], str]) -> tuple[str, str | None]:
         token = (secret() or "").strip()
     except Exception as error:
         return "", f"{type(error).__name__}: {error}"
+    # The HTTP client would refuse such a token with an error that quotes it.
+    if not (token.isascii() and token.isprintable()):
+        return "", "the secret is not one line of ASCII"
     return token, None if token else "the secret is empty"
 
 
 def live_pull(
-    spark: SparkSession, api: HostApi, secret: Callable[[], str], execution_date: str | None = None
+    spark: SparkSession,
+    api: HostApi,
+    secret: Callable[[], str],
+    execution_date: str | None = None,
+    progress_root: str | None = None,
 ) -> Pull:
     """Make one run against the live host, with the token that ``secret`` returns.
 
-    Pages and replies are written to the shared folder as they arrive, so later steps and their
-    retries never ask the host again. The token is in no column, plan or file.
+    Pages and replies are stored as they arrive, so later steps and their retries never ask the
+    host again. With a ``progress_root`` that also holds for later processes: a run takes over what
+    a stopped one has stored for the same date. The token is in no column, plan or file.
     """
     label = checked_date(execution_date) if execution_date else None
     started_at = utc_now()
     run_id = round(started_at.timestamp() * 1_000_000)
     token, token_error = _read_token(secret)
     api = replace(api, token=token)
+    resumable = progress_root and not token_error
+    progress = Progress.resume(spark, progress_root, label or f"{started_at:%Y-%m-%d}", api) if resumable else None
 
-    pages = spark.createDataFrame([], MEDIA_PAGES) if token_error else media_source(spark, api, run_id)
+    pages = no_rows(spark, MEDIA_PAGES) if token_error else media_source(spark, api, run_id, progress)
     listed, listing_error = list_elements(pages), paging_error(pages)
     # A run with a failed page lands nothing, so its media are not worth any lookups.
     complete = not listing_error and listed.where(~F.col("usable")).isEmpty()
-    replies = stats_lookup(listed if complete else listed.limit(0), api)
+    replies = stats_lookup(listed, api, progress) if complete else no_rows(spark, STATS_REPLIES)
+    replies = replies.withColumn("run_id", F.lit(run_id))
 
     runs = spark.range(1, numPartitions=1).select(
         F.lit(run_id).alias("run_id"),
@@ -144,4 +167,4 @@ def live_pull(
         F.lit(utc_now()).alias("ended_at"),
         F.lit(token_error).cast("string").alias("token_error"),
     )
-    return Pull(materialise(runs), pages, replies, live=True, listing_error=listing_error)
+    return Pull(materialise(runs), pages, replies, live=True, listing_error=listing_error, progress=progress)

@@ -5,8 +5,11 @@ import sys
 import time
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass, field
+from datetime import UTC
+from email.utils import parsedate_to_datetime
 from http.client import HTTPException
 from itertools import count
+from typing import NamedTuple
 from urllib.error import HTTPError
 from urllib.request import Request, urlopen
 
@@ -19,11 +22,24 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 LIST_PATH = "medias.json?page={page}&per_page={page_size}"
 STATS_PATH = "stats/medias/{media_id}.json"
 
-# A status and a body; both are None if the host did not answer.
-Reply = tuple[int | None, str | None]
-Transport = Callable[[str, Mapping[str, str], float], Reply]
-
+_TOO_MANY_REQUESTS, _UNAVAILABLE = 429, 503
 _NON_EMPTY_ARRAY = re.compile(r"\s*\[\s*[^\s\]]")
+# The bounds, in seconds, of a pause that the host has not named.
+_SHORTEST_PAUSE, _LONGEST_PAUSE = 0.01, 60.0
+# What is left of a lane's gap after each answer, so that it feels its way back to the host's limit.
+_RECOVERY = 0.98
+
+
+class Reply(NamedTuple):
+    """What the host answered, and its ``Retry-After`` header. Without a status it did not answer."""
+
+    status: int | None = None
+    body: str | None = None
+    retry_after: str | None = None
+
+
+# From a URL, headers and a timeout to a ``Reply``, or to a tuple of its first fields.
+Transport = Callable[[str, Mapping[str, str], float], tuple]
 
 
 def http_get(url: str, headers: Mapping[str, str], timeout_seconds: float) -> Reply:
@@ -33,16 +49,31 @@ def http_get(url: str, headers: Mapping[str, str], timeout_seconds: float) -> Re
         request.add_unredirected_header(name, value)
     try:
         with urlopen(request, timeout=timeout_seconds) as response:
-            return response.status, response.read().decode("utf-8", "replace")
+            return Reply(response.status, response.read().decode("utf-8", "replace"))
     except HTTPError as refusal:
-        return refusal.code, None
+        return Reply(refusal.code, retry_after=refusal.headers.get("Retry-After"))
     except (OSError, HTTPException):
-        return None, None
+        return Reply()
+
+
+def seconds_to_wait(retry_after: str | None, now: float) -> float | None:
+    """What a ``Retry-After`` header asks for, in seconds or as an HTTP date; None if it says neither."""
+    if re.fullmatch(r"\s*\d+(?:\.\d+)?\s*", str(retry_after)):
+        return float(retry_after)
+    try:
+        moment = parsedate_to_datetime(retry_after)
+    except ValueError:
+        return None
+    return max(moment.replace(tzinfo=moment.tzinfo or UTC).timestamp() - now, 0.0)
 
 
 @dataclass(frozen=True)
 class HostApi:
-    """Where the host is and how hard it may be pressed."""
+    """Where the host is and how hard it may be pressed.
+
+    ``requests_per_second`` is for all lanes together. ``attempts`` are for silence and server errors;
+    throttling uses up none of them, but ``patience_seconds`` of waiting.
+    """
 
     base_url: str
     token: str = field(default="", repr=False)
@@ -54,19 +85,60 @@ class HostApi:
     lookups_per_task: int = 50_000
     attempts: int = 3
     backoff_seconds: float = 1.0
+    requests_per_second: float = float("inf")
+    patience_seconds: float = 900.0
+    clock: Callable[[], float] = time.time
+    sleep: Callable[[float], None] = time.sleep
+
+
+class Lane:
+    """One task's requests, one after the other and within its share of the rate limit.
+
+    When the host throttles, the lane waits as long as it is told to, or else ever longer, and then goes
+    on at half its pace. Once the wait would pass the patience, requests count as throttled without being
+    sent, until the host's time has come.
+    """
+
+    def __init__(self, api: HostApi):
+        self.api = api
+        self._gap = self._least_gap = api.concurrency / api.requests_per_second
+        self._next_at, self._pause = 0.0, 0.0
+        self._throttled_since: float | None = None
+
+    def _take_turn(self) -> bool:
+        """Wait until the next request may go. False if that is too long."""
+        if (wait := self._next_at - self.api.clock()) > 0:
+            if self._throttled_since is not None and self._next_at - self._throttled_since > self.api.patience_seconds:
+                return False
+            self.api.sleep(wait)
+        self._next_at = self.api.clock() + self._gap
+        return True
+
+    def _slow_down(self, asked: float | None) -> None:
+        if self._throttled_since is None:
+            self._throttled_since, self._pause = self.api.clock(), self.api.backoff_seconds / 2
+            self._gap = max(min(2 * self._gap, _LONGEST_PAUSE), _SHORTEST_PAUSE, self._least_gap)
+        self._pause = min(2 * self._pause, _LONGEST_PAUSE)
+        self._next_at = self.api.clock() + max(self._gap, self._pause if asked is None else asked)
+
+    def get(self, path: str) -> tuple[int | None, str | None]:
+        """The status and body for a path, after trying again on silence, throttling or a server error."""
+        api, failures = self.api, 0
+        url, headers = f"{api.base_url.rstrip('/')}/{path}", {"Authorization": f"Bearer {api.token}"}
+        while self._take_turn():
+            status, body, retry_after = Reply(*api.transport(url, headers, api.timeout_seconds))
+            asked = seconds_to_wait(retry_after, api.clock())
+            if status == _TOO_MANY_REQUESTS or (status == _UNAVAILABLE and asked is not None):
+                self._slow_down(asked)
+                continue
+            self._throttled_since, self._gap = None, max(self._gap * _RECOVERY, self._least_gap)
+            failures += 1
+            if (status is not None and status < 500) or failures >= api.attempts:
+                return status, body
+            self._next_at = max(self._next_at, api.clock() + api.backoff_seconds * 2 ** (failures - 1))
+        return _TOO_MANY_REQUESTS, None
 
-    def get(self, path: str) -> Reply:
-        """Request a path, trying again after silence, throttling or a server error."""
-        url = f"{self.base_url.rstrip('/')}/{path}"
-        for attempt in range(self.attempts):
-            if attempt:
-                time.sleep(self.backoff_seconds * 2 ** (attempt - 1))
-            status, body = self.transport(url, {"Authorization": f"Bearer {self.token}"}, self.timeout_seconds)
-            if status is not None and status != 429 and status < 500:
-                break
-        return status, body
-
-    def stats(self, media_id: int) -> Reply:
+    def stats(self, media_id: int) -> tuple[int | None, str | None]:
         """The running totals of one media."""
         return self.get(STATS_PATH.format(media_id=media_id))
 
@@ -77,8 +149,8 @@ class HostApi:
         host ignored paging.
         """
         previous = None
-        for page in count(first, self.concurrency):
-            status, body = self.get(LIST_PATH.format(page=page, page_size=self.page_size))
+        for page in count(first, self.api.concurrency):
+            status, body = self.get(LIST_PATH.format(page=page, page_size=self.api.page_size))
             last = status != 200 or not _NON_EMPTY_ARRAY.match(body or "") or body == previous
             yield page, status, body, last
             if last:

@@ -33,3 +33,7 @@ class Lake:
     @property
     def quarantine(self) -> str:
         return f"{self.root}/quarantine"
+
+    @property
+    def pulls(self) -> str:
+        return f"{self.root}/pulls"

@@ -10,13 +10,16 @@ log = logging.getLogger(__name__)
 
 _RUNS = """
     run_id bigint, execution_date string, status string, failure string, media_processed bigint,
-    records_ingested bigint, error_count bigint, start_time string, end_time string, duration_seconds double"""
+    records_ingested bigint, error_count bigint, start_time string, end_time string, duration_seconds double,
+    cause string, page_no int, http_status int, message string"""
+# Why a run failed; all are null for one that did not.
+DIAGNOSIS = ("cause", "page_no", "http_status", "message")
 _MESSAGES = "run_id bigint, page_no int, position int, message string, execution_date string"
 _MESSAGE_KEY = ["run_id", "page_no", "position"]
 
 
 def ledger_runs(spark: SparkSession, root: str) -> PartitionedTable:
-    """The status rows. Their messages are a table of their own, since a run can have any number."""
+    """The status rows, in which a failed run says why. All messages are kept apart, since a run can have many."""
     return PartitionedTable(spark, f"{root}/runs", _RUNS)
 
 

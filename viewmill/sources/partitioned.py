@@ -1,10 +1,10 @@
 """Tables stored as one folder per value of a column, and the ways in which jobs change them."""
 
+import json
 import re
 from collections.abc import Callable, Iterable, Sized
 from datetime import datetime
 from urllib.parse import unquote
-from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from viewmill.schemas import DATE
 from viewmill.sources.files import StoragePath
-from viewmill.sources.scratch import staged
+from viewmill.sources.scratch import is_own, own_name, staged
 
 BUCKET = "bucket"
 _FEW_PARTITIONS = 4
@@ -147,27 +147,62 @@ class MergedTable(PartitionedTable):
         if not self.folders():
             self.replace(combine(self.read(), rows))
             return
-        name = uuid4().hex
-        outcome, ready = self._merges / name, self._merges / f"{name}.ready"
+        name = own_name()
         with staged(rows) as incoming:
             touched = partition_values(incoming, self.column)
-            combine(self.read(touched), incoming).write.parquet(outcome.location)
-        ready.mark()
-        self._swap_in(outcome)
-        ready.remove()
-        outcome.remove()
+            combine(self.read(touched), incoming).write.parquet((self._merges / name).location)
+        (self._merges / f"{name}.ready").mark()
+        self._swap_in(name)
+
+    def rewrite(self, values: list[str], change: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace the given partitions by ``change(their rows)``, also those for which it leaves no row."""
+        self.recover()
+        if not values:
+            return
+        name = own_name()
+        change(self.read(values)).write.parquet((self._merges / name).location)
+        emptied = set(values).difference(partition_values(self._outcome(name), self.column))
+        (self._merges / name / "_emptied").write_text(json.dumps(sorted(emptied)))
+        (self._merges / f"{name}.ready").mark()
+        self._swap_in(name)
+
+    def append(self, rows: DataFrame, values: Sized | None = None) -> None:
+        """Add rows, after any stopped swap, which would otherwise replace them later."""
+        self.recover()
+        super().append(rows, values)
 
     def recover(self) -> None:
-        """Finish a merge that was stopped during its swap. Its files are marked, not removed."""
+        """Finish a merge that was stopped during its swap."""
         entries = self._merges.names()
         for name in (entry.removesuffix(".ready") for entry in entries if entry.endswith(".ready")):
             if f"{name}.done" not in entries:
-                self._swap_in(self._merges / name)
-                (self._merges / f"{name}.done").mark()
+                self._swap_in(name)
+
+    def leftovers(self) -> list[str]:
+        """The hidden folders that stopped writers have left. Once ``recover`` has run, nothing needs them."""
+        hidden = [f"_merges/{name}" for name in self._merges.names() if "." not in name]
+        names = StoragePath(self.spark, self.root).names()
+        hidden += [name for name in names if name.startswith(("_temporary", ".spark-staging"))]
+        return [f"{self.root}/{name}" for name in hidden]
 
     @property
     def _merges(self) -> StoragePath:
         return StoragePath(self.spark, self.root) / "_merges"
 
-    def _swap_in(self, outcome: StoragePath) -> None:
-        self.replace(self.spark.read.schema(self.schema).parquet(outcome.location))
+    def _outcome(self, name: str) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet((self._merges / name).location)
+
+    def _swap_in(self, name: str) -> None:
+        """Put a ready outcome in place. If another process wrote it, its files are marked and not removed."""
+        self.replace(self._outcome(name))
+        emptied = self._merges / name / "_emptied"
+        # A dynamic overwrite passes over a partition for which it gets no rows.
+        for value in json.loads(emptied.read_text()) if emptied.exists() else []:
+            writer = no_rows(self.spark, self.schema).write.partitionBy(self.column)
+            folder = f"{self.root}/{partition_folder(self.column, value)}"
+            writer.save(folder, self.file_format, "overwrite", partitionOverwriteMode="static")
+        if is_own(name):
+            (self._merges / f"{name}.ready").remove()
+            (self._merges / name).remove()
+        else:
+            (self._merges / f"{name}.done").mark()

@@ -1,8 +1,8 @@
 """The raw zone: JSON envelopes under ``root/execution_date=<date>/``, in one of two layouts.
 
 ``lines``
-    Many envelopes per file, one per line. Files are only ever added; a later write of the same
-    date and media replaces the earlier one when the zone is read. The ingest writes this layout.
+    Many envelopes per file, one per line. The ingest only adds files; a later write of the same
+    date and media replaces the earlier one when the zone is read. Only an erasure rewrites a date.
 ``files``
     One indented envelope per file, at ``execution_date=<date>/media_id=<id>/data.json``. This
     older layout is read and migrated, but never written.
@@ -10,7 +10,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -20,8 +20,8 @@ from viewmill.operators.envelopes import last_write
 from viewmill.operators.evaluation import with_computed_once
 from viewmill.schemas import DATE, ENVELOPE, MEDIA_INFO, RAW_FILES
 from viewmill.sources.added_columns import AddedColumn, envelope_schema
-from viewmill.sources.files import ANY_FILE_AGE
-from viewmill.sources.partitioned import PartitionedTable
+from viewmill.sources.files import ANY_FILE_AGE, listed_files
+from viewmill.sources.partitioned import MergedTable, PartitionedTable
 
 LINES = "lines"
 FILES = "files"
@@ -35,11 +35,13 @@ _LINE = f"{ENVELOPE}, run_id bigint, execution_date string"
 _TEXT_LINE = "line string, execution_date string"
 _WRITE_FIELDS = (DATE, "media_id", "name", "media_info", "stats", "ingestion_timestamp")
 _UNPARSED = "unparsed"
+# If an erasure has replaced a file that a stream was about to read, its other lines come in a new one.
+_FOLLOWING = {**ANY_FILE_AGE, "ignoreMissingFiles": "true"}
 
 
-def line_files(spark: SparkSession, root: str) -> PartitionedTable:
+def line_files(spark: SparkSession, root: str) -> MergedTable:
     """The lines layout as plain text, with the columns ``line`` and ``execution_date``."""
-    return PartitionedTable(spark, root, _TEXT_LINE, file_format="text")
+    return MergedTable(spark, root, _TEXT_LINE, file_format="text")
 
 
 def raw_write(lines: DataFrame, root: str, dates: list[str] | None = None) -> None:
@@ -95,30 +97,36 @@ def read_writes(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_writes(spark: SparkSession, root: str, **options: str) -> DataFrame:
     """The same writes as a stream of the files that land."""
-    return _as_writes(spark.readStream.schema(_LINE).options(**STRICT_JSON, **ANY_FILE_AGE, **options).json(root))
+    return _as_writes(spark.readStream.schema(_LINE).options(**STRICT_JSON, **_FOLLOWING, **options).json(root))
 
 
 def stream_lines(spark: SparkSession, root: str) -> DataFrame:
     """The lines layout as a stream of plain text, with ``line`` and ``execution_date``."""
-    return spark.readStream.schema(_TEXT_LINE).options(**ANY_FILE_AGE).format("text").load(root)
+    return spark.readStream.schema(_TEXT_LINE).options(**_FOLLOWING).format("text").load(root)
+
+
+def _relative(url: str) -> Column:
+    """A file's path from its date folder on."""
+    path = F.regexp_extract(url, r"/(execution_date=(?!.*/execution_date=).*)\z", 1)
+    return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B"))).alias("path")
 
 
 def list_files(spark: SparkSession, root: str, dates: list[str] | None = None) -> DataFrame:
     """The files layout as rows of ``path``, relative to the root, and ``content``.
 
-    Spark does not list files of zero bytes, nor those whose names start with '_' or '.'.
+    A scan gives no row for a file of zero bytes, which is what a write leaves that failed early. The
+    scan's own listing is therefore held against its rows, and each such file gets the empty content.
+    Names that start with '_' or '.' are not listed.
     """
     zone = PartitionedTable(spark, root, RAW_FILES)
     folders = [path for date, path in zone.folders().items() if dates is None or date in dates]
     if not folders:
         return zone.read([])
-    files = spark.read.text(folders, wholetext=True, recursiveFileLookup=True)
-    date_folder = r"/(execution_date=(?!.*/execution_date=).*)\z"
-    path = F.regexp_extract("_metadata.file_path", date_folder, 1)
-    return files.select(
-        F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B"))).alias("path"),
-        F.col("value").alias("content"),
-    )
+    files = spark.read.load(folders, "binaryFile", recursiveFileLookup=True)
+    read = files.select(_relative("_metadata.file_path"), F.col("content").cast("string"))
+    # Asked for paths alone, this source opens no file.
+    unread = listed_files(files).select(_relative("url")).join(read.select("path"), "path", "left_anti")
+    return read.union(unread.withColumn("content", F.lit("")))
 
 
 def data_files(files: DataFrame) -> DataFrame:

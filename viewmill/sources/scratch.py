@@ -34,6 +34,15 @@ def new_scratch(spark: SparkSession, purpose: str) -> str:
     return f"{folder}/{purpose}-{uuid4().hex}"
 
 
+def own_name() -> str:
+    """A new name for a file or folder elsewhere, by which this process will know that it made it."""
+    return f"{_OWN_NAME}-{uuid4().hex}"
+
+
+def is_own(name: str) -> bool:
+    return _OWN_NAME in name
+
+
 def discard_scratch(spark: SparkSession) -> None:
     """Remove the scratch files that this process made. Results that read them become unusable."""
     while _own_folders:

@@ -12,7 +12,7 @@ from viewmill.operators.snapshots import latest_common_date, snapshot_filter
 from viewmill.schemas import CURATED, DIM, FACT, TABLES
 from viewmill.sources.files import ANY_FILE_AGE, StoragePath
 from viewmill.sources.lake import Lake
-from viewmill.sources.ledger import ledger_messages, ledger_runs
+from viewmill.sources.ledger import DIAGNOSIS, ledger_messages, ledger_runs
 from viewmill.sources.partitioned import PartitionedTable, latest_shared_partition
 from viewmill.sources.raw_zone import read_writes, stream_writes
 from viewmill.sources.warehouse import Warehouse
@@ -31,7 +31,8 @@ def _from_lake(spark: SparkSession, lake: Lake, name: str) -> DataFrame | None:
     if name in CURATED and StoragePath(spark, lake.warehouse).is_folder():
         return Warehouse(spark, lake.warehouse).read(name)
     if name == "run_ledger" and StoragePath(spark, lake.ledger).is_folder():
-        return ledger_runs(spark, lake.ledger).read().withColumn("errors", F.lit(None).cast("array<string>"))
+        runs = ledger_runs(spark, lake.ledger).read().drop(*DIAGNOSIS)
+        return runs.withColumn("errors", F.lit(None).cast("array<string>"))
     if name == "raw_envelopes" and StoragePath(spark, lake.raw).is_folder():
         return read_writes(spark, lake.raw)
     return None
