@@ -1,12 +1,16 @@
 """The divergence rules and the learned classifier. The spoilt texts are made up for the tests."""
 
+import math
+import tracemalloc
 from collections import Counter
+from string import punctuation
 
 import numpy as np
 import pytest
 
 from tests.llm.corpus import documents, prose, table, with_clashes, words
-from viewmill.llm.attention import GatedAttention
+from viewmill.llm import attention
+from viewmill.llm.attention import GatedAttention, bag_gradients
 from viewmill.llm.divergence_rules import apply_rules, fit_references, jensen_shannon, judge_corpus
 from viewmill.llm.quality_classifier import fit_quality_model, score_quality
 from viewmill.llm.queries import quality_scores, quality_verdicts, read_corpus_table
@@ -120,11 +124,78 @@ def test_without_labels_nothing_is_rejected(spark):
 def test_a_language_beyond_the_shared_ones_is_held_against_its_own_reference(spark):
     # Two made-up languages beside the large one: the same prose in capitals, and in digits.
     digits = str.maketrans("etaoinshrdlu", "012345678901")
-    spelling = {"en": str, "caps": str.upper, None: lambda text: text.translate(digits)}
-    tags = ["en", "caps", "en", None] * 8
+    spelling = {"en": str, "caps": str.upper, "digits": lambda text: text.translate(digits)}
+    tags = ["en", "caps", "en", "digits"] * 8
     rows = [(n, spelling[tag](prose(n, 150)), tag) for n, tag in enumerate(tags)] + [(40, None, "caps"), (41, "", "xx")]
     docs = with_clashes(documents(spark, rows), "tag", "own", "measures")
-    few, all_shared = (judge_corpus(docs, shared_languages=number).orderBy("doc_id").collect() for number in (1, 500))
+    few, all_shared = (judge_corpus(docs, main_share=share).orderBy("doc_id").collect() for share in (0.4, 0.002))
     assert few == all_shared
     assert [(row.kept, row.reference) for row in few] == [(True, tag) for tag in tags] + [(False, None)] * 2
-    assert judge_corpus(documents(spark, []), shared_languages=0).collect() == []
+    assert judge_corpus(documents(spark, [])).collect() == []
+
+
+def test_junk_without_a_language_or_with_one_of_its_own_vouches_for_nothing(spark):
+    sound = [(n, prose(n, 100), "en") for n in range(40)]
+    tags = ["en"] * 2 + [None] * 8 + ["few texts"] * 4
+    lists = [(100 + n, " ".join(map(str, range(n, n + 300))), tag) for n, tag in enumerate(tags)]
+    lists += [(200 + n, " ".join(map(str, range(n, n + 60))), "few words") for n in range(9)]
+    judged = judge_corpus(documents(spark, sound + lists))
+    assert sorted(row.doc_id for row in judged.where("kept").collect()) == list(range(40))
+
+
+def test_the_verdicts_match_a_plain_computation(spark):
+    def classes(text: str) -> list[int]:
+        tests = (str.islower, str.isupper, str.isdigit, str.isspace, ".".__eq__)
+        return [*(sum(map(test, text)) for test in tests), *[0] * 5]
+
+    def bins(text: str) -> list[int]:
+        seen = Counter(word.lower().strip(punctuation) for word in words(text))
+        return [*(seen[word] for word in common), sum(n for word, n in seen.items() if word not in common)]
+
+    def near(counts: list[int], reference: list[int], limit: float) -> bool:
+        pairs = [(a / sum(counts), b / sum(reference)) for a, b in zip(counts, reference)]
+        divergence = sum(p * math.log2(2 * p / sum(pair)) / 2 for pair in pairs for p in pair if p)
+        return divergence <= limit**2 + 3 * (len(counts) - 1) / (8 * math.log(2) * sum(counts))
+
+    def spoilt(n: int) -> str:
+        spoil = (str.upper, lambda word: f"{word}s", lambda word: f"{word}7")[n % 3]
+        return " ".join(spoil(word) if at % 45 < n - 150 else word for at, word in enumerate(prose(n, 400).split()))
+
+    texts = [spoilt(n) for n in range(196)]
+    corpus = Counter(word.lower().strip(punctuation) for text in texts for word in words(text))
+    common = ["", *sorted(corpus, key=lambda word: (-corpus[word], word))[:24]]
+    by_class, by_word = classes("".join(texts)), bins(" ".join(texts))
+    expected = [near(classes(text), by_class, 0.2) and near(bins(text), by_word, 0.33) for text in texts]
+    judged = judge_corpus(documents(spark, [(n, text, "en") for n, text in enumerate(texts)])).orderBy("doc_id")
+    assert [row.kept for row in judged.collect()] == expected and 10 < expected.count(False) < 40
+
+
+def test_labels_of_other_documents_do_not_use_up_the_sample(spark):
+    docs = documents(spark, [(n, prose(n, 80) if n % 2 else prose(n, 80).upper()) for n in range(200)])
+    model = fit_quality_model(docs, spark.range(500_000).selectExpr("id AS doc_id", "id % 2 AS quality"), 100)
+    assert all(row.predicted == row.doc_id % 2 for row in score_quality(docs, model).collect())
+
+
+def test_the_forward_pass_matches_a_plain_one():
+    features, counts = np.random.default_rng(0).normal(size=(9, 4)), np.array([1, 3, 5])
+    w = {name: 5 * values for name, values in GatedAttention.untrained(4, 0).weights.items()}
+    for bag, score in zip(np.split(features, [1, 4]), GatedAttention(w).predict(features, counts)[0]):
+        encoded = [np.tanh(row @ w["encoder"] + w["encoder_bias"]) for row in bag]
+        pulls = [math.exp(np.tanh(h @ w["content"]) / (1 + np.exp(-h @ w["gate"])) @ w["attention"]) for h in encoded]
+        pooled = sum(pull * h for pull, h in zip(pulls, encoded)) / sum(pulls)
+        assert score == pytest.approx(1 / (1 + math.exp(-pooled @ w["output"] - w["output_bias"][0])))
+
+
+def test_long_bags_are_learnt_from_in_chunks_of_little_memory(monkeypatch):
+    counts, labels = np.array([3, *[6000] * 20]), np.arange(21.0) % 2
+    features = np.random.default_rng(0).random((counts.sum(), 50), np.float32)
+    model = GatedAttention.untrained(50, 0)
+    chunked = bag_gradients(model, features, counts, labels, np.arange(21))
+    for name, gradient in model.gradients(features, counts, labels).items():
+        assert chunked[name] == pytest.approx(gradient, abs=1e-9)
+    monkeypatch.setattr(attention, "_STEPS", 2)
+    tracemalloc.start()
+    attention.train(features, counts, labels, np.zeros(50), 0)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 40 * 2**20

@@ -10,6 +10,7 @@ _HIDDEN = 24
 _ATTENTION = 12
 _STEPS = 600
 _BAGS_PER_STEP = 96
+_ROWS_AT_ONCE = 8192
 _LEARNING_RATE = 0.01
 _DECAY = 1e-4
 
@@ -77,16 +78,26 @@ class GatedAttention:
         }
 
 
+def bag_gradients(
+    model: GatedAttention, features: np.ndarray, counts: np.ndarray, labels: np.ndarray, bags: np.ndarray
+) -> dict[str, np.ndarray]:
+    """The gradients for some of the bags, added up over chunks, so that long bags never pile up in memory."""
+    starts, total = np.cumsum(counts) - counts, dict.fromkeys(model.weights, 0.0)
+    for chunk in np.split(bags, np.flatnonzero(np.diff(np.cumsum(counts[bags]) // _ROWS_AT_ONCE)) + 1):
+        rows = np.repeat(starts[chunk], counts[chunk]) + positions(counts[chunk])
+        for name, gradient in model.gradients(features[rows], counts[chunk], labels[chunk]).items():
+            total[name] += gradient * len(chunk) / len(bags)
+    return total
+
+
 def train(features: np.ndarray, counts: np.ndarray, labels: np.ndarray, decay: np.ndarray, seed: int) -> GatedAttention:
     """Fit to bag labels with Adam. ``decay`` is each feature's weight penalty."""
     model, random = GatedAttention.untrained(features.shape[1], seed), np.random.default_rng(seed)
-    starts = np.cumsum(counts) - counts
     mean, spread = (dict.fromkeys(model.weights, 0.0) for _ in range(2))
     for step in range(1, _STEPS + 1):
-        bags = random.integers(len(counts), size=_BAGS_PER_STEP)
-        rows = np.repeat(starts[bags], counts[bags]) + positions(counts[bags])
+        bags = random.choice(len(counts), min(_BAGS_PER_STEP, len(counts)), replace=False)
         rate = _LEARNING_RATE * (1 - step / (_STEPS + 1)) * np.sqrt(1 - 0.99**step) / (1 - 0.9**step)
-        for name, gradient in model.gradients(features[rows], counts[bags], labels[bags]).items():
+        for name, gradient in bag_gradients(model, features, counts, labels, bags).items():
             gradient = gradient + (decay[:, None] if name == "encoder" else _DECAY) * model.weights[name]
             mean[name] = 0.9 * mean[name] + 0.1 * gradient
             spread[name] = 0.99 * spread[name] + 0.01 * gradient**2

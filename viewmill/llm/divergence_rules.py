@@ -27,6 +27,8 @@ SYMBOLS = b"#*$%&|<>"
 _MOST_SYMBOLS = 0.1
 # What is left of a word that is all punctuation. It has a bin in every reference, however rare it is.
 _SIGNS_ONLY = b""
+# A language's texts are counted beside its character classes, under this number.
+_TEXTS = -1
 
 _MEASURES = (
     "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, base_failed boolean, "
@@ -37,12 +39,17 @@ _COUNTS = "lang string, word binary, character_class int, occurrences long"
 
 @dataclass(frozen=True)
 class Limits:
-    """What a document must meet. The distances are from 0 to 1, and are widened for short documents."""
+    """What a document must meet, and how many sound texts and words a language needs to be a reference.
+
+    The distances are from 0 to 1, and are widened for short documents.
+    """
 
     min_words: int = 50
     max_repeat_percent: int = 50
     class_distance: float = 0.20
     word_distance: float = 0.33
+    reference_texts: int = 5
+    reference_words: int = 1000
 
 
 @dataclass(frozen=True)
@@ -97,18 +104,17 @@ def _count(batch: pa.RecordBatch, limits: Limits) -> Iterator[pa.RecordBatch]:
         {"lang": pa.string(), "word": pa.binary(), "character_class": pa.int32(), "occurrences": pa.int64()}
     )
     for lang in batch["lang"].unique():
-        own = pc.equal(batch["lang"], lang) if lang.is_valid else batch["lang"].is_null()
         parts, classes = [], 0
-        for texts in text_chunks(batch["text"].filter(own)):
+        for texts in text_chunks(batch["text"].filter(pc.equal(batch["lang"], lang))):
             words = Words(texts)
             sound = ~_base_rule(words, limits)[1] & (_symbol_counts(as_bytes(texts)) <= _MOST_SYMBOLS * words.counts)
-            classes += class_counts(texts)[sound].sum(axis=0)
+            classes += np.append(sound.sum(), class_counts(texts)[sound].sum(axis=0))
             seen = np.bincount(words.codes[sound[words.owner]], minlength=len(words.vocabulary))
             parts.append(pa.table({"word": _plain(words.vocabulary), "seen": seen}).filter(seen > 0))
         totals = pa.concat_tables(parts).group_by("word", use_threads=False).aggregate([("seen", "sum")])
         for columns in (
             {"word": totals["word"], "occurrences": totals["seen_sum"]},
-            {"character_class": np.arange(len(classes)), "occurrences": classes},
+            {"character_class": _TEXTS + np.arange(len(classes)), "occurrences": classes},
         ):
             rows = len(columns["occurrences"])
             filled = {name: pa.nulls(rows) for name in schema.names} | columns | {"lang": pa.repeat(lang, rows)}
@@ -118,26 +124,27 @@ def _count(batch: pa.RecordBatch, limits: Limits) -> Iterator[pa.RecordBatch]:
 def language_counts(docs: DataFrame, limits: Limits = Limits(), common_words: int = 24) -> DataFrame:
     """For every ``lang``: its number of ``words``, its character ``classes`` and its ``common`` words.
 
-    All texts count but the short, the repetitive and the symbol-ridden. Null is a language like any
-    other, and ties go to the earlier word.
+    All texts count but the short, the repetitive and the symbol-ridden. Null is no language, and nor is
+    a tag with too few texts or words, which would only vouch for itself. Ties go to the earlier word.
     """
-    texts = docs.select(F.col("lang").cast("string"), "text")
+    texts = docs.where(F.col("lang").isNotNull()).select(F.col("lang").cast("string"), "text")
     counted = texts.mapInArrow(lambda batches: (part for batch in batches for part in _count(batch, limits)), _COUNTS)
     with written_steps(docs.sparkSession) as store:
         totals = store(counted.groupBy("lang", "word", "character_class").agg(F.sum("occurrences").alias("n")))
         sizes = totals.groupBy("lang", "character_class").agg(F.sum("n").alias("n"))
-        is_class, is_word = F.col("character_class").isNotNull(), F.col("word").isNotNull()
+        is_class, is_word = F.col("character_class") > _TEXTS, F.col("word").isNotNull()
         order = [F.col("word") != _SIGNS_ONLY, F.desc("n"), "word"]
         common = top_per_group(totals.where(is_word), ["lang"], order, common_words)
         return materialise(
             sizes.unionByName(common, allowMissingColumns=True)
             .groupBy("lang")
             .agg(
-                F.max(F.when(~is_class & ~is_word, F.col("n"))).alias("words"),
+                F.max(F.when(is_class.isNull() & ~is_word, F.col("n"))).alias("words"),
                 F.sort_array(F.collect_list(F.when(is_class, F.struct("character_class", "n"))))["n"].alias("classes"),
+                F.max(F.when(F.col("character_class") == _TEXTS, F.col("n"))).alias("texts"),
                 F.sort_array(F.collect_list(F.when(is_word, F.struct("position", "word", "n")))).alias("common"),
             )
-            .where(F.col("words") > 0)
+            .where((F.col("words") >= max(limits.reference_words, 1)) & (F.col("texts") >= limits.reference_texts))
         )
 
 
@@ -149,15 +156,18 @@ def _reference(language: dict) -> Reference:
     return Reference(language["lang"], classes / classes.sum(), list(counts), shares)
 
 
-def _largest(languages: DataFrame, number: int) -> DataFrame:
-    return languages.orderBy(F.desc("words"), "lang").limit(number)
+def _by_share(languages: DataFrame, least_share: float) -> tuple[list[Reference], DataFrame]:
+    """The references of the main languages, of which there are at most ``1 / least_share``, and the other languages."""
+    main = F.col("words") >= least_share * (languages.agg(F.sum("words")).first()[0] or 0)
+    largest_first = languages.where(main).orderBy(F.desc("words"), "lang")
+    return [_reference(row) for row in largest_first.collect()], languages.where(~main)
 
 
 def fit_references(
-    docs: DataFrame, limits: Limits = Limits(), common_words: int = 24, max_languages: int = 500
+    docs: DataFrame, limits: Limits = Limits(), common_words: int = 24, main_share: float = 0.002
 ) -> list[Reference]:
-    """The references of the largest languages, as a model of bounded size for judging other texts."""
-    return [_reference(row) for row in _largest(language_counts(docs, limits, common_words), max_languages).collect()]
+    """A model for judging other texts: the references of the languages with ``main_share`` of all words or more."""
+    return _by_share(language_counts(docs, limits, common_words), main_share)[0]
 
 
 def _judge(texts: pa.Array, references: list[Reference], limits: Limits) -> dict:
@@ -205,7 +215,7 @@ def apply_rules(docs: DataFrame, references: list[Reference], limits: Limits = L
     The counts are ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines`` and ``n_repeat_words``.
     A text that is too short or too repetitive is ``base_failed``; it gets no distances and is not
     kept. That includes null and empty texts. Any other is kept if both its distances from some
-    reference are within the limits, so a wrong or null language tag does no harm. Without any
+    reference are within the limits, so a text needs no right language tag. Without any
     reference, the base rule alone decides.
 
     Every row is judged by itself, and of equally near references the larger language is named.
@@ -216,17 +226,16 @@ def apply_rules(docs: DataFrame, references: list[Reference], limits: Limits = L
 
 
 def judge_corpus(
-    docs: DataFrame, limits: Limits = Limits(), common_words: int = 24, shared_languages: int = 500
+    docs: DataFrame, limits: Limits = Limits(), common_words: int = 24, main_share: float = 0.002
 ) -> DataFrame:
-    """``apply_rules`` with references counted from the documents themselves, for any number of languages.
+    """``apply_rules`` with references counted from the documents themselves.
 
-    Every task holds the references of the ``shared_languages`` largest. That of a smaller language
-    is joined to its own documents, which are held against it as well as against those.
+    However many languages there are, a text is held against that of its own tag and against the main
+    ones, which have ``main_share`` of all words or more. Every task holds the main references, and any
+    other is joined to its own documents.
     """
-    languages = language_counts(docs, limits, common_words)
-    largest = _largest(languages, shared_languages)
-    shared = [_reference(row) for row in largest.collect()]
-    if len(shared) < shared_languages:
+    shared, smaller = _by_share(language_counts(docs, limits, common_words), main_share)
+    if smaller.isEmpty():
         return apply_rules(docs, shared, limits)
 
     measures = StructType.fromDDL(_MEASURES)
@@ -243,8 +252,7 @@ def judge_corpus(
         return pa.concat_arrays(parts).take(np.argsort(np.argsort(codes, kind="stable")))
 
     tag = F.coalesce(F.concat(F.lit("="), F.col("lang").cast("string")), F.lit(""))
-    smaller = languages.select(tag.alias("tag"), F.struct("*").alias("own"))
-    smaller = materialise(smaller.join(largest.select(tag.alias("tag")), "tag", "left_anti"))
+    smaller = materialise(smaller.select(tag.alias("tag"), F.struct("*").alias("own")))
     rows = packed(docs, text="text", tag=tag).join(smaller, "tag", "left")
     rows = rows.withColumn("measures", judged.asNondeterministic()("text", "tag", "own"))
     return unpacked(rows, **{name: F.col("measures")[name] for name in measures.names})

@@ -4,6 +4,8 @@ Every passage is encoded from its characters, its repetitions and its hashed wor
 learns which passages decide, so a spoilt part counts even when most of the document is sound.
 """
 
+import logging
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -13,6 +15,8 @@ from viewmill.llm.attention import GatedAttention, train
 from viewmill.llm.batches import CHARACTER_CLASSES, Words, class_counts, list_array, positions, tally, text_function
 from viewmill.llm.columns import with_fields
 
+log = logging.getLogger(__name__)
+
 PASSAGE_WORDS = 64
 _WORD_BUCKETS = 128
 _SHAPE_FEATURES = len(CHARACTER_CLASSES) + 5
@@ -63,12 +67,13 @@ def fit_quality_model(
     """Learn ``quality`` (0 or 1) of ``labels`` from the ``text`` of the documents with the same ``doc_id``.
 
     The fit uses a seeded sample of whole documents: at most ``max_examples``, and no more once they
-    reach ``max_bytes``. Only their features come to the driver. Labels that are null or have a null
-    id are ignored, and of several labels for an id the lowest counts. Without any example there is
-    no model, and the result is None.
+    reach ``max_bytes``. Only their features come to the driver. Labels that are null or name no
+    document are ignored before the sample is drawn, and of several labels for an id the lowest counts.
+    Without any example there is no model: a warning is logged, and the result is None.
     """
     chosen = (
         labels.where(F.col("doc_id").isNotNull() & F.col("quality").isin(0, 1))
+        .join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
         .groupBy("doc_id")
         .agg(F.min("quality").alias("quality"))
         .withColumn("draw", F.xxhash64(F.lit(seed), "doc_id"))
@@ -86,6 +91,7 @@ def fit_quality_model(
         .toArrow()
     )
     if not len(examples):
+        log.warning("no document has a label, so there is no quality model")
         return None
     bags = examples["features"].combine_chunks()
     # Single words are weak evidence, so their weights are held back the more, the fewer the examples.
