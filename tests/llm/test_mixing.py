@@ -33,11 +33,27 @@ def test_capped_sources_pass_their_excess_on(spark, capsys):
     assert (totals.taken - totals.target).abs().max() <= 1 and (found.taken <= 3 * found["size"]).all()
     assert (found.groupby("source").taken.agg(lambda taken: taken.max() - taken.min()) <= 10).all()
 
-    mix = mixed_rows(plan).toPandas()
+    mix = mixed_rows(plan_mix(measured(docs), cycling_weights(docs, (5, 2, 1)), block_size=1)).toPandas()
     assert mix.groupby("shard")["size"].sum().to_list() == pytest.approx([1250] * 8, abs=50)
     assert not mix.duplicated(["doc_id", "epoch"]).any()
 
 
+def test_the_uses_are_those_of_walking_through_each_source_and_a_tiny_one_leaves_the_blocks_alone(spark):
+    rows = [(n, prose(n, 5 + n % 30), None, "abbc"[n % 4]) for n in range(400)] + [(400, "just five words in all")]
+    docs = measured(documents(spark, rows))
+    settings = {"weights": cycling_weights(docs, (5, 1, 2)), "shards": 4, "block_size": 100}
+    quotas, plan = source_quotas(docs, **settings).collect(), plan_mix(docs, **settings).orderBy("draw").collect()
+    assert {quota.block for quota in quotas} == {100} and [row.taken for row in plan if row.source is None] == [15]
+    for quota in quotas:
+        own, done, uses = [row for row in plan if (row.source or "") == quota.key[1:]], 0, []
+        for epoch in range(3):
+            for row in own:
+                if tokens := min(row.size, int(quota.target + 0.5) - done):
+                    uses.append((row.doc_id, epoch, sum(done // 100 >= seats for seats in quota.seats[:-1]), tokens))
+                    done += tokens
+        assert sorted((row.doc_id, *use) for row in own for use in row.uses) == sorted(uses)
+
+
 def test_the_seed_decides_and_the_partitioning_does_not(spark):
     docs = documents(spark, [(n, prose(n, 5 + n % 20), None, "big" if n % 3 else f"s{n % 4}") for n in range(300)])
 

@@ -3,7 +3,8 @@
 The mix is a row of blocks, cut into shards. Each block goes to the source with the highest quotient
 ``target / (2 * blocks so far + 1)``, so every shard gets a whole number of blocks from each source
 and mirrors the mix. A source fills its blocks from its documents in a seeded order, starting over
-for each further epoch. Only built-in functions are used. The steps that see all sources at once
+for each further epoch. Its last block is a partial one that ends at its target, so a source smaller
+than a block is served too. Only built-in functions are used. The steps that see all sources at once
 work on a few rows per source, never on documents.
 """
 
@@ -16,9 +17,6 @@ from viewmill.llm.columns import packed, unpacked, with_fields, word_count
 from viewmill.llm.ordering import with_offset
 from viewmill.sources.scratch import materialise
 
-# Blocks shrink until the smallest target has this many, so that rounding moves no source by much.
-_LEAST_BLOCKS = 1000
-
 
 def measured(docs: DataFrame, seed: int = 0) -> DataFrame:
     """Add ``size``, the words of ``text`` (0 for null), and ``draw``, the row's place in the seeded order."""
@@ -61,11 +59,10 @@ def _apportioned(targets: DataFrame, shards: int, block_size: int) -> DataFrame:
     between those are ranked, whatever the number of blocks.
     """
     everyone = Window.partitionBy()
-    smallest = F.min(F.when(F.col("target") > 0, F.col("target"))).over(everyone)
     total = F.sum("target").over(everyone)
     sized = targets.withColumns(
         {
-            "block": F.greatest(F.lit(1), F.least(F.lit(block_size), F.floor(smallest / _LEAST_BLOCKS))),
+            "block": F.lit(block_size).cast("long"),
             "part": F.coalesce(F.try_divide("target", total), F.lit(0.0)),
             "total": total,
             "leeway": F.count("*").over(everyone) / 2 + 1,
@@ -139,8 +136,8 @@ def plan_mix(
 
     def use(epoch: Column) -> Column:
         start = epoch * F.col("source_size") + F.col("offset")
-        tokens = F.least(size, F.element_at("seats", -1) * F.col("block") - start)
-        shard = F.size(F.filter("seats", lambda seats: seats * F.col("block") <= start))
+        tokens = F.least(size, F.round("target").cast("long") - start)
+        shard = F.size(F.filter(F.slice("seats", 1, shards - 1), lambda seats: seats * F.col("block") <= start))
         return F.struct(epoch.alias("epoch"), shard.alias("shard"), tokens.alias("tokens"))
 
     uses = F.filter(F.transform(F.sequence(F.lit(0), F.lit(max_epochs - 1)), use), lambda one: one["tokens"] > 0)

@@ -83,11 +83,12 @@ def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The words that a mix of the sources, weighted 5, 2, 1 in turn, takes of each document."""
+    """The words that a mix of the sources, weighted 5, 2, 1 in turn, takes of each document, and for which shards."""
     docs = read_corpus_table(spark, data_dir, "documents")
     sizes = materialise(mixing.measured(docs).select("doc_id", "source", "size", "draw"))
     plan = mixing.plan_mix(sizes, mixing.cycling_weights(sizes, SOURCE_WEIGHTS))
-    return plan.select("doc_id", "size", "source_size", "target", "taken", "source")
+    shards = F.col("uses.shard").alias("shards")
+    return plan.select("doc_id", "size", "source_size", "target", "taken", "source", shards)
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
