@@ -1,5 +1,6 @@
 import random
 import zlib
+from itertools import combinations
 
 from tests.llm.corpus import assert_native, documents, table, with_clashes
 from viewmill.llm.queries import document_shards, read_corpus_table
@@ -38,6 +39,24 @@ def test_propagation_cuts_far_fewer_links_than_chance_even_without_spare_room(sp
     assert cut(6) < 0.4 * cut(0)
 
 
+def test_groups_that_fill_the_shards_exactly_are_hardly_split(spark):
+    docs = documents(spark, [(n, f"text {n % 400}") for n in range(4000)])
+    placed = assign_shards(docs, links_within(docs, "text")).collect()
+    assert_even(placed)
+    assert len({(row.text, row.shard) for row in placed}) <= 403
+
+
+def test_a_small_graph_gets_the_least_cut_of_all_even_splits(spark):
+    links = [*combinations(range(0, 12, 2), 2), *combinations(range(1, 12, 2), 2), (0, 1), (4, 9)]
+
+    def cut(side) -> int:
+        return sum((a in side) != (b in side) for a, b in links)
+
+    placed = assign_shards(documents(spark, [(n,) for n in range(12)]), table(spark, LINKS, links), shards=2).collect()
+    assert_even(placed, 2)
+    assert cut({row.doc_id for row in placed if row.shard}) == min(map(cut, combinations(range(12), 6)))
+
+
 def test_a_group_of_a_third_of_the_rows_fills_a_shard_and_no_more(spark):
     docs = documents(spark, [(n, "copy" if n % 3 == 0 else f"text {n}") for n in range(243)])
     placed, again = (

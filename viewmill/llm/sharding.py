@@ -2,11 +2,13 @@
 
 Linked documents start out dealt at random. In each step they ask to move to the shard that holds
 most of their neighbours, and the best moves are granted under quotas that no shard can outgrow
-(Ugander and Backstrom, WSDM 2013). Documents without links then fill what room is left. Only
-built-in functions are used.
+(Ugander and Backstrom, WSDM 2013). Full shards would allow only swaps, so the quotas have some slack
+at first. What exceeds a shard is then moved out, neighbours together, and propagation goes on without
+slack. Documents without links fill what room is left. Only built-in functions are used.
 """
 
-from itertools import accumulate
+import logging
+from itertools import accumulate, count
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,6 +18,11 @@ from viewmill.llm.ordering import with_offset
 from viewmill.llm.steps import Store, written_steps
 from viewmill.sources.scratch import materialise
 
+log = logging.getLogger(__name__)
+
+# The followers of a node with more links than this are not kept in a row, since one task would sort them.
+_LARGEST_ROW = 4096
+
 
 def links_within(rows: DataFrame, group: str) -> DataFrame:
     """Links ``(a, b)`` from each row to the least ``doc_id`` of its group: a star, not all pairs. Null is no group."""
@@ -35,7 +42,7 @@ def _edges(rows: DataFrame, links: DataFrame, store: Store) -> DataFrame:
 
 
 def _wishes(labels: DataFrame, edges: DataFrame, step: int) -> DataFrame:
-    """Each node with the ``gain`` and the ``target`` of its best move, and whether any move would gain.
+    """Each node with the ``gain`` and the ``target`` of its best move, whether any would gain, and its ``cut`` links.
 
     Two neighbours that moved at once would only trade places. So a node moves only towards a
     neighbour of higher rank. Hubs rank highest in even steps and lowest in odd ones.
@@ -61,6 +68,7 @@ def _wishes(labels: DataFrame, edges: DataFrame, step: int) -> DataFrame:
         .select(
             *labels.columns,
             (F.size("better") > 0).alias("restless"),
+            (F.col("degree") - F.col("at_home")).alias("cut"),
             best["shard"].alias("target"),
             (best["votes"] - F.col("at_home")).alias("gain"),
         )
@@ -100,11 +108,56 @@ def _literals(numbers: list[int]) -> Column:
     return F.array(*(F.lit(number).cast("long") for number in numbers))
 
 
-def assign_shards(rows: DataFrame, links: DataFrame, shards: int = 8, steps: int = 6, seed: int = 0) -> DataFrame:
+def _propagated(
+    labels: DataFrame, edges: DataFrame, capacities: list[int], steps: int | None, store: Store
+) -> DataFrame:
+    """The labels with the least cut, once no move gains or an even and an odd step have not lowered it."""
+    best, least_cut, reached_at = labels, None, 0
+    for step in count():
+        wishes = store(_wishes(labels, edges, step))
+        cut, restless = wishes.agg(F.zeroifnull(F.sum("cut")), F.max("restless")).first()
+        if least_cut is None or cut < least_cut:
+            best, least_cut, reached_at = labels, cut, step
+        if not restless or step in (steps, reached_at + 2):
+            log.info("%d links cross shards after %d steps", least_cut // 2, step)
+            return best
+        labels = store(_moved(wishes, _literals(capacities)))
+
+
+def _room_ends(capacities: list[int], loads: dict[int, int]) -> Column:
+    """Where each shard's free places end, if those of all shards are put in one row."""
+    return _literals(list(accumulate(max(size - loads.get(shard, 0), 0) for shard, size in enumerate(capacities))))
+
+
+def _evened_out(labels: DataFrame, edges: DataFrame, capacities: list[int], loads: dict, store: Store) -> DataFrame:
+    """Move what exceeds each shard to those with room. Nodes that follow the same leader stand in a row."""
+    standing = F.struct("degree", "draw").alias("standing")
+    neighbours = edges.join(labels.select(F.col("doc_id").alias("other"), standing), "other")
+    led = labels.join(neighbours.groupBy("doc_id").agg(F.max("standing").alias("leader")), "doc_id")
+    leader = F.greatest("leader", standing)
+    in_row = F.shiftleft(F.shiftright(leader["draw"], 32), 32) + F.pmod("draw", F.lit(2**32))
+    place = F.when(leader["degree"] <= _LARGEST_ROW, in_row).otherwise(F.col("draw")).alias("place")
+    ranked = with_offset(store(led.select(*labels.columns, place)), ["shard"], "place", F.lit(1))
+
+    excesses = (max(loads.get(shard, 0) - size, 0) for shard, size in enumerate(capacities))
+    beyond = F.col("offset") - _literals(capacities)[F.col("shard")]
+    turn = beyond + _literals([0, *accumulate(excesses)])[F.col("shard")]
+    refuge = F.size(F.filter(_room_ends(capacities, loads), lambda end: end <= turn))
+    return store(ranked.withColumn("shard", F.when(beyond >= 0, refuge).otherwise(F.col("shard")))[labels.columns])
+
+
+def _loads(labels: DataFrame) -> dict[int, int]:
+    return dict(labels.groupBy("shard").count().collect())
+
+
+def assign_shards(
+    rows: DataFrame, links: DataFrame, shards: int = 8, slack: float = 0.5, steps: int | None = None, seed: int = 0
+) -> DataFrame:
     """Add a ``shard`` and a ``slot`` in it, gapless from 0, so that few ``links`` (a, b) cross shards.
 
-    The shards' row counts are at most one apart, even where that splits a large group. Propagation
-    ends when no move gains, or after ``steps``; more steps can only cut fewer links. Reruns agree.
+    The shards' row counts are at most one apart, even where that splits a large group; only on the way
+    may they be larger, by the share ``slack``. Propagation goes on until the cut no longer falls, unless
+    the caller limits its ``steps``, and the cut is logged. Reruns agree.
 
     Every row is placed. One with a null or repeated ``doc_id`` counts as unlinked, and links that
     are null, repeated, loops or lead to no row are ignored. Ties are broken by a seeded hash. Other
@@ -119,15 +172,13 @@ def assign_shards(rows: DataFrame, links: DataFrame, shards: int = 8, steps: int
         nodes = nodes.withColumn("draw", F.xxhash64(F.lit(seed), "doc_id"))
         dealt = with_offset(nodes, [], "draw", F.lit(1))
         labels = store(dealt.select("doc_id", "degree", "draw", (F.col("offset") % shards).cast("int").alias("shard")))
-        for step in range(steps):
-            wishes = store(_wishes(labels, edges, step))
-            if wishes.where("restless").isEmpty():
-                break
-            labels = store(_moved(wishes, _literals(capacities)))
+        labels = _propagated(labels, edges, [round(size * (1 + slack)) for size in capacities], steps, store)
+        loads = _loads(labels)
+        if any(load > capacities[shard] for shard, load in loads.items()):
+            labels = _propagated(_evened_out(labels, edges, capacities, loads, store), edges, capacities, steps, store)
         labels = materialise(labels.select("doc_id", "shard"))
 
-    loads = dict(labels.groupBy("shard").count().collect())
-    room_ends = _literals(list(accumulate(capacity - loads.get(shard, 0) for shard, capacity in enumerate(capacities))))
+    room_ends = _room_ends(capacities, _loads(labels))
     placed = packed(rows, doc_id="doc_id").join(labels, "doc_id", "left").fillna(-1, ["shard"])
     placed = placed.withColumn("draw", F.xxhash64(F.lit(seed), F.to_json("row")))
     ranked = with_offset(placed, ["shard"], "draw", F.lit(1))
