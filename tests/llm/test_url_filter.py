@@ -1,6 +1,9 @@
 """URL rules and their aliases. The hosts and pages are made up for the tests."""
 
-from tests.llm.corpus import assert_native, table, with_clashes
+import random
+from urllib.parse import urljoin
+
+from tests.llm.corpus import assert_native, least_reachable, table, with_clashes
 from viewmill.llm.queries import URL_RULES, url_verdicts
 from viewmill.llm.url_filter import declared_aliases, judge_urls, rule_table
 
@@ -61,6 +64,34 @@ def test_canonical_links_and_refreshes_are_read_from_the_markup(spark):
     assert found == ["://a.org/dir/next.html", "://a.org/root", "://c.org/", "https://b.org/?x=1&y=2"]
 
 
+def test_relative_links_resolve_as_in_the_standard_library(spark):
+    base = "http://a.net/en/deep/x"
+    links = ["../es/x", "./y", "..", ".", "../../../../z", "/a/./b/../c?q=../d", "a/..", "..a/.b", "//b.org/k/../m"]
+    pages = table(spark, "url string, html string", [(base, f'<link rel=canonical href="{link}">') for link in links])
+    found = sorted(f"http{row.alias}" for row in declared_aliases(pages).collect())
+    # The standard library leaves the dots in a link that names its host, where a browser removes them.
+    assert found == [*sorted(urljoin(base, link) for link in links[:-1]), "http://b.org/m"]
+
+
+def test_blocks_spread_along_random_canonical_links_as_by_brute_force(spark, tmp_path):
+    rng = random.Random(0)
+    hosts, folders = ["a.net", "a.net", "b.com"], ["en", "de", "es"]
+    urls = [f"http://{rng.choice(hosts)}/{rng.choice(folders)}/{n}" for n in range(150)]
+    links = {n: rng.randrange(150) for n in rng.sample(range(150), 80)}
+
+    def html(n: int) -> str:
+        target = urls[links.get(n, n)]
+        return f"<link rel=canonical href={target.replace(urls[n][:12], '..')}>"
+
+    pages = table(spark, "page_id long, url string, html string", [(n, url, html(n)) for n, url in enumerate(urls)])
+    pages.write.parquet(str(tmp_path / "pages.parquet"))
+    group = least_reachable(range(150), links.items())
+    blocked = {group[n] for n, url in enumerate(urls) if "net/es/" in url}
+    expected = ["block" if group[n] in blocked and ".com" not in url else "allow" for n, url in enumerate(urls)]
+    found = url_verdicts(spark, str(tmp_path)).orderBy("page_id").collect()
+    assert [row.verdict for row in found] == expected and sum(bool(row.blocked_alias) for row in found) > 10
+
+
 def test_the_sample_pages_follow_the_rules(spark, sample_dir, capsys):
     verdicts = url_verdicts(spark, sample_dir)
     assert_native(verdicts, capsys)

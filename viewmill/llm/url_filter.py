@@ -64,6 +64,19 @@ def _resolved(reference: Column, base: str) -> Column:
     )
 
 
+def _without_dot_segments(url: str) -> Column:
+    """The URL as a browser asks for it: ``.`` in its path stays in a folder, and ``..`` leaves it."""
+
+    def enter(folders: Column, segment: Column) -> Column:
+        outer = F.slice(folders, 1, F.greatest(F.size(folders) - 1, F.lit(1)))
+        return F.when(segment == ".", folders).when(segment == "..", outer).otherwise(F.array_append(folders, segment))
+
+    segments = F.split(F.regexp_replace(url_path(url), r"/\.\.?\z", "$0/"), "/")
+    path = F.array_join(F.aggregate(segments, F.array().cast("array<string>"), enter), "/")
+    rebuilt = F.concat(_part(url, "(?s)^(.*?://[^/?#]*)"), path, _part(url, "(?s)://[^?#]*(.*)"))
+    return F.when(url_path(url).contains("/."), rebuilt).otherwise(F.col(url))
+
+
 def declared_aliases(pages: DataFrame) -> DataFrame:
     """``url`` and ``alias`` for each canonical link and refresh redirect in the pages' whole ``html``."""
     markup = F.regexp_replace("html", _INERT_MARKUP, "")
@@ -75,7 +88,8 @@ def declared_aliases(pages: DataFrame) -> DataFrame:
         F.lower(_attribute("tag", "http-equiv")) == "refresh", refresh_target
     )
     references = materialise(tags.select("url", reference.alias("reference"))).dropna()
-    return materialise(references.select("url", _resolved(F.col("reference"), "url").alias("alias"))).dropna()
+    aliases = references.select("url", _resolved(F.col("reference"), "url").alias("alias"))
+    return materialise(aliases.withColumn("alias", _without_dot_segments("alias"))).dropna()
 
 
 def rule_table(spark: SparkSession, rules: Iterable[tuple[str, str, str]]) -> DataFrame:
