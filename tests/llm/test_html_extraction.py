@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from tests.llm.corpus import prose, table, with_clashes
-from viewmill.llm.dom import Page
+from viewmill.llm.dom import ARTICLE, Page
 from viewmill.llm.html_extraction import extract_main_text, fit_extractor
 from viewmill.llm.tree_model import FRAME, Trees
 
@@ -60,6 +60,7 @@ def test_held_out_pages_are_extracted_exactly(spark, model):
     [
         ("<p> a\n\tb <b>c</b><i> d</i>e </p>", ["a b c de"]),
         ("<p>&lt;b&gt; &amp;amp; &#233;&#x1F3AC; &copy 1 < 2", ["<b> &amp; é🎬 © 1 < 2"]),
+        pytest.param(f"<p>a&#{'9' * 5000};b&#{'0' * 5000}233;&#000000000;", ["a\ufffdbé\ufffd"], id="long references"),
         ("<p><b>one<br><p>two</b> too</p></p>three", ["one", "two too", "three"]),
         ('<title>t</title><script>x="</p>"</script><style>p{}</style><!-- <p>c</p> -->seen', ["seen"]),
         ('<p>a<span hidden>b</span>c</p><div style="display: none"><p>d</div><button>e</button>', ["ac"]),
@@ -70,6 +71,19 @@ def test_markup_is_read_as_a_browser_would(html, blocks):
     assert list(Page(html).texts.values()) == blocks
 
 
+def test_names_that_only_look_like_furniture_cost_no_text(spark, model):
+    blocks = [prose(n, count) for n, count in enumerate((5, 40, 40, 3, 40))]
+    page = '<div {}><article {}><h1>%s</h1><p>%s<p>%s<section {}><h2 {}>%s</h2><p>%s</section></article></div>'
+    names = [(0, "class='page comments-open'"), (1, "class='post has-comments tag-menu'"), (3, "id=shareholders")]
+    names += [(2, f"id={topic}") for topic in ("research", "naval-history", "discussion")]
+    plain, *named = (
+        page.format(*(name * (at == place) for at in range(4))) % tuple(blocks) for place, name in [(0, ""), *names]
+    )
+    assert all(node[3] in (0, ARTICLE) for html in named for node in Page(html).nodes)
+    found = extract_main_text(table(spark, "html string", zip([plain, *named])), model).collect()
+    assert [row.text for row in found] == ["\n".join(blocks)] * 7
+
+
 def test_odd_pages_have_their_stated_results(spark, model):
     long = [prose(n, 8) for n in range(3000)]
     article = "<footer>end</footer><article><h1>Title 🎬</h1><p>{}"

@@ -28,27 +28,46 @@ _ENDS = {
     "tbody": {"td", "th", "tr", "thead", "caption"},
 }
 
-# Words in class, id and role attributes that hint at page furniture, at readers' comments and at the article.
 FURNITURE, COMMENTS, ARTICLE = 1, 2, 4
-_HINTS = {
-    FURNITURE: re.compile(
-        r"\b(?:ads?|adv|side|aside|rail|foot|top|tags|meta|alert|cta)\b|nav|menu|advert|adsense|adsby|sponsor|promo|"
-        r"banner|sidebar|widget|footer|header|masthead|topbar|toolbar|breadcrumb|cookie|consent|gdpr|notice|popup|"
-        r"modal|newsletter|subscri|signup|login|search|share|social|related|recommend|trending|popular|pagina|pager|"
-        r"copyright|legal|disclaimer|complementary|contentinfo|dialog"
-    ),
-    COMMENTS: re.compile(r"comment(?!ary)|disqus|discussion|\brepl(?:y|ies)\b|\brespon(?:d|ses?)\b|feedback"),
-    ARTICLE: re.compile(r"article|content(?!info)|entry|\bpost|story|\bmain\b|\bbody\b|\btext\b|prose"),
+# Whole words in class, id and role attributes that hint at page furniture, at readers' comments and at the article.
+_PART_WORDS = {
+    FURNITURE: r"(?:top|sub|side|main|site|page)?(?:nav|menu|header|footer)(?:bar)?|navigation|ad|adv|advert\w*|"
+    r"adsense|adsby\w+|sponsored|promo|banner|sidebar|aside|widget|masthead|topbar|toolbar|breadcrumb|cookie\w*|"
+    r"gdpr|popup|newsletter|subscribe|signup|login|searchbox|pagination|pager|complementary|contentinfo|cta",
+    COMMENTS: r"comment|commentlist|disqus",
+    ARTICLE: r"(?:main|page)?content|article(?:body)?|entry|post(?:body)?|story|main|body|text|prose",
 }
+# Words that name such a part too, but may as well be what a section of the article is about.
+_TOPIC_WORDS = {
+    FURNITURE: r"side|rail|foot|top|tags|meta|alert|sponsor|promotion|consent|notice|modal|subscription|search|share|"
+    r"sharing|social|related|recommend(?:ed|ation)|trending|popular|copyright|legal|disclaimer|dialog",
+    COMMENTS: r"discussion|reply|replies|respond|response|feedback",
+}
+_PARTS, _TOPICS = (
+    {hint: re.compile(rf"\b(?:{pattern})s?\b") for hint, pattern in words.items()}
+    for words in (_PART_WORDS, _TOPIC_WORDS)
+)
+# A name that tells what an element has or is filed under, and not what it is.
+_STATE = re.compile(
+    r"(?<!\S)(?:(?:has|with|without|no|show|hide|tag|category)-\S+|\S+-(?:open|closed|enabled|disabled)(?!\S))"
+)
 _WORD_BREAK = re.compile(r"(?<=[a-z])(?=[A-Z])|[_\d]")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _WHITE_SPACE = re.compile(r"[ \t-\r]{2,}|[\t-\r]")
+# Eight digits are beyond Unicode already, and Python refuses to read a number of thousands.
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
+_HEADINGS = frozenset(f"h{level}" for level in range(1, 7))
 
 
-def _hints(attributes: dict[str, str | None]) -> int:
-    names = " ".join(attributes.get(name) or "" for name in ("class", "id", "role"))
-    words = _WORD_BREAK.sub(" ", names).lower()
-    return sum(hint for hint, pattern in _HINTS.items() if pattern.search(words)) if words.strip() else 0
+def _found(names: str, *vocabularies: dict[int, re.Pattern]) -> int:
+    words = _STATE.sub("", _WORD_BREAK.sub("-", names).lower())
+    return sum({hint for patterns in vocabularies for hint, pattern in patterns.items() if pattern.search(words)})
+
+
+def _hints(attributes: dict[str, str | None], *for_id: dict[int, re.Pattern]) -> int:
+    """What an element's names suggest. Only the given vocabularies count in its id, which may just repeat a title."""
+    names, own_id = " ".join(filter(None, map(attributes.get, ("class", "role")))), attributes.get("id")
+    return (_found(names, _PARTS, _TOPICS) if names else 0) | (_found(own_id, *for_id) if own_id else 0)
 
 
 class Page(HTMLParser):
@@ -64,7 +83,9 @@ class Page(HTMLParser):
         # Each open element's tag, its block, and whether it is unseen, in a link, or hinted at since that block.
         self._open, self._counts = [("", 0, False, False, 0)], Counter()
         self._run, self._linked, self._run_hints = [], 0, 0
-        self.feed(html.removeprefix("﻿").replace("<![", "<!"))
+        # The article's latest section, and the hints that it has instead if it opens with a heading.
+        self._chapter, self._with_prose = (None, 0), set()
+        self.feed(_LONG_REFERENCE.sub(r"&#\1", html.removeprefix("\ufeff").replace("<![", "<!")))
         self.close()
         self._end_run()
 
@@ -79,6 +100,10 @@ class Page(HTMLParser):
             self.nodes.append((block, depth, TEXT, self._run_hints, len(text), linked))
         self._run, self._linked = [], 0
 
+    def _in_article(self, block: int) -> bool:
+        """Whether a block says that it is the article, or already has paragraphs or headings of its own."""
+        return bool(self._counts["article"] or self.nodes[block][3] & ARTICLE) or block in self._with_prose
+
     def handle_data(self, data: str) -> None:
         _, _, unseen, linked, hints = self._open[-1]
         if not unseen and (self._run or not data.isspace()):
@@ -102,7 +127,13 @@ class Page(HTMLParser):
         attributes = dict(attrs)
         hidden = "hidden" in attributes or bool(_INVISIBLE.search(attributes.get("style") or ""))
         unseen = unseen or hidden or tag in _UNSEEN
-        own = _hints(attributes) if attributes else 0
+        own = _hints(attributes, *(() if tag in _HEADINGS else (_PARTS, _TOPICS))) if attributes else 0
+        if tag == "p" or tag in _HEADINGS:
+            self._with_prose.add(block)
+        if tag == "section" and self._in_article(block):
+            self._chapter = len(self.nodes), _hints(attributes, _PARTS)
+        elif tag in _HEADINGS and self._chapter[0] == block == len(self.nodes) - 1:
+            self.nodes[block] = (*self.nodes[block][:3], self._chapter[1], 0, 0)
         if tag in _BLOCKS:
             self.nodes.append((block, self.nodes[block][1] + 1, tag, own, 0, 0))
             self._open.append((tag, len(self.nodes) - 1, unseen, linked, 0))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from viewmill.llm.batches import as_strings, text_function
 from viewmill.llm.columns import with_fields
-from viewmill.llm.dom import BLOCK_TAGS, COMMENTS, FURNITURE, TEXT, Page
+from viewmill.llm.dom import ARTICLE, BLOCK_TAGS, COMMENTS, FURNITURE, TEXT, Page
 from viewmill.llm.tree_model import BOILERPLATE, CONTENT, FRAME, Trees, state_marginals, train
 
 _TAGS = {tag: number for number, tag in enumerate([TEXT, *BLOCK_TAGS])}
@@ -48,6 +48,9 @@ class Pages:
         trees, is_text = self.trees, tag == _TAGS[TEXT]
         above = np.where(trees.parent < 0, self.root, trees.parent)
         size, linked = trees.gathered(own), trees.gathered(own_linked)
+        # The name of an element around the title and a third of all plain text tells of a part of it at most.
+        titled, plain = trees.gathered(np.isin(tag, [_TAGS["h1"], _TAGS["main"]])) > 0, size - linked
+        hints = np.where(titled & (3 * plain > plain[self.root]), hints & ARTICLE, hints)
         suspect = np.isin(tag, _FURNITURE_TAGS) | (hints & (FURNITURE | COMMENTS) > 0)
         # Plain text counts for less with every suspect element around it.
         doubts = np.minimum(trees.inherited(suspect), 20).astype(int)

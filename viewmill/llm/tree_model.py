@@ -9,7 +9,7 @@ import numpy as np
 FRAME, CONTENT, BOILERPLATE = STATES = range(3)
 
 _STEPS = 120
-_LEARNING_RATE = 0.25
+_LEARNING_RATE = 0.12
 _PENALTY = 0.3
 
 
