@@ -7,13 +7,16 @@ space however common the line is. Only where the estimate is too close to call a
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from viewmill.llm.columns import fingerprint, packed, unpacked
+from viewmill.llm.columns import WORD, fingerprint, packed, unpacked
 from viewmill.llm.steps import Store, written_steps
 from viewmill.sources.scratch import materialise
 
 _BLANKS = " \t\r\f\v"
 # An estimate is trusted if it is this many standard errors, and one site more, from the threshold.
 _STANDARD_ERRORS = 6
+# What is left of a text is a remnant if this share of it went, and if the whole was a near copy.
+_REMNANT_LOSS = 0.25
+_SHINGLE_WORDS, _NEAR_COPY = 5, 0.75
 
 
 def _lines(text: str) -> Column:
@@ -21,11 +24,13 @@ def _lines(text: str) -> Column:
 
 
 def _occurrences(docs: DataFrame, site: Column) -> DataFrame:
-    """One row per line that is not blank: its document, its ``site``, its ``number`` and its digest."""
+    """One row per line that is not blank: its document, its ``site``, its ``number``, ``share`` and digest."""
     keyed = docs.select("doc_id", "text", fingerprint("doc_id", "text").alias("row_key"), site.alias("site"))
-    lines = keyed.select("doc_id", "row_key", "site", F.posexplode(_lines("text")).alias("number", "line"))
+    sized = keyed.withColumn("size", F.octet_length("text"))
+    lines = sized.select("doc_id", "row_key", "site", "size", F.posexplode(_lines("text")).alias("number", "line"))
     trimmed = lines.withColumn("line", F.btrim("line", F.lit(_BLANKS))).where(F.col("line") != "")
-    return trimmed.withColumn("line", fingerprint("line"))
+    share = (F.octet_length("line") / F.col("size")).cast("float")
+    return trimmed.withColumns({"share": share, "line": fingerprint("line")}).drop("size")
 
 
 def _widespread(occurrences: DataFrame, candidates: DataFrame, min_sites: int, doubt: float, store: Store) -> DataFrame:
@@ -40,18 +45,43 @@ def _widespread(occurrences: DataFrame, candidates: DataFrame, min_sites: int, d
     return candidates.where(sure).select("line", "first_id").union(counted.select("line", "first_id"))
 
 
+def _shingles(words: str) -> Column:
+    starts = F.sequence(F.lit(1), F.greatest(F.size(words) - _SHINGLE_WORDS + 1, F.lit(1)))
+    return F.array_distinct(F.transform(starts, lambda start: F.xxhash64(F.slice(words, start, _SHINGLE_WORDS))))
+
+
+def _remnants(docs: DataFrame, removals: DataFrame, store: Store) -> DataFrame:
+    """The rows that lose much and are a near ``copy_of`` their origin, the document that keeps most of their lines.
+
+    Each is compared with that one document, so a crowd of copies makes no pairs.
+    """
+    losers = store(removals.where(F.col("loss") >= _REMNANT_LOSS).select("row_key", "origin"))
+    keyed = docs.select(fingerprint("doc_id", "text").alias("row_key"), "doc_id", "text")
+    copies = store(keyed.join(losers, "row_key").where(~F.col("doc_id").eqNullSafe(F.col("origin"))))
+    origins = docs.select(F.col("doc_id").alias("origin"), "text").join(losers.select("origin").distinct(), "origin")
+    pairs = copies.join(store(origins.groupBy("origin").agg(F.max("text").alias("original"))), "origin")
+    both = ("text", "original")
+    split = pairs.withColumns({name: F.regexp_extract_all(F.lower(name), F.lit(WORD), 0) for name in both})
+    sets = split.withColumns({name: _shingles(name) for name in both})
+    near = F.size(F.array_intersect(*both)) >= _NEAR_COPY * F.size(F.array_union(*both))
+    return sets.groupBy("row_key").agg(F.min(F.when(near, F.col("origin"))).alias("copy_of"))
+
+
 def remove_boilerplate(
     docs: DataFrame,
     site: Column | str = "source",
     min_sites: int = 10,
     keep_first: bool = False,
     sketch_bits: int = 12,
+    mark_remnants: bool = False,
 ) -> DataFrame:
     """Take out of each ``text`` the lines that ``min_sites`` or more sites have, and add ``n_removed_lines``.
 
     Lines are compared without the white space around them, and blank lines always stay. With
     ``keep_first``, a line stays in the document of the least ``doc_id`` that has it, so that an
-    article which many sites carry survives once.
+    article which many sites carry survives once. Its near copies are then left with their edited
+    lines, which no later step could tell from new text. ``mark_remnants`` adds ``copy_of``: for a row that
+    loses a quarter or more, the id of the other document that keeps its lines, if the two were near duplicates.
 
     Every row is returned, and a text without boilerplate is unchanged, null included. Texts count
     whole. A null site adds nothing to a line's spread, nor do repeats within a site; a null id is
@@ -71,7 +101,17 @@ def remove_boilerplate(
         found = occurrences.join(store(_widespread(occurrences, candidates, min_sites, doubt, store)), "line")
         if keep_first:
             found = found.where(F.coalesce(F.col("doc_id") != F.col("first_id"), F.lit(True)))
-        removals = materialise(found.groupBy("row_key").agg(F.sort_array(F.collect_set("number")).alias("removed")))
+        gone = F.col("gone")
+        removals = found.groupBy("row_key").agg(
+            F.sort_array(F.collect_set(F.struct("number", "share"))).alias("gone"),
+            F.mode("first_id", deterministic=True).alias("origin"),
+        )
+        loss = F.aggregate(gone["share"], F.lit(0.0), lambda total, share: total + share)
+        removals = removals.select("row_key", gone["number"].alias("removed"), "origin", loss.alias("loss"))
+        if mark_remnants:
+            removals = store(removals)
+            removals = removals.join(_remnants(docs, removals, store), "row_key", "left")
+        removals = materialise(removals.drop("origin", "loss"))
 
     rows = packed(docs, row_key=fingerprint("doc_id", "text")).join(removals, "row_key", "left")
     rows = rows.withColumn("lines", F.when(F.col("removed").isNotNull(), _lines("row.text")))
@@ -81,4 +121,5 @@ def remove_boilerplate(
         rows,
         text=F.when(F.col("removed").isNull(), F.col("row.text")).otherwise(rest),
         n_removed_lines=F.coalesce(F.array_size("removed"), F.lit(0)).cast("long"),
+        **({"copy_of": "copy_of"} if mark_remnants else {}),
     )
