@@ -1,7 +1,8 @@
 """From raw documents to token ids: filter, clean, deduplicate, mix and encode.
 
 Each stage is written to the shared folder and read again as the next one's input, so a lost
-executor costs part of one stage. All stages but the last return the columns that they were given.
+executor costs part of one stage. All stages but the last return the columns that they were given,
+whatever their names, and each stage makes an empty table of an empty one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,34 +18,52 @@ from viewmill.sources.scratch import materialise
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality classifier rejects. Without labels, all stay."""
+    """Drop the documents that the quality classifier rejects. Without labels, all stay.
+
+    A null or empty text is scored as one empty passage, and a long one by all its passages. A score
+    at the threshold passes, and repeated rows stay or go together.
+    """
     scored = scored_documents(spark, packed(docs, doc_id="doc_id", text="text"), sf_dir)
     return unpacked(scored.where(F.col("predicted") == 1))
 
 
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove cross-site lines from all documents but the first that has them, and drop those left without a word.
+    """Remove cross-site lines from all documents but the first that has them, and bring any ``n_chars`` up to date.
 
-    Sparing the first keeps one copy of an article that many sites carry. Null and empty texts stay.
+    Sparing the first keeps one copy of an article that many sites carry. A document goes if it is left
+    without a word, or with just the edited lines of a near copy. Null and empty texts stay, and long ones
+    count whole. A null source is no site and a null id never the first; repeated rows are treated alike.
     """
-    cleaned = remove_boilerplate(packed(docs, doc_id="doc_id", text="text", source="source"), keep_first=True)
-    left = cleaned.where((F.col("n_removed_lines") == 0) | F.col("text").rlike(WORD))
-    return unpacked(left, text="text", n_chars=F.length("text").cast("long"))
+    rows = packed(docs, doc_id="doc_id", text="text", source="source")
+    cleaned = remove_boilerplate(rows, keep_first=True, mark_remnants=True)
+    worded = (F.col("n_removed_lines") == 0) | F.col("text").rlike(WORD)
+    size = {"n_chars": F.length("text").cast("long")} if "n_chars" in docs.columns else {}
+    return unpacked(cleaned.where(worded & F.col("copy_of").isNull()), text="text", **size)
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document of the least id in each group of near duplicates. Wordless texts are in no group."""
+    """Keep the document of the least id in each group of near duplicates, comparing whole texts of any length.
+
+    A similarity at the threshold links, and a repeated row stays once. Null and wordless texts are in no group.
+    """
     return drop_near_duplicates(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out whole documents, so that the sources weigh 5, 2, 1 in turn. Wordless texts go."""
+    """Repeat or leave out whole documents, so that the sources weigh 5, 2, 1 in turn.
+
+    Null and wordless texts go, and a long one is taken if half of it fits. Null is a source like any other.
+    Repeated rows are drawn one after the other, and a seeded hash breaks ties, so reruns agree.
+    """
     sized = mixing.measured(packed(docs, doc_id="doc_id", text="text", source="source")).drop("text")
     return unpacked(mixing.mixed_rows(mixing.plan_mix(sized, mixing.cycling_weights(docs, SOURCE_WEIGHTS))))
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's token ids, and whether they decode to its text again. A null text has none."""
+    """Each row's ``doc_id``, ``source`` and token ids, and whether these decode to its text again.
+
+    A null or empty text has no tokens, and a long one is encoded whole. Repeated rows stay, with equal ids.
+    """
     encoded = byte_bpe.encode(docs.select("doc_id", "source", "text"), tokenizer_model(), decode_again=True)
     return encoded.select(
         "doc_id",
