@@ -42,3 +42,18 @@ def test_each_stage_takes_effect_on_odd_and_ordinary_rows(spark, tmp_path):
 
 def test_an_empty_corpus_gives_an_empty_mix(spark, tmp_path):
     assert corpus_pipeline.run(spark, folder_with(spark, tmp_path, documents(spark, []), [])).collect() == []
+
+
+def test_near_copies_on_many_sites_leave_one_document_and_short_pages_keep_their_own_text(spark, tmp_path):
+    lines, terms = [prose(n, 30) for n in range(20)], prose(99, 300)
+
+    def edited(n: int) -> str:
+        return "\n".join(f"{line} added" if at == n else line for at, line in enumerate(lines))
+
+    rows = [(n, edited(n), "en", f"site {n}") for n in range(14)]
+    rows += [(n, f"{prose(n, 60)}\n{terms}", "en", f"site {n}") for n in range(100, 112)]
+    docs = with_clashes(documents(spark, rows), "copy_of", "origin", "share")
+    cleaned = materialise(corpus_pipeline.strip_boilerplate(spark, docs, str(tmp_path)))
+    kept = dict(corpus_pipeline.keep_one_per_group(spark, cleaned, str(tmp_path))["doc_id", "text"].collect())
+    assert cleaned.columns == docs.columns
+    assert kept == {0: edited(0), 100: rows[14][1], **{n: prose(n, 60) for n in range(101, 112)}}
