@@ -105,6 +105,26 @@ def test_a_crowd_of_near_copies_and_a_common_passage_cost_few_comparisons_each(s
     assert sum(compared) < 10 * len(texts)
 
 
+def test_templated_texts_meet_in_blocks_and_no_set_is_sent_once_per_partner(spark, monkeypatch):
+    rng, template = random.Random(0), words(prose(1, 200))
+
+    def filled() -> str:
+        changed = rng.sample(range(len(template)), 5)
+        return " ".join(f"edit{rng.random()}" if place in changed else word for place, word in enumerate(template))
+
+    def counting(*arguments, tiles=jaccard_join._tiles):
+        sent.append(tiles(*arguments).count())
+        return tiles(*arguments)
+
+    texts, sent = {n: filled() for n in range(800)}, []
+    monkeypatch.setattr(jaccard_join, "_tiles", counting)
+    monkeypatch.setattr(jaccard_join, "_BLOCK_SETS", 200)
+    monkeypatch.setattr(jaccard_join, "_COUNTED_AT_ONCE", 64)
+    found = set(map(tuple, jaccard_groups(documents(spark, texts.items())).collect()))
+    assert found == brute_force(texts) and 1 < len({group for *_, group in found}) < 800
+    assert sent[0] < 25 * len(texts)
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert jaccard_groups(documents(spark, [])).collect() == []
 

@@ -26,8 +26,8 @@ from viewmill.sources.scratch import materialise
 _SCREEN_MARGIN = 5
 # The boundary is sought among the sizes up to this one. The subsets of larger sets never pay.
 _LARGEST_BOUNDARY = 4096
-# An entry remembers this many of the shingles before it, so that a pair is seldom taken from two lists.
-_RECENT = 3
+# About the most sets and shingles in a block, and the shingles whose holders one matrix product counts.
+_BLOCK_SETS, _BLOCK_SHINGLES, _COUNTED_AT_ONCE = 1024, 2**20, 4096
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -157,14 +157,13 @@ def _list_entries(prefixes: DataFrame, boundary: int, percent: int) -> DataFrame
     """The sets under each ``signature``: a subset for two small sets, a shingle where one set is large.
 
     ``reach`` is ``percent`` times the size of the largest partner that is still possible if the
-    signature is the first that the two have in common. It is not if they share a ``recent`` shingle.
+    signature is the first that the two have in common.
     """
     small = F.col("size") < boundary
     shingles = prefixes.select("*", F.posexplode("prefix").alias("place", "shingle"))
-    left, back = F.col("shared") - F.col("place"), F.least("place", F.lit(_RECENT))
-    recent = F.slice("prefix", F.col("place") - back + 1, back)
+    left = F.col("shared") - F.col("place")
 
-    def entries(rows: DataFrame, signature: Column, overlap: Column, probes: Column, before: Column) -> DataFrame:
+    def entries(rows: DataFrame, signature: Column, overlap: Column, probes: Column) -> DataFrame:
         reach = overlap * (100 + percent) - percent * F.col("size")
         return rows.where(100 * overlap >= percent * F.col("size")).select(
             signature.alias("signature"),
@@ -172,14 +171,12 @@ def _list_entries(prefixes: DataFrame, boundary: int, percent: int) -> DataFrame
             "size",
             reach.alias("reach"),
             probes.alias("probes"),
-            before.alias("recent"),
         )
 
     subsets = shingles.where(small).withColumn("earlier", F.explode(F.slice("prefix", 1, F.col("place"))))
     near_large = shingles.where(100 * F.col("size") >= percent * boundary)
-    return entries(
-        subsets, F.xxhash64("earlier", "shingle"), left + 1, F.lit(True), F.array_remove(recent, F.col("earlier"))
-    ).union(entries(near_large, F.col("shingle"), left, ~small, recent))
+    by_subset = entries(subsets, F.xxhash64("earlier", "shingle"), left + 1, F.lit(True))
+    return by_subset.union(entries(near_large, F.col("shingle"), left, ~small))
 
 
 def _may_link(one: str, other: str, percent: int) -> Column:
@@ -197,13 +194,63 @@ def _links(candidates: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.where(common * (100 + percent) >= percent * sizes).select("a", "b")
 
 
+def _tiles(entries: DataFrame, percent: int, store: Store) -> DataFrame:
+    """Each ``node``, with its ``block``, under every ``tile`` or pair of blocks in which it may find a partner.
+
+    A node's block is a part of its longest list, so sets that share many lists lie in few blocks and
+    meet once. Blocks that lie in a list's main component do not meet on that list's account.
+    """
+    weight = F.sum(F.greatest("size", F.lit(_BLOCK_SHINGLES // _BLOCK_SETS))).alias("weight")
+    lists = store(entries.groupBy("signature", "outside").agg(weight))
+    longest = F.max(F.struct("weight", "signature", "outside")).alias("longest")
+    part = F.pmod(F.xxhash64("node"), F.ceil(F.col("longest.weight") / _BLOCK_SHINGLES))
+    homes = entries.join(lists, ["signature", "outside"]).groupBy("node").agg(longest)
+    placed = store(entries.join(homes.select("node", F.xxhash64("longest", part).alias("block")), "node"))
+
+    # A block's entries in a list act as one, with the loosest of their bounds.
+    bounds = F.struct(F.max("reach").alias("reach"), F.min("size").alias("size"), F.max("probes").alias("probes"))
+    only = F.when(F.min("component") == F.max("component"), F.min("component"))
+    keys = ("signature", F.col("block").alias("other"), F.col("outside").alias("other_outside"))
+    blocks = store(placed.groupBy(*keys).agg(bounds.alias("bounds"), only.alias("only_component")))
+    inside = placed.where(~F.col("outside")).join(blocks.where("other_outside"), "signature")
+    meetings = placed.where("outside").join(blocks, "signature").union(inside)
+    promising = _may_link("entry", "bounds", percent) & ~F.col("component").eqNullSafe(F.col("only_component"))
+    tile = F.struct(F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")).alias("tile")
+    meetings = meetings.withColumn("entry", F.struct("reach", "size", "probes")).where(promising)
+    return meetings.select(tile, "block", "node").distinct()
+
+
+def _forest(tile: pa.Table, percent: int) -> pa.Table:
+    """Count the overlaps between a tile's two blocks, and return as few links as connect the same sets."""
+    sets, block = tile["shingles"].combine_chunks(), tile["block"].to_numpy()
+    sizes, owner = sets.value_lengths().to_numpy().astype(np.int64), pc.list_parent_indices(sets).to_numpy()
+    left, right = np.flatnonzero(block == block.min()), np.flatnonzero(block == block.max())
+    shingle = sets.flatten().dictionary_encode().indices.to_numpy()
+    shared = np.bincount(shingle) > 1
+    owner, column = owner[shared[shingle]], (np.cumsum(shared) - 1)[shingle[shared[shingle]]]
+    common = np.zeros((len(left), len(right)), np.int64)
+    for start in range(0, shared.sum(), _COUNTED_AT_ONCE):
+        within = (start <= column) & (column < start + _COUNTED_AT_ONCE)
+        holds = np.zeros((len(sizes), min(_COUNTED_AT_ONCE, shared.sum() - start)), np.float32)
+        holds[owner[within], column[within] - start] = 1
+        common += (holds[left] @ holds[right].T).astype(np.int64)
+    linked = np.nonzero(common * (100 + percent) >= percent * (sizes[left, None] + sizes[right]))
+
+    ends, root = np.stack([left[linked[0]], right[linked[1]]]), np.arange(len(sizes))
+    while (root[ends[0]] != root[ends[1]]).any():
+        np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
+        root = root[root]
+    nodes, moved = tile["node"].to_numpy(), root != np.arange(len(sizes))
+    return pa.table({"a": nodes[moved], "b": nodes[root[moved]]})
+
+
 def _components(entries: DataFrame, sets: DataFrame, percent: int, store: Store) -> DataFrame:
     """Scan the lists and label each linked ``node`` with its ``component``.
 
     First every entry meets the head of its list, the set of the greatest reach and so the likeliest
     partner. That joins a crowd of near copies with a few comparisons each. Then the entries outside
-    a list's main component meet all the others. So every pair is either compared, ruled out by its
-    bounds, or known to be connected.
+    a list's main component meet all the others, block by block and without a row for any pair. So
+    every pair is either compared, ruled out by its bounds, or known to be connected.
     """
     entry = F.struct("reach", "size", "node", "probes")
     heads = store(
@@ -215,7 +262,7 @@ def _components(entries: DataFrame, sets: DataFrame, percent: int, store: Store)
     others = store(
         entries.join(heads, "signature")
         .where(viable & (F.col("node") != F.col("head.node")))
-        .select("signature", "node", entry.alias("entry"), "recent", "head", "length")
+        .select("signature", "node", entry.alias("entry"), "head", "length")
     )
     with_head = others.where(_may_link("entry", "head", percent))
     stars = store(_links(with_head.select(F.col("node").alias("a"), F.col("head.node").alias("b")), sets, percent))
@@ -224,7 +271,7 @@ def _components(entries: DataFrame, sets: DataFrame, percent: int, store: Store)
     labelled = store(
         others.where(F.col("length") > 2)
         .join(joined, "node", "left")
-        .select("signature", "entry", "recent", F.coalesce("component", "node").alias("component"))
+        .select("signature", "entry", F.coalesce("component", "node").alias("component"))
     )
     main = store(
         labelled.groupBy("signature", "component")
@@ -233,19 +280,10 @@ def _components(entries: DataFrame, sets: DataFrame, percent: int, store: Store)
         .agg(F.max(F.struct("count", "component"))["component"].alias("main"), F.count("*").alias("parts"))
         .where(F.col("parts") > 1)
     )
-    outsiders = store(
-        labelled.join(main, "signature")
-        .where(F.col("component") != F.col("main"))
-        .withColumnsRenamed({"entry": "outsider", "recent": "its_recent", "component": "own"})
-        .drop("parts")
-    )
-    once = (F.col("component") == F.col("main")) | (F.col("component") < F.col("own"))
-    candidates = (
-        labelled.join(outsiders, "signature")
-        .where(once & _may_link("entry", "outsider", percent) & ~F.arrays_overlap("recent", "its_recent"))
-        .select(F.col("entry.node").alias("a"), F.col("outsider.node").alias("b"))
-    )
-    bridges = store(_links(candidates, sets, percent))
+    outside = (F.col("component") != F.col("main")).alias("outside")
+    undecided = store(labelled.join(main, "signature").select("signature", "entry.*", "component", outside))
+    tiles = _tiles(undecided, percent, store).join(sets.select("node", "shingles"), "node")
+    bridges = store(tiles.groupBy("tile").applyInArrow(lambda tile: _forest(tile, percent), "a long, b long"))
     if bridges.isEmpty():
         return joined
     return connected_components(bridges.union(joined.select("node", "component")))
