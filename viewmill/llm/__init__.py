@@ -1,4 +1,4 @@
-"""Preparing training data for language models: extract, filter, deduplicate, mix, tokenise and shard.
+"""Preparing training data for language models: extract, filter, deduplicate, search, mix, tokenise and shard.
 
 Each operator is a function from DataFrames to a DataFrame, in a module of its own. ``queries``
 applies them to the tables of a data folder. Nothing else in viewmill depends on this package.
