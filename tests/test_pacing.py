@@ -83,6 +83,15 @@ def test_a_host_that_never_relents_costs_a_lane_its_patience_once():
     assert all(lane.stats(n) == (429, None) for n in range(50)) and 240 <= asked[-1] <= 300
 
 
+@pytest.mark.parametrize(("backoff_seconds", "most_seconds"), [(1, 450), (0, 1)])
+def test_a_request_that_is_always_refused_is_given_up_and_the_next_ones_are_sent(backoff_seconds, most_seconds):
+    api, asked = host(lambda at: (200, "{}") if replies else (429, None), backoff_seconds=backoff_seconds)
+    lane, replies = Lane(api), []
+    for media_id in range(3):
+        replies.append(lane.stats(media_id)[0])
+    assert replies == [429, 200, 200] and asked[-1] < most_seconds
+
+
 def test_throttled_lookups_all_arrive(spark):
     api, _ = host(quota(5, tells=False), concurrency=3)
     replies = stats_lookup(spark.range(90).selectExpr("1L AS run_id", "id AS media_id"), api)

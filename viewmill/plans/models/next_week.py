@@ -119,6 +119,9 @@ def dormancy_risks(fact: DataFrame) -> DataFrame:
     else:
         # Reweighted least squares would take fewer passes, but its penalty fades where few examples separate cleanly.
         regression = LogisticRegression(regParam=_penalty(size), tol=1e-4)
-        scored = regression.fit(examples.withColumn("label", dormant.cast("double"))).transform(media)
-        predicted = scored.withColumn("risk", vector_to_array("probability")[1])
+        model = regression.fit(examples.withColumn("label", dormant.cast("double")))
+        # The model holds its session, which Spark 4.1 cannot send to tasks once a write has been observed in it.
+        features = vector_to_array("features")
+        terms = (weight * features[at] for at, weight in enumerate(model.coefficients.toArray().tolist()))
+        predicted = media.withColumn("risk", 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept)))))
     return predicted.select("media_id", dormant.alias("went_dormant"), "risk")

@@ -72,7 +72,8 @@ class HostApi:
     """Where the host is and how hard it may be pressed.
 
     ``requests_per_second`` is for all lanes together. ``attempts`` are for silence and server errors;
-    throttling uses up none of them, but ``patience_seconds`` of waiting.
+    throttling uses up none of them. A request is given up after so many ``refusals``, or after a third of
+    the ``patience_seconds`` for which a lane may be throttled without a break.
     """
 
     base_url: str
@@ -86,6 +87,7 @@ class HostApi:
     attempts: int = 3
     backoff_seconds: float = 1.0
     requests_per_second: float = float("inf")
+    refusals: int = 50
     patience_seconds: float = 900.0
     clock: Callable[[], float] = time.time
     sleep: Callable[[float], None] = time.sleep
@@ -114,22 +116,25 @@ class Lane:
         self._next_at = self.api.clock() + self._gap
         return True
 
-    def _slow_down(self, asked: float | None) -> None:
+    def _slow_down(self, asked: float | None, refusals: int) -> None:
+        pause = min(self.api.backoff_seconds * 2 ** (refusals - 1), _LONGEST_PAUSE) if asked is None else asked
         if self._throttled_since is None:
-            self._throttled_since, self._pause = self.api.clock(), self.api.backoff_seconds / 2
-            self._gap = max(min(2 * self._gap, _LONGEST_PAUSE), _SHORTEST_PAUSE, self._least_gap)
-        self._pause = min(2 * self._pause, _LONGEST_PAUSE)
-        self._next_at = self.api.clock() + max(self._gap, self._pause if asked is None else asked)
+            self._throttled_since = self.api.clock()
+            self._gap = max(min(2 * self._gap, pause), _SHORTEST_PAUSE, self._least_gap)
+        self._next_at = self.api.clock() + max(self._gap, pause)
 
     def get(self, path: str) -> tuple[int | None, str | None]:
         """The status and body for a path, after trying again on silence, throttling or a server error."""
-        api, failures = self.api, 0
+        api, failures, refused_at = self.api, 0, []
         url, headers = f"{api.base_url.rstrip('/')}/{path}", {"Authorization": f"Bearer {api.token}"}
         while self._take_turn():
             status, body, retry_after = Reply(*api.transport(url, headers, api.timeout_seconds))
             asked = seconds_to_wait(retry_after, api.clock())
             if status == _TOO_MANY_REQUESTS or (status == _UNAVAILABLE and asked is not None):
-                self._slow_down(asked)
+                refused_at.append(api.clock())
+                self._slow_down(asked, len(refused_at))
+                if len(refused_at) >= api.refusals or refused_at[-1] - refused_at[0] > api.patience_seconds / 3:
+                    return status, body
                 continue
             self._throttled_since, self._gap = None, max(self._gap * _RECOVERY, self._least_gap)
             failures += 1
