@@ -88,9 +88,10 @@ def erase_media(spark: SparkSession, lake: Lake, media_ids: DataFrame | Iterable
         marked.groupBy(keys).agg(F.sum("rows").alias("rows_before"), F.count("listed").alias("erased_media"))
     )
     raw_dates, emptied = partition_values(before.where(f"table_name = '{RAW}' AND erased_media > 0")), set()
+    zone = line_files(spark, lake.raw)
     run_together(
         spark,
-        partial(stores[0].rewrite, raw_dates, lambda lines: _with_ids(lines).join(listed, "media_id", "left_anti")),
+        partial(zone.rewrite, raw_dates, lambda lines: _with_ids(lines).join(listed, "media_id", "left_anti")),
         *(partial(_erase_from_table, warehouse, table, listed, emptied) for table in CURATED),
     )
     draft = Draft(warehouse, "erase")
