@@ -1,8 +1,11 @@
+from collections import Counter
+from itertools import combinations_with_replacement
+
 import numpy as np
 import pytest
 
 from tests.llm.corpus import least_reachable, table, with_clashes
-from viewmill.llm.embedding_dedup import embedding_groups
+from viewmill.llm.embedding_dedup import _visits, embedding_groups
 from viewmill.llm.hnsw import Graph, RangeSearch
 
 EMBEDDINGS = "vec_id long, embedding array<float>, label int"
@@ -21,7 +24,7 @@ def planted(count: int) -> np.ndarray:
     return rng.permutation(np.vstack([base, pairs, crowd, base[140:160], base[150:155]])).astype(np.float32)
 
 
-@pytest.mark.parametrize("shard_size", [16384, 400])
+@pytest.mark.parametrize("shard_size", [16384, 400, 90])
 def test_links_and_groups_match_brute_force(spark, shard_size):
     vectors = planted(1500)
     labels = (np.arange(len(vectors)) % 5 == 0).astype(int)
@@ -36,6 +39,34 @@ def test_links_and_groups_match_brute_force(spark, shard_size):
     assert (found.kept == (found.vec_id == found.component_id)).all() and found.audited_recall.min() >= 0.99
 
 
+def test_each_graph_is_sent_once_and_each_pair_of_shards_meets_once_under_an_even_load(spark):
+    sizes = (1, 2, 3, 4, 7, 16)
+    rows = [(shard, size, shard, size, size, [1.0], [0]) for size in sizes for shard in range(size)]
+    schema = "node long, family long, shard long, shards long, copies long, vector array<float>, links array<int>"
+    visits = _visits(table(spark, schema, rows)).collect()
+    sent = [(visit.graph, visit.node) for visit in visits if visit.links]
+    owner = dict(sent)
+    assert len(sent) == len(owner) == sum(sizes)
+    for size in sizes:
+        met = [(owner[visit.graph], visit.node) for visit in visits if visit.copies == size]
+        assert sorted(tuple(sorted(pair)) for pair in met) == list(combinations_with_replacement(range(size), 2))
+        load = Counter(graph for graph, _ in met).values()
+        assert max(load) - min(load) <= 1
+
+
+def test_a_chain_across_shards_is_one_group_however_the_stream_is_cut(spark):
+    angles = np.concatenate([np.arange(20) * 0.15, 3.5 + np.arange(10) * 0.15])
+    rows = [(n, [float(np.cos(angle)), float(np.sin(angle))], 1) for n, angle in enumerate(angles)]
+    chains = table(spark, "vec_id long, embedding array<double>, label int", rows)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
+    try:
+        found = embedding_groups(chains, shard_size=4).orderBy("vec_id").collect()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert [row.component_id for row in found] == [0] * 20 + [20] * 10
+    assert [row.n_links for row in found] == [1, *[2] * 18, 1, 1, *[2] * 8, 1]
+
+
 def test_a_wider_beam_finds_more_and_the_widest_finds_all():
     members = unit(np.random.default_rng(1).normal(size=(3000, 64)))
     graph = Graph.build(members)

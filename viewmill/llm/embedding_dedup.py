@@ -1,17 +1,21 @@
 """Near-duplicate embeddings, found with an HNSW graph for each shard of a label.
 
 Equal vectors become one node first. A label's nodes are dealt into shards of bounded size, and each
-shard's graph is stored. Every shard is then queried by its own nodes and by those of the label's
-earlier shards, so that each pair can meet exactly once. A task widens its beam until an audit against
-brute force passes. It passes on counts and a spanning forest, never the pairs.
+shard's graph is stored. One task then loads a graph, once, and the querying shards stream past it:
+its own nodes, and those of the half of the label's shards that precede it on a ring. So each pair can
+meet exactly once, and all graphs have the same load. The beam is widened until audits against brute
+force pass. A task passes on counts and a spanning forest, never the pairs.
 """
 
+from collections.abc import Iterator
+from functools import partial
+from itertools import groupby, pairwise
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from viewmill.llm.columns import fingerprint, packed, unpacked
 from viewmill.llm.hnsw import DEGREE, Forest, Graph, RangeSearch
@@ -21,13 +25,15 @@ from viewmill.sources.scratch import materialise
 
 _FIRST_BEAM = 16
 _AUDITED_QUERIES = 256
-_NODES = "node binary, family binary, shard long, shards long, copies long, vector array<double>"
+# The components that a shard holds at most, so that long vectors make smaller shards: 128 MB of doubles.
+_SHARD_VALUES = 2**24
+_NODES = "node binary, family binary, shard long, shards long, copies long"
 _FINDINGS = "node binary, root binary, n_links long, recall double"
 
 
 def _unit_vectors(nodes: pa.Table) -> np.ndarray:
-    vectors = nodes["vector"].combine_chunks().flatten().to_numpy().reshape(len(nodes), -1)
-    vectors = vectors / np.abs(vectors).max(axis=1, keepdims=True)
+    vectors = nodes["vector"].combine_chunks().flatten().to_numpy().astype(float).reshape(len(nodes), -1)
+    vectors /= np.abs(vectors).max(axis=1, keepdims=True)
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
@@ -46,46 +52,104 @@ def _layers(nodes: pa.Table) -> list[np.ndarray]:
     return [rows[first[heights > level] + level] for level in range(heights.max())]
 
 
-def _searched(queries: pa.Table, members: pa.Table, threshold: float, min_recall: float) -> pa.Table:
-    """For the nodes that link between two shards: their number of links, and their root among the two."""
-    queries, members = queries.sort_by("node"), members.sort_by("node")
-    home = queries["node"][0] == members["node"][0]
-    vectors, search = _unit_vectors(queries), RangeSearch(_unit_vectors(members), _layers(members), threshold)
-    audits, beam = (search.probes(_AUDITED_QUERIES), vectors[:_AUDITED_QUERIES]), _FIRST_BEAM
-    while (recall := min(search.recall(audit, beam) for audit in audits)) < min_recall and beam < len(members):
-        beam *= 2
-
-    nodes = pa.concat_tables(table.select(["node", "copies"]) for table in ([members] if home else [members, queries]))
-    copies, links, forest = nodes["copies"].to_numpy(), np.zeros(len(nodes), np.int64), Forest(len(nodes))
-    for query, member in search.links(vectors, beam, np.arange(len(queries)) if home else None):
-        query, member = (query[query < member], member[query < member]) if home else (query + len(members), member)
-        np.add.at(links, query, copies[member])
-        np.add.at(links, member, copies[query])
-        forest.unite(query, member)
-    linked = np.flatnonzero(links)
-    return pa.table(
-        {
-            "node": nodes["node"].take(linked),
-            "root": nodes["node"].take(forest.find(linked)),
-            "n_links": links[linked],
-            "recall": np.full(len(linked), recall),
-        }
+class _LoadedShard:
+    """A shard's graph in a task's memory, and the links of its members that the queries have shown so far."""
+
+    def __init__(self, members: pa.Table, threshold: float, min_recall: float):
+        self._names, self._copies, vectors = members["node"], members["copies"].to_numpy(), _unit_vectors(members)
+        self._search = RangeSearch(vectors, _layers(members), threshold)
+        self._links, self._forest = np.zeros(len(members), np.int64), Forest(len(members))
+        self._beam, self._recall, self._min_recall = _FIRST_BEAM, 1.0, min_recall
+        self.audit(self._search.probes(_AUDITED_QUERIES))
+        self.audit(vectors[:_AUDITED_QUERIES])
+        for query, member in self._search.links(vectors, self._beam, np.arange(len(members))):
+            query, member = query[query < member], member[query < member]
+            np.add.at(self._links, query, self._copies[member])
+            np.add.at(self._links, member, self._copies[query])
+            self._forest.unite(query, member)
+
+    def audit(self, queries: np.ndarray) -> None:
+        """Widen the beam until it finds enough of these queries' links. The widest compares with every member."""
+        while (recall := self._search.recall(queries, self._beam)) < self._min_recall and self._beam < len(self._links):
+            self._beam *= 2
+        self._recall = min(self._recall, recall)
+
+    def answer(self, visitors: pa.Table) -> list[pa.RecordBatch]:
+        """The findings for another shard's nodes. Each hangs on one member, to which it joins its other ones."""
+        copies = visitors["copies"].to_numpy()
+        links, root = np.zeros(len(visitors), np.int64), np.full(len(visitors), -1)
+        for query, member in self._search.links(_unit_vectors(visitors), self._beam):
+            np.add.at(links, query, self._copies[member])
+            np.add.at(self._links, member, copies[query])
+            root[query] = np.where(root[query] < 0, member, root[query])
+            self._forest.unite(root[query], member)
+        return self._findings(visitors["node"], links, root)
+
+    def own_findings(self) -> list[pa.RecordBatch]:
+        """The findings for the members, once all visitors have passed."""
+        return self._findings(self._names, self._links, self._forest.find(np.arange(len(self._links))))
+
+    def _findings(self, names: pa.ChunkedArray, links: np.ndarray, root: np.ndarray) -> list[pa.RecordBatch]:
+        linked = np.flatnonzero(links)
+        found = {"node": names.take(linked), "root": self._names.take(root[linked]), "n_links": links[linked]}
+        return pa.table({**found, "recall": np.full(len(linked), self._recall)}).to_batches()
+
+
+def _visits(graphs: DataFrame) -> DataFrame:
+    """Each node once for each graph that it queries, sorted by graph and by its ``step``s on the ring to there.
+
+    Step 0 is the graph's own shard, and only that carries ``links``. Of two shards that lie opposite
+    each other, the first queries the second.
+    """
+    shard, shards, step = F.col("shard"), F.col("shards"), F.col("step")
+    reach = F.floor(F.when(2 * shard < shards, shards).otherwise(shards - 1) / 2)
+    return (
+        graphs.withColumn("step", F.explode(F.sequence(F.lit(0).cast("long"), reach)))
+        .withColumn("graph", fingerprint("family", (shard + step) % shards))
+        .select("graph", "step", "node", "copies", "vector", F.when(step == 0, F.col("links")).alias("links"))
+        .repartition("graph")
+        .sortWithinPartitions("graph", "step")
     )
 
 
+def _runs(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[Iterator[pa.RecordBatch]]:
+    """A stream cut wherever a column changes. Each run must be read before the next."""
+
+    def slices() -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ends = pc.run_end_encode(batch[column]).run_ends.to_pylist()
+            yield from (batch.slice(start, end - start) for start, end in pairwise([0, *ends]))
+
+    return (run for _, run in groupby(slices(), lambda part: part[column][0].as_py()))
+
+
+def _searched(visits: Iterator[pa.RecordBatch], threshold: float, min_recall: float) -> Iterator[pa.RecordBatch]:
+    """For each graph and each node that links in it: the number of links, and a root. Two shards are held at a time."""
+    for graph in _runs(visits, "graph"):
+        shards = (pa.Table.from_batches(list(run)).sort_by("node") for run in _runs(graph, "step"))
+        loaded = _LoadedShard(next(shards), threshold, min_recall)
+        for turn, visitors in enumerate(shards):
+            # Shards are dealt at random, so the first visitors are a fair sample of all.
+            if turn == 0:
+                loaded.audit(_unit_vectors(visitors[:_AUDITED_QUERIES]))
+            yield from loaded.answer(visitors)
+        yield from loaded.own_findings()
+
+
 def _comparable(label: Column, vector: Column) -> Column:
     finite = F.forall(vector, lambda value: F.coalesce(F.abs(value) < float("inf"), F.lit(False)))
     return label.isNotNull() & finite & F.exists(vector, lambda value: value != 0)
 
 
 def embedding_groups(
-    vectors: DataFrame, threshold: float = 0.98, min_recall: float = 0.99, shard_size: int = 16384
+    vectors: DataFrame, threshold: float = 0.98, min_recall: float = 0.99, shard_size: int = 65536
 ) -> DataFrame:
     """Add ``n_links``, ``component_id`` (the least ``vec_id`` that links reach) and ``kept`` to every row.
 
     Two rows link if they have the same ``label`` and their ``embedding``s a cosine of ``threshold``
     or more, in double precision. No link is false, and ``audited_recall`` is the least recall of the
-    searches that found a row's links. The work for a label grows with the square of its shards.
+    searches that found a row's links. A shard has about ``shard_size`` distinct vectors, or fewer if they
+    are long. A vector is sent to half of its label's graphs, so a label costs the square of its shards.
 
     A row links with nothing if its label is null, or its vector is null, empty or zero, or holds a
     null or non-finite value. Vectors of different lengths never link. Repeated rows link with each
@@ -96,36 +160,27 @@ def embedding_groups(
     label, vector = F.col("label"), F.col("embedding").cast("array<double>")
     node = F.when(_comparable(label, vector), fingerprint(label, vector))
     family = fingerprint(label, F.size(vector))
+    # Single precision is widened in the tasks, which halves what is stored and shuffled.
+    stored = "array<float>" if vectors.select("embedding").dtypes[0][1] == "array<float>" else "array<double>"
+    carried = F.col("embedding").cast(stored).alias("vector")
     with written_steps(vectors.sparkSession) as store:
         distinct = store(
-            vectors.select("vec_id", node.alias("node"), family.alias("family"), vector.alias("vector"))
+            vectors.select("vec_id", node.alias("node"), family.alias("family"), carried)
             .where(F.col("node").isNotNull())
             .groupBy("node", "family")
             .agg(F.count("*").alias("copies"), F.min("vec_id").alias("least_id"), F.first("vector").alias("vector"))
         )
-        families = store(distinct.groupBy("family").agg(F.ceil(F.count("*") / shard_size).alias("shards")))
+        shards = F.ceil(F.greatest(F.count("*") / shard_size, F.sum(F.size("vector")) / _SHARD_VALUES))
+        families = store(distinct.groupBy("family").agg(shards.alias("shards")))
         graphs = store(
             distinct.join(families, "family")
             .select("node", "family", F.pmod(F.xxhash64("node"), "shards").alias("shard"), "shards", "copies", "vector")
             .withColumn("cell", fingerprint("family", "shard"))
             .groupBy("cell")
-            .applyInArrow(_indexed, f"{_NODES}, links array<int>")
+            .applyInArrow(_indexed, f"{_NODES}, vector {stored}, links array<int>")
         )
-
-        def paired(others: Column, first: str, second: str, *columns: str) -> DataFrame:
-            cell = fingerprint("family", first, second).alias("cell")
-            return graphs.withColumn("other", F.explode(others)).select(cell, "node", "copies", "vector", *columns)
-
-        nothing = to_arrow_schema(StructType.fromDDL(_FINDINGS)).empty_table()
-
-        def search(queries: pa.Table, members: pa.Table) -> pa.Table:
-            if len(queries) and len(members):
-                return _searched(queries, members, threshold, min_recall)
-            return nothing
-
-        asking = paired(F.sequence("shard", F.col("shards") - 1), "shard", "other")
-        asked = paired(F.sequence(F.lit(0).cast("long"), "shard"), "other", "shard", "links")
-        findings = store(asking.groupBy("cell").cogroup(asked.groupBy("cell")).applyInArrow(search, _FINDINGS))
+        search = partial(_searched, threshold=threshold, min_recall=min_recall)
+        findings = store(_visits(graphs).mapInArrow(search, _FINDINGS))
 
         counts = findings.groupBy("node").agg(F.sum("n_links").alias("n_links"), F.min("recall").alias("recall"))
         components = connected_components(findings.select(F.col("node").alias("a"), F.col("root").alias("b")))
