@@ -229,6 +229,23 @@ def _run_ledger(rng: random.Random) -> list[dict]:
     return _repeat_some(rng, records)
 
 
+def _host_catalogue(rng: random.Random) -> list[dict]:
+    def text(value: dict) -> str | None:
+        return rng.choices([_as_text(rng, value), rng.choice([None, *BROKEN_JSON, *OTHER_JSON])], [5, 1])[0]
+
+    return [
+        {
+            "entry_id": entry_id * rng.choice([1, 2**33 + 1]),
+            "page_no": rng.choice([1, 1, 2, 3]),
+            "media": text(_host_media(rng)),
+            "media_ref": rng.choice([*map(str, IDS), None, "05000000001"]),
+            "stats_status": rng.choices([200, 429, 404, None], [10, 1, 1, 1])[0],
+            "stats_body": text(_host_stats(rng)),
+        }
+        for entry_id in rng.sample(range(-50, 100), 70)
+    ]
+
+
 def awkward_tables(seed: int) -> dict[str, list[dict]]:
     """The rows of every table, the same for the same seed."""
     rng = random.Random(seed)
@@ -243,4 +260,5 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         "raw_files": _raw_files(rng),
         "raw_envelopes": _raw_envelopes(rng),
         "run_ledger": _run_ledger(rng),
+        "host_catalogue": _host_catalogue(rng),
     }

@@ -9,7 +9,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewmill.functions.times import checked_date
+from viewmill.functions.times import checked_date, utc_now
 from viewmill.plans.curate.job import NoRecordsError, curate
 from viewmill.plans.curate.widening import widen_dimension
 from viewmill.plans.curate.zone import migrate_layout
@@ -19,15 +19,18 @@ from viewmill.plans.history.erasure import erase_media
 from viewmill.plans.history.loads import version_changes
 from viewmill.plans.history.retention import apply_retention
 from viewmill.plans.ingest.job import ingest
+from viewmill.plans.ingest.repair import from_earlier_writes, from_host, from_recording, repair_stats
+from viewmill.plans.ingest.sync import sync_report
 from viewmill.registry import all_queries
-from viewmill.schemas import FAILED
+from viewmill.schemas import FAILED, HOST_CATALOGUE
 from viewmill.session import build_session
 from viewmill.sources.added_columns import AddedColumn
 from viewmill.sources.catalog import Catalog, expose, sql_query
+from viewmill.sources.export import exported_pull
 from viewmill.sources.host import Pull, live_pull, recorded_pull
 from viewmill.sources.host_api import HostApi
 from viewmill.sources.lake import Lake
-from viewmill.sources.raw_zone import FILES, LINES, list_files, stream_lines
+from viewmill.sources.raw_zone import FILES, LINES, list_files, read_writes, stream_lines
 from viewmill.sources.scratch import discard_scratch
 from viewmill.sources.tables import stream_table
 from viewmill.sources.warehouse import ALL, LATEST, ConflictError, Warehouse, import_snapshots, snapshot_dates
@@ -55,11 +58,21 @@ Outcome = tuple[dict[str, DataFrame], bool]
 Command = Callable[[SparkSession, Namespace], Outcome]
 
 
+def _host(args: Namespace) -> tuple[HostApi, Callable[[], str]]:
+    api = HostApi(args.host, concurrency=args.concurrency, requests_per_second=args.rate)
+    return api, lambda: Path(args.token_file).read_text(encoding="utf-8")
+
+
+def _export(spark: SparkSession, args: Namespace) -> DataFrame:
+    return spark.read.schema(HOST_CATALOGUE).parquet(args.export)
+
+
 def _pull(spark: SparkSession, args: Namespace) -> Pull:
     if args.recording:
         return recorded_pull(spark, args.recording, args.date)
-    api = HostApi(args.host, concurrency=args.concurrency, requests_per_second=args.rate)
-    return live_pull(spark, api, lambda: Path(args.token_file).read_text(encoding="utf-8"), args.date, args.lake.pulls)
+    if args.export:
+        return exported_pull(_export(spark, args), args.date)
+    return live_pull(spark, *_host(args), args.date, args.lake.pulls)
 
 
 def _none_failed(statuses: DataFrame) -> bool:
@@ -71,6 +84,20 @@ def _ingest(spark: SparkSession, args: Namespace) -> Outcome:
     return {"runs": runs}, _none_failed(runs)
 
 
+def _repair(spark: SparkSession, args: Namespace) -> Outcome:
+    date, sources = args.date or f"{utc_now():%Y-%m-%d}", {}
+    if args.host:
+        sources["host"] = from_host(*_host(args), date)
+    if args.recording:
+        sources["recording"] = from_recording(recorded_pull(spark, args.recording, date))
+    sources["earlier_write"] = from_earlier_writes(args.lake.raw)
+    return {"repairs": repair_stats(spark, args.lake.raw, sources, [date])}, True
+
+
+def _sync(spark: SparkSession, args: Namespace) -> Outcome:
+    return {"sync": sync_report(_export(spark, args), read_writes(spark, args.lake.raw))}, True
+
+
 def _curate(spark: SparkSession, args: Namespace) -> Outcome:
     if args.new_files:
         job = ZoneCuration(spark, args.lake)
@@ -188,15 +215,20 @@ def _parser() -> ArgumentParser:
         command("ingest", _ingest, "land the host's media and stats in the raw zone", date=True),
         command("daily", _daily, "ingest, curate and report in one go", date=True),
     ]
-    for sub in pulling:
-        source = sub.add_mutually_exclusive_group(required=True)
+    repairing = command("repair", _repair, "find stats for the media of one date that landed without any", date=True)
+    for sub in (*pulling, repairing):
+        source = sub.add_mutually_exclusive_group(required=sub is not repairing)
         source.add_argument("--host", help="base URL of the video host's API")
         source.add_argument("--recording", help="data folder with recorded runs, pages and replies")
+        if sub is not repairing:
+            source.add_argument("--export", help="bulk export of the host's catalogue, as Parquet")
         sub.add_argument("--token-file", help="file that holds the host's access token")
         sub.add_argument("--concurrency", type=int, default=8, help="requests under way at once")
         sub.add_argument("--rate", type=float, default=HostApi.requests_per_second, help="most requests a second")
     pulling[1].add_argument("--database", help="also publish the new dates in this catalog database")
 
+    sub = command("sync", _sync, "report how the raw zone differs from the host's catalogue")
+    sub.add_argument("--export", required=True, help="bulk export of the host's catalogue, as Parquet")
     sub = command("curate", _curate, "turn the raw zone into the two curated tables", date=True)
     sub.add_argument("--layout", choices=(LINES, FILES), default=LINES)
     sub.add_argument("--new-files", action="store_true", help="curate the lines that have landed since the last time")
@@ -267,7 +299,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     try:
         results, succeeded = args.run(spark, args)
         _deliver(results, args.output)
-    except (NoRecordsError, ConflictError) as error:
+    except (NoRecordsError, ConflictError, PermissionError) as error:
         log.error("%s", error)
         succeeded = False
     finally:

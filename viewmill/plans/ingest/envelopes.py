@@ -1,6 +1,6 @@
 """Turning listed media and their stats into the envelopes of the raw zone."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewmill.functions.payloads import json_payload, one_line
@@ -38,6 +38,15 @@ def envelope_lines(writes: DataFrame) -> DataFrame:
     return writes.select(json_payload(fields).alias("line"), DATE)
 
 
+def envelope_line() -> Column:
+    """An envelope as one ``line``, from its own fields and the JSON texts ``media_info`` and ``stats``."""
+    return json_payload(
+        F.struct("media_id", "name", "ingestion_timestamp", "run_id"),
+        media_info=one_line(F.col("media_info")),
+        stats=one_line(F.col("stats")),
+    ).alias("line")
+
+
 def raw_envelope(enriched: DataFrame, runs: DataFrame) -> DataFrame:
     """One ``line`` of JSON per media of the given runs, holding the host's objects whole.
 
@@ -45,9 +54,4 @@ def raw_envelope(enriched: DataFrame, runs: DataFrame) -> DataFrame:
     again therefore gives the same lines, and cannot displace those of a later run.
     """
     clock = runs.select("run_id", DATE, F.col("start_time").alias("ingestion_timestamp"))
-    line = json_payload(
-        F.struct("media_id", "name", "ingestion_timestamp", "run_id"),
-        media_info=one_line(F.col("media_info")),
-        stats=one_line(F.col("stats")),
-    )
-    return enriched.join(clock, "run_id").select(line.alias("line"), DATE)
+    return enriched.join(clock, "run_id").select(envelope_line(), DATE)

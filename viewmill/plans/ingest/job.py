@@ -30,7 +30,7 @@ def ingest(pull: Pull, raw_root: str, ledger_root: str | None = None) -> DataFra
 
 
 def _land_and_record(pull: Pull, raw_root: str, ledger_root: str | None) -> DataFrame:
-    with staged(list_elements(distinct_pages(pull.pages))) as listed:
+    with staged(list_elements(distinct_pages(pull.pages)) if pull.elements is None else pull.elements) as listed:
         summary = materialise(run_summary(pull.runs, listed, pull.listing_error))
         landing = successful(summary)
         accepted, _ = split_rejects(listed)

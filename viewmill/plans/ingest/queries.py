@@ -5,13 +5,18 @@ from pyspark.sql import functions as F
 
 from viewmill.operators.listings import list_elements
 from viewmill.plans.ingest import replies
+from viewmill.plans.ingest.envelopes import envelope_lines
 from viewmill.plans.ingest.job import ingest
+from viewmill.plans.ingest.repair import from_earlier_writes, from_recording, repair_stats
 from viewmill.plans.ingest.runs import failure_messages, run_summary
-from viewmill.schemas import DATE, FAILED
+from viewmill.plans.ingest.sync import sync_report
+from viewmill.plans.ingest.throttling import throttled_spells
+from viewmill.schemas import DATE, FAILED, SNAPSHOT_KEY
+from viewmill.sources.export import exported_pull
 from viewmill.sources.host import recorded_pull
 from viewmill.sources.lake import Lake
 from viewmill.sources.ledger import DIAGNOSIS, ledger_runs, run_ledger_write
-from viewmill.sources.raw_zone import read_zone
+from viewmill.sources.raw_zone import raw_write, read_zone
 from viewmill.sources.scratch import staged
 from viewmill.sources.tables import read_spread, read_table
 
@@ -49,3 +54,43 @@ def stats_refetch_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
     """The media to ask for again: their last lookup of a day failed, which no run status shows."""
     runs = read_table(spark, data_dir, "ingest_runs")
     return replies.refetch_worklist(runs, read_spread(spark, data_dir, "stats_replies"))
+
+
+def _as_they_now_stand(outcomes: DataFrame, raw_root: str) -> DataFrame:
+    zone = read_zone(outcomes.sparkSession, raw_root)
+    return outcomes.join(zone, SNAPSHOT_KEY).select(
+        DATE, "media_id", "repaired_from", "name", "media_info.hashed_id", "stats.play_count", "stats.hours_watched"
+    )
+
+
+def stats_refetch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest, then mend the failed lookups from the day's other replies; returns the media that lacked stats."""
+    raw, pull = Lake.in_scratch(spark).raw, recorded_pull(spark, data_dir)
+    ingest(pull, raw)
+    return _as_they_now_stand(repair_stats(spark, raw, {"recording": from_recording(pull)}), raw)
+
+
+def stats_restore(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the raw writes and bring back the stats that reruns wiped out; returns the media that lacked stats."""
+    raw = Lake.in_scratch(spark).raw
+    raw_write(envelope_lines(read_table(spark, data_dir, "raw_envelopes")), raw)
+    return _as_they_now_stand(repair_stats(spark, raw, {"earlier_write": from_earlier_writes(raw)}), raw)
+
+
+def throttling_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The spells in which the host refused stats lookups as too many, and the pace that it still answered."""
+    return throttled_spells(read_table(spark, data_dir, "stats_replies"))
+
+
+def ingest_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest a bulk export of the host's catalogue as one run, and read the raw zone back."""
+    lake = Lake.in_scratch(spark)
+    ingest(exported_pull(read_table(spark, data_dir, "host_catalogue")), lake.raw, lake.ledger)
+    return read_zone(spark, lake.raw).select(
+        "media_id", "name", "media_info.hashed_id", "stats.play_count", "stats.hours_watched"
+    )
+
+
+def catalogue_sync(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hold the lake against the host's catalogue: the media that it lacks, has out of date, or should let go."""
+    return sync_report(read_table(spark, data_dir, "host_catalogue"), read_table(spark, data_dir, "raw_envelopes"))

@@ -56,6 +56,9 @@ INGEST_RUNS = """
 MEDIA_PAGES = "run_id bigint, page_no int, http_status int, body string"
 STATS_REPLIES = """
     run_id bigint, media_ref string, fetched_at timestamp, http_status int, body string"""
+HOST_CATALOGUE = """
+    entry_id bigint, page_no bigint, media string, media_ref string, stats_status int,
+    stats_body string"""
 RAW_FILES = "path string, content string"
 RAW_ENVELOPES = f"write_id bigint, execution_date string, {ENVELOPE}"
 RUN_LEDGER = """
@@ -68,6 +71,7 @@ TABLES = {
     "ingest_runs": INGEST_RUNS,
     "media_pages": MEDIA_PAGES,
     "stats_replies": STATS_REPLIES,
+    "host_catalogue": HOST_CATALOGUE,
     "raw_files": RAW_FILES,
     "raw_envelopes": RAW_ENVELOPES,
     "run_ledger": RUN_LEDGER,

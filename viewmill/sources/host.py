@@ -30,6 +30,7 @@ class Pull:
     A recording can be ingested again under the same run ids; a ``live`` run happens only once.
     A ``listing_error`` is a fault of the list as a whole, which no single page shows.
     ``progress`` is what a later process could resume, until the run has been recorded.
+    A source that has no pages gives the list's ``elements`` instead.
     """
 
     runs: DataFrame
@@ -38,6 +39,25 @@ class Pull:
     live: bool = False
     listing_error: str | None = None
     progress: Progress | None = None
+    elements: DataFrame | None = None
+
+
+def run_number(started_at: datetime) -> int:
+    """The id of a new run: its start in microseconds, so that a later run has a greater one."""
+    return round(started_at.timestamp() * 1_000_000)
+
+
+def single_run(
+    spark: SparkSession, date: str | None, started_at: datetime, ended_at: datetime, token_error: str | None = None
+) -> DataFrame:
+    """One run in the shape of ``ingest_runs``."""
+    return spark.range(1, numPartitions=1).select(
+        F.lit(run_number(started_at)).cast("bigint").alias("run_id"),
+        F.lit(date).cast("string").alias(DATE),
+        F.lit(started_at).alias("started_at"),
+        F.lit(ended_at).alias("ended_at"),
+        F.lit(token_error).cast("string").alias("token_error"),
+    )
 
 
 def run_date() -> Column:
@@ -120,7 +140,7 @@ def stats_lookup(media: DataFrame, api: HostApi, progress: Progress | None = Non
     return spark.read.schema(STATS_REPLIES).parquet(*answered) if answered else no_rows(spark, STATS_REPLIES)
 
 
-def _read_token(secret: Callable[[], str]) -> tuple[str, str | None]:
+def read_token(secret: Callable[[], str]) -> tuple[str, str | None]:
     """The token, and why there is none if there is none."""
     try:
         token = (secret() or "").strip()
@@ -147,8 +167,8 @@ def live_pull(
     """
     label = checked_date(execution_date) if execution_date else None
     started_at = utc_now()
-    run_id = round(started_at.timestamp() * 1_000_000)
-    token, token_error = _read_token(secret)
+    run_id = run_number(started_at)
+    token, token_error = read_token(secret)
     api = replace(api, token=token)
     resumable = progress_root and not token_error
     progress = Progress.resume(spark, progress_root, label or f"{started_at:%Y-%m-%d}", api) if resumable else None
@@ -160,11 +180,5 @@ def live_pull(
     replies = stats_lookup(listed, api, progress) if complete else no_rows(spark, STATS_REPLIES)
     replies = replies.withColumn("run_id", F.lit(run_id))
 
-    runs = spark.range(1, numPartitions=1).select(
-        F.lit(run_id).alias("run_id"),
-        F.lit(label).cast("string").alias(DATE),
-        F.lit(started_at).alias("started_at"),
-        F.lit(utc_now()).alias("ended_at"),
-        F.lit(token_error).cast("string").alias("token_error"),
-    )
+    runs = single_run(spark, label, started_at, utc_now(), token_error)
     return Pull(materialise(runs), pages, replies, live=True, listing_error=listing_error, progress=progress)

@@ -22,7 +22,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 LIST_PATH = "medias.json?page={page}&per_page={page_size}"
 STATS_PATH = "stats/medias/{media_id}.json"
 
-_TOO_MANY_REQUESTS, _UNAVAILABLE = 429, 503
+TOO_MANY_REQUESTS, _UNAVAILABLE = 429, 503
 _NON_EMPTY_ARRAY = re.compile(r"\s*\[\s*[^\s\]]")
 # The bounds, in seconds, of a pause that the host has not named.
 _SHORTEST_PAUSE, _LONGEST_PAUSE = 0.01, 60.0
@@ -130,7 +130,7 @@ class Lane:
         while self._take_turn():
             status, body, retry_after = Reply(*api.transport(url, headers, api.timeout_seconds))
             asked = seconds_to_wait(retry_after, api.clock())
-            if status == _TOO_MANY_REQUESTS or (status == _UNAVAILABLE and asked is not None):
+            if status == TOO_MANY_REQUESTS or (status == _UNAVAILABLE and asked is not None):
                 refused_at.append(api.clock())
                 self._slow_down(asked, len(refused_at))
                 if len(refused_at) >= api.refusals or refused_at[-1] - refused_at[0] > api.patience_seconds / 3:
@@ -141,7 +141,7 @@ class Lane:
             if (status is not None and status < 500) or failures >= api.attempts:
                 return status, body
             self._next_at = max(self._next_at, api.clock() + api.backoff_seconds * 2 ** (failures - 1))
-        return _TOO_MANY_REQUESTS, None
+        return TOO_MANY_REQUESTS, None
 
     def stats(self, media_id: int) -> tuple[int | None, str | None]:
         """The running totals of one media."""

@@ -49,14 +49,16 @@ def raw_write(lines: DataFrame, root: str, dates: list[str] | None = None) -> No
     line_files(lines.sparkSession, root).append(lines, dates)
 
 
-def parse_lines(lines: DataFrame, added: Sequence[AddedColumn] = ()) -> DataFrame:
+def parse_lines(lines: DataFrame, added: Sequence[AddedColumn] = (), keep: Sequence[str] = ()) -> DataFrame:
     """One row per line that is not blank, read with the declared schema and the fields of ``added`` columns.
 
     A line that is no JSON object has ``rejected`` set and keeps its text in ``content``.
+    The columns named in ``keep`` pass through.
     """
     schema = f"{_UNPARSED} string, {envelope_schema(added)}, run_id bigint"
     fields = F.from_json("line", schema, {"columnNameOfCorruptRecord": _UNPARSED, **STRICT_JSON})
-    parsed = with_computed_once(lines.where(F.col("line").rlike(r"\S")), "fields", fields).select("fields.*", DATE)
+    parsed = with_computed_once(lines.where(F.col("line").rlike(r"\S")), "fields", fields)
+    parsed = parsed.select("fields.*", DATE, *keep)
     # The parser also reports a sound object in which one field has the wrong type.
     unparsed = F.col(_UNPARSED)
     rejected = F.when(unparsed.isNull(), False).otherwise(~is_json_object(unparsed))
