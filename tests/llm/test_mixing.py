@@ -1,7 +1,9 @@
+from collections import Counter
+
 import pytest
 
 from tests.llm.corpus import assert_native, documents, prose, table, with_clashes
-from viewmill.llm.mixing import cycling_weights, measured, mixed_rows, plan_mix, source_quotas
+from viewmill.llm.mixing import cycling_weights, measured, mix_documents, mixed_rows, plan_mix, source_quotas
 from viewmill.llm.queries import source_mix
 
 WEIGHTS = "source string, weight double"
@@ -84,3 +86,16 @@ def test_each_sample_source_comes_within_a_thousandth_of_its_target(spark, sampl
     totals = mix.groupby("source").agg({"size": "sum", "target": "max", "taken": "sum"})
     assert totals.target.sum() == pytest.approx(totals["size"].sum())
     assert totals.taken.to_list() == pytest.approx(totals.target.to_list(), rel=1e-3)
+
+
+def test_applying_the_plan_by_its_cuts_takes_the_same_rows_even_where_a_cut_falls_among_repeats(spark, capsys):
+    rows = [(n, prose(n, 5 + n % 30), None, ("a", "b", "b", None)[n % 4]) for n in range(200)]
+    rows += [(300, prose(1, 20), None, "c")] * 70 + [(301, None, None, "a"), (302, " \n", None, "d")]
+    docs = with_clashes(documents(spark, rows), "key", "cut", "most", "less")
+    weights = cycling_weights(docs, (5, 2, 1))
+    mix = mix_documents(docs, weights)
+    assert_native(mix, capsys)
+    taken = Counter(mix.collect())
+    planned, width = mixed_rows(plan_mix(measured(docs), weights)).collect(), len(docs.columns)
+    assert taken == Counter(row[:width] for row in planned)
+    assert mix.columns == docs.columns and sum(n for row, n in taken.items() if row.doc_id == 300) % 70

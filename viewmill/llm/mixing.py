@@ -13,15 +13,18 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from viewmill.llm.columns import packed, unpacked, with_fields, word_count
+from viewmill.llm.columns import ROW, WORD, packed, unpacked, with_fields, word_count
 from viewmill.llm.ordering import with_offset
 from viewmill.sources.scratch import materialise
 
 
+def _draw(seed: int) -> Column:
+    return F.xxhash64(F.lit(seed), "doc_id", "text")
+
+
 def measured(docs: DataFrame, seed: int = 0) -> DataFrame:
     """Add ``size``, the words of ``text`` (0 for null), and ``draw``, the row's place in the seeded order."""
-    draw = F.xxhash64(F.lit(seed), "doc_id", "text")
-    return with_fields(docs, F.struct(word_count("text").alias("size"), draw.alias("draw")))
+    return with_fields(docs, F.struct(word_count("text").alias("size"), _draw(seed).alias("draw")))
 
 
 def cycling_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
@@ -150,3 +153,39 @@ def mixed_rows(plan: DataFrame) -> DataFrame:
     """The mix in whole rows: one for each use of half a row or more, with its ``epoch`` and ``shard``."""
     uses = packed(plan, size="size", use=F.explode("uses")).where(2 * F.col("use.tokens") >= F.col("size"))
     return unpacked(uses, epoch="use.epoch", shard="use.shard").drop("uses")
+
+
+def _cuts(plan: DataFrame) -> DataFrame:
+    """Per source ``key``: the ``most`` times that a row is taken, and the ``cut``, the last draw taken so often.
+
+    Later rows are taken once less, and so are the ``short`` ones among repeated rows at the cut itself.
+    """
+    times = F.size(F.filter("uses", lambda use: 2 * use["tokens"] >= F.col("size")))
+    return (
+        plan.where(F.col("size") > 0)
+        .select(_source_key().alias("key"), F.col("draw").alias("cut"), times.alias("times"))
+        .groupBy("key", "cut")
+        .agg(F.max("times").alias("most"), (F.count("*") * F.max("times") - F.sum("times")).alias("short"))
+        .groupBy("key")
+        .agg(F.max(F.struct("most", "cut", "short")).alias("last"))
+        .select("key", "last.*")
+    )
+
+
+def mix_documents(
+    docs: DataFrame, weights: DataFrame, share: float = 1.0, max_epochs: int = 3, seed: int = 0
+) -> DataFrame:
+    """The documents with their own columns, each as often as ``mixed_rows`` would give it.
+
+    The plan is made on sizes alone. A source is taken in its seeded order, so the plan comes down to one
+    row per source, which is applied while the texts are scanned. Null and wordless texts go; all other
+    odd rows are treated as ``plan_mix`` says.
+    """
+    sizes = materialise(measured(docs.select("doc_id", "source", "text"), seed).select("source", "size", "draw"))
+    cuts = materialise(_cuts(plan_mix(sizes, weights, share, max_epochs)))
+    rows = packed(docs.where(F.col("text").rlike(WORD)), key=_source_key(), draw=_draw(seed)).join(cuts, "key")
+    tied = (F.col("draw") == F.col("cut")) & (F.col("short") > 0)
+    turn = F.row_number().over(Window.partitionBy("key").orderBy(F.col(ROW).cast("string")))
+    decided = rows.where(~tied).withColumn("less", F.col("draw") > F.col("cut"))
+    decided = decided.union(rows.where(tied).withColumn("less", turn <= F.col("short")))
+    return unpacked(decided.select(ROW, F.explode(F.array_repeat(F.lit(0), F.col("most") - F.col("less").cast("int")))))
