@@ -55,8 +55,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     Null and wordless texts go, and a long one is taken if half of it fits. Null is a source like any other.
     Repeated rows are drawn one after the other, and a seeded hash breaks ties, so reruns agree.
     """
-    sized = mixing.measured(packed(docs, doc_id="doc_id", text="text", source="source")).drop("text")
-    return unpacked(mixing.mixed_rows(mixing.plan_mix(sized, mixing.cycling_weights(docs, SOURCE_WEIGHTS))))
+    return mixing.mix_documents(docs, mixing.cycling_weights(docs, SOURCE_WEIGHTS))
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
