@@ -15,6 +15,7 @@ from viewmill.plans.curate.widening import widen_dimension
 from viewmill.plans.curate.zone import migrate_layout
 from viewmill.plans.daily import run_daily
 from viewmill.plans.dashboard.refresh import refresh
+from viewmill.plans.history.audit import Audit
 from viewmill.plans.history.erasure import erase_media
 from viewmill.plans.history.loads import version_changes
 from viewmill.plans.history.retention import apply_retention
@@ -103,13 +104,13 @@ def _curate(spark: SparkSession, args: Namespace) -> Outcome:
         job = ZoneCuration(spark, args.lake)
         job.run(stream_lines(spark, args.lake.raw))
         return {}, not job.failed_dates
-    report = curate(spark, args.lake, args.date, args.layout)
+    report = curate(spark, args.lake, args.date, args.layout, gate=args.audit)
     return {"counts": report}, _none_failed(report)
 
 
 def _daily(spark: SparkSession, args: Namespace) -> Outcome:
     catalog = Catalog(spark, args.database) if args.database else None
-    outcome = run_daily(_pull(spark, args), args.lake, catalog)
+    outcome = run_daily(_pull(spark, args), args.lake, catalog, gate=args.audit)
     return outcome._asdict(), _none_failed(outcome.runs) and _none_failed(outcome.counts)
 
 
@@ -231,7 +232,10 @@ def _parser() -> ArgumentParser:
     sub.add_argument("--export", required=True, help="bulk export of the host's catalogue, as Parquet")
     sub = command("curate", _curate, "turn the raw zone into the two curated tables", date=True)
     sub.add_argument("--layout", choices=(LINES, FILES), default=LINES)
-    sub.add_argument("--new-files", action="store_true", help="curate the lines that have landed since the last time")
+    way = sub.add_mutually_exclusive_group()
+    way.add_argument("--new-files", action="store_true", help="curate the lines that have landed since the last time")
+    for options in (way, pulling[1]):
+        options.add_argument("--audit", action="store_const", const=Audit(), help="hold back dates that look wrong")
     sub = command("migrate", _migrate, "copy data of the older layouts into the lake")
     source = sub.add_mutually_exclusive_group(required=True)
     source.add_argument("--raw", help="root of a raw zone with one file per media")

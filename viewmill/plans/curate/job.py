@@ -14,13 +14,13 @@ from viewmill.operators.envelopes import WRITE_TIES
 from viewmill.operators.snapshots import snapshot_filter
 from viewmill.plans.curate.counts import document_counts, with_status
 from viewmill.plans.curate.tables import added_fields, dedup_media, dim_media, fact_engagement, write_order
-from viewmill.schemas import DATE, DIM, FACT
+from viewmill.schemas import DATE, DIM, FACT, FAILED
 from viewmill.sources.lake import Lake
 from viewmill.sources.partitioned import write_edition
 from viewmill.sources.raw_zone import FILE_TIES, LINE_TIES, LINES, line_files, raw_scan
 from viewmill.sources.scratch import staged
 from viewmill.sources.versions import Version
-from viewmill.sources.warehouse import Warehouse, date_sizes, write_snapshots
+from viewmill.sources.warehouse import Gate, Warehouse, date_sizes, write_snapshots
 
 log = logging.getLogger(__name__)
 
@@ -54,10 +54,12 @@ def curate_writes(writes: DataFrame, warehouse: str, now: datetime | None = None
         return list(write_snapshots(*tables, warehouse, sizes).changed)
 
 
-def load_writes(writes: DataFrame, warehouse: Warehouse, label: str, now: datetime | None = None) -> Version:
+def load_writes(
+    writes: DataFrame, warehouse: Warehouse, label: str, now: datetime | None = None, gate: Gate | None = None
+) -> Version:
     """Publish a version in which the writes replace their dates, even if there are none."""
     with _last_rows(writes, WRITE_TIES, warehouse.root, now) as (dim, fact):
-        return warehouse.load(dim, fact, date_sizes(dim), label)
+        return warehouse.load(dim, fact, date_sizes(dim), label, gate)
 
 
 def patch_writes(writes: DataFrame, warehouse: str, now: datetime | None = None) -> None:
@@ -90,10 +92,11 @@ def _report(spark: SparkSession, counts: list[Row], version: Version) -> DataFra
     numbers = dict.fromkeys(("raw_rows", "rejected", "dim_rows", "fact_rows"), pa.int64())
     days = []
     for day in counts:
-        stored = (version.rows(table, day[DATE]) if day["raw_rows"] else 0 for table in (DIM, FACT))
+        stored = (version.rows(table, day[DATE]) if day[DATE] in version.changed else 0 for table in (DIM, FACT))
         days.append(day.asDict() | dict(zip(("dim_rows", "fact_rows"), stored)))
         log.info("curated %s", days[-1])
-    return with_status(spark.createDataFrame(pa.Table.from_pylist(days, pa.schema({DATE: pa.string(), **numbers}))))
+    report = with_status(spark.createDataFrame(pa.Table.from_pylist(days, pa.schema({DATE: pa.string(), **numbers}))))
+    return report.withColumn("status", F.when(F.col(DATE).isin(list(version.held)), FAILED).otherwise(F.col("status")))
 
 
 def curate_documents(
@@ -102,12 +105,13 @@ def curate_documents(
     layout: str,
     execution_date: str | None = None,
     now: datetime | None = None,
+    gate: Gate | None = None,
 ) -> DataFrame:
     """Curate parsed raw documents into the lake's warehouse, replacing their dates; returns the counts per date.
 
     Rejected documents go to the quarantine. A date without records is reported as failed and
     nothing is written for it, while other dates go on. If it is the one ``execution_date`` that
-    was asked for, ``NoRecordsError`` is raised.
+    was asked for, ``NoRecordsError`` is raised. A date that the ``gate`` holds back is reported as failed too.
 
     In the lines layout a later write replaces an earlier one in both tables. In the files layout
     the store has done that already, so each file is a fact row, stray copies included.
@@ -121,11 +125,11 @@ def curate_documents(
             require_rows(list(sizes), execution_date)
         if sizes and layout == LINES:
             with _last_rows(envelopes, LINE_TIES, lake.warehouse, now) as tables:
-                version = write_snapshots(*tables, lake.warehouse, sizes)
+                version = write_snapshots(*tables, lake.warehouse, sizes, gate)
         elif sizes:
             added = added_fields(envelopes, Warehouse(spark, lake.warehouse).version().added_columns)
             dim = dim_media(dedup_media(envelopes, FILE_TIES), now, *added)
-            version = write_snapshots(dim, fact_engagement(envelopes, now), lake.warehouse, sizes)
+            version = write_snapshots(dim, fact_engagement(envelopes, now), lake.warehouse, sizes, gate)
     return _report(spark, counts, version)
 
 
@@ -150,7 +154,8 @@ def curate(
     execution_date: str | None = None,
     layout: str = LINES,
     now: datetime | None = None,
+    gate: Gate | None = None,
 ) -> DataFrame:
     """Curate one date of the lake's raw zone, or all of its dates; returns the counts per date."""
     documents = zone_documents(spark, lake, [execution_date] if execution_date else None, layout)
-    return curate_documents(documents, lake, layout, execution_date, now)
+    return curate_documents(documents, lake, layout, execution_date, now, gate)

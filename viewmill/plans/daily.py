@@ -14,7 +14,7 @@ from viewmill.sources.host import Pull
 from viewmill.sources.lake import Lake
 from viewmill.sources.partitioned import partition_values
 from viewmill.sources.raw_zone import LINES
-from viewmill.sources.warehouse import read_warehouse
+from viewmill.sources.warehouse import Gate, read_warehouse
 
 
 class DailyOutcome(NamedTuple):
@@ -25,7 +25,9 @@ class DailyOutcome(NamedTuple):
     key_metrics: DataFrame
 
 
-def run_daily(pull: Pull, lake: Lake, catalog: Catalog | None = None, now: datetime | None = None) -> DailyOutcome:
+def run_daily(
+    pull: Pull, lake: Lake, catalog: Catalog | None = None, now: datetime | None = None, gate: Gate | None = None
+) -> DailyOutcome:
     """Take a pull through to the warehouse and report on the dates that it landed.
 
     Each stage reads what the one before it stored, and each may be repeated, so after a stop
@@ -34,7 +36,7 @@ def run_daily(pull: Pull, lake: Lake, catalog: Catalog | None = None, now: datet
     spark = pull.runs.sparkSession
     runs = ingest(pull, lake.raw, lake.ledger)
     dates = partition_values(successful(runs))
-    counts = curate_documents(zone_documents(spark, lake, dates), lake, LINES, now=now)
+    counts = curate_documents(zone_documents(spark, lake, dates), lake, LINES, now=now, gate=gate)
     if catalog is not None:
         catalog.register(lake.warehouse)
     return DailyOutcome(runs, counts, key_metrics(*read_warehouse(spark, lake.warehouse, dates)))

@@ -8,6 +8,7 @@ from viewmill.operators.envelopes import last_write
 from viewmill.plans.curate.job import load_writes
 from viewmill.plans.curate.tables import dim_media
 from viewmill.plans.history import changes, erasure, loads, uploads
+from viewmill.plans.history.audit import Audit
 from viewmill.plans.history.current import CurrentMedia
 from viewmill.plans.history.retention import apply_retention
 from viewmill.plans.ingest.envelopes import envelope_lines
@@ -88,6 +89,15 @@ def load_review(spark: SparkSession, data_dir: str) -> DataFrame:
     return loads.version_changes(warehouse, loaded.number)
 
 
+def audited_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the raw writes into a copy, holding back the dates that fail an audit; returns findings and rows shown."""
+    warehouse, audit = Warehouse(spark, Lake.in_scratch(spark).warehouse), Audit()
+    warehouse.load(*read_curated(spark, data_dir))
+    loaded = load_writes(read_table(spark, data_dir, "raw_envelopes"), warehouse, "load", gate=audit)
+    shown = warehouse.read(DIM, [*loaded.changed, *loaded.held]).groupBy(DATE).agg(F.count("*").alias("published_rows"))
+    return audit.findings.join(shown, DATE, "left").fillna(0)
+
+
 def media_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Erase the archived media from copies of the raw zone and both tables; returns the rows before and after."""
     lake, (dim, fact) = Lake.in_scratch(spark), read_curated(spark, data_dir)

@@ -51,7 +51,8 @@ Layers = Mapping[str, Mapping[str, tuple[Layer, ...]]]
 class Version:
     """One state of both tables. ``changed`` has the dates in which it differs from the version before.
 
-    ``emptied`` has the folders in which an erasure left no row.
+    ``emptied`` has the folders in which an erasure left no row. ``held`` has the dates that the version's
+    load wrote but did not publish, each with the reason.
     """
 
     number: int = 0
@@ -61,6 +62,7 @@ class Version:
     layers: Layers = field(default_factory=lambda: {table: {} for table in CURATED})
     added_columns: tuple[AddedColumn, ...] = ()
     emptied: tuple[str, ...] = ()
+    held: Mapping[str, str] = field(default_factory=dict)
 
     @classmethod
     def from_json(cls, text: str) -> "Version":

@@ -8,7 +8,7 @@ A date is either replaced whole or *patched*: a patch adds a layer with just its
 take each media from the layer that has its last write.
 """
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import replace
 from functools import partial, reduce
 
@@ -43,6 +43,8 @@ PRECEDENCE = f"rank() OVER (PARTITION BY media_id, {DATE} ORDER BY {WRITTEN} DES
 
 # The dates of a write, each with about its number of rows.
 Sizes = Mapping[str, int]
+# From the published version and the one that a load would make, to the dates to hold back, each with the reason.
+Gate = Callable[["Warehouse", Version, Version], Mapping[str, str]]
 
 
 class ConflictError(RuntimeError):
@@ -81,8 +83,8 @@ class Warehouse:
         return Version(layers=layers)
 
     def history(self) -> DataFrame:
-        """One row per version: its ``number``, ``label``, ``committed_at`` and the dates that it ``changed``."""
-        schema = "number int, label string, committed_at string, changed array<string>"
+        """One row per version: its ``number``, ``label``, ``committed_at``, and the dates ``changed`` and ``held``."""
+        schema = "number int, label string, committed_at string, changed array<string>, held map<string, string>"
         return self.spark.read.json(self.log.files, schema) if self.log.newest() else no_rows(self.spark, schema)
 
     def schema(self, table: str, version: Version) -> str:
@@ -147,9 +149,15 @@ class Warehouse:
         version = version or self.version()
         return self.read(DIM, dates, version), self.read(FACT, dates, version)
 
-    def load(self, dim: DataFrame, fact: DataFrame, sizes: Sizes | None = None, label: str = "load") -> Version:
-        """Replace, in both tables, each date that either has rows for. Knowing the ``sizes`` saves a count."""
-        return Draft(self, label).replace({DIM: dim, FACT: fact}, sizes).commit()
+    def load(
+        self, dim: DataFrame, fact: DataFrame, sizes: Sizes | None = None, label: str = "load", gate: Gate | None = None
+    ) -> Version:
+        """Replace, in both tables, each date that either has rows for. Knowing the ``sizes`` saves a count.
+
+        A ``gate`` sees the written rows before any reader does. The dates that it holds back stay as they were.
+        """
+        draft = Draft(self, label).replace({DIM: dim, FACT: fact}, sizes)
+        return (draft.screen(gate) if gate else draft).commit()
 
     def patch(self, dim: DataFrame, fact: DataFrame, sizes: Sizes | None = None, label: str = "patch") -> Version:
         """Add rows, one per date and media, which replace that media's unless those were ``written`` later.
@@ -225,7 +233,7 @@ class Draft:
     def __init__(self, warehouse: Warehouse, label: str):
         self.warehouse, self.label, self.base = warehouse, label, warehouse.version()
         self.dates: dict[str, dict[str, tuple[Layer, ...]]] = {}
-        self.added_columns, self.emptied = self.base.added_columns, ()
+        self.added_columns, self.emptied, self.held = self.base.added_columns, (), {}
 
     def _layers(self, table: str, date: str) -> tuple[Layer, ...]:
         return (self.dates.get(date) or self.base.of_date(date))[table]
@@ -280,6 +288,13 @@ class Draft:
                 self._set(table, date, self._layers(table, date)[: -len(parts)] + merged)
         return self
 
+    def screen(self, gate: Gate) -> "Draft":
+        """Show a gate the draft as it would be published, and take out the dates that it holds back."""
+        drafted = replace(self.base.with_dates(self.dates), changed=tuple(sorted(self.dates)))
+        self.held = dict(gate(self.warehouse, self.base, drafted))
+        self.dates = {date: tables for date, tables in self.dates.items() if date not in self.held}
+        return self
+
     def commit(self) -> Version:
         """Publish the draft on top of the newest version, unless that has changed the same dates or columns."""
         while True:
@@ -296,6 +311,7 @@ class Draft:
                 changed=tuple(sorted(self.dates)),
                 added_columns=self.added_columns,
                 emptied=tuple(sorted({*newest.emptied, *self.emptied})),
+                held=self.held,
             )
             if self.warehouse.log.add(version):
                 return version
@@ -306,9 +322,11 @@ def curated_write(rows: DataFrame, root: str, table: str) -> Version:
     return Draft(Warehouse(rows.sparkSession, root), f"load {table}").replace({table: rows}).commit()
 
 
-def write_snapshots(dim: DataFrame, fact: DataFrame, root: str, sizes: Sizes | None = None) -> Version:
+def write_snapshots(
+    dim: DataFrame, fact: DataFrame, root: str, sizes: Sizes | None = None, gate: Gate | None = None
+) -> Version:
     """Replace the rows' dates in both tables at once; see ``Warehouse.load``."""
-    return Warehouse(dim.sparkSession, root).load(dim, fact, sizes)
+    return Warehouse(dim.sparkSession, root).load(dim, fact, sizes, gate=gate)
 
 
 def latest_stored_date(spark: SparkSession, root: str) -> str | None:
