@@ -17,13 +17,14 @@ from viewmill.plans.daily import run_daily
 from viewmill.plans.dashboard.refresh import refresh
 from viewmill.plans.history.audit import Audit
 from viewmill.plans.history.erasure import erase_media
+from viewmill.plans.history.feed import row_changes
 from viewmill.plans.history.loads import version_changes
 from viewmill.plans.history.retention import apply_retention
 from viewmill.plans.ingest.job import ingest
 from viewmill.plans.ingest.repair import from_earlier_writes, from_host, from_recording, repair_stats
 from viewmill.plans.ingest.sync import sync_report
 from viewmill.registry import all_queries
-from viewmill.schemas import FAILED, HOST_CATALOGUE
+from viewmill.schemas import CURATED, FAILED, HOST_CATALOGUE
 from viewmill.session import build_session
 from viewmill.sources.added_columns import AddedColumn
 from viewmill.sources.catalog import Catalog, expose, sql_query
@@ -141,6 +142,13 @@ def _versions(spark: SparkSession, args: Namespace) -> Outcome:
     return {"versions": warehouse.history().orderBy(F.desc("number"))}, True
 
 
+def _changes(spark: SparkSession, args: Namespace) -> Outcome:
+    warehouse = Warehouse(spark, args.lake.warehouse)
+    span = args.since, warehouse.version(args.version).number
+    versions = spark.range(0, 1, 1, 1).select(*map(F.lit, span)).toDF("since", "until")
+    return {**{table: row_changes(warehouse, table, *span) for table in CURATED}, "versions": versions}, True
+
+
 def _undo(spark: SparkSession, args: Namespace) -> Outcome:
     log.info("published version %d", Warehouse(spark, args.lake.warehouse).undo(args.version).number)
     return {}, True
@@ -249,6 +257,8 @@ def _parser() -> ArgumentParser:
     view = sub.add_mutually_exclusive_group()
     view.add_argument("--changes", type=int, metavar="VERSION", help="what this version did to each of its dates")
     view.add_argument("--unused-since", type=int, metavar="VERSION", help="the folders that only earlier ones read")
+    sub = command("changes", _changes, "the rows to add to and remove from a copy of both tables", version=True)
+    sub.add_argument("--since", type=int, required=True, metavar="VERSION", help="the version that the copy has")
     sub = command("undo", _undo, "give the dates that one version changed their earlier rows back")
     sub.add_argument("version", type=int)
     command("compact", _compact, "fold the patches of streamed dates into one layer", date=True)

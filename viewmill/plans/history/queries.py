@@ -7,12 +7,12 @@ from viewmill.functions.times import utc_now
 from viewmill.operators.envelopes import last_write
 from viewmill.plans.curate.job import load_writes
 from viewmill.plans.curate.tables import dim_media
-from viewmill.plans.history import changes, erasure, loads, uploads
+from viewmill.plans.history import changes, erasure, feed, loads, uploads
 from viewmill.plans.history.audit import Audit
 from viewmill.plans.history.current import CurrentMedia
 from viewmill.plans.history.retention import apply_retention
 from viewmill.plans.ingest.envelopes import envelope_lines
-from viewmill.schemas import DATE, DIM
+from viewmill.schemas import DATE, DIM, FACT
 from viewmill.sources.catalog import Catalog
 from viewmill.sources.lake import Lake
 from viewmill.sources.partitioned import write_edition
@@ -98,6 +98,14 @@ def audited_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.findings.join(shown, DATE, "left").fillna(0)
 
 
+def fact_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fact rows that a downstream copy must add and remove to follow a load of the raw writes."""
+    warehouse = Warehouse(spark, Lake.in_scratch(spark).warehouse)
+    base = warehouse.load(*read_curated(spark, data_dir))
+    load_writes(read_table(spark, data_dir, "raw_envelopes"), warehouse, "load")
+    return feed.row_changes(warehouse, FACT, base.number)
+
+
 def media_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Erase the archived media from copies of the raw zone and both tables; returns the rows before and after."""
     lake, (dim, fact) = Lake.in_scratch(spark), read_curated(spark, data_dir)
