@@ -15,6 +15,7 @@ from viewmill.plans.curate.widening import widen_dimension
 from viewmill.plans.curate.zone import migrate_layout
 from viewmill.plans.daily import run_daily
 from viewmill.plans.dashboard.refresh import refresh
+from viewmill.plans.dashboard.reporting import ReportingTable
 from viewmill.plans.history.audit import Audit
 from viewmill.plans.history.erasure import erase_media
 from viewmill.plans.history.feed import row_changes
@@ -183,6 +184,13 @@ def _dashboard(spark: SparkSession, args: Namespace) -> Outcome:
     return refresh(spark, snapshot=snapshot), True
 
 
+def _reporting(spark: SparkSession, args: Namespace) -> Outcome:
+    table = ReportingTable(Warehouse(spark, args.lake.warehouse), args.lake.reporting)
+    version = table.warehouse.version(args.version)
+    log.info("joined the dates %s", table.refresh(version))
+    return {"reporting": table.read(version)}, True
+
+
 def _sql(spark: SparkSession, args: Namespace) -> Outcome:
     if args.database:
         Catalog(spark, args.database).register(args.lake.warehouse)
@@ -270,6 +278,7 @@ def _parser() -> ArgumentParser:
     sub.add_argument("columns", type=AddedColumn.parse, nargs="+", metavar="NAME:FIELD:TYPE")
     sub.add_argument("--layout", choices=(LINES, FILES), default=LINES)
     command("dashboard", _dashboard, "compute every dashboard panel from one snapshot", date=True, version=True)
+    command("reporting", _reporting, "join the changed dates into the analysts' wide table", version=True)
     sub = command("sql", _sql, "run SQL over dim_media and fact_engagement", version=True)
     sub.add_argument("text")
     sub.add_argument("--values", type=json.loads, default={}, help="JSON object of values for the :name markers")

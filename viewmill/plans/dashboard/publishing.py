@@ -30,9 +30,14 @@ _REPORTING_COLUMNS = [
 ]
 
 
+def reporting_rows(dim: DataFrame, fact: DataFrame) -> DataFrame:
+    """Every fact row with that day's media attributes, in the columns that analysts use."""
+    return media_engagement(dim, fact).select(_REPORTING_COLUMNS)
+
+
 def write_reporting_table(dim: DataFrame, fact: DataFrame, root: str) -> DataFrame:
     """Store every fact row with that day's media attributes, by date, and read the table back."""
-    wide = media_engagement(dim, fact).select(_REPORTING_COLUMNS)
+    wide = reporting_rows(dim, fact)
     table = PartitionedTable(dim.sparkSession, root, wide.schema)
     table.replace(wide)
     return table.read()

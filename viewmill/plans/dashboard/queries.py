@@ -6,17 +6,21 @@ The latest snapshot is the greatest date that both tables have.
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from viewmill.functions.numbers import total
 from viewmill.operators.snapshots import media_engagement
+from viewmill.plans.curate.job import load_writes
 from viewmill.plans.daily import run_daily
 from viewmill.plans.dashboard import panels, publishing, ranges, refresh
+from viewmill.plans.dashboard.reporting import ReportingTable
 from viewmill.schemas import DATE, FACT
 from viewmill.sources.catalog import Catalog, expose, named, scratch_database, sql_query
 from viewmill.sources.host import recorded_pull
 from viewmill.sources.lake import Lake
 from viewmill.sources.scratch import new_scratch
 from viewmill.sources.tables import latest_snapshot, read_curated, read_latest, read_table
-from viewmill.sources.warehouse import write_snapshots
+from viewmill.sources.warehouse import Warehouse, write_snapshots
 
 # Repeated fact rows are added up before the join, so that no media can overload a task.
 MEDIA_TYPE_REPORT = """
@@ -121,6 +125,20 @@ def colocated_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
     return joined.select(DATE, "media_id", "title", "project_name", "plays", "unique_visitors", "engagement_pct")
 
 
+def reporting_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the wide table, load the raw writes, and join just their dates again; returns each date's totals."""
+    lake = Lake.in_scratch(spark)
+    table = ReportingTable(Warehouse(spark, lake.warehouse), lake.reporting)
+    table.refresh(table.warehouse.load(*read_curated(spark, data_dir)))
+    rebuilt = table.refresh(load_writes(read_table(spark, data_dir, "raw_envelopes"), table.warehouse, "load"))
+    by_date = table.read().groupBy(DATE, F.col(DATE).isin(rebuilt).alias("rebuilt"))
+    return by_date.agg(
+        F.count("*").alias("row_count"),
+        F.count_distinct("project_id").alias("projects"),
+        total("plays").alias("total_plays"),
+    )
+
+
 def api_to_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the recorded replies, curate what landed, and report each day's headline figures."""
     return run_daily(recorded_pull(spark, data_dir), Lake.in_scratch(spark)).key_metrics

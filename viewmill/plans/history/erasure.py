@@ -1,4 +1,4 @@
-"""Erasing media from a lake: from its raw zone, and from every version of both curated tables."""
+"""Erasing media from a lake: from its raw zone, from every version of both curated tables, and from the wide table."""
 
 import logging
 from collections.abc import Iterable
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from viewmill.concurrency import run_together
 from viewmill.functions.payloads import decode
 from viewmill.operators.snapshots import latest_attributes
+from viewmill.plans.dashboard.reporting import ReportingTable
 from viewmill.schemas import CURATED, DATE
 from viewmill.sources.files import StoragePath
 from viewmill.sources.lake import Lake
@@ -63,6 +64,11 @@ def _erase_from_table(warehouse: Warehouse, table: str, listed: DataFrame, empti
     emptied.update([date_folder(table, *place) for place in places - left])
 
 
+def _erase_from_reporting(files: MergedTable, listed: DataFrame) -> None:
+    touched = partition_values(files.read().join(listed, "media_id", "left_semi"), files.column)
+    files.rewrite(touched, lambda stored: stored.join(listed, "media_id", "left_anti"))
+
+
 def erase_media(spark: SparkSession, lake: Lake, media_ids: DataFrame | Iterable[int]) -> DataFrame:
     """Take every row of the listed media out of a lake; returns each table's and date's rows before and after.
 
@@ -79,7 +85,8 @@ def erase_media(spark: SparkSession, lake: Lake, media_ids: DataFrame | Iterable
         media_ids = spark.range(0, 1, 1, 1).select(F.explode(F.lit(list(media_ids))).alias("media_id"))
     listed = materialise(media_ids.select(F.col("media_id").cast("bigint")).dropna().distinct())
     warehouse, keys = Warehouse(spark, lake.warehouse), ["table_name", DATE]
-    stores = _stores(warehouse, lake)
+    reporting = ReportingTable(warehouse, lake.reporting).files
+    stores = [*_stores(warehouse, lake), reporting]
     for store in stores:
         store.recover()
 
@@ -93,6 +100,7 @@ def erase_media(spark: SparkSession, lake: Lake, media_ids: DataFrame | Iterable
         spark,
         partial(zone.rewrite, raw_dates, lambda lines: _with_ids(lines).join(listed, "media_id", "left_anti")),
         *(partial(_erase_from_table, warehouse, table, listed, emptied) for table in CURATED),
+        partial(_erase_from_reporting, reporting, listed),
     )
     draft = Draft(warehouse, "erase")
     if new := emptied.difference(draft.base.emptied):

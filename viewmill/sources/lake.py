@@ -30,6 +30,10 @@ class Lake:
     def warehouse(self) -> str:
         return f"{self.root}/curated"
 
+    @property
+    def reporting(self) -> str:
+        return f"{self.root}/reporting"
+
     @property
     def quarantine(self) -> str:
         return f"{self.root}/quarantine"
