@@ -17,7 +17,7 @@ from viewmill.plans.daily import run_daily
 from viewmill.plans.dashboard.refresh import refresh
 from viewmill.plans.dashboard.reporting import ReportingTable
 from viewmill.plans.history.audit import Audit
-from viewmill.plans.history.erasure import erase_media
+from viewmill.plans.history.erasure import erase_media, readmit_media
 from viewmill.plans.history.feed import row_changes
 from viewmill.plans.history.loads import version_changes
 from viewmill.plans.history.retention import apply_retention
@@ -28,6 +28,7 @@ from viewmill.registry import all_queries
 from viewmill.schemas import CURATED, FAILED, HOST_CATALOGUE
 from viewmill.session import build_session
 from viewmill.sources.added_columns import AddedColumn
+from viewmill.sources.barred import BarredMedia
 from viewmill.sources.catalog import Catalog, expose, sql_query
 from viewmill.sources.export import exported_pull
 from viewmill.sources.host import Pull, live_pull, recorded_pull
@@ -83,7 +84,7 @@ def _none_failed(statuses: DataFrame) -> bool:
 
 
 def _ingest(spark: SparkSession, args: Namespace) -> Outcome:
-    runs = ingest(_pull(spark, args), args.lake.raw, args.lake.ledger)
+    runs = ingest(_pull(spark, args), args.lake.raw, args.lake.ledger, BarredMedia(spark, args.lake.barred))
     return {"runs": runs}, _none_failed(runs)
 
 
@@ -117,10 +118,11 @@ def _daily(spark: SparkSession, args: Namespace) -> Outcome:
 
 
 def _migrate(spark: SparkSession, args: Namespace) -> Outcome:
+    lake, barred = args.lake, BarredMedia(spark, args.lake.barred)
     if args.curated:
-        import_snapshots(spark, args.curated, args.lake.warehouse)
+        import_snapshots(spark, args.curated, lake.warehouse, barred)
         return {}, True
-    left_out = migrate_layout(list_files(spark, args.raw), args.lake.raw, f"{args.lake.quarantine}/migration")
+    left_out = migrate_layout(list_files(spark, args.raw), lake.raw, f"{lake.quarantine}/migration", barred=barred)
     return {"left_out": left_out}, True
 
 
@@ -160,9 +162,16 @@ def _compact(spark: SparkSession, args: Namespace) -> Outcome:
     return {}, True
 
 
+def _media_ids(spark: SparkSession, args: Namespace) -> DataFrame | list[int]:
+    return spark.read.csv(args.ids_file, "media_id bigint", mode="FAILFAST") if args.ids_file else args.ids
+
+
 def _erase(spark: SparkSession, args: Namespace) -> Outcome:
-    ids = spark.read.csv(args.ids_file, "media_id bigint", mode="FAILFAST") if args.ids_file else args.ids
-    return {"erased": erase_media(spark, args.lake, ids)}, True
+    return {"erased": erase_media(spark, args.lake, _media_ids(spark, args))}, True
+
+
+def _readmit(spark: SparkSession, args: Namespace) -> Outcome:
+    return {"barred": readmit_media(spark, args.lake, _media_ids(spark, args))}, True
 
 
 def _widen(spark: SparkSession, args: Namespace) -> Outcome:
@@ -270,10 +279,11 @@ def _parser() -> ArgumentParser:
     sub = command("undo", _undo, "give the dates that one version changed their earlier rows back")
     sub.add_argument("version", type=int)
     command("compact", _compact, "fold the patches of streamed dates into one layer", date=True)
-    sub = command("erase", _erase, "take media out of the raw zone and of every version of both tables, for good")
-    source = sub.add_mutually_exclusive_group(required=True)
-    source.add_argument("--ids", type=int, nargs="+")
-    source.add_argument("--ids-file", help="text file with one media id per line")
+    erasing = command("erase", _erase, "take media out of the raw zone and of every version of both tables, for good")
+    for sub in (erasing, command("readmit", _readmit, "let later ingests land media that were erased")):
+        source = sub.add_mutually_exclusive_group(required=True)
+        source.add_argument("--ids", type=int, nargs="+")
+        source.add_argument("--ids-file", help="text file with one media id per line")
     sub = command("widen", _widen, "add columns to the dimension, and fill them from the raw zone")
     sub.add_argument("columns", type=AddedColumn.parse, nargs="+", metavar="NAME:FIELD:TYPE")
     sub.add_argument("--layout", choices=(LINES, FILES), default=LINES)

@@ -11,6 +11,7 @@ from viewmill.functions.payloads import decode, element_count, is_json_object, j
 from viewmill.functions.times import utc_now
 from viewmill.operators.envelopes import last_write
 from viewmill.schemas import DATE, RAW_ENVELOPES, SNAPSHOT_KEY
+from viewmill.sources.barred import BARRED, BarredMedia
 from viewmill.sources.partitioned import PartitionedTable, partition_values, write_edition
 from viewmill.sources.raw_zone import line_files
 from viewmill.sources.scratch import staged
@@ -48,14 +49,20 @@ def compaction_report(envelopes: DataFrame, compacted: DataFrame) -> DataFrame:
     )
 
 
-def migrate_layout(files: DataFrame, root: str, report_root: str, now: datetime | None = None) -> DataFrame:
+def migrate_layout(
+    files: DataFrame, root: str, report_root: str, now: datetime | None = None, barred: BarredMedia | None = None
+) -> DataFrame:
     """Rewrite indented files as lines under ``root``; returns the files left out, with reasons.
 
     Only line breaks and indentation are removed, so no field or type is lost. Lines are only
     added, and only those that their date lacks, so ingested lines stay and a rerun doubles none.
+    The files of ``barred`` media are left out.
     """
     content = F.col("content")
     reason = F.when(F.col(DATE).isNull(), "not_a_data_file").when(~is_json_object(content), "not_an_object")
+    if barred is not None:
+        files = barred.marked(files.withColumn("media_id", decode(content, "media_id bigint")["media_id"]))
+        reason = reason.when(F.col(BARRED), "barred")
     judged = files.withColumn(DATE, document_date(F.col("path"))).withColumn("reason", reason)
     sound = F.col("reason").isNull()
     with staged(judged.select(DATE, "path", "reason", F.when(sound, one_line(content)).alias("line"))) as lines:

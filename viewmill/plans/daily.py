@@ -9,6 +9,7 @@ from viewmill.plans.curate.job import curate_documents, zone_documents
 from viewmill.plans.dashboard.panels import key_metrics
 from viewmill.plans.ingest.job import ingest
 from viewmill.plans.ingest.runs import successful
+from viewmill.sources.barred import BarredMedia
 from viewmill.sources.catalog import Catalog
 from viewmill.sources.host import Pull
 from viewmill.sources.lake import Lake
@@ -34,7 +35,7 @@ def run_daily(
     anywhere the remedy is to run the flow again.
     """
     spark = pull.runs.sparkSession
-    runs = ingest(pull, lake.raw, lake.ledger)
+    runs = ingest(pull, lake.raw, lake.ledger, BarredMedia(spark, lake.barred))
     dates = partition_values(successful(runs))
     counts = curate_documents(zone_documents(spark, lake, dates), lake, LINES, now=now, gate=gate)
     if catalog is not None:

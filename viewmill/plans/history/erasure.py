@@ -12,6 +12,7 @@ from viewmill.functions.payloads import decode
 from viewmill.operators.snapshots import latest_attributes
 from viewmill.plans.dashboard.reporting import ReportingTable
 from viewmill.schemas import CURATED, DATE
+from viewmill.sources.barred import BarredMedia
 from viewmill.sources.files import StoragePath
 from viewmill.sources.lake import Lake
 from viewmill.sources.partitioned import MergedTable, partition_values
@@ -30,6 +31,12 @@ def archived_media(dim: DataFrame) -> DataFrame:
     return latest_attributes(dim).where("archived").select("media_id")
 
 
+def _distinct_ids(spark: SparkSession, media_ids: DataFrame | Iterable[int]) -> DataFrame:
+    if not isinstance(media_ids, DataFrame):
+        media_ids = spark.range(0, 1, 1, 1).select(F.explode(F.lit(list(media_ids))).alias("media_id"))
+    return materialise(media_ids.select(F.col("media_id").cast("bigint")).dropna().distinct())
+
+
 def _with_ids(lines: DataFrame) -> DataFrame:
     return lines.withColumn("media_id", decode(F.col("line"), "media_id bigint")["media_id"])
 
@@ -74,16 +81,16 @@ def erase_media(spark: SparkSession, lake: Lake, media_ids: DataFrame | Iterable
 
     Only the date folders that have such a row are written again, each with its other rows unchanged. That
     includes the folders of earlier versions and of stopped loads, so neither curating again nor an undo
-    brings the media back. A line that cannot be parsed has no id and stays, as does the quarantine.
+    brings the media back. The ids are also barred, so that later ingests and migrations leave them out.
+    A line that cannot be parsed has no id and stays, as does the quarantine.
 
     Nothing else should use the lake meanwhile. After a stop, run it again: the remaining rows are stored
     before any folder is replaced. Hidden folders that other stopped runs have left are logged.
     """
     if StoragePath(spark, lake.raw).holds(f"{DATE}=*/media_id=*"):
         raise ValueError(f"{lake.raw} has one file per media; migrate it to lines first")
-    if not isinstance(media_ids, DataFrame):
-        media_ids = spark.range(0, 1, 1, 1).select(F.explode(F.lit(list(media_ids))).alias("media_id"))
-    listed = materialise(media_ids.select(F.col("media_id").cast("bigint")).dropna().distinct())
+    listed = _distinct_ids(spark, media_ids)
+    BarredMedia(spark, lake.barred).add(listed)
     warehouse, keys = Warehouse(spark, lake.warehouse), ["table_name", DATE]
     reporting = ReportingTable(warehouse, lake.reporting).files
     stores = [*_stores(warehouse, lake), reporting]
@@ -111,3 +118,10 @@ def erase_media(spark: SparkSession, lake: Lake, media_ids: DataFrame | Iterable
 
     counts = F.sum("rows").alias("rows_after"), F.count("media_id").alias("media_after")
     return before.join(_rows_by_media(warehouse, lake).groupBy(keys).agg(*counts), keys, "left").fillna(0)
+
+
+def readmit_media(spark: SparkSession, lake: Lake, media_ids: DataFrame | Iterable[int]) -> DataFrame:
+    """Let erased media land again from now on; returns the ids that stay barred. The erased rows do not come back."""
+    barred = BarredMedia(spark, lake.barred)
+    barred.lift(_distinct_ids(spark, media_ids))
+    return barred.ids()

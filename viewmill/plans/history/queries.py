@@ -12,11 +12,14 @@ from viewmill.plans.history.audit import Audit
 from viewmill.plans.history.current import CurrentMedia
 from viewmill.plans.history.retention import apply_retention
 from viewmill.plans.ingest.envelopes import envelope_lines
+from viewmill.plans.ingest.job import ingest
 from viewmill.schemas import DATE, DIM, FACT
+from viewmill.sources.barred import BarredMedia
 from viewmill.sources.catalog import Catalog
+from viewmill.sources.export import exported_pull
 from viewmill.sources.lake import Lake
 from viewmill.sources.partitioned import write_edition
-from viewmill.sources.raw_zone import raw_write
+from viewmill.sources.raw_zone import raw_write, read_zone
 from viewmill.sources.scratch import new_scratch
 from viewmill.sources.tables import read_curated, read_table
 from viewmill.sources.warehouse import Draft, Warehouse
@@ -112,3 +115,12 @@ def media_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
     raw_write(envelope_lines(read_table(spark, data_dir, "raw_envelopes")), lake.raw)
     Warehouse(spark, lake.warehouse).load(dim, fact)
     return erasure.erase_media(spark, lake, erasure.archived_media(dim))
+
+
+def ingest_after_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bar the archived media, as erasing them does, and ingest an export that still lists them; returns what lands."""
+    lake = Lake.in_scratch(spark)
+    barred = BarredMedia(spark, lake.barred)
+    barred.add(erasure.archived_media(read_table(spark, data_dir, DIM)))
+    ingest(exported_pull(read_table(spark, data_dir, "host_catalogue")), lake.raw, barred=barred)
+    return read_zone(spark, lake.raw).select("media_id", "name", "media_info.hashed_id")

@@ -1,10 +1,12 @@
 """The ingest job."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from viewmill.operators.listings import distinct_pages, last_stats, list_elements
 from viewmill.plans.ingest.envelopes import attach_stats, last_listings, raw_envelope, split_rejects
 from viewmill.plans.ingest.runs import crash_summary, failure_messages, run_messages, run_summary, successful
+from viewmill.sources.barred import BARRED, BarredMedia
 from viewmill.sources.host import Pull
 from viewmill.sources.ledger import run_ledger_write
 from viewmill.sources.partitioned import partition_values
@@ -12,16 +14,16 @@ from viewmill.sources.raw_zone import raw_write
 from viewmill.sources.scratch import materialise, staged
 
 
-def ingest(pull: Pull, raw_root: str, ledger_root: str | None = None) -> DataFrame:
+def ingest(pull: Pull, raw_root: str, ledger_root: str | None = None, barred: BarredMedia | None = None) -> DataFrame:
     """Land the envelopes of the successful runs, record every run, and return the runs' statuses.
 
     The ledger is written last, so it never reports envelopes that are not there. The job can be
     run again after a stop at any point: neither the zone's content nor the ledger is doubled.
     A live run will not come again, so if an error stops it, it is recorded as failed, and its
-    stored progress is left for the next run.
+    stored progress is left for the next run. ``barred`` media neither land nor count, and are no error.
     """
     try:
-        return _land_and_record(pull, raw_root, ledger_root)
+        return _land_and_record(pull, _elements(pull, barred), raw_root, ledger_root)
     except Exception as error:
         if pull.live and ledger_root is not None:
             crashed = crash_summary(pull.runs, error)
@@ -29,8 +31,18 @@ def ingest(pull: Pull, raw_root: str, ledger_root: str | None = None) -> DataFra
         raise
 
 
-def _land_and_record(pull: Pull, raw_root: str, ledger_root: str | None) -> DataFrame:
-    with staged(list_elements(distinct_pages(pull.pages)) if pull.elements is None else pull.elements) as listed:
+def _elements(pull: Pull, barred: BarredMedia | None) -> DataFrame:
+    """The elements of the pull's pages. A barred one leaves the row of an empty page, so its run still has the page."""
+    listed = list_elements(distinct_pages(pull.pages)) if pull.elements is None else pull.elements
+    if barred is None:
+        return listed
+    admitted = ~F.col(BARRED)
+    content = {name: F.when(admitted, F.col(name)) for name in ("position", "media_id", "name", "media_info")}
+    return barred.marked(listed).withColumns({**content, "accepted": F.col("accepted") & admitted}).drop(BARRED)
+
+
+def _land_and_record(pull: Pull, elements: DataFrame, raw_root: str, ledger_root: str | None) -> DataFrame:
+    with staged(elements) as listed:
         summary = materialise(run_summary(pull.runs, listed, pull.listing_error))
         landing = successful(summary)
         accepted, _ = split_rejects(listed)

@@ -38,6 +38,10 @@ class Lake:
     def quarantine(self) -> str:
         return f"{self.root}/quarantine"
 
+    @property
+    def barred(self) -> str:
+        return f"{self.root}/barred"
+
     @property
     def pulls(self) -> str:
         return f"{self.root}/pulls"

@@ -20,6 +20,7 @@ from viewmill.concurrency import run_together
 from viewmill.functions.times import utc_now
 from viewmill.schemas import CURATED, DATE, DIM, FACT, WRITTEN, WRITTEN_TYPE
 from viewmill.sources.added_columns import AddedColumn, envelope_schema
+from viewmill.sources.barred import BarredMedia
 from viewmill.sources.bucketed import BucketedTable, bucket_count, read_buckets
 from viewmill.sources.files import StoragePath
 from viewmill.sources.partitioned import MergedTable, no_rows
@@ -351,14 +352,16 @@ def read_warehouse(spark: SparkSession, root: str, dates: list[str] | None = Non
     return Warehouse(spark, root).read_both(dates)
 
 
-def import_snapshots(spark: SparkSession, source: str, root: str) -> Version:
+def import_snapshots(spark: SparkSession, source: str, root: str, barred: BarredMedia | None = None) -> Version:
     """Copy in a warehouse of the older layout, ``source/execution_date=<date>/<table>/``, as one version.
 
     There the date is also a column of the files. A date that has one table only is copied as it is.
+    The rows of ``barred`` media are left out.
     """
 
     def found(table: str) -> DataFrame:
         folders = StoragePath(spark, source).matching(f"{DATE}=*/{table}")
-        return spark.read.schema(CURATED[table]).parquet(*folders) if folders else no_rows(spark, CURATED[table])
+        rows = spark.read.schema(CURATED[table]).parquet(*folders) if folders else no_rows(spark, CURATED[table])
+        return rows if barred is None else barred.admitted(rows)
 
     return Warehouse(spark, root).load(found(DIM), found(FACT), label="import")
