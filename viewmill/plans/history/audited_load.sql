@@ -7,7 +7,8 @@ catalogued AS (SELECT execution_date, count(*) AS dim_rows, count(media_id) AS m
 readings AS (SELECT execution_date, media_id, max(plays) AS plays FROM fact_engagement GROUP BY ALL),
 calendar AS (
     SELECT execution_date,
-           (SELECT arg_max(media, c.execution_date) FROM catalogued c WHERE c.execution_date <= d.execution_date) AS usual,
+           (SELECT arg_max(media, c.execution_date) FROM catalogued c
+            WHERE c.execution_date <= d.execution_date) AS usual,
            (SELECT max(dim_rows) FROM catalogued c WHERE c.execution_date = d.execution_date) AS old_rows,
            (SELECT max(r.execution_date) FROM readings r WHERE r.execution_date < d.execution_date) AS earlier,
            (SELECT min(r.execution_date) FROM readings r WHERE r.execution_date > d.execution_date) AS later

@@ -1,11 +1,13 @@
 """The rows in which two versions of a table differ, for keeping a copy elsewhere in step."""
 
+from collections.abc import Callable
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from viewmill.schemas import DATE, SNAPSHOT_KEY
+from viewmill.schemas import SNAPSHOT_KEY
 from viewmill.sources.scratch import materialise
 from viewmill.sources.versions import Version
 from viewmill.sources.warehouse import Warehouse
@@ -30,19 +32,18 @@ def row_changes(warehouse: Warehouse, table: str, since: int, until: int | None
     an edit is two rows and repeated facts are counted. ``load_timestamp`` is left out, and a row that was
     merely curated again is no change. An erasure changes all versions alike, and so never shows.
 
-    The log tells which dates to read. Of a date that was only patched, just the patched media are shuffled.
+    The log tells which dates to read. Of a date that was only patched, just the patched media are compared.
     """
     after = warehouse.version(until)
     before = replace(warehouse.version(since), added_columns=after.added_columns)
     replaced, patches = _differences(table, before, after)
 
-    def signed(dates: list[str]) -> DataFrame:
-        old, new = (warehouse.read(table, dates, version).drop("load_timestamp") for version in (before, after))
+    def signed(read: Callable[[Version], DataFrame]) -> DataFrame:
+        old, new = (read(version).drop("load_timestamp") for version in (before, after))
         return old.withColumn("copies", F.lit(-1)).union(new.withColumn("copies", F.lit(1)))
 
-    rows = signed(replaced)
+    rows = signed(partial(warehouse.read, table, replaced))
     if patches:
-        touched = materialise(warehouse.scan(table, patches, after).select(SNAPSHOT_KEY).distinct().toDF("_id", "_date"))
-        same_media = F.col("media_id").eqNullSafe(F.col("_id")) & (F.col(DATE) == F.col("_date"))
-        rows = rows.union(signed([date for _, date in patches]).join(touched, same_media, "left_semi"))
+        touched = materialise(warehouse.scan(table, patches, after).select(SNAPSHOT_KEY).distinct())
+        rows = rows.union(signed(partial(warehouse.read_media, table, touched, [date for _, date in patches])))
     return rows.groupBy(rows.columns[:-1]).agg(F.sum("copies").alias("copies")).where(F.col("copies") != 0)

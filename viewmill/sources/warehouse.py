@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from viewmill.concurrency import run_together
 from viewmill.functions.times import utc_now
-from viewmill.schemas import CURATED, DATE, DIM, FACT, WRITTEN, WRITTEN_TYPE
+from viewmill.schemas import CURATED, DATE, DIM, FACT, SNAPSHOT_KEY, WRITTEN, WRITTEN_TYPE
 from viewmill.sources.added_columns import AddedColumn, envelope_schema
 from viewmill.sources.barred import BarredMedia
 from viewmill.sources.bucketed import BucketedTable, bucket_count, read_buckets
@@ -58,6 +58,11 @@ def date_sizes(*tables: DataFrame) -> dict[str, int]:
     return dict(sorted(counts.collect()))
 
 
+def _prevailing(rows: DataFrame) -> DataFrame:
+    """Of each date's and media's rows in several layers, those of the last write."""
+    return rows.withColumn("_rank", F.expr(PRECEDENCE)).where(F.col("_rank") == 1).drop("_rank")
+
+
 class Warehouse:
     """The tables under ``root``. Writers of different dates may work at the same time."""
 
@@ -118,10 +123,7 @@ class Warehouse:
         whole = [(own[0].load, date) for date, own in layers.items() if len(own) == 1]
         patched = [(layer.load, date) for date, own in layers.items() if len(own) > 1 for layer in own]
         rows = self.scan(table, whole, version)
-        if not patched:
-            return rows
-        ranked = self.scan(table, patched, version).withColumn("_rank", F.expr(PRECEDENCE))
-        return rows.unionByName(ranked.where(F.col("_rank") == 1).drop("_rank"))
+        return rows.unionByName(_prevailing(self.scan(table, patched, version))) if patched else rows
 
     def read(self, table: str, dates: Iterable[str | None] | None = None, version: Version | None = None) -> DataFrame:
         """One table, for the given dates or for all. A single date is read in its buckets."""
@@ -137,6 +139,17 @@ class Warehouse:
             rows = self._resolved(table, layers, version)
         return rows.select(schema.names)
 
+    def read_media(self, table: str, keys: DataFrame, dates: Iterable[str], version: Version) -> DataFrame:
+        """The rows of the given dates that ``keys`` names by date and id, null being one.
+
+        They are picked before the layers are ranked, so for keys that Spark can broadcast no other row is shuffled.
+        """
+        places = [(layer.load, date) for date in set(dates) for layer in version.of_date(date)[table]]
+        wanted = keys.select(SNAPSHOT_KEY).toDF("_id", "_date")
+        named = F.col("media_id").eqNullSafe(F.col("_id")) & (F.col(DATE) == F.col("_date"))
+        rows = _prevailing(self.scan(table, places, version).join(wanted, named, "left_semi"))
+        return rows.select(StructType.fromDDL(self.schema(table, version)).names)
+
     def _evenly_bucketed(self, version: Version, table: str, date: str) -> bool:
         """One task reads a whole bucket. Facts that repeat ids by the bucketful are left to a join that can split."""
         layer, *patches = version.layers[table][date]
