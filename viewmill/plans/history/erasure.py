@@ -16,7 +16,7 @@ from viewmill.sources.barred import BarredMedia
 from viewmill.sources.files import StoragePath
 from viewmill.sources.lake import Lake
 from viewmill.sources.partitioned import MergedTable, partition_values
-from viewmill.sources.raw_zone import line_files
+from viewmill.sources.raw_zone import has_gzipped_lines, line_files
 from viewmill.sources.scratch import materialise
 from viewmill.sources.versions import LOAD, UNLOGGED, date_folder
 from viewmill.sources.warehouse import Draft, Warehouse
@@ -24,6 +24,8 @@ from viewmill.sources.warehouse import Draft, Warehouse
 log = logging.getLogger(__name__)
 
 RAW = "raw_envelopes"
+# A list of up to so many ids is sent to every task, so that no stored row has to be shuffled to meet it.
+_BROADCAST_IDS = 2_000_000
 
 
 def archived_media(dim: DataFrame) -> DataFrame:
@@ -41,10 +43,9 @@ def _with_ids(lines: DataFrame) -> DataFrame:
     return lines.withColumn("media_id", decode(F.col("line"), "media_id bigint")["media_id"])
 
 
-def _stores(warehouse: Warehouse, lake: Lake) -> list[MergedTable]:
+def _loads(warehouse: Warehouse) -> list[MergedTable]:
     version = warehouse.version()
-    loads = (warehouse.files(table, load, version) for table in CURATED for load in warehouse.loads(table))
-    return [line_files(warehouse.spark, lake.raw), *loads]
+    return [warehouse.files(table, load, version) for table in CURATED for load in warehouse.loads(table)]
 
 
 def _rows_by_media(warehouse: Warehouse, lake: Lake) -> DataFrame:
@@ -54,7 +55,11 @@ def _rows_by_media(warehouse: Warehouse, lake: Lake) -> DataFrame:
     return reduce(DataFrame.union, ids).groupBy("media_id", DATE, "table_name").agg(F.count("*").alias("rows"))
 
 
-def _erase_from_table(warehouse: Warehouse, table: str, listed: DataFrame, emptied: set[str]) -> None:
+def _erase_from_zone(zone: MergedTable, dates: list[str], listed: DataFrame, broadcast: bool) -> None:
+    zone.rewrite(dates, lambda lines: _with_ids(lines).join(listed, "media_id", "left_anti"), row_by_row=broadcast)
+
+
+def _erase_from_table(warehouse: Warehouse, table: str, listed: DataFrame, broadcast: bool, emptied: set[str]) -> None:
     """Rewrite each folder of the table that has a listed media, and note those that are left without rows."""
     version = warehouse.version()
     loads = {load: warehouse.files(table, load, version) for load in warehouse.loads(table)}
@@ -66,14 +71,14 @@ def _erase_from_table(warehouse: Warehouse, table: str, listed: DataFrame, empti
     for load, date, _ in (folder for folder in found if folder.listed):
         touched.setdefault(load, []).append(date)
     for load, dates in touched.items():
-        loads[load].rewrite(dates, lambda stored: stored.join(listed, "media_id", "left_anti"))
+        loads[load].rewrite(dates, lambda stored: stored.join(listed, "media_id", "left_anti"), row_by_row=broadcast)
     left = {(load, date) for load, date, is_listed in found if not is_listed}
     emptied.update([date_folder(table, *place) for place in places - left])
 
 
-def _erase_from_reporting(files: MergedTable, listed: DataFrame) -> None:
+def _erase_from_reporting(files: MergedTable, listed: DataFrame, broadcast: bool) -> None:
     touched = partition_values(files.read().join(listed, "media_id", "left_semi"), files.column)
-    files.rewrite(touched, lambda stored: stored.join(listed, "media_id", "left_anti"))
+    files.rewrite(touched, lambda stored: stored.join(listed, "media_id", "left_anti"), row_by_row=broadcast)
 
 
 def erase_media(spark: SparkSession, lake: Lake, media_ids: DataFrame | Iterable[int]) -> DataFrame:
@@ -82,7 +87,8 @@ def erase_media(spark: SparkSession, lake: Lake, media_ids: DataFrame | Iterable
     Only the date folders that have such a row are written again, each with its other rows unchanged. That
     includes the folders of earlier versions and of stopped loads, so neither curating again nor an undo
     brings the media back. The ids are also barred, so that later ingests and migrations leave them out.
-    A line that cannot be parsed has no id and stays, as does the quarantine.
+    A line that cannot be parsed has no id and stays, as does the quarantine. If the raw zone has gzipped
+    files, its dates are written back gzipped.
 
     Nothing else should use the lake meanwhile. After a stop, run it again: the remaining rows are stored
     before any folder is replaced. Hidden folders that other stopped runs have left are logged.
@@ -91,9 +97,12 @@ def erase_media(spark: SparkSession, lake: Lake, media_ids: DataFrame | Iterable
         raise ValueError(f"{lake.raw} has one file per media; migrate it to lines first")
     listed = _distinct_ids(spark, media_ids)
     BarredMedia(spark, lake.barred).add(listed)
+    if broadcast := listed.count() <= _BROADCAST_IDS:
+        listed = F.broadcast(listed)
     warehouse, keys = Warehouse(spark, lake.warehouse), ["table_name", DATE]
+    zone = line_files(spark, lake.raw, has_gzipped_lines(spark, lake.raw))
     reporting = ReportingTable(warehouse, lake.reporting).files
-    stores = [*_stores(warehouse, lake), reporting]
+    stores = [zone, *_loads(warehouse), reporting]
     for store in stores:
         store.recover()
 
@@ -102,12 +111,11 @@ def erase_media(spark: SparkSession, lake: Lake, media_ids: DataFrame | Iterable
         marked.groupBy(keys).agg(F.sum("rows").alias("rows_before"), F.count("listed").alias("erased_media"))
     )
     raw_dates, emptied = partition_values(before.where(f"table_name = '{RAW}' AND erased_media > 0")), set()
-    zone = line_files(spark, lake.raw)
     run_together(
         spark,
-        partial(zone.rewrite, raw_dates, lambda lines: _with_ids(lines).join(listed, "media_id", "left_anti")),
-        *(partial(_erase_from_table, warehouse, table, listed, emptied) for table in CURATED),
-        partial(_erase_from_reporting, reporting, listed),
+        partial(_erase_from_zone, zone, raw_dates, listed, broadcast),
+        *(partial(_erase_from_table, warehouse, table, listed, broadcast, emptied) for table in CURATED),
+        partial(_erase_from_reporting, reporting, listed, broadcast),
     )
     draft = Draft(warehouse, "erase")
     if new := emptied.difference(draft.base.emptied):

@@ -112,7 +112,7 @@ def fact_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 def media_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Erase the archived media from copies of the raw zone and both tables; returns the rows before and after."""
     lake, (dim, fact) = Lake.in_scratch(spark), read_curated(spark, data_dir)
-    raw_write(envelope_lines(read_table(spark, data_dir, "raw_envelopes")), lake.raw)
+    raw_write(envelope_lines(read_table(spark, data_dir, "raw_envelopes")), lake.raw, gzipped=True)
     Warehouse(spark, lake.warehouse).load(dim, fact)
     return erasure.erase_media(spark, lake, erasure.archived_media(dim))
 

@@ -4,7 +4,7 @@ Spark writes and reads buckets only through its catalog. The tables used for tha
 last for one statement, so the catalog keeps nothing and owns no file.
 """
 
-from collections.abc import Iterator, Sized
+from collections.abc import Iterator, Mapping, Sized
 from contextlib import contextmanager
 from uuid import uuid4
 
@@ -13,10 +13,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from viewmill.schemas import DATE
-from viewmill.sources.partitioned import MergedTable
+from viewmill.sources.partitioned import PARQUET_COMPRESSION, MergedTable
 
 KEY = "media_id"
 _MOST_BUCKETS = 2**16
+# Rows are written where they lie only within these bounds. The first two are averages.
+_MOST_FILES_PER_BUCKET = 16
+_LEAST_ROWS_PER_FILE = 10_000
+_MOST_ROWS_PER_TASK = 4_000_000
 
 
 def sql_text(value: str) -> str:
@@ -29,6 +33,20 @@ def bucket_count(rows: int, rows_per_bucket: int) -> int:
     return min(1 << (max(rows - 1, 0) // rows_per_bucket).bit_length(), _MOST_BUCKETS)
 
 
+def lie_by_date(rows: DataFrame, sizes: Mapping[str, int], buckets: int) -> bool:
+    """Whether the rows lie so in their tasks that they give few and well-sized files without a shuffle.
+
+    Stored snapshots mostly do. Finding out takes a pass over the dates, unless their ``sizes`` rule it out.
+    """
+    least = _LEAST_ROWS_PER_FILE * buckets
+    if sum(sizes.values()) < least * len(sizes):
+        return False
+    pieces = rows.groupBy(F.spark_partition_id().alias("task"), DATE).count()
+    tasks = pieces.groupBy("task").agg(F.count("*").alias("dates"), F.sum("count").alias("rows"))
+    files, total, largest = tasks.agg(F.sum("dates"), F.sum("rows"), F.max("rows")).fillna(0).first()
+    return files <= _MOST_FILES_PER_BUCKET * len(sizes) and total >= least * files and largest <= _MOST_ROWS_PER_TASK
+
+
 @contextmanager
 def _passing_table(spark: SparkSession) -> Iterator[str]:
     name = f"viewmill_{uuid4().hex}"
@@ -52,7 +70,7 @@ class BucketedTable(MergedTable):
     """A table of date folders, each with the same number of buckets."""
 
     def __init__(self, spark: SparkSession, root: str, schema: str | StructType, buckets: int):
-        super().__init__(spark, root, schema)
+        super().__init__(spark, root, schema, compression=PARQUET_COMPRESSION)
         self.buckets = buckets
 
     def create(self, rows: DataFrame, dates: list[str]) -> dict[str, int]:
@@ -67,6 +85,8 @@ class BucketedTable(MergedTable):
 
     def _dealt(self, rows: DataFrame) -> DataFrame:
         """Each date's bucket in one task, unless a hot id makes it so large that Spark splits it."""
+        if not self._shuffles:
+            return rows.select(self.schema.names)
         bucket = F.pmod(F.hash(KEY), F.lit(self.buckets)).alias("_bucket")
         return rows.select(*self.schema.names, bucket).hint("rebalance", DATE, "_bucket").drop("_bucket")
 
@@ -78,4 +98,4 @@ class BucketedTable(MergedTable):
 
     def _save(self, writer: DataFrameWriter) -> None:
         with _passing_table(self.spark) as name:
-            writer.saveAsTable(name, self.file_format, path=self.root)
+            self._compressing(writer).saveAsTable(name, self.file_format, path=self.root)

@@ -3,7 +3,9 @@
 import json
 import re
 from collections.abc import Callable, Iterable, Sized
+from copy import copy
 from datetime import datetime
+from typing import Self
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -15,7 +17,10 @@ from viewmill.sources.files import StoragePath
 from viewmill.sources.scratch import is_own, own_name, staged
 
 BUCKET = "bucket"
+PARQUET_COMPRESSION = "zstd"
 _FEW_PARTITIONS = 4
+# A task sorts the rows that it writes. So many stored bytes, unpacked, fit in its memory.
+_BYTES_PER_TASK = 32 * 2**20
 # The characters that Spark escapes in the name of a partition's folder.
 _ESCAPED = re.compile(r"""[\x01-\x1f"#%'*/:=?\[\\\]^{\x7f]""")
 
@@ -63,6 +68,7 @@ class PartitionedTable:
     """Files under ``root/<column>=<value>/``. The partition column is text.
 
     A writer that knows the partition ``values`` of its rows passes them on, to save a shuffle.
+    New files get the given ``compression``, or else the session's own for their format.
     """
 
     def __init__(
@@ -72,12 +78,15 @@ class PartitionedTable:
         schema: str | StructType,
         column: str = DATE,
         file_format: str = "parquet",
+        compression: str | None = None,
     ):
         self.spark = spark
         self.root = root
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.column = column
         self.file_format = file_format
+        self.compression = compression
+        self._shuffles = True
 
     def folders(self) -> dict[str, str]:
         """The stored partition values and their folders, from one listing of the root."""
@@ -106,11 +115,21 @@ class PartitionedTable:
         """Replace in full each partition that the rows fall into, and touch no other."""
         self._save(self._writer(rows, values).mode("overwrite").option("partitionOverwriteMode", "dynamic"))
 
+    def without_shuffle(self) -> Self:
+        """The same table, for writing rows that already lie together by partition."""
+        table = copy(self)
+        table._shuffles = False
+        return table
+
     def _save(self, writer: DataFrameWriter) -> None:
-        writer.save(self.root, self.file_format)
+        self._compressing(writer).save(self.root, self.file_format)
+
+    def _compressing(self, writer: DataFrameWriter) -> DataFrameWriter:
+        return writer.option("compression", self.compression) if self.compression else writer
 
     def _writer(self, rows: DataFrame, values: Sized | None) -> DataFrameWriter:
-        return partition_writer(rows.select(self.schema.names), self.column, values)
+        rows = rows.select(self.schema.names)
+        return partition_writer(rows, self.column, values) if self._shuffles else rows.write.partitionBy(self.column)
 
 
 def latest_shared_partition(tables: Iterable[PartitionedTable]) -> str | None:
@@ -154,17 +173,23 @@ class MergedTable(PartitionedTable):
         (self._merges / f"{name}.ready").mark()
         self._swap_in(name)
 
-    def rewrite(self, values: list[str], change: Callable[[DataFrame], DataFrame]) -> None:
-        """Replace the given partitions by ``change(their rows)``, also those for which it leaves no row."""
+    def rewrite(self, values: list[str], change: Callable[[DataFrame], DataFrame], row_by_row: bool = False) -> None:
+        """Replace the given partitions by ``change(their rows)``, also those for which it leaves no row.
+
+        A change that works ``row_by_row``, without a shuffle, leaves each file's rows together, so they are
+        written back without one too. Its partitions go in batches, and a stop leaves the later ones as they were.
+        """
         self.recover()
         if not values:
             return
-        name = own_name()
-        change(self.read(values)).write.parquet((self._merges / name).location)
-        emptied = set(values).difference(partition_values(self._outcome(name), self.column))
-        (self._merges / name / "_emptied").write_text(json.dumps(sorted(emptied)))
-        (self._merges / f"{name}.ready").mark()
-        self._swap_in(name)
+        table, batches = (self.without_shuffle(), self._batches(values)) if row_by_row else (self, [values])
+        for batch in batches:
+            name, changed = own_name(), change(self.read(batch)).select(self.schema.names)
+            changed.write.parquet((self._merges / name).location, compression=PARQUET_COMPRESSION)
+            emptied = set(batch).difference(partition_values(self._outcome(name), self.column))
+            (self._merges / name / "_emptied").write_text(json.dumps(sorted(emptied)))
+            (self._merges / f"{name}.ready").mark()
+            table._swap_in(name)
 
     def append(self, rows: DataFrame, values: Sized | None = None) -> None:
         """Add rows, after any stopped swap, which would otherwise replace them later."""
@@ -189,6 +214,19 @@ class MergedTable(PartitionedTable):
     def _merges(self) -> StoragePath:
         return StoragePath(self.spark, self.root) / "_merges"
 
+    def _batches(self, values: list[str]) -> list[list[str]]:
+        """Runs of partitions that give each core about one task's bytes. A larger partition goes alone."""
+        folders, room = self.folders(), self.spark.sparkContext.defaultParallelism * _BYTES_PER_TASK
+        batches, filled = [], 0
+        for value in sorted(values):
+            size = StoragePath(self.spark, folders[value]).size() if value in folders else 0
+            if not batches or filled + size > room:
+                batches.append([])
+                filled = 0
+            batches[-1].append(value)
+            filled += size
+        return batches
+
     def _outcome(self, name: str) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet((self._merges / name).location)
 

@@ -3,6 +3,7 @@
 ``lines``
     Many envelopes per file, one per line. The ingest only adds files; a later write of the same
     date and media replaces the earlier one when the zone is read. Only an erasure rewrites a date.
+    Files are plain or gzipped, and both kinds are read alike.
 ``files``
     One indented envelope per file, at ``execution_date=<date>/media_id=<id>/data.json``. This
     older layout is read and migrated, but never written.
@@ -20,7 +21,7 @@ from viewmill.operators.envelopes import last_write
 from viewmill.operators.evaluation import with_computed_once
 from viewmill.schemas import DATE, ENVELOPE, MEDIA_INFO, RAW_FILES
 from viewmill.sources.added_columns import AddedColumn, envelope_schema
-from viewmill.sources.files import ANY_FILE_AGE, listed_files
+from viewmill.sources.files import ANY_FILE_AGE, StoragePath, listed_files
 from viewmill.sources.partitioned import MergedTable, PartitionedTable
 
 LINES = "lines"
@@ -39,14 +40,19 @@ _UNPARSED = "unparsed"
 _FOLLOWING = {**ANY_FILE_AGE, "ignoreMissingFiles": "true"}
 
 
-def line_files(spark: SparkSession, root: str) -> MergedTable:
-    """The lines layout as plain text, with the columns ``line`` and ``execution_date``."""
-    return MergedTable(spark, root, _TEXT_LINE, file_format="text")
+def line_files(spark: SparkSession, root: str, gzipped: bool = False) -> MergedTable:
+    """The lines layout as plain text, with the columns ``line`` and ``execution_date``; it may write ``gzipped``."""
+    return MergedTable(spark, root, _TEXT_LINE, file_format="text", compression="gzip" if gzipped else None)
 
 
-def raw_write(lines: DataFrame, root: str, dates: list[str] | None = None) -> None:
-    """Land one-line JSON envelopes under their dates. Landing them twice does no harm."""
-    line_files(lines.sparkSession, root).append(lines, dates)
+def has_gzipped_lines(spark: SparkSession, root: str) -> bool:
+    """Whether any file of the lines layout is gzipped."""
+    return StoragePath(spark, root).holds(f"{DATE}=*/*.gz")
+
+
+def raw_write(lines: DataFrame, root: str, dates: list[str] | None = None, gzipped: bool = False) -> None:
+    """Land one-line JSON envelopes under their dates, plain or ``gzipped``. Landing them twice does no harm."""
+    line_files(lines.sparkSession, root, gzipped).append(lines, dates)
 
 
 def parse_lines(lines: DataFrame, added: Sequence[AddedColumn] = (), keep: Sequence[str] = ()) -> DataFrame:

@@ -21,7 +21,7 @@ from viewmill.functions.times import utc_now
 from viewmill.schemas import CURATED, DATE, DIM, FACT, SNAPSHOT_KEY, WRITTEN, WRITTEN_TYPE
 from viewmill.sources.added_columns import AddedColumn, envelope_schema
 from viewmill.sources.barred import BarredMedia
-from viewmill.sources.bucketed import BucketedTable, bucket_count, read_buckets
+from viewmill.sources.bucketed import BucketedTable, bucket_count, lie_by_date, read_buckets
 from viewmill.sources.files import StoragePath
 from viewmill.sources.partitioned import MergedTable, no_rows
 from viewmill.sources.versions import (
@@ -256,8 +256,12 @@ class Draft:
         self.dates.setdefault(date, self.base.of_date(date))[table] = layers
 
     def _write(self, tables: Mapping[str, DataFrame], sizes: Sizes | None) -> dict[tuple[str, str], tuple[Layer, ...]]:
-        """Store the tables side by side, in equally many buckets. Returns the new layer, if any, by table and date."""
-        sizes = date_sizes(*tables.values()) if sizes is None else sizes
+        """Store the tables side by side, in equally many buckets. Returns the new layer, if any, by table and date.
+
+        Rows whose ``sizes`` are given are read only once, so they are shuffled without a look at how they lie.
+        """
+        read_once = sizes is not None
+        sizes = sizes if read_once else date_sizes(*tables.values())
         buckets = bucket_count(max(sizes.values(), default=0), self.warehouse.rows_per_bucket)
         load, written = new_load(self.base.number + 1, buckets), {}
 
@@ -266,6 +270,8 @@ class Draft:
             optional = [WRITTEN, *(column.name for column in self.base.added_columns)]
             filled = rows.withColumns({name: F.lit(None) for name in optional if name not in rows.columns})
             typed = filled.select([F.col(field.name).cast(field.dataType) for field in files.schema])
+            if not read_once and lie_by_date(typed, sizes, buckets):
+                files = files.without_shuffle()
             for date, count in files.create(typed, list(sizes)).items():
                 written[table, date] = (Layer(load, count, WRITTEN in rows.columns),) if count else ()
 
